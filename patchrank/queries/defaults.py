@@ -1,0 +1,8 @@
+"""Default arguments that several queries share. Scheduled runs pass their own; the command line uses the clock."""
+
+from datetime import datetime
+
+AS_OF = datetime(2025, 9, 20, 18, 0)
+
+# Low enough for an extract of the feed. The loads themselves default to a floor that suits the full feed.
+MIN_SCORE_ROWS = 20
