@@ -11,10 +11,10 @@ def json_document(text: str, data_type: str) -> str:
     ``from_json`` alone ignores whatever follows the first value and may salvage part of a broken one. The text is
     therefore parsed inside an envelope whose last field is only reached after a sound document.
     """
-    envelope = f"""concat('{{"document":', {text}, ',"envelope_closed":true}}')"""
-    schema = literal(" ".join(f"document {data_type}, envelope_closed BOOLEAN".split()))
+    envelope = f"""concat('{{"values":[', {text}, '],"envelope_closed":true}}')"""
+    schema = literal(" ".join(f"values ARRAY<{data_type}>, envelope_closed BOOLEAN".split()))
     parsed = f"from_json({envelope}, {schema}, {_STANDARD_JSON})"
-    return let("parsed", parsed, "IF(parsed.envelope_closed, parsed.document, NULL)")
+    return let("parsed", parsed, "IF(parsed.envelope_closed AND size(parsed.values) = 1, parsed.values[0], NULL)")
 
 
 def json_list(text: str, field: str, element_type: str) -> str:

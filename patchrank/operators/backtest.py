@@ -39,13 +39,13 @@ def decision_scores(scores: DataFrame, decision_days: DataFrame) -> DataFrame:
     return scores_of_some(scores, decision_days).selectExpr("score_date AS decision_date", "cve_id", "epss")
 
 
-def candidates(scores: DataFrame, cves: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Every CVE that was open on a decision date: scored that day, already published, not yet known to be exploited.
+def cve_timelines(cves: DataFrame) -> DataFrame:
+    """The little that the backtest needs of each CVE: what became known about it, and on which days.
 
-    An assessment counts only from the day after it was made. References are not used at all, since nothing says
-    when they were added. Severity is today's, because earlier scores are not kept.
+    References are left out, since nothing says when they were added. Severity is today's, because earlier scores
+    are not kept.
     """
-    known = cves.selectExpr(
+    return cves.selectExpr(
         "cve_id",
         "date(published) AS published_on",
         "date(ssvc_assessed_at) AS assessed_on",
@@ -57,8 +57,15 @@ def candidates(scores: DataFrame, cves: DataFrame, settings: Settings = Settings
         f"{cvss.derived_automatable()} AS derived_automatable",
         f"{cvss.derived_impact()} AS derived_impact",
     )
+
+
+def candidates(scores: DataFrame, timelines: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Every CVE that was open on a decision date: scored that day, already published, not yet known to be exploited.
+
+    An assessment counts only from the day after it was made.
+    """
     as_known_then = (
-        scores.join(known, "cve_id")
+        scores.join(timelines, "cve_id")
         .where("published_on < decision_date AND (kev_date_added IS NULL OR kev_date_added >= decision_date)")
         .selectExpr(
             "*",

@@ -29,7 +29,7 @@ def carry_over(
         raise ValueError("the budget must be positive")
     dates = sorted(row.decision_date for row in candidates.select("decision_date").distinct().collect())
     date_no = f"array_position(CAST(array({listed(dates)}) AS ARRAY<DATE>), decision_date)"
-    shortlists = leading_ranks(candidates, strategies, budget * len(dates)).where(f"rank <= {budget} * {date_no}")
+    shortlists = leading_ranks(candidates, strategies, places=f"{budget} * {date_no}")
     if budget * len(dates) * (len(dates) + 1) // 2 <= most_gathered:
         patches = F.broadcast(_choose_in_rows(shortlists, budget))
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns
+from patchrank.operators.relational import large_groups
 from patchrank.sources.scratch import materialize
 
 
@@ -58,10 +59,9 @@ def reachable(walks: DataFrame, edges: DataFrame, graph: str, small_graph_edges:
     ``small_graph_edges`` edges are never gathered, but walked by joins.
     """
     keys = [column for column in walks.columns if column != "starts"]
-    large = edges.groupBy(graph).count().where(f"count > {small_graph_edges}").select(graph)
-    if large.isEmpty():
+    large = large_groups(edges, graph, small_graph_edges)
+    if large is None:
         return _walk_in_rows(walks, edges, graph, keys)
-    large = materialize(large)
     in_rows = _walk_in_rows(walks.join(large, graph, "left_anti"), edges.join(large, graph, "left_anti"), graph, keys)
     by_joins = _walk_by_joins(walks.join(large, graph, "left_semi"), edges.join(large, graph, "left_semi"), graph, keys)
     return in_rows.unionByName(by_joins)

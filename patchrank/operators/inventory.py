@@ -47,24 +47,21 @@ def declared_packages(closure: DataFrame, lines: DataFrame) -> DataFrame:
     return declared.selectExpr("asset", "value AS package").distinct()
 
 
-def asset_packages(packages: DataFrame, assets: DataFrame, declared: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each installed package, whether the asset asked for it, and the release to upgrade it to.
+def mark_direct(packages: DataFrame, assets: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each installed package, and whether the asset asked for it or another package pulled it in.
 
     A lock file makes the resolver call every package requested, so an asset's direct-requirement files, where it
     names any, overrule the resolver.
     """
     return (
-        packages.join(targets, ["package", "version"], "left")
-        .join(assets.selectExpr("asset", "size(direct_requirements) > 0 AS has_own_list"), "asset")
+        packages.join(assets.selectExpr("asset", "size(direct_requirements) > 0 AS has_own_list"), "asset")
         .join(declared.selectExpr("*", "true AS declared"), ["asset", "package"], "left")
-        .selectExpr(
-            "asset", "package", "version", "IF(has_own_list, declared IS TRUE, requested) AS is_direct", "upgrade_to"
-        )
+        .selectExpr("asset", "package", "version", "IF(has_own_list, declared IS TRUE, requested) AS is_direct")
     )
 
 
 def scan_status(
-    closure: DataFrame, lines: DataFrame, assets: DataFrame, reports: DataFrame, good_reports: DataFrame
+    closure: DataFrame, lines: DataFrame, assets: DataFrame, reports: DataFrame, inventories: DataFrame
 ) -> DataFrame:
     """Whether each asset's scan worked, or the first reason why not. An asset with reports only is 'removed'."""
     bad_files = lines.where(f"kind NOT IN ({listed(ACCEPTABLE_KINDS)})").selectExpr("asset", "file", "true AS is_bad")
@@ -88,14 +85,14 @@ def scan_status(
             "missing_file": "NOT all_found",
             "too_many_files": f"longest_list > {MOST_REQUIREMENT_FILES}",
             "bad_line": "has_bad_line",
-            "ok": "inventory_at = last_attempt",
+            "ok": "inventory_at >= last_attempt",
         },
         otherwise="resolver_failed",
     )
     return (
         assets.selectExpr("asset", "true AS registered")
         .join(trees, "asset", "left")
-        .join(good_reports.selectExpr("asset", "scanned_at AS inventory_at"), "asset", "left")
+        .join(inventories.selectExpr("asset", "scanned_at AS inventory_at"), "asset", "left")
         .join(attempts, "asset", "full")
         .selectExpr("asset", f"{status} AS status", "coalesce(files, 0) AS files", "inventory_at")
     )

@@ -115,9 +115,9 @@ def _per_input(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.selectExpr("*", f"{stacked} AS (input_name, {', '.join(kinds)})")
 
 
-def with_age(candidates: DataFrame, cves: DataFrame) -> DataFrame:
+def with_age(candidates: DataFrame, timelines: DataFrame) -> DataFrame:
     """Add each candidate's ``age_days`` on its decision date."""
-    dated = candidates.join(cves.selectExpr("cve_id", "date(published) AS published_on"), "cve_id")
+    dated = candidates.join(timelines.select("cve_id", "published_on"), "cve_id")
     return dated.selectExpr(*candidates.columns, "datediff(decision_date, published_on) AS age_days")
 
 

@@ -60,9 +60,10 @@ def version_flaws(fixed_matches: DataFrame) -> DataFrame:
     )
 
 
-def upgrade_targets(version_flaws: DataFrame) -> DataFrame:
-    """For each vulnerable version, the release that fixes all of its flaws that have a fix."""
-    return version_flaws.groupBy("package", "version").agg(F.expr(f"{highest_version('fix')}.normal AS upgrade_to"))
+def with_upgrade_target(packages: DataFrame, version_flaws: DataFrame) -> DataFrame:
+    """Add ``upgrade_to``: the release that fixes all of the installed version's flaws that have a fix."""
+    targets = version_flaws.groupBy("package", "version").agg(F.expr(f"{highest_version('fix')}.normal AS upgrade_to"))
+    return packages.join(targets, ["package", "version"], "left").select(*packages.columns, "upgrade_to")
 
 
 def asset_flaws(packages: DataFrame, version_flaws: DataFrame) -> DataFrame:

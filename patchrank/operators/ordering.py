@@ -1,6 +1,6 @@
 """Exact ranks and range joins that never sort a whole table, or a whole group, in one task.
 
-All of them range-partition on the full sort key, count inside each partition, and add the counts of the partitions
+They range-partition on the full sort key, count inside each partition, and add the counts of the partitions
 before it. Range partitioning splits ties on the later keys, so a hot value is spread like any other. The sorted rows
 are written once: partition bounds come from a sample, and must not be drawn again after an executor is lost.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns
-from patchrank.operators.relational import union_all
+from patchrank.operators.relational import large_groups, union_all
 from patchrank.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, with the partition above them.
@@ -36,14 +36,26 @@ def with_group_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Colu
 
 
 def range_join(
-    points: DataFrame, intervals: DataFrame, on: str, value: str, low: str, high: str, block_size: int = 64
+    points: DataFrame, intervals: DataFrame, on: str, value: str, low: str, high: str, block_size: int = 256
 ) -> DataFrame:
     """Pairs with the same ``on`` and ``low <= value < high``, at a cost that follows the number of matches.
 
-    A plain join would test every point of a key against every interval of that key, in one task. Here points and
-    bounds are sorted together, which turns each interval into a run of point positions. Runs are cut into blocks,
-    and a block meets at most ``block_size`` points.
+    A plain join tests every point of a key against every interval of that key, in one task. It is used only for
+    keys with at most ``block_size`` points. For the others, points and bounds are sorted together, which turns each
+    interval into a run of point positions. Runs are cut into blocks, and each meets only the points of its block.
     """
+    crowded = large_groups(points, on, block_size)
+    within = f"{low} <= {value} AND {value} < {high}"
+    if crowded is None:
+        return points.join(intervals, on).where(within)
+    sparse = points.join(crowded, on, "left_anti").join(intervals, on).where(within)
+    points, intervals = (side.join(crowded, on, "left_semi") for side in (points, intervals))
+    return sparse.unionByName(_join_by_position(points, intervals, on, value, low, high, block_size))
+
+
+def _join_by_position(
+    points: DataFrame, intervals: DataFrame, on: str, value: str, low: str, high: str, block_size: int
+) -> DataFrame:
     interval_columns = [column for column in intervals.columns if column != on]
     point_marks = points.where(f"{on} IS NOT NULL AND {value} IS NOT NULL").selectExpr(
         on, f"{value} AS _at", "1 AS _is_point", "struct(*) AS _point"
@@ -57,8 +69,9 @@ def range_join(
     runs = (
         marks.where("_is_point = 0")
         .groupBy("_interval")
-        .agg(*columns("min(_seen) + 1 AS _first", "max(_seen) AS _last"))
+        .agg(*columns("min(_seen) + 1 AS _first", "max(_seen) AS _last", "count(*) div 2 AS _copies"))
         .where("_first <= _last")
+        .selectExpr("*", "explode(sequence(1, _copies)) AS _copy")
         .selectExpr("*", f"explode(sequence(_first div {block_size}, _last div {block_size})) AS _block")
     )
     pairs = runs.join(positions, "_block").where("_seen BETWEEN _first AND _last")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchrank.sources.scratch import materialize
+
 
 def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns that are costly to compute, such as parsed JSON.
@@ -39,6 +41,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], versions: Sequence[str]
     return nth_per_key(rows, keys, [F.desc_nulls_last(version) for version in versions])
 
 
+def large_groups(rows: DataFrame, key: str, most_rows: int) -> DataFrame | None:
+    """The keys that have more than ``most_rows`` rows, or ``None`` if there are none."""
+    large = rows.groupBy(key).count().where(f"count > {most_rows}").select(key)
+    return None if large.isEmpty() else materialize(large)
+
+
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, versions: Sequence[str]) -> DataFrame:
     """Insert unknown keys and replace known ones by an equal or later version. Both sides have one row per key.
 

@@ -1,9 +1,12 @@
 """Patching strategies, and each candidate's exact place under them.
 
-Only a few places are ever wanted: those of the exploited CVEs, or the first few hundred. Sorting every candidate of
-every date once per strategy would be the costliest step of the backtest, and one date may hold a third of them. So
-each order is cut into bands. Bands are merely counted, which gives the number of candidates ahead of each, and only
-the rows of bands that hold a wanted place are shuffled and sorted.
+Sorting every candidate of every date once per strategy would be the costliest step of the backtest, and one date may
+hold a third of them. But only a few places are ever wanted: those of the exploited CVEs, or the first few hundred.
+
+So a bounded set of candidates serves as cut points. Each row finds its slot between them by binary search, and the
+slots are merely counted, which gives the number of candidates ahead of each. When the exploited CVEs are few enough
+to be the cut points themselves, that is already their rank, and no candidate is shuffled. Otherwise the cut points
+are drawn by hash, which makes slots of even size however many scores tie, and only the wanted slots are sorted.
 """
 
 from __future__ import annotations
@@ -17,18 +20,22 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.operators.decisions import TIER
-from patchrank.operators.ordering import with_group_rank
 from patchrank.sources.decision_tables import FORENSIC
 from patchrank.sources.scratch import materialize
 
 # Ties are broken by a hash of the id, which says nothing about a CVE's age or danger.
 TIE_BREAK = "md5(cve_id)"
 
-_MOST_BANDS_PER_UNIT = 2**16
+# Over all dates and strategies. At about 100 bytes each, this keeps the broadcast near 100 MB.
+MOST_CUT_POINTS = 1_000_000
+_SMALLEST_SLOT = 256
+
+_RANKING = ["decision_date", "strategy_no"]
+_SLOT = [*_RANKING, "slot"]
 
 
 class SortKey(NamedTuple):
-    """An expression over the candidate columns. Nulls come last in either direction."""
+    """A numeric or boolean expression over the candidate columns. Nulls come last in either direction."""
 
     expression: str
     descending: bool = False
@@ -36,86 +43,116 @@ class SortKey(NamedTuple):
 
 @dataclass(frozen=True)
 class Strategy:
-    """An order in which to patch.
-
-    ``gauge`` is an optional hint that saves sorting: a number of the order of 0 to 10 that never falls along the
-    order and is never null. Without it all candidates form one band, and are all sorted.
-    """
+    """An order in which to patch. Whatever ties its keys leave are broken by ``TIE_BREAK``."""
 
     name: str
     keys: tuple[SortKey, ...]
-    gauge: str = "0"
 
 
 _EPSS = SortKey("epss", descending=True)
 _CVSS = SortKey("cvss_score", descending=True)
-_DECISION = place_in("ssvc_decision", ("act", "attend", "track*"))
-_DEADLINE = place_in("remediation", (FORENSIC, "3 days", "14 days", "60 days"))
-
-_HASH_GAUGE = "bigint(conv(left(tie_break, 6), 16, 10)) / 16777216D"
-# Most probabilities are tiny, so a root spreads them more evenly.
-_EPSS_GAUGE = "(1 - sqrt(sqrt(epss)))"
+_TIER = SortKey(TIER)
+_DECISION = SortKey(place_in("ssvc_decision", ("act", "attend", "track*")))
+_DEADLINE = SortKey(place_in("remediation", (FORENSIC, "3 days", "14 days", "60 days")))
 
 STRATEGIES = (
-    Strategy("random", (), _HASH_GAUGE),
-    Strategy("cvss", (_CVSS,), f"({_HASH_GAUGE} - coalesce(int(cvss_score * 10), -1000)) / 32"),
-    Strategy("epss", (_EPSS,), _EPSS_GAUGE),
-    Strategy(
-        "timeline_first", (SortKey(_DEADLINE), SortKey(TIER), _EPSS, _CVSS), f"{_DEADLINE} * 3 + {TIER} + {_EPSS_GAUGE}"
-    ),
-    Strategy("track_star_first", (SortKey(_DECISION), _EPSS), f"{_DECISION} + {_EPSS_GAUGE}"),
-    Strategy("priority", (SortKey(TIER), _EPSS, _CVSS), f"{TIER} + {_EPSS_GAUGE}"),
+    Strategy("random", ()),
+    Strategy("cvss", (_CVSS,)),
+    Strategy("epss", (_EPSS,)),
+    Strategy("timeline_first", (_DEADLINE, _TIER, _EPSS, _CVSS)),
+    Strategy("track_star_first", (_DECISION, _EPSS)),
+    Strategy("priority", (_TIER, _EPSS, _CVSS)),
 )
 
 
-def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
+def exploited_ranks(
+    candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES, most_cut_points: int = MOST_CUT_POINTS
+) -> DataFrame:
     """Where each strategy ranks every exploited candidate among all candidates of its date."""
-    ranked = _ranks_in_bands(candidates, strategies, wanted="has_exploited")
-    return ranked.where("exploited").select("decision_date", "cve_id", "strategy", "rank", "candidates")
-
-
-def leading_ranks(candidates: DataFrame, strategies: Sequence[Strategy], places: int) -> DataFrame:
-    """The first ``places`` candidates of each date under each strategy."""
-    ranked = _ranks_in_bands(candidates, strategies, wanted=f"ahead < {places}")
-    return ranked.where(f"rank <= {places}").select("decision_date", "cve_id", "strategy", "rank")
-
-
-def _ranks_in_bands(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str) -> DataFrame:
-    """The ranks of all rows in the ``wanted`` bands. The candidates are scanned repeatedly, so should be stored."""
-    per_unit = _bands_per_unit(candidates)
-    bands = ", ".join(f"floor(double({strategy.gauge}) * {per_unit})" for strategy in strategies)
-    entries = candidates.selectExpr("*", f"{TIE_BREAK} AS tie_break")
-    entries = entries.selectExpr("*", f"posexplode(array({bands})) AS (strategy_no, band)")
-    band_key = ["decision_date", "strategy_no", "band"]
-
-    # This window holds one row per band, however many candidates there are.
-    ranking = "PARTITION BY decision_date, strategy_no"
-    sizes = entries.groupBy(*band_key).agg(*columns("count(*) AS size", "bool_or(exploited) AS has_exploited"))
-    offsets = sizes.selectExpr(
-        *band_key,
-        "has_exploited",
-        f"sum(size) OVER ({ranking} ORDER BY band) - size AS ahead",
-        f"sum(size) OVER ({ranking}) AS candidates",
-    )
-
-    # A key is null in the rows of strategies that do not use it, so one sort serves them all.
-    keys = [(number, key) for number, strategy in enumerate(strategies) for key in strategy.keys]
-    key_columns = [f"IF(strategy_no = {number}, {key.expression}, NULL) AS key_{i}" for i, (number, key) in enumerate(keys)]
-    order = [(F.desc_nulls_last if key.descending else F.asc_nulls_last)(f"key_{i}") for i, (_, key) in enumerate(keys)]
-    contested = entries.join(materialize(offsets.where(wanted)), band_key).selectExpr(
-        *band_key, "cve_id", "exploited", "ahead", "candidates", "tie_break", *key_columns
-    )
-    return with_group_rank(materialize(contested), band_key, [*order, "tie_break"], "place").selectExpr(
+    exploited = materialize(_entries(candidates.where("exploited AND kev_date_added IS NOT NULL"), strategies))
+    total, longest = _ranking_sizes(exploited)
+    if total <= most_cut_points:
+        slots = _slot_offsets(_with_slot(_entries(candidates, strategies), exploited, longest))
+        # A cut point is the last row of its slot.
+        placed = exploited.selectExpr("*", f"{_place_within(_RANKING)} - 1 AS slot")
+        ranked = placed.join(slots, _SLOT).selectExpr("*", "ahead + size AS rank")
+    else:
+        ranked = _ranks_in_slots(materialize(candidates), strategies, "has_exploited", most_cut_points).where("exploited")
+    return ranked.selectExpr("decision_date", "cve_id", _strategy_name(strategies), "rank", "candidates")
+
+
+def leading_ranks(candidates: DataFrame, strategies: Sequence[Strategy], places: str) -> DataFrame:
+    """The first candidates of each date under each strategy. ``places`` is an expression over ``decision_date``."""
+    ranked = _ranks_in_slots(candidates, strategies, f"ahead < {places}", MOST_CUT_POINTS).where(f"rank <= {places}")
+    return ranked.selectExpr("decision_date", "cve_id", _strategy_name(strategies), "rank")
+
+
+def _ranks_in_slots(
+    candidates: DataFrame, strategies: Sequence[Strategy], wanted: str, most_cut_points: int
+) -> DataFrame:
+    """The ranks of all rows in the slots for which ``wanted`` holds. Any cut points give the same ranks."""
+    slot_size = max(candidates.count() * len(strategies) // most_cut_points + 1, _SMALLEST_SLOT)
+    while True:
+        drawn = candidates.where(f"pmod(xxhash64(decision_date, cve_id), {slot_size}) = 0")
+        cut_points = materialize(_entries(drawn, strategies))
+        total, longest = _ranking_sizes(cut_points)
+        if total <= most_cut_points:
+            break
+        slot_size *= 2
+    entries = _with_slot(_entries(candidates, strategies), cut_points, longest)
+    contested = entries.join(materialize(_slot_offsets(entries).where(wanted)), _SLOT)
+    return contested.selectExpr("*", f"ahead + {_place_within(_SLOT)} AS rank")
+
+
+def _entries(candidates: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+    """Each candidate once per strategy, with a ``sort_key`` that ascends in that strategy's order."""
+    names = {key: f"key_{i}" for i, key in enumerate(dict.fromkeys(key for one in strategies for key in one.keys))}
+    values = candidates.selectExpr(
         "decision_date",
         "cve_id",
         "exploited",
-        f"array({listed(strategy.name for strategy in strategies)})[strategy_no] AS strategy",
-        "ahead + place AS rank",
-        "candidates",
+        f"{TIE_BREAK} AS tie_break",
+        *(
+            f"coalesce({'-' * key.descending}double({key.expression}), double('inf')) AS {name}"
+            for key, name in names.items()
+        ),
+    )
+    width = max(len(strategy.keys) for strategy in strategies)
+
+    def sort_key(strategy: Strategy) -> str:
+        fields = [names[key] for key in strategy.keys] + ["0D"] * (width - len(strategy.keys)) + ["tie_break"]
+        return f"struct({', '.join(f'{field} AS field_{i}' for i, field in enumerate(fields))})"
+
+    keys = f"posexplode(array({', '.join(map(sort_key, strategies))})) AS (strategy_no, sort_key)"
+    return values.selectExpr("decision_date", "cve_id", "exploited", keys)
+
+
+def _ranking_sizes(entries: DataFrame) -> tuple[int, int]:
+    """The number of entries, and the most under one date and strategy."""
+    return tuple(entries.groupBy(*_RANKING).count().selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first())
+
+
+def _with_slot(entries: DataFrame, cut_points: DataFrame, longest: int) -> DataFrame:
+    """Add ``slot``, the number of cut points before each entry. Unrolled, the binary search stays in generated code."""
+    cuts = cut_points.groupBy(*_RANKING).agg(F.expr("sort_array(collect_list(sort_key)) AS cuts"))
+    searching = entries.join(F.broadcast(cuts), _RANKING, "left").selectExpr("*", "0 AS slot")
+    for step in (2**power for power in reversed(range(longest.bit_length()))):
+        searching = searching.withColumn("slot", F.expr(f"IF(get(cuts, slot + {step - 1}) < sort_key, slot + {step}, slot)"))
+    return searching.selectExpr(*entries.columns, "slot")
+
+
+def _slot_offsets(entries: DataFrame) -> DataFrame:
+    """Each slot's ``size``, the rows ``ahead`` of it and all ``candidates``. The windows hold one row per cut point."""
+    sizes = entries.groupBy(*_SLOT).agg(*columns("count(*) AS size", "bool_or(exploited) AS has_exploited"))
+    ranking = f"PARTITION BY {', '.join(_RANKING)}"
+    return sizes.selectExpr(
+        "*", f"sum(size) OVER ({ranking} ORDER BY slot) - size AS ahead", f"sum(size) OVER ({ranking}) AS candidates"
     )
 
 
-def _bands_per_unit(candidates: DataFrame) -> int:
-    """More bands mean more counts and fewer rows to sort. The two balance at sqrt(candidates * exploited) a date."""
-    balance = "sqrt(count(*) * (count_if(exploited) + 1D)) / greatest(approx_count_distinct(decision_date), 1)"
-    return min(int(candidates.selectExpr(balance).first()[0]) + 16, _MOST_BANDS_PER_UNIT)
+def _place_within(group: Sequence[str]) -> str:
+    return f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY sort_key)"
+
+
+def _strategy_name(strategies: Sequence[Strategy]) -> str:
+    return f"array({listed(strategy.name for strategy in strategies)})[strategy_no] AS strategy"

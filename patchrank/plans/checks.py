@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -55,6 +56,17 @@ DAILY_TABLES = ("kev_entries", "epss_scores", "nvd_records")
 RESULT_SCHEMA = "check_name STRING, subject STRING, violations BIGINT"
 
 
+class CheckResult(NamedTuple):
+    """How often one check failed on one subject, such as a rule or a strategy."""
+
+    check_name: str
+    subject: str
+    violations: int
+
+    def describe(self) -> str:
+        return f"{self.check_name} ({self.subject}): {self.violations} violations"
+
+
 def unique_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = RAW_KEYS) -> DataFrame:
     """The keys that occur more than once, for any tables and key columns."""
     return union_all(_of_table(name, quality.repeated_keys(getattr(tables, name), key)) for name, key in keys.items())
@@ -90,8 +102,8 @@ def freshness(tables: Tables, times: Sequence[datetime]) -> DataFrame:
 
 def run_checks(
     tables: Tables, built: Collection[str], further_rules: Mapping[str, Sequence[Rule]] | None = None
-) -> list[tuple[str, str, int]]:
-    """``(check, subject, violations)`` for every blocking check on the sources and on the ``built`` tables."""
+) -> list[CheckResult]:
+    """The results of every blocking check on the sources and on the ``built`` tables."""
     checks: list[tuple[str, Callable[[], DataFrame], str, str]] = [
         ("column_rules", partial(column_rules, tables, further_rules), "rule_name", "violations"),
         ("kev_in_profile", partial(kev_in_profile, tables), "'cve_profile'", "count(*)"),
@@ -103,8 +115,8 @@ def run_checks(
     if any(name.startswith("backtest_") for name in built):
         checks.append(("backtest_invariants", partial(backtest_invariants, tables), "strategy", "int(NOT passed)"))
 
-    def run(name: str, check: Callable[[], DataFrame], subject: str, violations: str) -> list[tuple[str, str, int]]:
-        return [(name, *row) for row in check().selectExpr(subject, violations).collect()]
+    def run(name: str, check: Callable[[], DataFrame], subject: str, violations: str) -> list[CheckResult]:
+        return [CheckResult(name, *row) for row in check().selectExpr(subject, violations).collect()]
 
     return [row for rows in run_together(tables.spark, [partial(run, *check) for check in checks]) for row in rows]
 

@@ -27,7 +27,7 @@ from patchrank.settings import Settings
 from patchrank.sources import registry, requirements, resolver
 from patchrank.sources.advisories import read_advisories
 from patchrank.sources.folders import Folder
-from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, read_input
+from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, read_input, spread
 from patchrank.sources.landing import read_landing_folder
 from patchrank.sources.scratch import materialize
 from patchrank.sources.warehouse import Change, Warehouse
@@ -45,6 +45,28 @@ LOADED_TABLES = (
     "asset_flaws",
 )
 
+# What a build writes, tests and publishes.
+DERIVED_TABLES = (
+    "chosen_cvss",
+    "latest_ssvc",
+    "cve_weaknesses",
+    "cve_products",
+    "cve_reference_flags",
+    "cve_profile",
+    "cve_priorities",
+    "backtest_dates",
+    "backtest_candidates",
+    "backtest_ranks",
+    "backtest_coverage",
+    "backtest_by_year",
+    "backtest_by_period",
+    "backtest_reach",
+    "asset_findings",
+    "asset_upgrades",
+    "asset_alerts",
+    "asset_summary",
+)
+
 
 def table(define: Callable[[Tables], DataFrame]) -> property:
     """A table that is defined on first use and then remembered."""
@@ -75,12 +97,16 @@ class Tables:
     @classmethod
     def loaded(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
         """Derived anew from the warehouse's loaded tables; the input folder supplies those it does not have yet."""
-        return cls(warehouse.spark, data_dir, settings)._reading(warehouse, LOADED_TABLES)
+        tables = cls(warehouse.spark, data_dir, settings)
+        tables._stored = {name: partial(warehouse.read, name) for name in LOADED_TABLES if warehouse.has(name)}
+        return tables
 
     @classmethod
     def published(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
-        """As last published. Only what the warehouse lacks is derived."""
-        return cls(warehouse.spark, data_dir, settings)._reading(warehouse, warehouse.names())
+        """As last published. A table that no build has published is missing, and is not derived untested instead."""
+        tables = cls.loaded(warehouse, data_dir, settings)
+        tables._stored |= {name: partial(warehouse.read, name) for name in DERIVED_TABLES}
+        return tables
 
     def writing(self, change: Change, names: Collection[str]) -> Tables:
         """Write the named tables into ``change`` when first used. Tables built on them then read the written rows."""
@@ -127,10 +153,6 @@ class Tables:
                 self._known[name] = materialize(rows)
                 self._on_disk.add(name)
 
-    def _reading(self, warehouse: Warehouse, names: Collection[str]) -> Tables:
-        self._stored |= {name: partial(warehouse.read, name) for name in names if warehouse.has(name)}
-        return self
-
     # Inputs
 
     epss_scores = input_table("epss_scores")
@@ -148,7 +170,7 @@ class Tables:
     def landed_files(self) -> DataFrame:
         if self.data_dir and Folder(self.spark, self.data_dir).has("landing"):
             return materialize(read_landing_folder(self.spark, f"{self.data_dir}/landing"))
-        return read_input(self.spark, self.data_dir, "landed_files")
+        return spread(read_input(self.spark, self.data_dir, "landed_files"))
 
     # CVE records
 
@@ -255,14 +277,18 @@ class Tables:
         self.keep("decision_days")
         return backtest.decision_scores(self.epss_scores, self.decision_days)
 
+    @table
+    def cve_timelines(self) -> DataFrame:
+        return backtest.cve_timelines(self.cve_evidence)
+
     @table
     def backtest_candidates(self) -> DataFrame:
-        return backtest.candidates(self.decision_scores, self.cve_evidence, self.settings)
+        self.keep("decision_days", "cve_timelines")
+        return backtest.candidates(self.decision_scores, self.cve_timelines, self.settings)
 
     @table
     def backtest_ranks(self) -> DataFrame:
-        self.keep("backtest_candidates")
-        return strategies.exploited_ranks(self.backtest_candidates, self.settings.strategies)
+        return strategies.exploited_ranks(spread(self.backtest_candidates, self.epss_scores), self.settings.strategies)
 
     @table
     def backtest_coverage(self) -> DataFrame:
@@ -288,12 +314,10 @@ class Tables:
 
     @table
     def valid_assets(self) -> DataFrame:
-        self.keep("registered_assets")
         return registry.valid_assets(self.registered_assets)
 
     @table
     def refused_assets(self) -> DataFrame:
-        self.keep("registered_assets")
         return registry.refused_entries(self.registered_assets)
 
     @table
@@ -302,16 +326,12 @@ class Tables:
 
     @table
     def requirement_closure(self) -> DataFrame:
-        self.keep("registered_assets", "requirement_lines")
+        self.keep("valid_assets", "requirement_lines")
         return inventory.requirement_closure(self.valid_assets, self.requirement_lines, self.requirement_files)
 
-    @table
-    def declared_packages(self) -> DataFrame:
-        return inventory.declared_packages(self.requirement_closure, self.requirement_lines)
-
     @table
     def good_reports(self) -> DataFrame:
-        return inventory.last_good_reports(self.resolver_reports, self.valid_assets)
+        return inventory.last_good_reports(spread(self.resolver_reports), self.valid_assets)
 
     @table
     def scanned_assets(self) -> DataFrame:
@@ -328,6 +348,11 @@ class Tables:
         self.keep("good_reports")
         return resolver.report_packages(self.good_reports)
 
+    @table
+    def marked_packages(self) -> DataFrame:
+        declared = inventory.declared_packages(self.requirement_closure, self.requirement_lines)
+        return inventory.mark_direct(self.resolved_packages, self.valid_assets, declared)
+
     @table
     def installed_versions(self) -> DataFrame:
         return matching.installed_versions(self.resolved_packages)
@@ -336,7 +361,7 @@ class Tables:
 
     @table
     def advisories(self) -> DataFrame:
-        return advisories.refresh_cache(read_advisories(self.advisory_docs))
+        return advisories.refresh_cache(read_advisories(spread(self.advisory_docs)))
 
     @table
     def advisory_matches(self) -> DataFrame:
@@ -358,9 +383,8 @@ class Tables:
 
     @table
     def asset_packages(self) -> DataFrame:
-        self.keep("version_flaws", "declared_packages")
-        targets = matching.upgrade_targets(self.version_flaws)
-        return inventory.asset_packages(self.resolved_packages, self.valid_assets, self.declared_packages, targets)
+        self.keep("version_flaws", "marked_packages")
+        return matching.with_upgrade_target(self.marked_packages, self.version_flaws)
 
     @table
     def flaw_evidence(self) -> DataFrame:
@@ -369,10 +393,10 @@ class Tables:
 
     @table
     def asset_findings(self) -> DataFrame:
-        self.keep("asset_packages", "flaw_evidence")
-        return findings.asset_findings(
-            self.asset_flaws, self.asset_packages, self.scanned_assets, self.flaw_evidence, self.settings
+        flaws, packages, _ = run_together(
+            self.spark, [lambda: self.asset_flaws, lambda: self.asset_packages, lambda: self.keep("flaw_evidence")]
         )
+        return findings.asset_findings(flaws, packages, self.scanned_assets, self.flaw_evidence, self.settings)
 
     @table
     def asset_upgrades(self) -> DataFrame:

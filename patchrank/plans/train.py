@@ -33,8 +33,7 @@ def train_ssvc_inputs(warehouse: Warehouse, tables: Tables) -> DataFrame:
 def train_exploit_ranking(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Learn a patching order from the dates whose outcome was known by the split, and rank the dates from it on."""
     settings = tables.settings
-    tables.keep("backtest_candidates")
-    candidates = learning.with_age(tables.backtest_candidates, tables.current_records)
+    candidates = learning.with_age(tables.backtest_candidates, tables.cve_timelines)
     last_training_date = settings.period_split - timedelta(days=settings.window_days)
     is_later = f"decision_date >= {literal(settings.period_split)}"
     later = tables.backtest_candidates.where(is_later)

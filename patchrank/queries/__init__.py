@@ -4,3 +4,22 @@
 warehouse folder, and without one uses a fresh folder under ``spark.checkpoint.dir``. No query reads the clock: times
 are arguments with fixed defaults, so that a result can always be reproduced.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from patchrank.queries import backtest, cves, feeds, fleet, jobs, quality, streams
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under its name."""
+    return {
+        name: function
+        for module in (jobs, fleet, backtest, streams, quality, cves, feeds)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

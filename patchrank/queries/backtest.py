@@ -12,6 +12,7 @@ from patchrank.plans import publish, train
 from patchrank.plans.build import write_backtest
 from patchrank.plans.tables import Tables
 from patchrank.settings import Settings
+from patchrank.sources.inputs import spread
 from patchrank.sources.warehouse import Warehouse
 
 
@@ -80,7 +81,8 @@ def backtest_carry_over(
     """The backtest with patches that last, so that each month's budget goes to CVEs not patched before."""
     by_name = {strategy.name: strategy for strategy in settings.strategies}
     chosen = [by_name[name] for name in strategies]
-    return carry_over(Tables(spark, data_dir, settings).sharing("backtest_candidates").backtest_candidates, chosen, budget)
+    tables = Tables(spark, data_dir, settings)
+    return carry_over(spread(tables.backtest_candidates, tables.epss_scores), chosen, budget)
 
 
 def learned_exploit_ranking(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.operators.history import KEEP_DAYS
 from patchrank.plans import build, daily, ingest, load_epss, load_kev, load_nvd, publish, scan
-from patchrank.plans.tables import Tables
+from patchrank.plans.tables import DERIVED_TABLES, Tables
 from patchrank.queries.defaults import AS_OF, MIN_SCORE_ROWS
 from patchrank.settings import Settings
 from patchrank.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def daily_run(
     min_score_rows: int = MIN_SCORE_ROWS,
 ) -> DataFrame:
     """Load, build, test and publish. Returns the new ranking beside each CVE's previous rank, published or not."""
-    run = daily.run_day(spark, data_dir, out_dir, now, min_score_rows=min_score_rows)
+    run = daily.run_day(Warehouse(spark, out_dir), data_dir, now, min_score_rows=min_score_rows)
     _warn_of_failures(run.outcomes)
     return run.ranking
 
@@ -130,7 +130,7 @@ def build_warehouse(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = Settings(),
-    select: Sequence[str] = build.DERIVED_TABLES,
+    select: Sequence[str] = DERIVED_TABLES,
 ) -> DataFrame:
     """Build and test the derived tables, and publish them if all tests pass. Returns their sizes and the verdict."""
     return build.build(Warehouse(spark, out_dir), data_dir, settings, select).summary()

@@ -37,18 +37,37 @@ SCHEMAS = {
     "open_tickets": "number BIGINT, title STRING, body STRING, is_pull_request BOOLEAN",
 }
 
+_BYTES_WORTH_A_TASK = 256 * 2**10
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class MissingTable(LookupError):
     """A table that is neither stored nor among the inputs."""
 
 
+def has_input(spark: SparkSession, data_dir: str | None, name: str) -> bool:
+    return data_dir is not None and Folder(spark, data_dir).has(f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
-    if data_dir is None or not Folder(spark, data_dir).has(f"{name}.parquet"):
+    if not has_input(spark, data_dir, name):
         raise MissingTable(f"there is no table {name}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(rows: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a modest input out to all cores before costly work on each; ``scanned`` is that input's scan.
+
+    Spark splits a scan by compressed size, so a few megabytes that unpack to much JSON would be parsed by one task.
+    Large inputs split well by themselves, and are not shuffled.
+    """
+    size = int((scanned or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(SCHEMAS[name])

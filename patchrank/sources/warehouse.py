@@ -86,6 +86,17 @@ class Warehouse:
             with self.change() as change:
                 change.replace(name, self.read(name))
 
+    def superseded(self) -> list[str]:
+        """The folders of the current tables that this commit does not use: old versions, pruned days, failed jobs."""
+        unused = []
+        for name, table in self._state["tables"].items():
+            used = {path for paths in table["parts"].values() for path in paths}
+            partly_used = {path.rpartition("/")[0] for path in used}
+            for version in (f"{name}/{child}" for child in self.folder.names(name)):
+                unused += _part_folders(self.folder, version).values() if version in partly_used else [version]
+            unused = [path for path in unused if path not in used]
+        return sorted(self.folder / path for path in unused)
+
     def _table(self, name: str) -> dict:
         if not self.has(name):
             raise MissingTable(f"there is no table {name} in {self.folder.path}")
@@ -132,9 +143,7 @@ class Change:
         version = f"{name}/{uuid4().hex}"
         filed = rows.withColumn(_PART_COLUMN, F.expr(by)).hint("rebalance", _PART_COLUMN)
         filed.write.partitionBy(_PART_COLUMN).parquet(self.warehouse.folder / version)
-        prefix = f"{_PART_COLUMN}="
-        written = (child for child in self.warehouse.folder.names(version) if child.startswith(prefix))
-        added = {child.removeprefix(prefix): f"{version}/{child}" for child in written}
+        added = _part_folders(self.warehouse.folder, version)
         self._writes.append(_Write(name, rows.schema.jsonValue(), "parquet", clear, added))
 
     def drop_parts(self, name: str, parts: Collection[str]) -> None:
@@ -176,6 +185,11 @@ class _Write:
         tables[self.name] = {"format": self.file_format, "schema": self.schema, "parts": parts}
 
 
+def _part_folders(root: Folder, version: str) -> dict[str, str]:
+    prefix = f"{_PART_COLUMN}="
+    return {child.removeprefix(prefix): f"{version}/{child}" for child in root.names(version) if child.startswith(prefix)}
+
+
 def _commit_file(commit_no: int) -> str:
     return f"_commits/{commit_no:010d}.json"
 

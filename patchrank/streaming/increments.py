@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patchrank.sources.inputs import stream_input
+from patchrank.sources.inputs import read_input, stream_input
 from patchrank.sources.scratch import temporary_tables
 from patchrank.sources.warehouse import Change, Warehouse
 
@@ -43,11 +44,15 @@ def start_stream(
     progress = f"stream:{name}"
 
     def on_increment(rows: DataFrame, increment_no: int) -> None:
-        if increment_no > warehouse.mark(progress, -1):
+        if increment_no > warehouse.mark(progress, -math.inf):
             with temporary_tables(warehouse.spark), warehouse.change() as change:
                 apply(change, rows)
                 change.mark(progress, increment_no)
 
+    # Without any file Spark starts no increment, but readers should still find the tables.
+    if warehouse.mark(progress) is None and (waiting := read_input(warehouse.spark, data_dir, table)).isEmpty():
+        on_increment(waiting, -1)
+
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
         stream_input(warehouse.spark, data_dir, table, options.files_per_batch)

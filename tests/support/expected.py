@@ -6,7 +6,7 @@ from collections import Counter
 from functools import cache, cached_property
 from operator import itemgetter
 
-from patchrank.plans.build import DERIVED_TABLES
+from patchrank.plans.tables import DERIVED_TABLES
 from patchrank.queries import sql
 from patchrank.schemas import CONTRACTS
 from tests.support.plain_feeds import PlainFeeds, grouped, pick

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patchrank.queries import sql
 from patchrank.sources.inputs import SCHEMAS
+from patchrank.sources.warehouse import Warehouse
 
 
 def as_arrow(name: str, rows: list[dict]) -> pyarrow.Table:
@@ -32,6 +34,22 @@ def read_inputs(data_dir: str) -> dict[str, list[dict]]:
     return {name: pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as another process would find it."""
+    return Warehouse(warehouse.spark, warehouse.folder.path)
+
+
+@contextmanager
+def settings_of(spark: SparkSession, conf: dict[str, str]):
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+
+
 def run_sql(name: str, inputs: dict[str, pyarrow.Table]) -> list[dict]:
     with duckdb.connect() as database:
         for table, content in inputs.items():
