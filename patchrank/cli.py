@@ -6,7 +6,7 @@ The exit status is 1 if a source failed or a data test did, and only after all o
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.operators import findings, gates, history, loads, priorities
 from patchrank.plans import build, checks, daily, ingest, load_epss, load_nvd, publish, train
-from patchrank.plans.ledger import Ledger
 from patchrank.plans.tables import DERIVED_TABLES, Tables
+from patchrank.queries import by_name
 from patchrank.session import build_session
 from patchrank.settings import Settings
-from patchrank.sources import nvd
 from patchrank.sources.decision_tables import DEADLINES, EXPOSURES, MISSION_IMPACTS, SSVC
 from patchrank.sources.inputs import MissingTable
 from patchrank.sources.scratch import temporary_tables
@@ -67,15 +66,14 @@ def run_ingest(warehouse: Warehouse, args: Namespace) -> list[str]:
 
 def run_reload(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Merge only some yearly feeds, or the CVE changes since a given time."""
-    landed = Tables(warehouse.spark, args.input).landed_files
     if args.years:
-        load_nvd.load_feeds(warehouse, args.input, args.now, args.years)
-        accepted, refused = Ledger(warehouse, nvd.FEED).tally(nvd.of_years(landed, args.years))
+        verdicts = load_nvd.load_feeds(warehouse, args.input, args.now, args.years)
+        if verdicts.isEmpty():
+            return ["no feed of these years has landed"]
     else:
-        load_nvd.load_changes(warehouse, args.input, args.now, args.since)
-        accepted, refused = None, Ledger(warehouse, nvd.CHANGES).tally(landed)[1]
-    if accepted == refused == 0:
-        return ["no feed of these years has landed"]
+        verdicts = load_nvd.load_changes(warehouse, args.input, args.now, args.since)
+    _show(verdicts.drop("counts").orderBy("fetched_at"), args)
+    refused = verdicts.where("NOT accepted").count()
     return [f"{refused} batches were refused"] if refused else []
 
 
@@ -97,7 +95,7 @@ def run_build(warehouse: Warehouse, args: Namespace) -> list[str]:
 
 def run_check(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Test the published tables again, and whether each source is still loading."""
-    tables = Tables.published(warehouse, args.input)
+    tables = build.published_tables(warehouse, args.input)
     ages = checks.freshness(tables, [args.now])
     _show(ages, args)
     stalled = [f"{row.table_name} has stopped loading" for row in ages.where("status = 'error'").collect()]
@@ -106,7 +104,7 @@ def run_check(warehouse: Warehouse, args: Namespace) -> list[str]:
 
 def run_status(warehouse: Warehouse, args: Namespace) -> None:
     """Show what is loaded, and each source's latest load."""
-    tables = Tables.published(warehouse, args.input)
+    tables = build.published_tables(warehouse, args.input)
     _show(tables.status, args)
     _show(loads.latest_loads(tables.load_log).orderBy("source"), args)
 
@@ -128,7 +126,7 @@ def run_findings(warehouse: Warehouse, args: Namespace) -> None:
 def run_report(warehouse: Warehouse, args: Namespace) -> None:
     """Store and show the backtest by budget and by period."""
     _show(_publish(warehouse, args, publish.stage_backtest_report).orderBy("strategy"), args)
-    _show(warehouse.read("report/reach"), args)
+    _show(warehouse.read(publish.REACH_COUNTS), args)
 
 
 def run_export(warehouse: Warehouse, args: Namespace) -> None:
@@ -144,7 +142,7 @@ def run_alerts(warehouse: Warehouse, args: Namespace) -> None:
 def run_tickets(warehouse: Warehouse, args: Namespace) -> None:
     """Queue the tickets to create, update and close."""
     if args.dry_run:
-        actions = Tables.published(warehouse, args.input).ticket_actions
+        actions = build.published_tables(warehouse, args.input).ticket_actions
     else:
         actions = _publish(warehouse, args, publish.stage_ticket_actions)
     _show(actions.drop("body").orderBy("action", "alert_key"), args)
@@ -164,6 +162,12 @@ def run_stream(warehouse: Warehouse, args: Namespace) -> None:
     STREAMS[args.stream](warehouse, args.input, options).awaitTermination()
 
 
+def run_query(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a ready-made query over the input tables, and store its result as query/<name>."""
+    with warehouse.change() as change:
+        _show(change.replace(f"query/{args.name}", by_name()[args.name](warehouse.spark, args.input)), args)
+
+
 def run_locate(warehouse: Warehouse, args: Namespace) -> None:
     """List the tables, the folders of one, or the folders that no table uses any more."""
     if args.superseded:
@@ -192,7 +196,7 @@ def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
 
 def _publish(warehouse: Warehouse, args: Namespace, stage: Callable[[Change, Tables], DataFrame]) -> DataFrame:
     with warehouse.change() as change:
-        return stage(change, Tables.published(warehouse, args.input))
+        return stage(change, build.published_tables(warehouse, args.input))
 
 
 def _report_loads(outcomes: Sequence[ingest.Outcome]) -> list[str]:
@@ -264,6 +268,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--interval", help="such as '5 minutes'; without it, take what is there and stop")
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--buckets", type=int, default=StreamOptions.buckets)
+    sub = command("query", run_query, needs_input=True)
+    sub.add_argument("name", choices=by_name(), metavar="NAME")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in by_name().items())
     sub = command("locate", run_locate).add_mutually_exclusive_group()
     sub.add_argument("--table")
     sub.add_argument("--superseded", action="store_true")

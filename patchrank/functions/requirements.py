@@ -53,15 +53,13 @@ def included_path(line: str) -> str:
 def is_package_requirement(line: str) -> str:
     """Whether the line asks the package index for a package, with optional extras, versions and marker."""
     pattern = rf"{_PACKAGE}(?:\({_GAP}{_CLAUSES}{_GAP}\)|{_CLAUSES}){_GAP}(?:{_MARKER})?"
-    marker = substitute(line, r"\A[^;]*", "")
-    return f"({matches(line, pattern)} AND {_is_balanced(marker)})"
+    return f"({matches(line, pattern)} AND {_is_balanced(line, before_marker='[^;]*')})"
 
 
 def is_url_requirement(line: str) -> str:
     """Whether the line fetches a package from a URL of its own."""
     pattern = rf"{_PACKAGE}{_URL}{_GAP}(?:{_MARKER})?"
-    marker = substitute(line, rf"\A[^@]*{_URL}", "")
-    return f"({matches(line, pattern)} AND {_is_balanced(marker)})"
+    return f"({matches(line, pattern)} AND {_is_balanced(line, before_marker='[^@]*' + _URL)})"
 
 
 def required_package(line: str) -> str:
@@ -69,8 +67,9 @@ def required_package(line: str) -> str:
     return canonical_name(f"regexp_extract({line}, {literal(_NAME)}, 0)")
 
 
-def _is_balanced(marker: str) -> str:
-    """Whether the parentheses outside quotes pair up, which a regular expression cannot tell."""
-    brackets = substitute(marker, rf"""{_QUOTED}|[^()'"]+""", "")
-    return f"""aggregate(split({brackets}, ''), 0, (depth, bracket) -> CASE
-        WHEN depth < 0 OR bracket = '' THEN depth WHEN bracket = '(' THEN depth + 1 ELSE depth - 1 END) = 0"""
+def _is_balanced(line: str, before_marker: str) -> str:
+    """Whether the marker's parentheses outside quotes pair up, which a regular expression cannot tell."""
+    brackets = substitute(substitute(line, rf"\A{before_marker}", ""), rf"""{_QUOTED}|[^()'"]+""", "")
+    depth = f"""aggregate(split({brackets}, ''), 0, (depth, bracket) -> CASE
+        WHEN depth < 0 OR bracket = '' THEN depth WHEN bracket = '(' THEN depth + 1 ELSE depth - 1 END)"""
+    return f"IF(contains({line}, '(') OR contains({line}, ')'), {depth} = 0, true)"

@@ -12,6 +12,9 @@ DEV = r"(?:[-_.]?(dev)[-_.]?(\d+)?)?"
 LOCAL = r"(?:\+([a-z0-9]+(?:[-_.][a-z0-9]+)*+))?"
 VERSION = "(?i)" + EPOCH + RELEASE + PRE + POST + DEV + LOCAL
 
+# Most versions are bare release numbers, already in normal form, and can skip the full pattern.
+_PLAIN_RELEASE = r"(?:0|[1-9]\d*+)(?:\.(?:0|[1-9]\d*+))*+"
+
 # Sort keys that no version has: one under and one over all others.
 BELOW_ALL = ""
 ABOVE_ALL = "~"
@@ -23,8 +26,11 @@ def parse_version(text: str) -> str:
     Sort keys are plain text and order as versions do (2.10 over 2.9, 2.2 equal to 2.2.0), so joins, sorts and
     aggregates need no special comparison.
     """
-    parsed = let("v", _parts("spelled"), f"named_struct('sort_key', {_SORT_KEY}, 'normal', {_NORMAL_FORM})")
-    return let("spelled", strip(text), f"IF({matches('spelled', VERSION)}, {parsed}, NULL)")
+    plain = _parts(epoch="'0'", release="spelled")
+    parts = f"""CASE WHEN {matches("spelled", _PLAIN_RELEASE)} THEN {plain}
+        WHEN {matches("spelled", VERSION)} THEN {_spelled_parts("spelled")} END"""
+    parsed = f"IF(v IS NULL, NULL, named_struct('sort_key', {_SORT_KEY}, 'normal', {_NORMAL_FORM}))"
+    return let("v", let("spelled", strip(text), parts), parsed)
 
 
 def just_above(sort_key: str) -> str:
@@ -42,22 +48,27 @@ def highest_version(version: str) -> str:
     return f"max_by({version}, IF({version} IS NULL, NULL, struct({version}.sort_key, {reverse_text})))"
 
 
-def _parts(spelled: str) -> str:
-    """The parts of a valid version, from one run of the pattern. An omitted number reads 0."""
+def _parts(**given: str) -> str:
+    """A struct of a version's parts as text, null for those that it lacks."""
+    names = ("epoch", "release", "phase", "pre", "post", "dev", "local")
+    return f"struct({', '.join(f'string({given.get(name, "NULL")}) AS {name}' for name in names)})"
+
+
+def _spelled_parts(spelled: str) -> str:
+    """The parts of any valid version, from one run of the pattern. An omitted number reads 0."""
     groups = f"lower(regexp_replace({spelled}, {whole(VERSION)}, '0$1,$2,$3,0$4,$5$6,0$5$7,$8,0$9,$10'))"
     without_leading_zeros = substitute(groups, r"(?<![a-z0-9])0+(?=\d+(?![a-z0-9]))", "")
-    return let(
-        "part",
-        f"split({without_leading_zeros}, ',')",
-        """named_struct(
-            'epoch', part[0],
-            'release', part[1],
-            'phase', CASE left(part[2], 1) WHEN '' THEN NULL WHEN 'a' THEN 'a' WHEN 'b' THEN 'b' ELSE 'rc' END,
-            'pre', part[3],
-            'post', IF(part[4] = '', NULL, part[5]),
-            'dev', IF(part[6] = '', NULL, part[7]),
-            'local', IF(part[8] = '', NULL, translate(part[8], '-_', '..')))""",
+    epoch, release, phase, pre, post_mark, post, dev_mark, dev, local = (f"part[{index}]" for index in range(9))
+    parts = _parts(
+        epoch=epoch,
+        release=release,
+        phase=f"CASE left({phase}, 1) WHEN '' THEN NULL WHEN 'a' THEN 'a' WHEN 'b' THEN 'b' ELSE 'rc' END",
+        pre=pre,
+        post=f"IF({post_mark} = '', NULL, {post})",
+        dev=f"IF({dev_mark} = '', NULL, {dev})",
+        local=f"IF({local} = '', NULL, translate({local}, '-_', '..'))",
     )
+    return let("part", f"split({without_leading_zeros}, ',')", parts)
 
 
 def _by_value(digits: str) -> str:
@@ -72,10 +83,10 @@ _NORMAL_FORM = """concat_ws('',
 _SIGNIFICANT_RELEASE = substitute("v.release", r"(?:\.0)++\z", "")
 
 # '!' sorts before and '~' after anything that can stand in their place.
-_SORT_KEY = f"""concat_ws('',
+_SORT_KEY = rf"""concat_ws('',
     {_by_value("v.epoch")},
-    transform(split({_SIGNIFICANT_RELEASE}, '[.]'), digits -> '.' || {_by_value("digits")}), '!',
+    transform(split({_SIGNIFICANT_RELEASE}, '\\.'), digits -> '.' || {_by_value("digits")}), '!',
     coalesce(v.phase || {_by_value("v.pre")}, IF(v.post IS NULL AND v.dev IS NOT NULL, '!', '~')),
     coalesce({_by_value("v.post")}, '!'),
     coalesce({_by_value("v.dev")}, '~'),
-    transform(split(v.local, '[.]'), piece -> IF(piece RLIKE '[a-z]', '.a' || piece, '.n' || {_by_value("piece")})))"""
+    transform(split(v.local, '\\.'), piece -> IF(piece RLIKE '[a-z]', '.a' || piece, '.n' || {_by_value("piece")})))"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patchrank.functions.expressions import columns
 from patchrank.functions.text import CVE_PREFIX
 from patchrank.operators.graphs import connected_components
-from patchrank.operators.relational import nth_per_key
+from patchrank.operators.relational import look_up, nth_per_key
 
 
 def refresh_cache(fetched: DataFrame, cache: DataFrame | None = None) -> DataFrame:
@@ -23,7 +23,8 @@ def refresh_cache(fetched: DataFrame, cache: DataFrame | None = None) -> DataFra
         fetched = cache.unionByName(fetched.join(cached, seen_before, "left_anti"))
     stamps = fetched.groupBy("osv_id", "modified").agg(F.expr("max(fetched_at) AS last_seen"))
     previous_stamps = nth_per_key(stamps, ["osv_id"], [F.desc("last_seen")], n=2).drop("modified")
-    unchanged_since = fetched.join(previous_stamps, "osv_id", "left").where("(fetched_at <= last_seen) IS NOT TRUE")
+    compared = look_up(fetched, previous_stamps, ["osv_id"], "left")
+    unchanged_since = compared.where("(fetched_at <= last_seen) IS NOT TRUE")
     return nth_per_key(unchanged_since, ["osv_id"], [F.asc("fetched_at")]).select(fetched.columns)
 
 
@@ -52,7 +53,7 @@ def alias_groups(advisories: DataFrame) -> DataFrame:
 
     mentions = advisories.selectExpr(f"{node('vuln_key')} AS node", "explode(aliases) AS alias")
     shared = mentions.groupBy("alias").agg(*columns("min(node) AS other", "max(node) AS last")).where("other <> last")
-    roots = connected_components(mentions.join(shared, "alias").select("node", "other"))
+    roots = connected_components(look_up(mentions, shared, ["alias"]).select("node", "other"))
     members = (
         advisories.selectExpr("osv_id", "vuln_key", f"{node('vuln_key')} AS node")
         .join(roots, "node", "left")
@@ -60,4 +61,4 @@ def alias_groups(advisories: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("group_key")
     sizes = sizes.agg(*columns("count(*) AS group_advisories", "count(DISTINCT vuln_key) AS group_flaws"))
-    return members.join(sizes, "group_key").select(*members.columns, "group_advisories", "group_flaws")
+    return look_up(members, sizes, ["group_key"]).select(*members.columns, "group_advisories", "group_flaws")

@@ -50,7 +50,8 @@ def asset_alerts(findings: DataFrame, assets: DataFrame, packages: DataFrame, ev
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Each alert as a ticket title and body, with all free text defused."""
-    title = "IF(in_kev, 'Exploited', 'Act now') || format_string(': %s in %s %s (%s)', vuln_id, package, version, asset)"
+    urgency = "IF(in_kev, 'Exploited', 'Act now')"
+    title = f"format_string('%s: %s in %s %s (%s)', {urgency}, vuln_id, package, version, asset)"
     deadline = "coalesce('fix within ' || remediation_days || ' days', 'fix at the next upgrade')"
     body = [
         f"'Decision: ' || coalesce(ssvc_decision, '{NO_VALUE}') || ', ' || {deadline}",
@@ -66,7 +67,10 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
 
 
 def ticket_actions(messages: DataFrame, open_tickets: DataFrame) -> DataFrame:
-    """What to 'create', 'update' and 'close' so that each alert has a current ticket. Others' tickets are left alone."""
+    """What to 'create', 'update' and 'close' so that each alert has a current ticket.
+
+    Pull requests and tickets without a marker are left alone. Of several tickets for one alert, the oldest counts.
+    """
     marker = literal(rf"{_MARKER_START}([^\n]+?){_MARKER_END}")
     keyed = compute_once(open_tickets.where("NOT is_pull_request"), alert_key=f"regexp_extract(body, {marker}, 1)")
     tickets = nth_per_key(keyed.where("alert_key <> ''"), ["alert_key"], [F.asc("number")])
@@ -91,4 +95,5 @@ def not_yet_queued(actions: DataFrame, outbox: DataFrame) -> DataFrame:
     """
     last = latest_per_key(outbox, ["alert_key"], ["plan_no"])
     queued = last.selectExpr("alert_key AS queued_key", "struct(action, number, title, body) AS queued")
-    return actions.join(queued, F.expr("alert_key = queued_key AND struct(action, number, title, body) = queued"), "left_anti")
+    is_repeat = F.expr("alert_key = queued_key AND struct(action, number, title, body) = queued")
+    return actions.join(queued, is_repeat, "left_anti")

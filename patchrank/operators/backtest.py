@@ -17,7 +17,6 @@ from patchrank.settings import Settings
 
 RANKABLE = "rankable"
 PUBLISHED_LATER = "published after the decision date"
-REPORT_BUDGETS = (100, 500, 1000, 5000, 10000)
 
 
 def decision_days(days: DataFrame, kev_entries: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -118,7 +117,7 @@ def coverage_by_period(ranks: DataFrame, budgets: Sequence[int], split: date) ->
     return _caught(_for_budgets(dated, budgets), "period", "strategy", "budget")
 
 
-def budget_table(coverage: DataFrame, budgets: Sequence[int] = REPORT_BUDGETS) -> DataFrame:
+def budget_table(coverage: DataFrame, budgets: Sequence[int]) -> DataFrame:
     """One row per strategy and one coverage column per budget."""
     cells = (f"max(coverage) FILTER (WHERE budget = {budget}) AS coverage_{budget}" for budget in budgets)
     return coverage.groupBy("strategy").agg(*columns(*cells))
@@ -162,7 +161,9 @@ def reach_summary(reach: DataFrame) -> DataFrame:
     counts = reach.groupBy("reach").agg(F.expr("count(*) AS kev_additions"))
     late = f"sum(IF(reach = '{PUBLISHED_LATER}', kev_additions, 0))"
     in_time = f"sum(IF(reach = '{RANKABLE}', kev_additions, 0))"
-    kinds = counts.selectExpr("collect_list(struct(*)) AS kinds", f"try_divide({late}, {late} + {in_time}) AS late_share")
+    kinds = counts.selectExpr(
+        "collect_list(struct(*)) AS kinds", f"try_divide({late}, {late} + {in_time}) AS late_share"
+    )
     return kinds.selectExpr("inline(kinds)", "late_share")
 
 

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from patchrank.functions import cvss
 from patchrank.functions.expressions import columns
 from patchrank.functions.text import CVE_PREFIX, contains_search
+from patchrank.operators.advisories import flaws
 from patchrank.operators.decisions import reason, urgency_order, with_deadline, with_decision, with_decision_inputs
 from patchrank.operators.ordering import with_group_rank, with_rank
+from patchrank.operators.relational import look_up
 from patchrank.schemas import ASSET_FINDINGS
 from patchrank.settings import Settings
 
 _ADVISORY_FAMILIES = ("cvss3", "cvss4")
 
 
-def flaw_evidence(flaws: DataFrame, profile: DataFrame) -> DataFrame:
-    """What is known about each flaw: its CVE's evidence, or, for want of a CVE, what its advisories' vectors imply."""
+def flaw_evidence(advisories: DataFrame, profile: DataFrame) -> DataFrame:
+    """What is known about each flaw: its CVE's evidence or, for want of a CVE, what its advisories' vectors imply."""
     cves = with_decision_inputs(profile).selectExpr(
         "cve_id AS vuln_key",
         "struct(in_kev, kev_ransomware, kev_date_added, epss, cvss_score, exploitation, automatable, technical_impact)"
         " AS cve",
     )
-    return flaws.join(cves, "vuln_key", "left").selectExpr(
+    return flaws(advisories).join(cves, "vuln_key", "left").selectExpr(
         "vuln_key",
         f"IF(startswith(vuln_key, '{CVE_PREFIX}'), vuln_key, NULL) AS cve_id",
         "summary",
@@ -38,20 +40,24 @@ def flaw_evidence(flaws: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def asset_findings(
-    asset_flaws: DataFrame, packages: DataFrame, assets: DataFrame, evidence: DataFrame, settings: Settings = Settings()
+def ranked_findings(
+    asset_flaws: DataFrame, assets: DataFrame, evidence: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """Each flaw of each asset, decided with that asset's exposure and mission impact, and ranked across the fleet."""
     why = reason(public_exploit="'public exploit'", closing="coalesce('fixed in ' || fixed_in, 'no fix released')")
     findings = (
-        asset_flaws.join(evidence, "vuln_key")
-        .join(packages.select("asset", "package", "is_direct"), ["asset", "package"])
+        look_up(asset_flaws, evidence, ["vuln_key"])
         .join(assets.select("asset", "publicly_exposed", "mission_impact"), "asset")
         .selectExpr("*", "vuln_key AS vuln_id", f"{why} AS priority_reason")
     )
     decided = with_deadline(with_decision(findings, settings.decisions), settings.deadlines)
-    decided = decided.selectExpr(*(column for column in ASSET_FINDINGS.types if column != "priority_rank"))
-    return ASSET_FINDINGS.conform(with_rank(decided, [*urgency_order(), "asset", "package", "vuln_id"], "priority_rank"))
+    decided = decided.selectExpr(*(column for column in decided.columns if column in ASSET_FINDINGS.types))
+    return with_rank(decided, [*urgency_order(), "asset", "package", "vuln_id"], "priority_rank")
+
+
+def asset_findings(ranked: DataFrame, packages: DataFrame) -> DataFrame:
+    """The ranked findings as published, which also say whether the package is a direct dependency."""
+    return ASSET_FINDINGS.conform(ranked.join(packages.select("asset", "package", "is_direct"), ["asset", "package"]))
 
 
 def asset_upgrades(findings: DataFrame, packages: DataFrame) -> DataFrame:
@@ -80,13 +86,14 @@ def asset_summary(findings: DataFrame, packages: DataFrame, assets: DataFrame) -
         "act_or_attend": "count_if(ssvc_decision IN ('act', 'attend'))",
         "without_fix": "count_if(fixed_in IS NULL)",
     }
+    deadline = {"shortest_deadline_days": "min(remediation_days)"}
 
     def per_asset(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
         return rows.groupBy("asset").agg(*columns(*(f"{value} AS {name}" for name, value in aggregates.items())))
 
     return (
         assets.join(per_asset(packages, package_counts), "asset", "left")
-        .join(per_asset(findings, finding_counts | {"shortest_deadline_days": "min(remediation_days)"}), "asset", "left")
+        .join(per_asset(findings, finding_counts | deadline), "asset", "left")
         .selectExpr(
             "asset",
             "location",
@@ -102,7 +109,9 @@ def asset_summary(findings: DataFrame, packages: DataFrame, assets: DataFrame) -
 def worklist(summary: DataFrame, upgrades: DataFrame, search: str | None = None) -> DataFrame:
     """The upgrades of the assets whose name matches, worst asset and most urgent step first. A clean one has step 0."""
     matching = contains_search("asset", search)
-    assets = with_rank(summary.where(matching).select("asset", "findings"), [F.desc("findings"), "asset"], "asset_position")
+    assets = with_rank(
+        summary.where(matching).select("asset", "findings"), [F.desc("findings"), "asset"], "asset_position"
+    )
     steps = with_group_rank(upgrades.where(matching), ["asset"], ["priority_rank"], "step")
     return assets.join(steps, "asset", "left").selectExpr(
         "asset",
@@ -126,7 +135,7 @@ def search_findings(findings: DataFrame, search: str | None = None) -> DataFrame
 
 
 def fleet_exposure(findings: DataFrame) -> DataFrame:
-    """How far each flaw reaches across the fleet. Distinct counts shuffle by flaw and value, so a common flaw spreads."""
+    """How far each flaw reaches. Distinct counts shuffle by flaw and value, so a flaw on most assets is spread."""
     return findings.groupBy("vuln_id", "in_kev").agg(
         *columns(
             "count(DISTINCT asset) AS assets",

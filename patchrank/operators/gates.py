@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, first_that_applies
 from patchrank.functions.text import is_cve_id, iso_day
-from patchrank.operators.relational import latest_per_key
+from patchrank.operators.relational import latest_per_key, look_up
 from patchrank.sources import epss, nvd
 
 KEV_MIN_PERCENT = 95
@@ -23,6 +23,21 @@ _KEV_REQUIRED_FIELDS = ("cveID", "vendorProject", "product", "vulnerabilityName"
 _NVD_BATCH = ("source", "fetched_at")
 _NVD_COPY_ORDER = ("last_modified", "path", "position")
 
+# The counts that must all be zero for a batch to be accepted.
+_EPSS_FAULTS = ("bad_files", "unparsable", "duplicates", "bad_ids", "bad_scores", "bad_percentiles")
+_NVD_FAULTS = ("bad_files", "bad_ids", "bad_dates", "no_status")
+
+
+def refusal_reason(source: str) -> str:
+    """An expression over a source's verdicts that names the first thing wrong with a batch, null if nothing is."""
+    if source == "kev":
+        return "nullif(verdict, 'accepted')"
+    if source == "epss":
+        faults, others = _EPSS_FAULTS, {"no_single_day": "score_date IS NULL", "too_few_rows": "NOT accepted"}
+    else:
+        faults, others = _NVD_FAULTS, {"empty": "NOT accepted"}
+    return first_that_applies({fault: f"{fault} > 0" for fault in faults} | others)
+
 
 def kev_entry_problems(catalogs: DataFrame) -> DataFrame:
     """Every faulty entry of the parsed catalogs, with the first problem that applies."""
@@ -47,7 +62,7 @@ def kev_entry_problems(catalogs: DataFrame) -> DataFrame:
     )
     later_problem = first_that_applies({"repeated_id": "struct(path, position) > first_place", "bad_date": "bad_date"})
     return (
-        entries.join(repeats, ["fetched_at", "cve_id"], "left")
+        look_up(entries, repeats, ["fetched_at", "cve_id"], "left")
         .selectExpr("path", "position", "fetched_at", "cve_id", f"coalesce(malformed, {later_problem}) AS problem")
         .where("problem IS NOT NULL")
     )
@@ -99,14 +114,14 @@ def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
             "count(problem) AS bad_files",
         )
     )
-    line_faults = {
+    counts = {
+        "row_count": "count(*)",
         "unparsable": "count_if(unparsable)",
         "duplicates": "count(*) - count(DISTINCT cve_id)",
         "bad_ids": f"count_if(NOT {is_cve_id('cve_id')})",
         "bad_scores": "count_if(epss IS NULL OR epss < 0 OR epss > 1)",
         "bad_percentiles": "count_if(percentile < 0 OR percentile > 1)",
     }
-    counts = {"row_count": "count(*)"} | line_faults
     lines = epss.score_lines(files).groupBy(F.col("loaded_at").alias("fetched_at"))
     lines = lines.agg(*columns(*(f"{count} AS {name}" for name, count in counts.items())))
     batches = headers.join(lines, "fetched_at", "left").selectExpr(
@@ -116,7 +131,7 @@ def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
         "bad_files",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
     )
-    faults = " + ".join(["bad_files", *line_faults])
+    faults = " + ".join(_EPSS_FAULTS)
     return batches.selectExpr("*", f"score_date IS NOT NULL AND {faults} = 0 AND row_count >= {min_rows} AS accepted")
 
 
@@ -157,5 +172,4 @@ def validate_nvd(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFra
             "count_if(kept_copy.no_status) AS no_status",
         )
     )
-    sound = "bad_files + bad_ids + bad_dates + no_status = 0"
-    return counts.selectExpr("*", f"{sound} AND (kept > 0 OR source <> '{nvd.FEED}') AS accepted")
+    return counts.selectExpr("*", f"{' + '.join(_NVD_FAULTS)} = 0 AND (kept > 0 OR source <> '{nvd.FEED}') AS accepted")

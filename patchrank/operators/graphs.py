@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns
-from patchrank.operators.relational import large_groups
+from patchrank.operators.relational import large_groups, look_up, split_off
 from patchrank.sources.scratch import materialize
 
 
@@ -33,13 +33,13 @@ def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to its smallest neighbour."""
     lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest")).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return look_up(links, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("high").agg(F.expr("min(low) AS lowest"))
-    return _downward(links.join(lowest, "high"), "IF(low = lowest, high, low)", "lowest")
+    return _downward(look_up(links, lowest, ["high"]), "IF(low = lowest, high, low)", "lowest")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -62,9 +62,10 @@ def reachable(walks: DataFrame, edges: DataFrame, graph: str, small_graph_edges:
     large = large_groups(edges, graph, small_graph_edges)
     if large is None:
         return _walk_in_rows(walks, edges, graph, keys)
-    in_rows = _walk_in_rows(walks.join(large, graph, "left_anti"), edges.join(large, graph, "left_anti"), graph, keys)
-    by_joins = _walk_by_joins(walks.join(large, graph, "left_semi"), edges.join(large, graph, "left_semi"), graph, keys)
-    return in_rows.unionByName(by_joins)
+    large_walks, small_walks = split_off(walks, large)
+    large_edges, small_edges = split_off(edges, large)
+    in_rows = _walk_in_rows(small_walks, small_edges, graph, keys)
+    return in_rows.unionByName(_walk_by_joins(large_walks, large_edges, graph, keys))
 
 
 def _walk_in_rows(walks: DataFrame, edges: DataFrame, graph: str, keys: Sequence[str]) -> DataFrame:
@@ -72,8 +73,8 @@ def _walk_in_rows(walks: DataFrame, edges: DataFrame, graph: str, keys: Sequence
     targets = "transform(filter(edges, edge -> array_contains(element_at(levels, -1), edge.node)), edge -> edge.target)"
     # Folding over the edges only counts the steps: no shortest path is longer than their number.
     levels = f"""aggregate(coalesce(edges, array()), CAST(array(array_distinct(starts)) AS ARRAY<ARRAY<STRING>>),
-        (levels, step) -> IF(
-            size(element_at(levels, -1)) = 0, levels, array_append(levels, array_except({targets}, flatten(levels)))))"""
+        (levels, step) -> IF(size(element_at(levels, -1)) = 0,
+            levels, array_append(levels, array_except({targets}, flatten(levels)))))"""
     by_depth = walks.join(graphs, graph, "left").selectExpr(*keys, f"posexplode({levels}) AS (depth, nodes)")
     return by_depth.selectExpr(*keys, "explode(nodes) AS node", "depth")
 

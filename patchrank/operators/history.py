@@ -25,9 +25,9 @@ def score_days(scores: DataFrame) -> DataFrame:
 
 
 def scores_of(scores: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of the loads listed in ``days``. A reload replaces its whole day, so earlier loads add nothing."""
-    loads = F.broadcast(days.select("score_date", "loaded_at"))
-    return scores.join(loads, ["score_date", "loaded_at"], "left_semi").select(scores.columns)
+    """The rows of the latest loads, as listed in ``days``. A reload replaces its whole day."""
+    loads = F.broadcast(days.selectExpr("score_date AS day", "loaded_at AS latest_load"))
+    return scores.join(loads, F.expr("score_date = day AND loaded_at >= latest_load"), "left_semi")
 
 
 def scores_of_some(scores: DataFrame, days: DataFrame) -> DataFrame:
@@ -82,7 +82,9 @@ def backfill_plan(days: DataFrame, verdicts: DataFrame, since: date, until: date
     early = f"day(score_date) <= {BACKFILL_LAST_DAY_OF_MONTH} AND score_date <= {literal(until)}"
     landed = latest_per_key(verdicts.where(f"accepted AND {early}"), ["score_date"], ["fetched_at"])
     stored = first_days_of_months(days).selectExpr("month_start", "struct(score_date, row_count) AS stored")
-    offered = first_days_of_months(landed).selectExpr("month_start", "struct(score_date, row_count) AS offered", "fetched_at")
+    offered = first_days_of_months(landed).selectExpr(
+        "month_start", "struct(score_date, row_count) AS offered", "fetched_at"
+    )
     status = first_that_applies({"present": "stored IS NOT NULL", "loaded": "offered IS NOT NULL"}, "unavailable")
     return (
         months.join(F.broadcast(stored), "month_start", "left")

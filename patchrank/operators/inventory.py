@@ -18,7 +18,7 @@ MOST_REQUIREMENT_FILES = 50
 def last_good_reports(reports: DataFrame, assets: DataFrame) -> DataFrame:
     """Each valid asset's latest readable report. A failed scan thus leaves the inventory before it in place."""
     latest = latest_per_key(readable_reports(reports), ["asset"], ["scanned_at"])
-    return latest.join(assets.select("asset"), "asset", "left_semi")
+    return latest.join(assets.select("asset"), "asset")
 
 
 def scanned_assets(assets: DataFrame, scans: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def declared_packages(closure: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def mark_direct(packages: DataFrame, assets: DataFrame, declared: DataFrame) -> DataFrame:
-    """Each installed package, and whether the asset asked for it or another package pulled it in.
+    """Each package with its upgrade target, and whether the asset asked for it or another package pulled it in.
 
     A lock file makes the resolver call every package requested, so an asset's direct-requirement files, where it
     names any, overrule the resolver.
@@ -56,7 +56,8 @@ def mark_direct(packages: DataFrame, assets: DataFrame, declared: DataFrame) ->
     return (
         packages.join(assets.selectExpr("asset", "size(direct_requirements) > 0 AS has_own_list"), "asset")
         .join(declared.selectExpr("*", "true AS declared"), ["asset", "package"], "left")
-        .selectExpr("asset", "package", "version", "IF(has_own_list, declared IS TRUE, requested) AS is_direct")
+        .withColumn("is_direct", F.expr("IF(has_own_list, declared IS TRUE, requested)"))
+        .select("asset", "package", "version", "is_direct", "upgrade_to")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from patchrank.functions import cvss
 from patchrank.functions.expressions import columns, first_that_applies, literal, one_of
 from patchrank.operators.ordering import with_group_rank
+from patchrank.operators.relational import compute_once, look_up
 from patchrank.operators.strategies import TIE_BREAK
 from patchrank.sources.decision_tables import AUTOMATABLE, TECHNICAL_IMPACTS
 from patchrank.sources.inputs import empty_table, literal_table
@@ -21,6 +22,7 @@ from patchrank.sources.scratch import materialize
 
 # How many standard errors the rule's error rate must lie above one half before a clue overrules it.
 _CONFIDENCE = 2.0
+_CLUE = ["input_name", "rule", "clue"]
 
 _LOG_ODDS = "ln((epss + 1e-6) / (1 - epss + 1e-6))"
 # The inputs of the exploit model. Each takes few values, so all combinations form a grid of bounded size.
@@ -47,11 +49,11 @@ def ssvc_examples(cves: DataFrame, split: date) -> DataFrame:
     labelled = f"{one_of('ssvc_automatable', AUTOMATABLE)} AND {one_of('ssvc_technical_impact', TECHNICAL_IMPACTS)}"
     subset = first_that_applies({"unlabelled": f"NOT ({labelled})", "train": f"published < {literal(split)}"}, "test")
     words = rf"regexp_extract_all(lower(coalesce(description, '')), {literal(r'\p{L}+')}, 0)"
-    tokens = "split(coalesce(cvss3_vector, cvss4_vector, cvss2_vector), '/')"
-    return cves.where(f"{cvss.vector_source()} IS NOT NULL").selectExpr(
+    with_vector = compute_once(cves, vector="coalesce(cvss3_vector, cvss4_vector, cvss2_vector)")
+    return with_vector.where("vector IS NOT NULL").selectExpr(
         "cve_id",
         f"{subset} AS subset",
-        f"array_distinct({tokens} || cwe_ids || {words}) AS clues",
+        f"array_distinct(split(vector, '/') || cwe_ids || {words}) AS clues",
         f"{cvss.derived_automatable()} AS rule_automatable",
         f"{cvss.derived_impact()} AS rule_impact",
         "ssvc_automatable AS assessed_automatable",
@@ -62,17 +64,24 @@ def ssvc_examples(cves: DataFrame, split: date) -> DataFrame:
 def learn_rule_exceptions(examples: DataFrame) -> DataFrame:
     """The clues that show an answer of the vector rule to be wrong more often than right.
 
-    Training is one count per input, answer and clue, so it is exact and does not depend on partitioning.
+    A common word can look telling only because it often stands beside a telling one. So each CVE is then credited to
+    its strongest clue alone, and a clue must hold up on those CVEs too. Both steps are plain counts, which makes
+    training exact and independent of partitioning.
     """
+
+    def telling(sightings: DataFrame) -> DataFrame:
+        counts = sightings.groupBy(*_CLUE).agg(*columns("count(*) AS seen", "count_if(rule <> assessed) AS rule_wrong"))
+        return counts.where(f"2 * rule_wrong - seen > {_CONFIDENCE} * sqrt(seen)")
+
     train = _per_input(examples.where("subset = 'train'"), "rule", "assessed")
-    two_sided = train.groupBy("input_name").agg(F.expr("min(assessed) <> max(assessed) AS varied")).where("varied")
-    return (
-        train.selectExpr("input_name", "rule", "assessed", "explode(clues) AS clue")
-        .groupBy("input_name", "rule", "clue")
-        .agg(*columns("count(*) AS seen", "count_if(rule <> assessed) AS rule_wrong"))
-        .where(f"2 * rule_wrong - seen > {_CONFIDENCE} * sqrt(seen)")
-        .join(F.broadcast(two_sided), "input_name", "left_semi")
+    sightings = train.selectExpr("cve_id", "input_name", "rule", "assessed", "explode(clues) AS clue")
+    credited = (
+        look_up(sightings, materialize(telling(sightings)), _CLUE)
+        .groupBy("cve_id", "input_name", "rule", "assessed")
+        .agg(F.expr("max(struct((2 * rule_wrong - seen) / sqrt(seen), clue)).clue AS clue"))
     )
+    two_sided = train.groupBy("input_name").agg(F.expr("min(assessed) <> max(assessed) AS varied")).where("varied")
+    return telling(credited).join(F.broadcast(two_sided), "input_name", "left_semi")
 
 
 def predict_ssvc(examples: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def predict_ssvc(examples: DataFrame, exceptions: DataFrame) -> DataFrame:
     overruled = (
         _per_input(examples, "rule")
         .selectExpr("cve_id", "input_name", "rule", "explode(clues) AS clue")
-        .join(exceptions, ["input_name", "rule", "clue"], "left_semi")
+        .join(exceptions, _CLUE, "left_semi")
         .groupBy("cve_id")
         .agg(F.expr("collect_set(input_name) AS overruled"))
     )
@@ -109,7 +118,7 @@ def ssvc_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _per_input(rows: DataFrame, *kinds: str) -> DataFrame:
-    """Each row once per decision input, with columns such as ``rule`` taken from ``rule_automatable`` or ``_impact``."""
+    """Each row once per decision input; ``rule``, for one, comes from ``rule_automatable`` or ``rule_impact``."""
     automatable, impact = (", ".join(f"{kind}_{suffix}" for kind in kinds) for suffix in ("automatable", "impact"))
     stacked = f"stack(2, 'automatable', {automatable}, 'technical_impact', {impact})"
     return rows.selectExpr("*", f"{stacked} AS (input_name, {', '.join(kinds)})")

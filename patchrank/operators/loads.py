@@ -18,6 +18,8 @@ STALE_AFTER = timedelta(days=90)
 
 LOG_COLUMNS = ("source", "version", "row_count", "url", "sha256", "loaded_at")
 
+Window = tuple[datetime | None, datetime | None]
+
 
 def watermark(syncs: DataFrame) -> datetime | None:
     """The change time up to which the records are complete, whichever sync finished last."""
@@ -29,7 +31,7 @@ def is_stale(covered_until: datetime | None, now: datetime) -> bool:
     return covered_until is None or now - covered_until > STALE_AFTER
 
 
-def sync_window(covered_until: datetime | None, now: datetime) -> tuple[datetime | None, datetime | None]:
+def sync_window(covered_until: datetime | None, now: datetime) -> Window:
     """The first and last change time of the next sync; unbounded when it must take everything."""
     return (None, None) if is_stale(covered_until, now) else (covered_until - SYNC_OVERLAP, now)
 

@@ -14,7 +14,7 @@ from patchrank.functions.expressions import columns, literal
 from patchrank.functions.text import canonical_name
 from patchrank.functions.versions import ABOVE_ALL, BELOW_ALL, highest_version, just_above, parse_version
 from patchrank.operators.ordering import range_join, with_group_rank
-from patchrank.operators.relational import compute_once
+from patchrank.operators.relational import compute_once, look_up
 
 
 def installed_versions(packages: DataFrame) -> DataFrame:
@@ -63,12 +63,12 @@ def version_flaws(fixed_matches: DataFrame) -> DataFrame:
 def with_upgrade_target(packages: DataFrame, version_flaws: DataFrame) -> DataFrame:
     """Add ``upgrade_to``: the release that fixes all of the installed version's flaws that have a fix."""
     targets = version_flaws.groupBy("package", "version").agg(F.expr(f"{highest_version('fix')}.normal AS upgrade_to"))
-    return packages.join(targets, ["package", "version"], "left").select(*packages.columns, "upgrade_to")
+    return look_up(packages, targets, ["package", "version"], "left").select(*packages.columns, "upgrade_to")
 
 
 def asset_flaws(packages: DataFrame, version_flaws: DataFrame) -> DataFrame:
     """One row per asset, package and flaw."""
-    return packages.join(version_flaws, ["package", "version"]).selectExpr(
+    return look_up(packages, version_flaws, ["package", "version"]).selectExpr(
         "asset", "package", "version", "vuln_key", "osv_ids", "fix.normal AS fixed_in"
     )
 
@@ -78,7 +78,7 @@ def ever_exposed(sightings: DataFrame, matches: DataFrame) -> DataFrame:
 
     The sketch is nearly exact for small counts and within about 1% for large ones, and merges across tasks.
     """
-    vulnerable = sightings.join(matches.select("package", "version").distinct(), ["package", "version"], "left_semi")
+    vulnerable = look_up(sightings, matches.select("package", "version").distinct(), ["package", "version"])
     return vulnerable.groupBy("package").agg(
         *columns(
             "min(scanned_at) AS first_seen",

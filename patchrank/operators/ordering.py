@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns
-from patchrank.operators.relational import large_groups, union_all
+from patchrank.operators.relational import large_groups, look_up, split_off, union_all
 from patchrank.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, with the partition above them.
@@ -32,7 +32,7 @@ def with_group_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Colu
     """Number each group's rows from 1 in ``order``, however large the group. The group columns hold no nulls."""
     numbered = with_rank(rows, [*groups, *order], "_overall")
     firsts = numbered.groupBy(*groups).agg(F.expr("min(_overall) AS _first"))
-    return numbered.join(firsts, list(groups)).selectExpr(*rows.columns, f"_overall - _first + 1 AS {name}")
+    return look_up(numbered, firsts, groups).selectExpr(*rows.columns, f"_overall - _first + 1 AS {name}")
 
 
 def range_join(
@@ -47,10 +47,11 @@ def range_join(
     crowded = large_groups(points, on, block_size)
     within = f"{low} <= {value} AND {value} < {high}"
     if crowded is None:
-        return points.join(intervals, on).where(within)
-    sparse = points.join(crowded, on, "left_anti").join(intervals, on).where(within)
-    points, intervals = (side.join(crowded, on, "left_semi") for side in (points, intervals))
-    return sparse.unionByName(_join_by_position(points, intervals, on, value, low, high, block_size))
+        return look_up(intervals, points, [on]).where(within)
+    crowded_points, other_points = split_off(points, crowded)
+    crowded_intervals, other_intervals = split_off(intervals, crowded)
+    by_position = _join_by_position(crowded_points, crowded_intervals, on, value, low, high, block_size)
+    return look_up(other_intervals, other_points, [on]).where(within).unionByName(by_position)
 
 
 def _join_by_position(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import literal
@@ -20,6 +20,21 @@ HIGH_EPSS_PERCENTILE = 0.9
 
 def cve_priorities(profile: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every CVE with its decision, deadline and reason, numbered from 1 by what to patch first."""
+    return CVE_PRIORITIES.conform(with_rank(_decided(profile, settings), _patching_order(), "priority_rank"))
+
+
+def first_outside_kev(profile: DataFrame, limit: int, settings: Settings = Settings()) -> DataFrame:
+    """The first rows of ``cve_priorities`` after the exploited CVEs, found without sorting or numbering the rest."""
+    first = _decided(profile.where("NOT in_kev"), settings).orderBy(*_patching_order()).limit(limit)
+    ahead = profile.where("in_kev").selectExpr("count(*)").scalar()
+    return with_rank(first, _patching_order(), "place").withColumn("priority_rank", F.col("place") + ahead)
+
+
+def _patching_order() -> list[Column]:
+    return [*urgency_order(), F.desc("published"), F.asc("cve_id")]
+
+
+def _decided(profile: DataFrame, settings: Settings) -> DataFrame:
     cves = with_decision_inputs(profile).selectExpr(
         "*",
         f"{literal(settings.mission_impact)} AS mission_impact",
@@ -27,8 +42,7 @@ def cve_priorities(profile: DataFrame, settings: Settings = Settings()) -> DataF
         f"{reason()} AS priority_reason",
     )
     decided = with_deadline(with_decision(cves, settings.decisions), settings.deadlines)
-    decided = decided.selectExpr(*(column for column in CVE_PRIORITIES.types if column != "priority_rank"))
-    return CVE_PRIORITIES.conform(with_rank(decided, [*urgency_order(), F.desc("published"), "cve_id"], "priority_rank"))
+    return decided.selectExpr(*(column for column in CVE_PRIORITIES.types if column != "priority_rank"))
 
 
 def search_priorities(
@@ -56,7 +70,9 @@ def search_priorities(
 def best_ranked(priorities: DataFrame, limit: int = 100) -> DataFrame:
     """The head of the ranking, in the columns that the dashboard shows."""
     best = priorities.orderBy("priority_rank").limit(limit)
-    return best.select("priority_rank", "cve_id", "vendor", "product", "remediation", "ssvc_decision", "priority_reason")
+    return best.select(
+        "priority_rank", "cve_id", "vendor", "product", "remediation", "ssvc_decision", "priority_reason"
+    )
 
 
 def top_not_exploited(priorities: DataFrame, limit: int = 100) -> DataFrame:
@@ -64,10 +80,15 @@ def top_not_exploited(priorities: DataFrame, limit: int = 100) -> DataFrame:
     return best_ranked(priorities.where("NOT in_kev"), limit)
 
 
-def recent_kev(profile: DataFrame, kev_entries: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """The CVEs added in the catalog's last ``days`` days, newest first, and whether their score is high."""
+def recent_additions(kev_entries: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """The ids added in the catalog's last ``days`` days."""
     first_day = kev_entries.agg(F.date_sub(F.max("date_added"), days)).scalar()
-    recent = profile.where(F.col("kev_date_added") >= first_day).selectExpr(
+    return kev_entries.where(F.col("date_added") >= first_day).select("cve_id")
+
+
+def newest_exploited_first(profile: DataFrame) -> DataFrame:
+    """Exploited CVEs numbered from the latest addition, and whether their score is high."""
+    recent = profile.selectExpr(
         "cve_id",
         "vendor",
         "product",

@@ -53,7 +53,9 @@ def count_violations(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """``(key_text, copies)`` for every key that occurs more than once."""
     copies = table.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
-    return copies.select(F.concat_ws("|", *(F.col(column).cast("string") for column in key)).alias("key_text"), "copies")
+    return copies.select(
+        F.concat_ws("|", *(F.col(column).cast("string") for column in key)).alias("key_text"), "copies"
+    )
 
 
 def wrong_row_count(table: DataFrame, expected: int) -> DataFrame:
@@ -105,7 +107,9 @@ def backtest_invariants(
         ranks.groupBy("strategy").agg(F.expr("count(*) AS ranked")),
         coverage.selectExpr("strategy", f"coverage < {smaller_budget} AS drops"),
     ]
-    totals = columns("coalesce(max(ranked), 0) AS ranked", "max(rankable) AS rankable", "count_if(drops) AS coverage_drops")
+    totals = columns(
+        "coalesce(max(ranked), 0) AS ranked", "max(rankable) AS rankable", "count_if(drops) AS coverage_drops"
+    )
     per_strategy = union_all(measures).groupBy("strategy").agg(*totals)
     return per_strategy.selectExpr("*", "ranked <=> rankable AND coverage_drops = 0 AS passed")
 
@@ -115,7 +119,10 @@ def freshness(table: DataFrame, times: Sequence[datetime]) -> DataFrame:
     latest = table.selectExpr("max(loaded_at) AS last_loaded_at")
     checks = latest.selectExpr(f"explode(array({listed(times)})) AS checked_at", "last_loaded_at")
     status = first_that_applies(
-        {"pass": f"age_seconds <= {WARN_AFTER.total_seconds()}", "warn": f"age_seconds <= {ERROR_AFTER.total_seconds()}"},
+        {
+            "pass": f"age_seconds <= {WARN_AFTER.total_seconds()}",
+            "warn": f"age_seconds <= {ERROR_AFTER.total_seconds()}",
+        },
         otherwise="error",
     )
     aged = checks.selectExpr("*", "bigint(checked_at - last_loaded_at) AS age_seconds")

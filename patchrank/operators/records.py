@@ -151,7 +151,9 @@ def cve_reference_flags(facts: DataFrame) -> DataFrame:
 def cve_products(facts: DataFrame) -> DataFrame:
     """The affected products and the pair named most often, for CVEs that name any."""
     named = _where(facts, "size(products) > 0", "products", "main_vendor", "main_product")
-    return named.selectExpr("cve_id", "products", "bigint(size(products)) AS product_count", "main_vendor", "main_product")
+    return named.selectExpr(
+        "cve_id", "products", "bigint(size(products)) AS product_count", "main_vendor", "main_product"
+    )
 
 
 def vector_traits(cves: DataFrame) -> DataFrame:
@@ -203,8 +205,10 @@ def _weaknesses() -> str:
 
 
 def _product_pairs() -> str:
-    pair = "struct(split_part(cpe, ':', 4) AS vendor, split_part(cpe, ':', 5) AS product)"
-    return f"transform({present('cpes')}, cpe -> {pair})"
+    """Fields 4 and 5 of each product name. An escaped colon splits like any other."""
+    fields = f"transform({present('cpes')}, cpe -> split(cpe, ':', 6))"
+    pair = "struct(ifnull(get(field, 3), '') AS vendor, ifnull(get(field, 4), '') AS product)"
+    return f"transform({fields}, field -> {pair})"
 
 
 def _best_score(versions: tuple[str, ...]) -> str:

@@ -1,4 +1,4 @@
-"""General table operators: latest versions, keyed merges and single evaluation."""
+"""General table operators: latest versions, keyed merges and joins that survive hot keys."""
 
 from __future__ import annotations
 
@@ -41,12 +41,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], versions: Sequence[str]
     return nth_per_key(rows, keys, [F.desc_nulls_last(version) for version in versions])
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, to a summary that has few rows per key.
+
+    Spark splits a hot key over many tasks only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. A summary that was just grouped by the same key defeats that, as does a following
+    step by that key. Joining on the key's hash as well gives the join a partitioning of its own, and costs nothing
+    when the summary is small enough to be broadcast.
+    """
+    rows, summary = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return rows.join(summary, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def large_groups(rows: DataFrame, key: str, most_rows: int) -> DataFrame | None:
     """The keys that have more than ``most_rows`` rows, or ``None`` if there are none."""
     large = rows.groupBy(key).count().where(f"count > {most_rows}").select(key)
     return None if large.isEmpty() else materialize(large)
 
 
+def split_off(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the keys, and all the others."""
+    return look_up(rows, keys, keys.columns, "left_semi"), look_up(rows, keys, keys.columns, "left_anti")
+
+
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, versions: Sequence[str]) -> DataFrame:
     """Insert unknown keys and replace known ones by an equal or later version. Both sides have one row per key.
 

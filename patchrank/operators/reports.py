@@ -54,7 +54,8 @@ def score_disagreement(facts: DataFrame) -> DataFrame:
         "opposite_sides": f"(nvd_v31_score < {HIGH_SEVERITY}) <> (cna_v31_score < {HIGH_SEVERITY})",
     }
     counts = facts.selectExpr(
-        "count(nvd_v31_score, cna_v31_score) AS compared", *(f"count_if({test}) AS {kind}" for kind, test in kinds.items())
+        "count(nvd_v31_score, cna_v31_score) AS compared",
+        *(f"count_if({test}) AS {kind}" for kind, test in kinds.items()),
     )
     return counts.selectExpr("*", *(f"try_divide({kind}, compared) AS {kind}_share" for kind in kinds))
 

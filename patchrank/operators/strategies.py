@@ -69,6 +69,7 @@ def exploited_ranks(
     candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES, most_cut_points: int = MOST_CUT_POINTS
 ) -> DataFrame:
     """Where each strategy ranks every exploited candidate among all candidates of its date."""
+    # The second condition follows from the first, but unlike it can be applied before scores and CVEs are joined.
     exploited = materialize(_entries(candidates.where("exploited AND kev_date_added IS NOT NULL"), strategies))
     total, longest = _ranking_sizes(exploited)
     if total <= most_cut_points:
@@ -77,8 +78,10 @@ def exploited_ranks(
         placed = exploited.selectExpr("*", f"{_place_within(_RANKING)} - 1 AS slot")
         ranked = placed.join(slots, _SLOT).selectExpr("*", "ahead + size AS rank")
     else:
-        ranked = _ranks_in_slots(materialize(candidates), strategies, "has_exploited", most_cut_points).where("exploited")
-    return ranked.selectExpr("decision_date", "cve_id", _strategy_name(strategies), "rank", "candidates")
+        ranked = _ranks_in_slots(materialize(candidates), strategies, "has_exploited", most_cut_points)
+    return ranked.where("exploited").selectExpr(
+        "decision_date", "cve_id", _strategy_name(strategies), "rank", "candidates"
+    )
 
 
 def leading_ranks(candidates: DataFrame, strategies: Sequence[Strategy], places: str) -> DataFrame:
@@ -100,7 +103,7 @@ def _ranks_in_slots(
             break
         slot_size *= 2
     entries = _with_slot(_entries(candidates, strategies), cut_points, longest)
-    contested = entries.join(materialize(_slot_offsets(entries).where(wanted)), _SLOT)
+    contested = entries.join(F.broadcast(materialize(_slot_offsets(entries).where(wanted))), _SLOT)
     return contested.selectExpr("*", f"ahead + {_place_within(_SLOT)} AS rank")
 
 
@@ -129,7 +132,8 @@ def _entries(candidates: DataFrame, strategies: Sequence[Strategy]) -> DataFrame
 
 def _ranking_sizes(entries: DataFrame) -> tuple[int, int]:
     """The number of entries, and the most under one date and strategy."""
-    return tuple(entries.groupBy(*_RANKING).count().selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first())
+    sizes = entries.groupBy(*_RANKING).count()
+    return tuple(sizes.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first())
 
 
 def _with_slot(entries: DataFrame, cut_points: DataFrame, longest: int) -> DataFrame:
@@ -137,7 +141,8 @@ def _with_slot(entries: DataFrame, cut_points: DataFrame, longest: int) -> DataF
     cuts = cut_points.groupBy(*_RANKING).agg(F.expr("sort_array(collect_list(sort_key)) AS cuts"))
     searching = entries.join(F.broadcast(cuts), _RANKING, "left").selectExpr("*", "0 AS slot")
     for step in (2**power for power in reversed(range(longest.bit_length()))):
-        searching = searching.withColumn("slot", F.expr(f"IF(get(cuts, slot + {step - 1}) < sort_key, slot + {step}, slot)"))
+        is_beyond = f"get(cuts, slot + {step - 1}) < sort_key"
+        searching = searching.withColumn("slot", F.expr(f"IF({is_beyond}, slot + {step}, slot)"))
     return searching.selectExpr(*entries.columns, "slot")
 
 

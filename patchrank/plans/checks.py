@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def column_rules(tables: Tables, further: Mapping[str, Sequence[Rule]] | None =
 
 def output_contracts(tables: Tables, contracts: Sequence[TableContract] = CONTRACTS) -> DataFrame:
     """The violations of the main outputs' declared columns, required values and keys."""
-    return union_all(run_together(tables.spark, [partial(_violations, tables, contract) for contract in contracts]))
+    return union_all(run_together(tables.spark, *(partial(_violations, tables, one) for one in contracts)))
 
 
 def kev_in_profile(tables: Tables) -> DataFrame:
@@ -104,21 +105,22 @@ def run_checks(
     tables: Tables, built: Collection[str], further_rules: Mapping[str, Sequence[Rule]] | None = None
 ) -> list[CheckResult]:
     """The results of every blocking check on the sources and on the ``built`` tables."""
-    checks: list[tuple[str, Callable[[], DataFrame], str, str]] = [
-        ("column_rules", partial(column_rules, tables, further_rules), "rule_name", "violations"),
-        ("kev_in_profile", partial(kev_in_profile, tables), "'cve_profile'", "count(*)"),
-        ("severity_labels", lambda: quality.wrong_severity_labels(tables.cve_profile), "'cve_profile'", "count(*)"),
-    ]
-    for contract in CONTRACTS:
-        if contract.name in built:
-            checks.append((f"contract:{contract.name}", partial(_violations, tables, contract), "rule_name", "violations"))
+    on_profile = ("'cve_profile'", "count(*)")
+    checks = {
+        "column_rules": lambda: column_rules(tables, further_rules).select("rule_name", "violations"),
+        "kev_in_profile": lambda: kev_in_profile(tables).selectExpr(*on_profile),
+        "severity_labels": lambda: quality.wrong_severity_labels(tables.cve_profile).selectExpr(*on_profile),
+    }
+    if contracts := [contract for contract in CONTRACTS if contract.name in built]:
+        per_rule = ("table_name || ' ' || rule_name", "violations")
+        checks["output_contracts"] = lambda: output_contracts(tables, contracts).selectExpr(*per_rule)
     if any(name.startswith("backtest_") for name in built):
-        checks.append(("backtest_invariants", partial(backtest_invariants, tables), "strategy", "int(NOT passed)"))
+        checks["backtest_invariants"] = lambda: backtest_invariants(tables).selectExpr("strategy", "int(NOT passed)")
 
-    def run(name: str, check: Callable[[], DataFrame], subject: str, violations: str) -> list[CheckResult]:
-        return [CheckResult(name, *row) for row in check().selectExpr(subject, violations).collect()]
+    def run(name: str) -> list[CheckResult]:
+        return [CheckResult(name, subject, violations) for subject, violations in checks[name]().collect()]
 
-    return [row for rows in run_together(tables.spark, [partial(run, *check) for check in checks]) for row in rows]
+    return list(chain.from_iterable(run_together(tables.spark, *(partial(run, name) for name in checks))))
 
 
 def _violations(tables: Tables, contract: TableContract) -> DataFrame:

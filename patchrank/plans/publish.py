@@ -21,6 +21,9 @@ from patchrank.sources.warehouse import Change
 
 ALERTS = "alerts"
 OUTBOX = "ticket_outbox"
+BUDGET_TABLE = "report/budgets"
+PERIOD_TABLE = "report/periods"
+REACH_COUNTS = "report/reach"
 
 DASHBOARD: dict[str, Callable[[Tables], DataFrame]] = {
     "status": lambda tables: tables.status,
@@ -29,7 +32,7 @@ DASHBOARD: dict[str, Callable[[Tables], DataFrame]] = {
     "recent_kev": lambda tables: tables.recent_kev.orderBy("position"),
     "backtest_coverage": lambda tables: tables.backtest_coverage.orderBy("strategy", "budget"),
     "backtest_by_period": lambda tables: (
-        tables.backtest_by_period.where(f"budget = {tables.settings.headline_budget}").orderBy("period", "strategy")
+        tables.backtest_by_period.where(f"budget = {tables.settings.period_budget}").orderBy("period", "strategy")
     ),
     "backtest_reach": lambda tables: backtest.reach_summary(tables.backtest_reach).orderBy("reach"),
     "cvss_sources": lambda tables: reports.cvss_source_shares(tables.cve_profile).orderBy("year"),
@@ -52,13 +55,14 @@ def stage_dashboard(change: Change, tables: Tables) -> DataFrame:
         written = change.replace(f"dashboard/{name}", rows, "json")
         return written.selectExpr(f"'{name}' AS dataset", "count(*) AS records")
 
-    return union_all(run_together(tables.spark, [partial(write, name) for name in DASHBOARD]))
+    return union_all(run_together(tables.spark, *(partial(write, name) for name in DASHBOARD)))
 
 
 def stage_alerts(change: Change, tables: Tables) -> DataFrame:
-    """Write the alerts as JSON lines in rank order, and return them as read back."""
+    """Write the alerts as JSON lines in rank order, and return them."""
     tables.keep("asset_alerts")
-    return change.replace(ALERTS, tables.asset_alerts.orderBy("priority_rank"), "json")
+    change.replace(ALERTS, tables.asset_alerts.orderBy("priority_rank"), "json")
+    return tables.asset_alerts
 
 
 def stage_ticket_actions(change: Change, tables: Tables) -> DataFrame:
@@ -77,12 +81,11 @@ def stage_ticket_actions(change: Change, tables: Tables) -> DataFrame:
 def stage_backtest_report(change: Change, tables: Tables) -> DataFrame:
     """Write the budget table, the period table and the reach counts, and return the first two side by side."""
     settings = tables.settings
-    parts = {
-        "budgets": lambda: backtest.budget_table(tables.backtest_coverage),
-        "periods": lambda: backtest.period_table(tables.backtest_by_period, settings.headline_budget, settings.period_split),
-        "reach": lambda: backtest.reach_summary(tables.backtest_reach),
-    }
+    at_split = settings.period_budget, settings.period_split
     budgets, periods, _ = run_together(
-        tables.spark, [lambda name=name: change.replace(f"report/{name}", parts[name]()) for name in parts]
+        tables.spark,
+        lambda: change.replace(BUDGET_TABLE, backtest.budget_table(tables.backtest_coverage, settings.report_budgets)),
+        lambda: change.replace(PERIOD_TABLE, backtest.period_table(tables.backtest_by_period, *at_split)),
+        lambda: change.replace(REACH_COUNTS, backtest.reach_summary(tables.backtest_reach)),
     )
     return budgets.join(periods, "strategy")

@@ -8,6 +8,7 @@ from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patchrank.functions.expressions import listed
 from patchrank.operators import (
     advisories,
     alerts,
@@ -22,6 +23,7 @@ from patchrank.operators import (
     reports,
     strategies,
 )
+from patchrank.operators.relational import look_up
 from patchrank.session import run_together
 from patchrank.settings import Settings
 from patchrank.sources import registry, requirements, resolver
@@ -137,7 +139,11 @@ class Tables:
 
     def keep(self, *names: str) -> None:
         """Compute the named tables now, side by side, so that all later uses read a written copy."""
-        run_together(self.spark, [partial(self._keep, name) for name in names if name not in self._on_disk])
+        run_together(self.spark, *(partial(self._keep, name) for name in names if name not in self._on_disk))
+
+    def together(self, *names: str) -> list[DataFrame]:
+        """The named tables, with the steps that each has to compute first run side by side."""
+        return run_together(self.spark, *(partial(getattr, self, name) for name in names))
 
     def or_empty(self, name: str) -> DataFrame:
         """An input table that a first load may have to start without."""
@@ -158,6 +164,7 @@ class Tables:
     epss_scores = input_table("epss_scores")
     nvd_records = input_table("nvd_records")
     kev_entries = input_table("kev_entries")
+    landed_files = input_table("landed_files")
     load_log = input_table("load_log")
     nvd_syncs = input_table("nvd_syncs")
     advisory_docs = input_table("advisory_docs")
@@ -166,11 +173,11 @@ class Tables:
     resolver_reports = input_table("resolver_reports")
     open_tickets = input_table("open_tickets")
 
-    @table
-    def landed_files(self) -> DataFrame:
+    def landed(self, *sources: str) -> DataFrame:
+        """The landed files of some sources: from the input folder's ``landing`` folder if it has one."""
         if self.data_dir and Folder(self.spark, self.data_dir).has("landing"):
-            return materialize(read_landing_folder(self.spark, f"{self.data_dir}/landing"))
-        return spread(read_input(self.spark, self.data_dir, "landed_files"))
+            return materialize(read_landing_folder(self.spark, f"{self.data_dir}/landing", sources))
+        return spread(self.landed_files.where(f"source IN ({listed(sources)})"))
 
     # CVE records
 
@@ -248,13 +255,25 @@ class Tables:
     def cve_profile(self) -> DataFrame:
         return profile.cve_profile(self.cve_evidence, self.latest_scores)
 
+    def profile_of(self, ids: DataFrame) -> DataFrame:
+        """The profile of some CVEs. Unless all records are unpacked anyway, only theirs are."""
+        ids = ids.toDF("cve_id")
+        if {"record_facts", "cve_profile"} & {*self._stored, *self._writers, *self._on_disk}:
+            return self.cve_profile.join(ids, "cve_id", "left_semi")
+        facts = records.record_facts(records.current_records(look_up(self.nvd_records, ids, ["cve_id"], "left_semi")))
+        return profile.cve_profile(profile.cve_evidence(facts, self.kev_entries), self.latest_scores)
+
     @table
     def cve_priorities(self) -> DataFrame:
-        return priorities.cve_priorities(self.cve_profile, self.settings)
+        cves = self.cve_profile
+        if "cve_profile" not in self._on_disk:
+            # A sort reads its input twice, first for a sample. Behind a shuffle the records are unpacked only once.
+            cves = cves.hint("rebalance", "cve_id")
+        return priorities.cve_priorities(cves, self.settings)
 
     @table
     def recent_kev(self) -> DataFrame:
-        return priorities.recent_kev(self.cve_profile, self.kev_entries)
+        return priorities.newest_exploited_first(self.profile_of(priorities.recent_additions(self.kev_entries)))
 
     @table
     def status(self) -> DataFrame:
@@ -286,9 +305,13 @@ class Tables:
         self.keep("decision_days", "cve_timelines")
         return backtest.candidates(self.decision_scores, self.cve_timelines, self.settings)
 
+    @table
+    def candidates_to_rank(self) -> DataFrame:
+        return spread(self.backtest_candidates, scanned=self.epss_scores, below_megabytes=8)
+
     @table
     def backtest_ranks(self) -> DataFrame:
-        return strategies.exploited_ranks(spread(self.backtest_candidates, self.epss_scores), self.settings.strategies)
+        return strategies.exploited_ranks(self.candidates_to_rank, self.settings.strategies)
 
     @table
     def backtest_coverage(self) -> DataFrame:
@@ -329,6 +352,10 @@ class Tables:
         self.keep("valid_assets", "requirement_lines")
         return inventory.requirement_closure(self.valid_assets, self.requirement_lines, self.requirement_files)
 
+    @table
+    def declared_packages(self) -> DataFrame:
+        return inventory.declared_packages(self.requirement_closure, self.requirement_lines)
+
     @table
     def good_reports(self) -> DataFrame:
         return inventory.last_good_reports(spread(self.resolver_reports), self.valid_assets)
@@ -339,20 +366,14 @@ class Tables:
 
     @table
     def asset_scan_status(self) -> DataFrame:
-        return inventory.scan_status(
-            self.requirement_closure, self.requirement_lines, self.valid_assets, self.resolver_reports, self.good_reports
-        )
+        closure, lines = self.requirement_closure, self.requirement_lines
+        return inventory.scan_status(closure, lines, self.valid_assets, self.resolver_reports, self.good_reports)
 
     @table
     def resolved_packages(self) -> DataFrame:
         self.keep("good_reports")
         return resolver.report_packages(self.good_reports)
 
-    @table
-    def marked_packages(self) -> DataFrame:
-        declared = inventory.declared_packages(self.requirement_closure, self.requirement_lines)
-        return inventory.mark_direct(self.resolved_packages, self.valid_assets, declared)
-
     @table
     def installed_versions(self) -> DataFrame:
         return matching.installed_versions(self.resolved_packages)
@@ -381,34 +402,44 @@ class Tables:
         self.keep("version_flaws")
         return matching.asset_flaws(self.resolved_packages, self.version_flaws)
 
+    @table
+    def upgradable_packages(self) -> DataFrame:
+        if "asset_packages" in self._stored:
+            return self.asset_packages
+        self.keep("version_flaws")
+        return matching.with_upgrade_target(self.resolved_packages, self.version_flaws)
+
     @table
     def asset_packages(self) -> DataFrame:
-        self.keep("version_flaws", "marked_packages")
-        return matching.with_upgrade_target(self.marked_packages, self.version_flaws)
+        self.keep("version_flaws", "declared_packages")
+        return inventory.mark_direct(self.upgradable_packages, self.valid_assets, self.declared_packages)
 
     @table
     def flaw_evidence(self) -> DataFrame:
-        self.keep("advisories")
-        return findings.flaw_evidence(advisories.flaws(self.advisories), self.cve_profile)
+        run_together(self.spark, lambda: self.keep("advisories"), lambda: self.latest_scores)
+        return findings.flaw_evidence(self.advisories, self.profile_of(self.advisories.select("vuln_key")))
+
+    @table
+    def ranked_findings(self) -> DataFrame:
+        flaws, _ = run_together(self.spark, lambda: self.asset_flaws, lambda: self.keep("flaw_evidence"))
+        return findings.ranked_findings(flaws, self.scanned_assets, self.flaw_evidence, self.settings)
 
     @table
     def asset_findings(self) -> DataFrame:
-        flaws, packages, _ = run_together(
-            self.spark, [lambda: self.asset_flaws, lambda: self.asset_packages, lambda: self.keep("flaw_evidence")]
-        )
-        return findings.asset_findings(flaws, packages, self.scanned_assets, self.flaw_evidence, self.settings)
+        return findings.asset_findings(*self.together("ranked_findings", "asset_packages"))
 
     @table
     def asset_upgrades(self) -> DataFrame:
-        return findings.asset_upgrades(self.asset_findings, self.asset_packages)
+        return findings.asset_upgrades(*self.together("ranked_findings", "asset_packages"))
 
     @table
     def asset_summary(self) -> DataFrame:
-        return findings.asset_summary(self.asset_findings, self.asset_packages, self.scanned_assets)
+        return findings.asset_summary(*self.together("ranked_findings", "asset_packages"), self.scanned_assets)
 
     @table
     def asset_alerts(self) -> DataFrame:
-        return alerts.asset_alerts(self.asset_findings, self.scanned_assets, self.asset_packages, self.flaw_evidence)
+        ranked = self.ranked_findings
+        return alerts.asset_alerts(ranked, self.scanned_assets, self.upgradable_packages, self.flaw_evidence)
 
     @table
     def ticket_actions(self) -> DataFrame:

@@ -45,7 +45,7 @@ def train_exploit_ranking(warehouse: Warehouse, tables: Tables) -> DataFrame:
             return learning.predict_exploitation(candidates.where(is_later), change.replace(EXPLOIT_MODEL, model))
 
         learned, fixed = run_together(
-            warehouse.spark, [learned_ranks, lambda: strategies.exploited_ranks(later, settings.strategies)]
+            warehouse.spark, learned_ranks, lambda: strategies.exploited_ranks(later, settings.strategies)
         )
         ranks = union_all([fixed, learned.where("exploited").selectExpr("'learned' AS strategy", "rank")])
         change.replace(EXPLOIT_COVERAGE, backtest.coverage(ranks, later, settings.budgets))

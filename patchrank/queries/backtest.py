@@ -12,7 +12,6 @@ from patchrank.plans import publish, train
 from patchrank.plans.build import write_backtest
 from patchrank.plans.tables import Tables
 from patchrank.settings import Settings
-from patchrank.sources.inputs import spread
 from patchrank.sources.warehouse import Warehouse
 
 
@@ -53,7 +52,7 @@ def backtest_report(
 ) -> DataFrame:
     """Store the backtest laid out for readers. Returns each strategy's coverage by budget and by period."""
     with Warehouse(spark, out_dir).change() as change:
-        return publish.stage_backtest_report(change, Tables(spark, data_dir, settings))
+        return publish.stage_backtest_report(change, Tables(spark, data_dir, settings).sharing("backtest_ranks"))
 
 
 def backtest_reach(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -81,8 +80,7 @@ def backtest_carry_over(
     """The backtest with patches that last, so that each month's budget goes to CVEs not patched before."""
     by_name = {strategy.name: strategy for strategy in settings.strategies}
     chosen = [by_name[name] for name in strategies]
-    tables = Tables(spark, data_dir, settings)
-    return carry_over(spread(tables.backtest_candidates, tables.epss_scores), chosen, budget)
+    return carry_over(Tables(spark, data_dir, settings).candidates_to_rank, chosen, budget)
 
 
 def learned_exploit_ranking(

@@ -79,7 +79,11 @@ def clean_kev(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_epss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploit probabilities of the last loaded day, which are the ones that the ranking uses."""
     return Tables(spark, data_dir).latest_scores.selectExpr(
-        "cve_id", "epss", "percentile AS epss_percentile", "score_date AS epss_date", "model_version AS epss_model_version"
+        "cve_id",
+        "epss",
+        "percentile AS epss_percentile",
+        "score_date AS epss_date",
+        "model_version AS epss_model_version",
     )
 
 
@@ -147,7 +151,7 @@ def top_priorities(
 
 def top_not_exploited(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The best-ranked CVEs that are not yet known to be exploited."""
-    return priorities.top_not_exploited(Tables(spark, data_dir).cve_priorities, limit)
+    return priorities.best_ranked(priorities.first_outside_kev(Tables(spark, data_dir).cve_profile, limit), limit)
 
 
 def recent_kev(spark: SparkSession, data_dir: str) -> DataFrame:

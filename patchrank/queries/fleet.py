@@ -10,6 +10,7 @@ from patchrank.plans.build import write_tables
 from patchrank.plans.tables import Tables
 from patchrank.session import run_together
 from patchrank.sources import resolver
+from patchrank.sources.inputs import spread
 from patchrank.sources.scratch import materialize
 from patchrank.sources.warehouse import Warehouse
 
@@ -57,7 +58,8 @@ def advisory_flaws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advisory_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisories grouped by chains of aliases, which shows flaws that are counted under more than one key."""
-    return advisories.alias_groups(materialize(Tables(spark, data_dir).advisories.select("osv_id", "vuln_key", "aliases")))
+    names = Tables(spark, data_dir).advisories.select("osv_id", "vuln_key", "aliases")
+    return advisories.alias_groups(materialize(names))
 
 
 def advisory_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def approx_exposed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many systems have ever run a vulnerable version of each package, from the whole scan history."""
     tables = Tables(spark, data_dir)
     reports, _ = run_together(
-        spark, [lambda: materialize(resolver.readable_reports(tables.resolver_reports)), lambda: tables.keep("advisories")]
+        spark,
+        lambda: materialize(resolver.readable_reports(spread(tables.resolver_reports))),
+        lambda: tables.keep("advisories"),
     )
     sightings = resolver.report_packages(reports)
     matches = matching.match_advisories(materialize(matching.installed_versions(sightings)), tables.advisories)
@@ -103,7 +107,7 @@ def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_worklist(spark: SparkSession, data_dir: str, search: str | None = "web", details: bool = False) -> DataFrame:
     """The upgrades to do on the assets whose name matches, worst first. With ``details``, their findings by rank."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).sharing("asset_packages")
     if details:
         return findings.search_findings(tables.asset_findings, search)
     return findings.worklist(tables.asset_summary, tables.asset_upgrades, search)
@@ -111,7 +115,7 @@ def asset_worklist(spark: SparkSession, data_dir: str, search: str | None = "web
 
 def fleet_flaw_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each flaw reaches across the fleet, to plan one fix for many systems."""
-    return findings.fleet_exposure(Tables(spark, data_dir).asset_findings)
+    return findings.fleet_exposure(Tables(spark, data_dir).ranked_findings)
 
 
 def asset_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +129,9 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_messages(Tables(spark, data_dir).asset_alerts)
 
 
-def sync_alert_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None, dry_run: bool = False) -> DataFrame:
+def sync_alert_tickets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dry_run: bool = False
+) -> DataFrame:
     """The tickets to create, update and close. Unless it is a dry run, they are also queued in the outbox."""
     tables = Tables(spark, data_dir)
     if dry_run:

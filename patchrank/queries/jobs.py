@@ -138,7 +138,7 @@ def build_warehouse(
 
 def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dashboard's ten JSON datasets in place of the earlier ones. Returns their sizes."""
-    tables = Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks")
+    tables = Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
     with Warehouse(spark, out_dir).change() as change:
         return publish.stage_dashboard(change, tables)
 

@@ -45,7 +45,7 @@ def check_severity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_backtest_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the backtest lost or doubled no exploited CVE, and a larger budget never catches fewer."""
-    return checks.backtest_invariants(Tables(spark, data_dir))
+    return checks.backtest_invariants(Tables(spark, data_dir).sharing("backtest_ranks"))
 
 
 def check_freshness(

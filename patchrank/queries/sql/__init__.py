@@ -1,7 +1,7 @@
 """The queries restated as plain DuckDB SQL, which the tests compare them with.
 
-Each file holds one ``SELECT`` over the input tables and the other files' results. A first line of the form
-``-- uses: a, b`` names those other files.
+Each file holds one ``SELECT`` over the input tables and the other files' results. Lines of the form
+``-- uses: a, b`` name those other files.
 """
 
 from importlib.resources import files
@@ -21,8 +21,8 @@ def statement(name: str) -> str:
     def add(step: str) -> None:
         if step not in steps:
             text = files(__name__).joinpath(f"{step}.sql").read_text()
-            if text.startswith(_USES):
-                for used in text.splitlines()[0].removeprefix(_USES).split(","):
+            for line in text.splitlines():
+                for used in line.removeprefix(_USES).split(",") if line.startswith(_USES) else ():
                     add(used.strip())
             steps[step] = text
 

@@ -1,4 +1,5 @@
--- uses: nvd_current, chosen_cvss, latest_ssvc, cve_products, cve_reference_flags, cve_weaknesses, clean_kev, latest_epss
+-- uses: nvd_current, chosen_cvss, latest_ssvc, cve_products, cve_reference_flags, cve_weaknesses
+-- uses: clean_kev, latest_epss
 SELECT cve_id, published, last_modified, vuln_status, description, cve_tags, cvss_score, cvss_severity, cvss_family,
     cvss3_score, cvss3_severity, cvss3_vector, cvss3_provider, cvss3_sources_disagree,
     cvss4_score, cvss4_severity, cvss4_vector, cvss2_score, cvss2_vector,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -30,12 +30,13 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
 
     Every action runs to its end; the first failure is raised afterwards.
     """
-    targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(copy_context().run, target) for target in targets]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -8,6 +8,8 @@ from datetime import date
 from patchrank.operators.strategies import STRATEGIES, Strategy
 from patchrank.sources.decision_tables import DEADLINES, EXPOSURES, MISSION_IMPACTS, SSVC, DecisionTable
 
+_REPORT_BUDGETS = (100, 500, 1000, 5000, 10000)
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -35,3 +37,13 @@ class Settings:
             raise ValueError("budgets must be distinct positive numbers")
         if not self.strategies or len({strategy.name for strategy in self.strategies}) < len(self.strategies):
             raise ValueError("strategies must have distinct names")
+
+    @property
+    def report_budgets(self) -> tuple[int, ...]:
+        """The budgets that the report has columns for: the usual ones, or all if the backtest lacks any of those."""
+        return _REPORT_BUDGETS if set(_REPORT_BUDGETS) <= set(self.budgets) else self.budgets
+
+    @property
+    def period_budget(self) -> int:
+        """The budget at which periods are compared: of those in the backtest, the nearest to the headline one."""
+        return min(self.budgets, key=lambda budget: abs(budget - self.headline_budget))

@@ -38,7 +38,6 @@ SCHEMAS = {
 }
 
 _BYTES_WORTH_A_TASK = 256 * 2**10
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 class MissingTable(LookupError):
@@ -56,16 +55,15 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
-    """Deal the rows of a modest input out to all cores before costly work on each; ``scanned`` is that input's scan.
+def spread(rows: DataFrame, scanned: DataFrame | None = None, below_megabytes: int = 32) -> DataFrame:
+    """Deal the rows of a small input out to the cores before costly work on each; ``scanned`` is that input's scan.
 
     Spark splits a scan by compressed size, so a few megabytes that unpack to much JSON would be parsed by one task.
-    Large inputs split well by themselves, and are not shuffled.
+    Larger inputs split well by themselves, and are not shuffled.
     """
     size = int((scanned or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < below_megabytes * 2**20 else rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

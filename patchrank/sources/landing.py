@@ -1,4 +1,4 @@
-"""A folder of downloaded files, read as the ``landed_files`` table.
+"""Folders of downloaded files, read in the form of the ``landed_files`` table.
 
 ::
 
@@ -8,50 +8,73 @@
     nvd_feed/2025-09-15T0500/year-2015.json.gz
     nvd_feed/2025-09-15T0500/year-2015.meta            the feed's manifest
 
-Each second-level folder is one batch, named by the UTC time of its fetch. Any file may be gzipped.
+Each second-level folder is one batch, named by the UTC time of its fetch. Any file may be gzipped. A file's ``url``
+is its source and name, which stay the same across fetches. A batch is judged only once, so a downloader should fill
+it under a name that starts with a dot, and rename it when it is complete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.functions.expressions import literal
 from patchrank.functions.text import ISO_DAY, iso_day, substitute
+from patchrank.sources.folders import Folder
+from patchrank.sources.inputs import SCHEMAS, empty_table
+
+LANDED_SOURCES = ("kev", "epss", "nvd_feed", "nvd_api")
 
 _MANIFEST = ".meta"
 
 
-def read_landing_folder(spark: SparkSession, folder: str, url_prefix: str = "") -> DataFrame:
-    """One row per file. Its ``url`` is ``url_prefix``, its source and its name, which stay the same across fetches.
+def read_landing_folder(spark: SparkSession, folder: str, sources: Collection[str] = LANDED_SOURCES) -> DataFrame:
+    """One row per file of the given sources in a landing folder."""
+    root = Folder(spark, folder)
+    paths = [root / source for source in sources if root.has(source)]
+    if not paths:
+        return empty_table(spark, SCHEMAS["landed_files"])
+    fetched_at = """to_timestamp_ntz(split_part(path, '/', 2), "yyyy-MM-dd'T'HHmm")"""
+    return _as_landed(_texts(spark, paths, levels=3), "split_part(path, '/', 1)", fetched_at)
+
+
+def read_batch_folder(spark: SparkSession, folder: str, source: str, fetched_at: datetime) -> DataFrame:
+    """One row per file of any flat folder, taken as one batch."""
+    return _as_landed(_texts(spark, [folder], levels=1), literal(source), literal(fetched_at))
 
-    An empty or corrupt download gets an empty text, so that its batch is refused instead of loaded without it.
+
+def _texts(spark: SparkSession, folders: list[str], levels: int) -> DataFrame:
+    """``(path, text, manifest)``, where the path has the last ``levels`` parts of the file's.
+
+    An empty or corrupt download gets an empty text, so that its batch is refused instead of loaded without it. The
+    scan passes over such files, but their names are in the listing that Spark made for it.
     """
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    texts = reader.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
-    # The scan passes over such files, but they are in the listing that Spark made for it.
-    listing = spark.createDataFrame(pyarrow.table({"file": pyarrow.array(texts.inputFiles(), pyarrow.string())}))
-
-    def named(files: DataFrame, manifests: bool) -> DataFrame:
-        relative = "url_decode(replace(substring_index(file, '/', -3), '+', '%2B'))"
-        chosen = files.where(f"endswith(file, '{_MANIFEST}') = {manifests}")
-        return chosen.selectExpr("*", f"{relative} AS relative").drop("file")
-
-    stem = substitute("relative", r"\.[^./]*(?:\.gz)?\z", "")
-    manifests = named(texts, manifests=True).selectExpr(f"{stem} AS stem", "text AS manifest")
-    files = (
-        named(listing, manifests=False)
-        .join(named(texts, manifests=False), "relative", "left")
-        .selectExpr(f"{substitute('relative', r'[.]gz$', '')} AS path", f"{stem} AS stem", "text")
-        .join(manifests, "stem", "left")
-        .selectExpr("*", "split(path, '/') AS part")
+    scanned = reader.text(folders, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
+    listed = spark.createDataFrame(pyarrow.table({"file": pyarrow.array(scanned.inputFiles(), pyarrow.string())}))
+    path = substitute(f"url_decode(replace(substring_index(file, '/', -{levels}), '+', '%2B'))", r"\.gz\z", "")
+    stem = substitute(path, r"\.[^./]*\z", "")
+    is_manifest = f"endswith(file, '{_MANIFEST}')"
+    return (
+        listed.where(f"NOT {is_manifest}")
+        .selectExpr(f"{path} AS path", f"{stem} AS stem")
+        .join(scanned.where(is_manifest).selectExpr(f"{stem} AS stem", "text AS manifest"), "stem", "left")
+        .join(scanned.where(f"NOT {is_manifest}").selectExpr(f"{path} AS path", "text"), "path", "left")
+        .selectExpr("path", "coalesce(text, '') AS text", "manifest")
     )
+
+
+def _as_landed(files: DataFrame, source: str, fetched_at: str) -> DataFrame:
+    name = "substring_index(path, '/', -1)"
     return files.selectExpr(
         "path",
-        "part[0] AS source",
-        """to_timestamp_ntz(part[1], "yyyy-MM-dd'T'HHmm") AS fetched_at""",
-        f"{literal(url_prefix)} || part[0] || '/' || part[2] AS url",
-        f"{iso_day(f'regexp_extract(part[2], {literal(ISO_DAY)}, 0)')} AS requested_day",
+        f"{source} AS source",
+        f"{fetched_at} AS fetched_at",
+        f"{source} || '/' || {name} AS url",
+        f"{iso_day(f'regexp_extract({name}, {literal(ISO_DAY)}, 0)')} AS requested_day",
         "manifest",
-        "coalesce(text, '') AS text",
+        "text",
     )

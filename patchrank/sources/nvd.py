@@ -52,9 +52,9 @@ def verify_feeds(landed: DataFrame) -> DataFrame:
     return _with_manifest_verdict(landed.where(f"source = '{FEED}'"))
 
 
-def parse_pages(landed: DataFrame, sources: tuple[str, ...] = (FEED, CHANGES)) -> DataFrame:
+def parse_pages(landed: DataFrame) -> DataFrame:
     """One row per file, with its ``cves``. It is a ``bad_file`` if unreadable, or a feed that fails its manifest."""
-    files = _with_manifest_verdict(landed.where(f"source IN ({listed(sources)})"))
+    files = _with_manifest_verdict(landed.where(f"source IN ({listed([FEED, CHANGES])})"))
     return compute_once(files, elements=json_list("text", "vulnerabilities", _ELEMENT)).selectExpr(
         "path",
         "source",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from patchrank.functions.expressions import first_that_applies, one_of
 from patchrank.functions.paths import tree_path
 from patchrank.functions.text import matches, strip
-from patchrank.operators.relational import compute_once
+from patchrank.operators.relational import compute_once, look_up
 from patchrank.sources.decision_tables import EXPOSURES, MISSION_IMPACTS
 
 DEFAULT_PYTHON = "3.13"
@@ -44,7 +44,7 @@ def check_registry(registry: DataFrame) -> DataFrame:
     entries = compute_once(entries, own_problem=own_problem)
     shared_names = entries.where("own_problem IS NULL").groupBy("asset").count().where("count > 1")
     problem = "coalesce(own_problem, IF(count > 1, 'duplicate', NULL))"
-    return entries.join(shared_names, "asset", "left").selectExpr(
+    return look_up(entries, shared_names, ["asset"], "left").selectExpr(
         "entry_no",
         "asset",
         f"{problem} AS problem",

@@ -68,7 +68,9 @@ class Warehouse:
     def locations(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some of its parts."""
         stored = self._table(name)["parts"]
-        return [self.folder / path for part, paths in stored.items() if parts is None or part in parts for path in paths]
+        return [
+            self.folder / path for part, paths in stored.items() if parts is None or part in parts for path in paths
+        ]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         table = self._table(name)
@@ -187,7 +189,9 @@ class _Write:
 
 def _part_folders(root: Folder, version: str) -> dict[str, str]:
     prefix = f"{_PART_COLUMN}="
-    return {child.removeprefix(prefix): f"{version}/{child}" for child in root.names(version) if child.startswith(prefix)}
+    return {
+        child.removeprefix(prefix): f"{version}/{child}" for child in root.names(version) if child.startswith(prefix)
+    }
 
 
 def _commit_file(commit_no: int) -> str:

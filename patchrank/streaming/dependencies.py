@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchrank.operators import inventory, matching
-from patchrank.operators.relational import replace_groups
+from patchrank.operators.relational import look_up, replace_groups
 from patchrank.plans.tables import Tables
 from patchrank.session import run_together
 from patchrank.sources.resolver import report_packages
@@ -31,14 +31,15 @@ def stream_exploited_dependencies(
     kev = tables.kev_entries.selectExpr("cve_id AS vuln_key", "date_added AS kev_date_added")
     assets, advisories = run_together(
         warehouse.spark,
-        [lambda: tables.valid_assets, lambda: materialize(tables.advisories.join(kev, "vuln_key", "left_semi"))],
+        lambda: materialize(tables.valid_assets.select("asset")),
+        lambda: materialize(tables.advisories.join(kev.select("vuln_key"), "vuln_key")),
     )
 
     def exploited_flaws(reports: DataFrame) -> DataFrame:
         packages = report_packages(reports)
         matches = matching.match_advisories(materialize(matching.installed_versions(packages)), advisories)
         flaws = matches.select("package", "version", "vuln_key").distinct().join(kev, "vuln_key")
-        found = packages.join(flaws, ["package", "version"])
+        found = look_up(packages, flaws, ["package", "version"])
         return found.select("asset", "package", "vuln_key", "version", "kev_date_added", "scanned_at")
 
     def apply(change: Change, arrived: DataFrame) -> None:
@@ -53,7 +54,8 @@ def stream_exploited_dependencies(
 
         run_together(
             warehouse.spark,
-            [lambda: replace(SCANS, newer.select(scans.columns)), lambda: replace(EXPLOITED, exploited_flaws(newer))],
+            lambda: replace(SCANS, newer.select(scans.columns)),
+            lambda: replace(EXPLOITED, exploited_flaws(newer)),
         )
 
     return start_stream(warehouse, data_dir, "resolver_reports", "dependencies", apply, options)

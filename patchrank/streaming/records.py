@@ -25,7 +25,8 @@ def stream_records(warehouse: Warehouse, data_dir: str, options: StreamOptions =
 
     def apply(change: Change, landed: DataFrame) -> None:
         pages = materialize(nvd.parse_pages(landed))
-        refused = change.append(REFUSED_FILES, gates.validate_nvd(pages, _ONE_FILE).where("NOT accepted"))
+        verdicts = gates.validate_nvd(pages, _ONE_FILE).selectExpr("*", f"{gates.refusal_reason(nvd.FEED)} AS reason")
+        refused = change.append(REFUSED_FILES, verdicts.where("NOT accepted"))
         copies = nvd.page_records(pages.join(refused, "path", "left_anti"))
         newest = latest_per_key(copies, ["cve_id"], [*_VERSION, "position"]).select(*nvd.RECORD_COLUMNS, "path")
         newest = materialize(newest)

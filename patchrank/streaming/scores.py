@@ -32,6 +32,7 @@ def stream_scores(warehouse: Warehouse, data_dir: str, options: StreamOptions =
 
 def streamed_days(warehouse: Warehouse) -> DataFrame:
     """Each stored day: how often it was loaded, and its size, expected exploitations and top score."""
-    loads = warehouse.read(LOADS).groupBy("score_date").agg(*columns("max(loaded_at) AS loaded_at", "count(*) AS loads"))
+    loads = warehouse.read(LOADS).groupBy("score_date")
+    loads = loads.agg(*columns("max(loaded_at) AS loaded_at", "count(*) AS loads"))
     totals = columns("count(*) AS row_count", "sum(epss) AS expected_exploited", "max(epss) AS max_epss")
     return loads.join(warehouse.read(HISTORY).groupBy("score_date").agg(*totals), "score_date")

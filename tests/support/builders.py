@@ -29,7 +29,9 @@ def score(version="3.1", value=9.8, vector=NETWORK_TAKEOVER, severity="CRITICAL"
 
 def assessment(time: str, exploitation="none", automatable="no", impact="partial", role="CISA Coordinator") -> dict:
     options = [{"exploitation": exploitation}, {"automatable": automatable}, {"technicalImpact": impact}]
-    return {"source": "coordinator", "ssvcData": {"timestamp": time, "role": role, "version": "2.0.3", "options": options}}
+    return {
+        "source": "coordinator", "ssvcData": {"timestamp": time, "role": role, "version": "2.0.3", "options": options}
+    }
 
 
 def record(number: int, scores=(), assessments=(), **fields) -> dict:
@@ -49,7 +51,8 @@ def record(number: int, scores=(), assessments=(), **fields) -> dict:
 def exploited(number: int, added: date = date(2025, 9, 1), **fields) -> dict:
     """A row of kev_entries."""
     names = {"vendor_project": "Acme", "product": "Widget", "vulnerability_name": "Widget flaw"}
-    return {"cve_id": cve(number), "date_added": added, "catalog_version": "stored", "loaded_at": LOADED} | names | fields
+    stored = {"catalog_version": "stored", "loaded_at": LOADED}
+    return {"cve_id": cve(number), "date_added": added} | names | stored | fields
 
 
 def probability(number: int, day: date, epss: float, **fields) -> dict:
@@ -86,7 +89,9 @@ def score_file(fetched_at: datetime, day: date, numbers=range(20), epss: float =
 def change(number: int, modified: datetime, text: str = "landed", **fields) -> dict:
     """One CVE of a change page or feed."""
     times = {"published": "2023-06-01T00:00:00.000", "lastModified": modified.isoformat()}
-    described = {"vulnStatus": "Analyzed", "descriptions": [{"lang": "es", "value": "otro"}, {"lang": "en", "value": text}]}
+    described = {
+        "vulnStatus": "Analyzed", "descriptions": [{"lang": "es", "value": "otro"}, {"lang": "en", "value": text}]
+    }
     return {"cve": {"id": cve(number)} | times | described | fields}
 
 
@@ -106,7 +111,9 @@ def feed(fetched_at: datetime, year: int, changes: list, part: str = "") -> dict
 
 def asset(entry_no: int, name: str | None, **fields) -> dict:
     """A row of asset_registry."""
-    settings = {"path": "here", "requirements": ["requirements.txt"], "publicly_exposed": "yes", "mission_impact": "high"}
+    settings = {
+        "path": "here", "requirements": ["requirements.txt"], "publicly_exposed": "yes", "mission_impact": "high"
+    }
     return {"entry_no": entry_no, "name": name} | settings | fields
 
 
@@ -117,11 +124,17 @@ def requirement_file(name: str, text: str = "", file: str = "requirements.txt")
 def report(name: str, scanned_at: datetime, packages: dict[str, str] | None) -> dict:
     """A row of resolver_reports; without packages, a failed scan."""
     install = [{"metadata": {"name": package, "version": version}} for package, version in (packages or {}).items()]
-    return {"asset": name, "scanned_at": scanned_at, "report": None if packages is None else json.dumps({"install": install})}
+    return {
+        "asset": name,
+        "scanned_at": scanned_at,
+        "report": None if packages is None else json.dumps({"install": install}),
+    }
 
 
 def affected(package: str, *events: dict) -> dict:
-    return {"package": {"name": package, "ecosystem": "PyPI"}, "ranges": [{"type": "ECOSYSTEM", "events": list(events)}]}
+    return {
+        "package": {"name": package, "ecosystem": "PyPI"}, "ranges": [{"type": "ECOSYSTEM", "events": list(events)}]
+    }
 
 
 def advisory(osv_id: str, fetched_at: datetime = LOADED, modified: str = "1", **document) -> dict:

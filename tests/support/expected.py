@@ -34,7 +34,9 @@ class Expected:
 
     @cached_property
     def backtest_carry_over(self):
-        cycles = grouped(sorted(self.sql("backtest_orders"), key=itemgetter("decision_date", "rank")), "strategy", "decision_date")
+        cycles = grouped(
+            sorted(self.sql("backtest_orders"), key=itemgetter("decision_date", "rank")), "strategy", "decision_date"
+        )
         patched, rows = {"priority": set(), "epss": set(), "cvss": set()}, []
         for (strategy, day), candidates in cycles.items():
             if strategy in patched:
@@ -52,7 +54,9 @@ class Expected:
         for contract in CONTRACTS:
             rows = self.rows(contract.name)
             counts = {f"not_null:{column}": sum(row[column] is None for row in rows) for column in contract.required}
-            counts |= {"unique_key": sum(len(group) > 1 for group in grouped(rows, *contract.key).values()), "schema": 0}
+            counts |= {
+                "unique_key": sum(len(group) > 1 for group in grouped(rows, *contract.key).values()), "schema": 0
+            }
             results += [{"table_name": contract.name, "rule_name": rule, "violations": n} for rule, n in counts.items()]
         return results
 
@@ -85,7 +89,13 @@ class Expected:
             ("deps", statuses["ok"], statuses.total() - statuses["removed"], "scan_dependencies"),
         ]
         return [
-            {"source": source, "loaded": good, "failed": tried - good, "table_rows": len(self.rows(job)), "ok": good == tried}
+            {
+                "source": source,
+                "loaded": good,
+                "failed": tried - good,
+                "table_rows": len(self.rows(job)),
+                "ok": good == tried,
+            }
             for source, good, tried, job in outcomes
         ]
 
@@ -114,7 +124,9 @@ class Expected:
             "not_yet_exploited": ordered("top_not_exploited", "priority_rank"),
             "recent_kev": ordered("recent_kev", "position"),
             "backtest_coverage": ordered("backtest_coverage", "strategy", "budget"),
-            "backtest_by_period": [row for row in ordered("backtest_by_period", "period", "strategy") if row["budget"] == 1000],
+            "backtest_by_period": [
+                row for row in ordered("backtest_by_period", "period", "strategy") if row["budget"] == 1000
+            ],
             "backtest_reach": ordered("reach_summary", "reach"),
             "cvss_sources": ordered("cvss_source_shares", "year"),
             "assets": sorted(ordered("asset_summary", "asset"), key=itemgetter("findings"), reverse=True),

@@ -26,7 +26,9 @@ VECTORS = [
     "",
 ]
 TIMES = ["2024-10-01T00:00:00Z", "2024-09-30T23:59:59.999999", "2023-01-01T08:00:00.5Z", "2025-01-15T10:00:00"]
-BAD_TIMES = ["2024-02-30T00:00:00", "2024-01-01", "2024-01-01 10:00:00", "2024-01-01T10:00:00+01:00", "2024-01-01T24:00:00", ""]
+BAD_TIMES = [
+    "2024-02-30T00:00:00", "2024-01-01", "2024-01-01 10:00:00", "2024-01-01T10:00:00+01:00", "2024-01-01T24:00:00", ""
+]
 DAYS = [date(2021, 12, 1), date(2024, 10, 1), date(2024, 10, 15), date(2024, 12, 2), date(2025, 1, 1), date(2025, 2, 1),
         date(2025, 3, 1), date(2025, 8, 1), date(2025, 8, 9), date(2025, 8, 10), date(2025, 9, 14)]
 PACKAGES = ["Web_Kit", "web.kit", "WEB--KIT", "zlib", "a-b", "Ünï"]
@@ -115,7 +117,9 @@ class _Maker(Random):
 
     def weaknesses(self) -> list | None:
         def wording() -> dict:
-            return self.holed(lang=self.one("en", "en", "EN"), value=self.one("CWE-79", "CWE-120", "cwe-1", "NVD-CWE-Other"))
+            return self.holed(
+                lang=self.one("en", "en", "EN"), value=self.one("CWE-79", "CWE-120", "cwe-1", "NVD-CWE-Other")
+            )
 
         return self.some(lambda: self.holed(source=self.one("a", "b"), type="Primary", description=self.some(wording)))
 
@@ -126,7 +130,9 @@ class _Maker(Random):
         return self.some(lambda: self.holed(url="https://vendor.example/1", source="s", tags=self.some(tag)))
 
     def cpe(self) -> str:
-        return self.one("cpe:2.3:a:Sombre:r-s:1", "cpe:2.3:a:a:b:2", "cpe:2.3:a:a-:a:2", "cpe:2.3:a:a\\:b:c", "cpe:2.3:a:a", "")
+        return self.one(
+            "cpe:2.3:a:Sombre:r-s:1", "cpe:2.3:a:a:b:2", "cpe:2.3:a:a-:a:2", "cpe:2.3:a:a\\:b:c", "cpe:2.3:a:a", ""
+        )
 
     def records(self) -> list[dict]:
         copies = {}
@@ -138,7 +144,9 @@ class _Maker(Random):
                 published=self.one(datetime(2017, 12, 31, 23), *[datetime(2020, 1, 1)] * 3, datetime(2025, 1, 1)),
                 last_modified=modified,
                 vuln_status=self.one(*["Analyzed"] * 9, "Rejected", "rejected"),
-                cve_tags=self.some(lambda: self.holed(source_identifier="s", tags=self.some(lambda: self.one("b", "B", "é")))),
+                cve_tags=self.some(
+                    lambda: self.holed(source_identifier="s", tags=self.some(lambda: self.one("b", "B", "é")))
+                ),
                 description_en=self.maybe(self.padded("A fläw \N{GRINNING FACE}")),
                 metrics=self.damaged(json.dumps(self.metrics()), 0.05),
                 weaknesses=self.weaknesses(),
@@ -183,15 +191,24 @@ class _Maker(Random):
         def entries(numbers: range) -> list[dict]:
             return [
                 b.catalog_entry(number, product=self.padded("W"), dateAdded=str(self.choice(DAYS)))
-                | self.holed(dueDate=self.one("", "2025-10-01"), notes="", cwes=self.some(lambda: "CWE-1"), more={"a": [1]})
+                | self.holed(
+                    dueDate=self.one("", "2025-10-01"), notes="", cwes=self.some(lambda: "CWE-1"), more={"a": [1]}
+                )
                 for number in numbers
             ]
 
         faulty = [
             *(None, 7, "text", json.dumps(b.catalog_entry(1)), [b.catalog_entry(1)], {}),
             *(b.catalog_entry(1, product=""), b.catalog_entry(1, dateAdded="2025-9-1"), b.catalog_entry(1)),
-            *(b.catalog_entry(2, product=" "), b.catalog_entry(2, dueDate="soon"), b.catalog_entry(3, dueDate="2025-02-29")),
-            *(b.catalog_entry(0, cveID=text) for text in ("CVE-24-1", cve(4) + "\n", "cve-2024-0004", "CVE-2024-٠٠٠٤", None)),
+            *(
+                b.catalog_entry(2, product=" "),
+                b.catalog_entry(2, dueDate="soon"),
+                b.catalog_entry(3, dueDate="2025-02-29"),
+            ),
+            *(
+                b.catalog_entry(0, cveID=text)
+                for text in ("CVE-24-1", cve(4) + "\n", "cve-2024-0004", "CVE-2024-٠٠٠٤", None)
+            ),
         ]
         whole = b.catalog(at(19), entries(range(100)))["text"]
         return [
@@ -239,7 +256,9 @@ class _Maker(Random):
 
     def record_files(self) -> list[dict]:
         def products() -> dict:
-            return self.holed(cpeMatch=self.some(lambda: self.holed(vulnerable=self.random() < 0.7, criteria=self.cpe())))
+            return self.holed(
+                cpeMatch=self.some(lambda: self.holed(vulnerable=self.random() < 0.7, criteria=self.cpe()))
+            )
 
         def changes(count: int, *times: datetime) -> list[dict]:
             return [
@@ -262,7 +281,9 @@ class _Maker(Random):
         times = (at(13, 11, 59), at(13), at(14), at(16), at(17), at(20, 18), at(20, 18, 1))
         faulty = [None, {}, {"cve": None}, b.change(1, at(17), id="x"), b.change(2, at(17), vulnStatus=None)]
         faulty += [b.change(3 + i, at(17), published=time) for i, time in enumerate(BAD_TIMES)]
-        hidden = [b.change(50, at(17), lastModified="never"), b.change(50, at(17)), b.change(50, at(16), vulnStatus=None)]
+        hidden = [
+            b.change(50, at(17), lastModified="never"), b.change(50, at(17)), b.change(50, at(16), vulnStatus=None)
+        ]
         sound = b.feed(at(15, 6), 2019, changes(5, at(1)))
         manifests = [None, "size:1", "size:x\nsha256:a", "size:1\nsha256:a", sound["manifest"] + " sha256:AB \n"]
         return [
@@ -273,7 +294,11 @@ class _Maker(Random):
             b.page(at(19), []),
             b.landed("nvd_api", at(19, 13), '{"vulnerabilities": [{"cve": {"id": "CVE-2024-0001"}}'),
             b.landed("nvd_api", at(19, 14), "{}"),
-            *(b.feed(at(15, hour), 2017, changes(15, at(1), at(14), at(16)), part) for hour in (3, 4) for part in "abc"),
+            *(
+                b.feed(at(15, hour), 2017, changes(15, at(1), at(14), at(16)), part)
+                for hour in (3, 4)
+                for part in "abc"
+            ),
             b.feed(at(15, 5), 2018, []),
             *(sound | {"path": f"feed-{i}", "manifest": manifest} for i, manifest in enumerate(manifests)),
         ]
@@ -297,7 +322,9 @@ class _Maker(Random):
         def events() -> list:
             kinds = self.one("if", "if", "il", "i", "ifif", "iif", "fi", "ilf")
             names = {"i": "introduced", "f": "fixed", "l": "last_affected"}
-            return [self.maybe({names[kind]: self.choice(VERSIONS + ["0"] * 9 * (kind == "i"))}, 0.95) for kind in kinds]
+            return [
+                self.maybe({names[kind]: self.choice(VERSIONS + ["0"] * 9 * (kind == "i"))}, 0.95) for kind in kinds
+            ]
 
         def entry() -> dict:
             return self.holed(
@@ -311,7 +338,9 @@ class _Maker(Random):
         rows = []
         for number, osv_id in enumerate(ids * 2 + ids[:1] * 60):
             document = self.holed(
-                aliases=self.some(lambda: self.one(cve(self.randrange(45)), cve(self.randrange(45)), self.choice(ids)), 2),
+                aliases=self.some(
+                    lambda: self.one(cve(self.randrange(45)), cve(self.randrange(45)), self.choice(ids)), 2
+                ),
                 summary=self.choice(summaries),
                 severity=self.some(lambda: self.holed(type=self.one("CVSS_V3", "CVSS_V4"), score=self.choice(VECTORS))),
                 affected=self.some(entry),
@@ -333,7 +362,9 @@ class _Maker(Random):
                 publicly_exposed=self.one("yes", "no"),
                 mission_impact=self.one("low", "medium", "high"),
                 alerts=self.one(None, True, True, False),
-                **self.one({}, {"path": "", "repo": "a/b.c"}, {"path": None, "repo": "a/b", "ref": "v/1"}, {"ref": ".."}),
+                **self.one(
+                    {}, {"path": "", "repo": "a/b.c"}, {"path": None, "repo": "a/b", "ref": "v/1"}, {"ref": ".."}
+                ),
             )
             for number in range(24)
         ]
@@ -342,7 +373,10 @@ class _Maker(Random):
             *({"path": None}, {"repo": "a/b"}, {"python": "3.100"}, {"python": ""}, {"python": "3.9\n"}),
             *({"requirements": files} for files in (None, [], [None], ["/a"], ["a/../.."], ["c:\\a"], ["\\a"])),
             *({"publicly_exposed": None}, {"mission_impact": "High"}, {"direct_requirements": ["../a"]}),
-            *({"path": None, "repo": repo, "ref": ref} for repo, ref in (("a", None), ("ä/b", None), ("a/b", ""), ("a/b", "a..b"))),
+            *(
+                {"path": None, "repo": repo, "ref": ref}
+                for repo, ref in (("a", None), ("ä/b", None), ("a/b", ""), ("a/b", "a..b"))
+            ),
             {"name": self.asset_name(1), "python": "2.7"},
             {"requirements": ["a:b/../..a"]},
         ]
@@ -378,7 +412,9 @@ class _Maker(Random):
         def marker() -> str:
             return f"<!-- alert:{self.asset_name(self.randrange(24))}|web-kit|{cve(self.randrange(0, 45, 3))} -->"
 
-        odd = [None, "", "<!-- alert: -->", "<!-- alert: --> -->", "<!-- alert:a\nb --> <!-- alert:c --> <!-- alert:d -->"]
+        odd = [
+            None, "", "<!-- alert: -->", "<!-- alert: --> -->", "<!-- alert:a\nb --> <!-- alert:c --> <!-- alert:d -->"
+        ]
         bodies = odd + [f"old text\n{marker()}" for _ in range(200)]
         return self.repeated(
             [

@@ -95,8 +95,8 @@ class PlainFeeds:
     @staticmethod
     def catalog(file: dict) -> dict | None:
         document = json_object(file["text"])
-        readable = isinstance(dig(document, "catalogVersion"), str) and isinstance(dig(document, "vulnerabilities"), list)
-        return document if readable else None
+        shapes = type(dig(document, "catalogVersion")), type(dig(document, "vulnerabilities"))
+        return document if shapes == (str, list) else None
 
     def catalog_rows(self, file: dict) -> list[dict]:
         document = self.catalog(file)
@@ -129,7 +129,9 @@ class PlainFeeds:
                 if problem in (None, "bad_date"):
                     seen.add((file["fetched_at"], cve_id))
                 if problem:
-                    rows.append(pick(file, "path fetched_at") | {"position": position, "cve_id": cve_id, "problem": problem})
+                    rows.append(
+                        pick(file, "path fetched_at") | {"position": position, "cve_id": cve_id, "problem": problem}
+                    )
         return rows
 
     @cached_property
@@ -184,7 +186,9 @@ class PlainFeeds:
             if header["problem"] or line_no <= skipped or not line:
                 continue
             cve_id, *fields = line.split(",")
-            numeric = all(re.fullmatch(r"([-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?)?", field, re.ASCII) for field in fields)
+            numeric = all(
+                re.fullmatch(r"([-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?)?", field, re.ASCII) for field in fields
+            )
             unparsable = len(fields) != 1 + header["has_percentile"] or not numeric
             epss, percentile, *_ = [float(field) if field and not unparsable else None for field in [*fields, "", ""]]
             parsed = {"cve_id": cve_id or None, "epss": epss, "percentile": percentile, "unparsable": unparsable}
@@ -227,7 +231,9 @@ class PlainFeeds:
         days = {}
         for fetched_at, files in self.accepted("epss").items():
             rows = [row | {"loaded_at": fetched_at} for file in files for row in self.score_rows(file)]
-            days[rows[0]["score_date"]] = [pick(row, "score_date cve_id epss percentile model_version loaded_at") for row in rows]
+            days[rows[0]["score_date"]] = [
+                pick(row, "score_date cve_id epss percentile model_version loaded_at") for row in rows
+            ]
         return days
 
     @cached_property
@@ -284,7 +290,9 @@ class PlainFeeds:
         for position, element in enumerate(each(json_object(file["text"]), "vulnerabilities")):
             cve = dig(element, "cve")
             nodes = [node for configuration in each(cve, "configurations") for node in each(configuration, "nodes")]
-            cpes = {dig(match, "criteria") for node in nodes for match in each(node, "cpeMatch") if dig(match, "vulnerable")}
+            cpes = {
+                dig(match, "criteria") for node in nodes for match in each(node, "cpeMatch") if dig(match, "vulnerable")
+            }
             english = [dig(text, "value") for text in each(cve, "descriptions") if dig(text, "lang") == "en"]
             rows.append(
                 {
@@ -315,7 +323,8 @@ class PlainFeeds:
         kept, is_feed = self.kept(files), files[0]["source"] == "nvd_feed"
         faults = {
             "bad_files": sum(
-                dig(json_object(file["text"]), "vulnerabilities") is None or (is_feed and self.verified(file)["verdict"] != "ok")
+                dig(json_object(file["text"]), "vulnerabilities") is None
+                or (is_feed and self.verified(file)["verdict"] != "ok")
                 for file in files
             ),
             "bad_ids": sum(not is_id(row["cve_id"]) for row in kept),
@@ -329,7 +338,9 @@ class PlainFeeds:
 
     @cached_property
     def validate_nvd_batches(self):
-        return [self.judge_records(files) for source in ("nvd_feed", "nvd_api") for files in self.batches(source).values()]
+        return [
+            self.judge_records(files) for source in ("nvd_feed", "nvd_api") for files in self.batches(source).values()
+        ]
 
     def accepted(self, source: str) -> dict[datetime, list[dict]]:
         if source == "kev":
@@ -383,7 +394,11 @@ class PlainFeeds:
 
         def nested(row: dict) -> dict:
             cve = pages[row["path"]][row["position"]]["cve"]
-            return {"metrics": json.dumps(cve.get("metrics")), "weaknesses": cve.get("weaknesses"), "refs": cve.get("references")}
+            return {
+                "metrics": json.dumps(cve.get("metrics")),
+                "weaknesses": cve.get("weaknesses"),
+                "refs": cve.get("references"),
+            }
 
         return [row | nested(row) if "path" in row else row for row in self.synced[0].values()]
 
@@ -392,7 +407,8 @@ class PlainFeeds:
         table, changed = self.current_records(), {row["path"] for row in self.changed_feed_files}
         for files in self.accepted("nvd_feed").values():
             self.merge(table, [row for row in self.kept(files) if row["path"] in changed])
-        reached = [row["last_modified"] for row in table.values()] + [s["covered_until"] for s in self.inputs["nvd_syncs"]]
+        reached = [row["last_modified"] for row in table.values()]
+        reached += [sync["covered_until"] for sync in self.inputs["nvd_syncs"]]
         self.merge_changes(table, max(reached, default=None))
         return [pick(row, RECORD + " loaded_at") for row in table.values()]
 
@@ -402,7 +418,9 @@ class PlainFeeds:
         for file in self.files("nvd_feed", "nvd_api"):
             if self.judge_records([file])["accepted"]:
                 self.merge(table, self.kept([file]))
-        return [pick(row, "cve_id published last_modified vuln_status description_en cpes path") for row in table.values()]
+        return [
+            pick(row, "cve_id published last_modified vuln_status description_en cpes path") for row in table.values()
+        ]
 
     @cached_property
     def append_load_log(self):
@@ -416,5 +434,7 @@ class PlainFeeds:
             for file in (file for files in self.accepted(source).values() for file in files):
                 version, rows = describe[source](file)
                 entry = {"source": source.removesuffix("_api"), "version": version, "row_count": len(rows)}
-                entries.append(entry | pick(file, "path url") | {"sha256": sha256(file["text"]), "loaded_at": file["fetched_at"]})
+                entries.append(
+                    entry | pick(file, "path url") | {"sha256": sha256(file["text"]), "loaded_at": file["fetched_at"]}
+                )
         return entries

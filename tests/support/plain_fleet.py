@@ -87,7 +87,11 @@ class PlainFleet:
     def registered_assets(self):
         rows = []
         for entry in self.inputs["asset_registry"]:
-            entry = entry | {key: default for key, default in (("python", "3.13"), ("ref", "main"), ("alerts", True)) if entry[key] is None}
+            entry = entry | {
+                key: default
+                for key, default in (("python", "3.13"), ("ref", "main"), ("alerts", True))
+                if entry[key] is None
+            }
             name, repo, ref = entry["name"] and entry["name"].strip(), entry["repo"], entry["ref"]
             problem = first_true(
                 name=not name,
@@ -144,7 +148,9 @@ class PlainFleet:
                             depths[line["value"]] = depths[file] + 1
                             queue.append(line["value"])
                     found = (asset, file) in self.texts
-                    rows.append({"asset": asset, "list_name": list_name, "file": file, "depth": depths[file], "found": found})
+                    rows.append(
+                        {"asset": asset, "list_name": list_name, "file": file, "depth": depths[file], "found": found}
+                    )
         return rows
 
     @cached_property
@@ -156,7 +162,11 @@ class PlainFleet:
             for entry in reversed(install or []):
                 name, version = dig(entry, "metadata", "name"), dig(entry, "metadata", "version")
                 if None not in (name, version):
-                    package = {"package": canonicalize_name(name), "version": version, "requested": bool(entry.get("requested"))}
+                    package = {
+                        "package": canonicalize_name(name),
+                        "version": version,
+                        "requested": bool(entry.get("requested")),
+                    }
                     packages[package["package"]] = pick(row, "asset scanned_at") | package
             if install is not None:
                 reports.append(row | {"packages": list(packages.values())})
@@ -176,8 +186,12 @@ class PlainFleet:
 
     @cached_property
     def asset_scan_status(self):
-        attempts, closure = grouped(self.inputs["resolver_reports"], "asset"), grouped(self.requirement_closure, "asset")
-        rows = [{"asset": asset, "status": "removed", "files": 0, "inventory_at": None} for asset in attempts.keys() - self.assets]
+        attempts = grouped(self.inputs["resolver_reports"], "asset")
+        closure = grouped(self.requirement_closure, "asset")
+        rows = [
+            {"asset": asset, "status": "removed", "files": 0, "inventory_at": None}
+            for asset in attempts.keys() - self.assets
+        ]
         for asset in self.assets:
             files, inventory_at = {row["file"] for row in closure[asset]}, dig(self.scans, asset, "scanned_at")
             status = first_true(
@@ -202,7 +216,9 @@ class PlainFleet:
             ladder = sorted(set(map(version_of, uses)) - {None})
             for text, assets in uses.items():
                 version = version_of(text)
-                place = {"normal_version": version and str(version), "version_rank": version and ladder.index(version) + 1}
+                place = {
+                    "normal_version": version and str(version), "version_rank": version and ladder.index(version) + 1
+                }
                 rows.append({"package": package, "version": text, "assets": assets} | place)
         return rows
 
@@ -248,7 +264,10 @@ class PlainFleet:
         for advisory in self.refresh_advisories:
             merged = set(advisory["aliases"]).union(*(circles.get(alias, ()) for alias in advisory["aliases"]))
             circles |= dict.fromkeys(merged, merged)
-        rows = [pick(row, "osv_id vuln_key") | {"group_key": flaw_name(circles[row["osv_id"]])} for row in self.refresh_advisories]
+        rows = [
+            pick(row, "osv_id vuln_key") | {"group_key": flaw_name(circles[row["osv_id"]])}
+            for row in self.refresh_advisories
+        ]
         return [
             row | {"group_advisories": len(group), "group_flaws": len(grouped(group, "vuln_key"))}
             for group in grouped(rows, "group_key").values()
@@ -291,7 +310,12 @@ class PlainFleet:
         rows = []
         for match in self.advisory_matches:
             entries = [entry for entry in self.entries[match["package"]] if entry["osv_id"] == match["osv_id"]]
-            fixes = [version_of(dig(event, "fixed")) for entry in entries for events in event_lists(entry) for event in events]
+            fixes = [
+                version_of(dig(event, "fixed"))
+                for entry in entries
+                for events in event_lists(entry)
+                for event in events
+            ]
             installed = version_of(match["version"])
             above = sorted((fix, str(fix)) for fix in fixes if fix and installed and fix > installed)
             rows.append(pick(match, "package version osv_id") | {"fixed_in": above[0][1] if above else None})
@@ -376,7 +400,9 @@ class PlainFleet:
                     "vuln_id": key,
                     "cve_id": key if key.startswith("CVE-") else None,
                     "summary": flaws[key]["summary"],
-                    "ssvc_decision": next((rule["by_impact"][impact] for rule in decisions[known["exploitation"], *traits]), None),
+                    "ssvc_decision": next(
+                        (rule["by_impact"][impact] for rule in decisions[known["exploitation"], *traits]), None
+                    ),
                     "remediation": deadline,
                     "remediation_days": int(deadline.split()[0]) if deadline and "days" in deadline else None,
                     "priority_reason": "; ".join(filter(None, reasons)),
@@ -454,9 +480,9 @@ class PlainFleet:
 
     @cached_property
     def asset_alerts(self):
-        copied = "asset package version fixed_in vuln_id cve_id summary in_kev ssvc_decision remediation remediation_days"
+        copied = "asset package version fixed_in vuln_id cve_id summary in_kev ssvc_decision remediation"
         return [
-            pick(row, copied + " epss priority_reason priority_rank")
+            pick(row, copied + " remediation_days epss priority_reason priority_rank")
             | {
                 "alert_key": "{asset}|{package}|{vuln_id}".format(**row),
                 "upgrade_to": self.packages[row["asset"], row["package"]]["upgrade_to"],
@@ -470,17 +496,19 @@ class PlainFleet:
     def alert_messages(self):
         messages = []
         for alert in self.asset_alerts:
-            days = alert["remediation_days"]
+            when = f"within {alert['remediation_days']} days" if alert["remediation_days"] else "at the next upgrade"
             title = ("Exploited" if alert["in_kev"] else "Act now") + ": {vuln_id} in {package} {version} ({asset})"
             body = [
-                f"Decision: {alert['ssvc_decision'] or DASH}, fix {f'within {days} days' if days else 'at the next upgrade'}",
+                f"Decision: {alert['ssvc_decision'] or DASH}, fix {when}",
                 f"Upgrade to: {defused(alert['upgrade_to'] or alert['fixed_in'])}",
                 f"In KEV since: {alert['kev_date_added'] or DASH}",
                 f"Why: {defused(alert['priority_reason'])}",
                 f"Advisory: {defused(alert['summary'])}",
                 f"<!-- alert:{alert['alert_key']} -->",
             ]
-            messages.append({"alert_key": alert["alert_key"], "title": title.format(**alert)[:250], "body": "\n".join(body)})
+            messages.append(
+                {"alert_key": alert["alert_key"], "title": title.format(**alert)[:250], "body": "\n".join(body)}
+            )
         return messages
 
     @cached_property

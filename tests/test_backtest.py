@@ -28,7 +28,11 @@ def candidates(spark, tmp_path_factory):
     added = {1: date(2023, 12, 31), 3: JANUARY, 5: date(2024, 1, 30), 6: date(2024, 1, 31), 9: date(2024, 3, 2)}
     january = {1: 0.9, 2: 0.9, 3: 0.5, 4: 0.7, 5: 0.1, 6: 0.3}
     scores = [b.probability(number, JANUARY, epss) for number, epss in january.items()]
-    scores += [b.probability(number, day, 0.99) for number in january for day in (date(2024, 1, 15), FEBRUARY, date(2024, 3, 1))]
+    scores += [
+        b.probability(number, day, 0.99)
+        for number in january
+        for day in (date(2024, 1, 15), FEBRUARY, date(2024, 3, 1))
+    ]
     kev = [b.exploited(number, day) for number, day in added.items()]
     data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), nvd_records=records, epss_scores=scores, kev_entries=kev)
     return materialize(Tables(spark, data_dir).backtest_candidates)

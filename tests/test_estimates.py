@@ -20,7 +20,9 @@ from tests.support.tables import assert_same_rows, read_inputs, reopened, rows_o
 
 @pytest.fixture(scope="module", params=["odd", "sample"])
 def data(request, spark, tmp_path_factory, sample_dir):
-    data_dir = sample_dir if request.param == "sample" else write_inputs(tmp_path_factory.mktemp("inputs"), **odd_inputs(3))
+    data_dir = sample_dir
+    if request.param == "odd":
+        data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), **odd_inputs(3))
     return data_dir, Expected(read_inputs(data_dir))
 
 
@@ -32,7 +34,9 @@ def test_quantiles_lie_within_a_thousandth_of_their_place(spark, data):
     for row in marks:
         scores = sorted(score["epss"] for score in days[row["score_date"]])
         assert row["row_count"] == len(scores)
-        assert row["model_version"] == max(filter(None, (s["model_version"] for s in days[row["score_date"]])), default=None)
+        assert row["model_version"] == max(
+            filter(None, (s["model_version"] for s in days[row["score_date"]])), default=None
+        )
         for column, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             places = range(bisect_left(scores, row[column]) + 1, bisect_right(scores, row[column]) + 1)
             assert min(abs(place - share * len(scores)) for place in places) <= 0.001 * len(scores) + 1
@@ -92,7 +96,11 @@ def exploit_history(inputs, first_exploited_month: int) -> str:
         severity, epss = random.choice([None, 3.0, 9.8]), random.choice([0.0, 0.01, 0.02, 0.05, 0.1, 0.2])
         records.append(b.record(number, [b.score(value=severity)]))
         scores += [b.probability(number, month, epss) for month in months]
-        hits = [month for month in months[first_exploited_month:] if random.random() < epss * (3 if severity == 9.8 else 0.3)]
+        hits = [
+            month
+            for month in months[first_exploited_month:]
+            if random.random() < epss * (3 if severity == 9.8 else 0.3)
+        ]
         kev += [b.exploited(number, month) for month in hits[:1]]
     return inputs(nvd_records=records, epss_scores=scores, kev_entries=kev)
 
@@ -120,7 +128,9 @@ def test_the_learned_ranking_beats_epss_on_later_dates_and_repeats_exactly(spark
     assert {("learned",), ("epss",)} <= set(values(stored.read(train.EXPLOIT_COVERAGE), "strategy"))
     tables = Tables(spark, data_dir)
     earlier = learning.with_age(tables.backtest_candidates, tables.cve_timelines).where("year(decision_date) = 2024")
-    assert_same_rows(rows_of(learning.learn_exploit_model(earlier.repartition(5))), rows_of(stored.read(train.EXPLOIT_MODEL)))
+    assert_same_rows(
+        rows_of(learning.learn_exploit_model(earlier.repartition(5))), rows_of(stored.read(train.EXPLOIT_MODEL))
+    )
 
 
 def test_without_exploited_training_rows_the_probability_is_epss(spark, inputs):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.arrays import most_frequent
 from patchrank.functions.documents import json_document, json_list
-from patchrank.functions.expressions import literal, rounded_ratio
+from patchrank.functions.expressions import first_that_applies, literal, rounded_ratio
 from patchrank.functions.paths import tree_path
 from patchrank.functions.requirements import is_package_requirement, is_url_requirement, logical_lines
 from patchrank.functions.text import code_span, contains_search, iso_day, iso_time
@@ -41,7 +41,10 @@ def test_versions_have_the_validity_form_and_order_of_pep_440(evaluate):
     ]
     random = Random(0)
     texts = random.sample(["".join(choice) for choice in product(*parts)], 3000)
-    texts += ["".join(random.choices([*"0012..!+-_ v", "a", "rc", "post", "dev"], k=random.randint(0, 6))) for _ in range(3000)]
+    texts += [
+        "".join(random.choices([*"0012..!+-_ v", "a", "rc", "post", "dev"], k=random.randint(0, 6)))
+        for _ in range(3000)
+    ]
     parsed = dict(zip(texts, evaluate(parse_version("text"), texts), strict=True))
 
     assert {text: row and row.normal for text, row in parsed.items()} == {
@@ -78,8 +81,8 @@ def test_requirements_are_judged_as_the_installer_judges_them(evaluate):
         return random.choice(forms).format(first, second)
 
     lines = [("".join(choice) + marker()).strip() for choice in product(*parts) for _ in range(12)]
-    kinds = f"CASE WHEN {is_package_requirement('text')} THEN 'package' WHEN {is_url_requirement('text')} THEN 'url' END"
-    judged = {line: kind or "syntax" for line, kind in zip(lines, evaluate(kinds, lines), strict=True)}
+    kinds = first_that_applies({"package": is_package_requirement("text"), "url": is_url_requirement("text")}, "syntax")
+    judged = dict(zip(lines, evaluate(kinds, lines), strict=True))
     assert judged == {line: classify("file", line)[0] for line in lines}
     assert set(judged.values()) == {"package", "url", "syntax"}
 
@@ -93,7 +96,8 @@ def test_very_long_texts_are_judged_whole(evaluate):
 
 def test_continued_lines_keep_the_number_of_their_first(evaluate):
     text = "a \\\r\n  --hash=sha256:1 \\ \n  --hash sha256:2\n\nb # note \\\nswallowed\nc\\"
-    assert [tuple(line) for line in evaluate(logical_lines("text"), [text])[0]] == [(1, "a"), (4, ""), (5, "b"), (7, "c")]
+    (lines,) = evaluate(logical_lines("text"), [text])
+    assert [tuple(line) for line in lines] == [(1, "a"), (4, ""), (5, "b"), (7, "c")]
 
 
 def test_paths_are_normalised_or_refused(evaluate):
@@ -104,7 +108,9 @@ def test_paths_are_normalised_or_refused(evaluate):
 def test_only_complete_standard_json_is_read(evaluate):
     sound = '{"a": "x", "more": [1, {"b": null}]}'
     broken = [sound[:end] for end in range(len(sound))] + [sound + tail for tail in ("x", "}", sound, ",", ',"z":1')]
-    broken += [None, "null", f"[{sound}]", "{'a': 'x'}", '{"a": "x", "b": NaN}', '{"b": tru, "a": "x"}', '{"a": "x\ny"}']
+    broken += [
+        None, "null", f"[{sound}]", "{'a': 'x'}", '{"a": "x", "b": NaN}', '{"b": tru, "a": "x"}', '{"a": "x\ny"}'
+    ]
     document = json_document("text", "STRUCT<a: STRING>")
     assert evaluate(f"{document}.a", [sound, f" {sound}\r\n"]) == ["x", "x"]
     assert evaluate(document, broken) == [None] * len(broken)
@@ -112,13 +118,18 @@ def test_only_complete_standard_json_is_read(evaluate):
 
 def test_a_stray_element_does_not_hide_the_rest_of_a_list(evaluate):
     text = json.dumps({"items": [{"a": "1"}, 7, '{"a": "text"}', None, [{"a": "nested"}], {"a": "2"}]})
-    assert evaluate(f"{json_list('text', 'items', 'STRUCT<a: STRING>')}.a", [text]) == [["1", None, None, None, None, "2"]]
+    items = json_list("text", "items", "STRUCT<a: STRING>")
+    assert evaluate(f"{items}.a", [text]) == [["1", None, None, None, None, "2"]]
 
 
 def test_days_and_times_must_be_real_and_written_exactly(evaluate):
-    days = ["2024-02-29", "2023-02-29", "2024", "2024-1-1", "2024-01-01\n", " 2024-01-01", "0000-01-01", "0001-01-01", None]
+    days = [
+        "2024-02-29", "2023-02-29", "2024", "2024-1-1", "2024-01-01\n", " 2024-01-01", "0000-01-01", "0001-01-01", None
+    ]
     assert evaluate(iso_day("text"), days) == [day_of(day) for day in days]
-    endings = ["02:30:00", "10:00:00Z", "10:00:00.1234567Z", "24:00:00", "10:00:60", "10:00", "10:00:00+00:00", "10:00:00."]
+    endings = [
+        "02:30:00", "10:00:00Z", "10:00:00.1234567Z", "24:00:00", "10:00:60", "10:00", "10:00:00+00:00", "10:00:00."
+    ]
     times = [f"2024-03-10T{ending}" for ending in endings]
     assert evaluate(iso_time("text"), times) == [time_of(time) for time in times]
 
@@ -142,4 +153,5 @@ def test_exact_halves_round_up(evaluate):
 
 
 def test_the_most_frequent_element_wins_and_then_the_smallest(evaluate):
-    assert evaluate(most_frequent("array_remove(split(text, ''), '')"), ["cabcb", "zzy", "", None]) == ["b", "z", None, None]
+    letter = most_frequent("array_remove(split(text, ''), '')")
+    assert evaluate(letter, ["cabcb", "zzy", "", None]) == ["b", "z", None, None]

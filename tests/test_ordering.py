@@ -20,7 +20,8 @@ def test_ranks_run_without_gaps_and_a_hot_value_is_spread(spark):
     ranked = with_rank(rows, [F.desc_nulls_last("score"), "id"], "rank")
     in_order = sorted(ranked.collect(), key=lambda row: (row.score is None, -(row.score or 0), row.id))
     assert [row["rank"] for row in in_order] == list(range(1, 3001))
-    assert max(row["count"] for row in ranked.select(F.input_file_name().alias("f")).groupBy("f").count().collect()) < 700
+    per_task = ranked.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert per_task.where("count >= 700").isEmpty()
 
 
 def test_groups_that_span_partitions_are_numbered_from_one(spark):
@@ -39,7 +40,11 @@ def test_range_join_equals_testing_all_pairs(spark, block_size):
     keys = ["hot"] * 20 + ["warm"] * 5 + ["cold", None]
     points = [{"key": random.choice(keys), "value": random.choice([None, *range(40)]), "point": n} for n in range(90)]
     intervals = [
-        {"key": random.choice([*keys, "unused"]), "low": random.randrange(40), "high": random.choice([None, *range(45)])}
+        {
+            "key": random.choice([*keys, "unused"]),
+            "low": random.randrange(40),
+            "high": random.choice([None, *range(45)]),
+        }
         for _ in range(120)
     ]
     intervals += intervals[:20]

@@ -40,7 +40,10 @@ def test_copies_of_a_record_are_thinned_before_the_only_shuffle_and_parsed_once_
     assert "row_number(), 1, Partial" in plan
     assert len(re.findall(r"\) Exchange", plan)) == 1
     assert plan.count("from_json(StructField(values,ArrayType(MapType(StringType,ArrayType") == 1
-    assert re.search(r"ReadSchema: struct<cve_id:string,source_identifier:string,last_modified:\w+,metrics:string,loaded_at:\w+>", plan)
+    assert re.search(
+        r"ReadSchema: struct<cve_id:string,source_identifier:string,last_modified:\w+,metrics:string,loaded_at:\w+>",
+        plan,
+    )
 
 
 def test_the_score_scans_skip_the_days_that_they_do_not_need(spark, sample_dir):

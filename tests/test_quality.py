@@ -15,7 +15,9 @@ CONTRACT = TableContract("pets", {"id": "int", "name": "string", "legs": "int"},
 
 
 def test_a_broken_contract_is_counted(spark):
-    pets = literal_table(spark, "id BIGINT, name STRING, colour STRING", [(1, "a", "x"), (1, None, "x"), (1, None, "x")])
+    pets = literal_table(
+        spark, "id BIGINT, name STRING, colour STRING", [(1, "a", "x"), (1, None, "x"), (1, None, "x")]
+    )
     violations = quality.contract_violations(pets, CONTRACT).drop("table_name")
     assert values(violations) == [("not_null:name", 2), ("schema", 3), ("unique_key", 1)]
 

@@ -33,7 +33,9 @@ def deliver(spark, expected, tmp_path, monkeypatch):
         rows = Random(0).sample(expected.inputs[table], len(expected.inputs[table]))
 
         def arrive(piece: int) -> None:
-            pyarrow.parquet.write_table(as_arrow(table, rows[piece::3]), Path(data_dir, f"{table}.parquet", f"{piece}.parquet"))
+            pyarrow.parquet.write_table(
+                as_arrow(table, rows[piece::3]), Path(data_dir, f"{table}.parquet", f"{piece}.parquet")
+            )
 
         options = StreamOptions(files_per_batch=1, buckets=3)
         assert query(spark, str(data_dir), out_dir, options).isEmpty()
