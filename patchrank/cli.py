@@ -6,7 +6,7 @@ The exit status is 1 if a source failed or a data test did, and only after all o
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -74,7 +74,7 @@ def run_reload(warehouse: Warehouse, args: Namespace) -> list[str]:
         verdicts = load_nvd.load_changes(warehouse, args.input, args.now, args.since)
     _show(verdicts.drop("counts").orderBy("fetched_at"), args)
     refused = verdicts.where("NOT accepted").count()
-    return [f"{refused} batches were refused"] if refused else []
+    return [f"refused batches: {refused}"] if refused else []
 
 
 def run_backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -213,6 +213,12 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _positive(text: str) -> int:
+    if not text.isdigit() or int(text) == 0:
+        raise ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
 def _utc(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
@@ -227,7 +233,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--warehouse", required=True, metavar="DIR", help="the output folder")
         sub.add_argument("--input", required=needs_input, metavar="DIR", help="the folder of input tables")
         sub.add_argument("--now", type=_utc, default=datetime.now(UTC).isoformat(), help="the time of the run")
-        sub.add_argument("--rows", type=int, default=100, help="how many rows of a table to print")
+        sub.add_argument("--rows", type=_positive, default=100, help="how many rows of a table to print")
         sub.set_defaults(command=run)
         return sub
 
@@ -254,7 +260,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--vendor")
     sub.add_argument("--product")
     sub.add_argument("--since", type=date.fromisoformat, help="only CVEs published from this day")
-    sub.add_argument("--limit", type=int, default=20)
+    sub.add_argument("--limit", type=_positive, default=20)
     sub = command("findings", run_findings)
     sub.add_argument("--asset", help="only assets whose name contains this")
     sub.add_argument("--details", action="store_true", help="also list each finding")
@@ -266,8 +272,8 @@ def _parser() -> ArgumentParser:
     sub = command("stream", run_stream, needs_input=True)
     sub.add_argument("stream", choices=STREAMS)
     sub.add_argument("--interval", help="such as '5 minutes'; without it, take what is there and stop")
-    sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--buckets", type=int, default=StreamOptions.buckets)
+    sub.add_argument("--files-per-batch", type=_positive)
+    sub.add_argument("--buckets", type=_positive, default=StreamOptions.buckets)
     sub = command("query", run_query, needs_input=True)
     sub.add_argument("name", choices=by_name(), metavar="NAME")
     sub.formatter_class = RawDescriptionHelpFormatter

@@ -50,7 +50,7 @@ def first_that_applies(conditions: dict[str, str], otherwise: str | None = None)
 
 def one_of(value: str, choices: Iterable[Scalar]) -> str:
     """Whether the value is among the choices; false for null."""
-    return f"coalesce({value} IN ({listed(choices)}), false)"
+    return f"coalesce({value} IN ({listed(choices) or 'NULL'}), false)"
 
 
 def place_in(value: str, order: tuple[str, ...]) -> str:

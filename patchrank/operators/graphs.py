@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns
-from patchrank.operators.relational import large_groups, look_up, split_off
+from patchrank.operators.relational import large_groups, look_up, split_off, union_all
 from patchrank.sources.scratch import materialize
 
 
@@ -82,29 +82,32 @@ def _walk_in_rows(walks: DataFrame, edges: DataFrame, graph: str, keys: Sequence
 def _walk_by_joins(walks: DataFrame, edges: DataFrame, graph: str, keys: Sequence[str]) -> DataFrame:
     """Relax distances until none improves.
 
-    Besides its edges, each node gets one jump that doubles in length with every step, and the shorter jumps are
-    kept. A chain of n nodes thus takes about log n steps instead of n, for n log n jumps instead of all pairs.
+    Besides its edges, each node gets one more jump with every step, twice as long as its last. Jumps follow real
+    paths, so they cannot falsify a depth. With them a chain of n nodes takes about log n steps, for n log n jumps
+    instead of all pairs. Where a path forks they follow one branch, so a deep tangle can still take a step per level.
     """
     moves = materialize(edges.selectExpr(graph, "node", "target", "1L AS length").distinct())
-    longest_path = moves.count()
-    jumps = moves.groupBy(graph, "node").agg(*columns("max(target) AS target", "max(length) AS length"))
+    onward = look_up(moves, moves.selectExpr(graph, "node AS target").distinct(), [graph, "target"])
+    jumps = onward.groupBy(graph, "node").agg(*columns("max(target) AS target", "max(length) AS length"))
+    useful_doublings = moves.count().bit_length()
     starts = walks.selectExpr(*keys, "explode(array_distinct(starts)) AS node", "0L AS depth", "true AS improved")
     known = materialize(starts)
     while not known.where("improved").isEmpty():
         offers = known.where("improved").join(moves, [graph, "node"])
         offers = offers.selectExpr(*keys, "target AS node", "depth + length AS offer")
-        best = known.unionByName(offers, allowMissingColumns=True).groupBy(*keys, "node")
-        known = materialize(
-            best.agg(
-                F.expr("least(min(depth), min(offer)) AS depth"),
-                F.expr("coalesce(min(offer) < min(depth), min(depth) IS NULL) AS improved"),
-            )
+        best = columns(
+            "least(min(depth), min(offer)) AS depth",
+            "coalesce(min(offer) < min(depth), min(depth) IS NULL) AS improved",
         )
-        onward = jumps.selectExpr(graph, "node AS target", "target AS beyond", "length AS further")
-        doubled = jumps.join(onward, [graph, "target"]).selectExpr(
-            graph, "node", "beyond AS target", "length + further AS length"
-        )
-        if not jumps.isEmpty():
-            jumps = materialize(doubled.where(f"length <= {longest_path} AND node <> target"))
+        known = materialize(union_all([known, offers]).groupBy(*keys, "node").agg(*best))
+        if useful_doublings:
+            jumps, useful_doublings = materialize(_doubled(jumps, graph)), useful_doublings - 1
             moves = moves.unionByName(jumps)
     return known.selectExpr(*keys, "node", "int(depth) AS depth")
+
+
+def _doubled(jumps: DataFrame, graph: str) -> DataFrame:
+    second = jumps.selectExpr(graph, "node AS target", "target AS beyond")
+    return look_up(jumps, second, [graph, "target"]).selectExpr(
+        graph, "node", "beyond AS target", "length * 2 AS length"
+    )

@@ -120,6 +120,11 @@ class Tables:
         self._writers |= dict.fromkeys(set(names) - set(self._writers) - set(self._stored), materialize)
         return self
 
+    def optional(self, *names: str) -> Tables:
+        """Let the named input tables be empty where they are missing."""
+        self._known |= {name: self.or_empty(name) for name in names}
+        return self
+
     def given(self, **stored: DataFrame) -> Tables:
         """Use already written rows in place of the named tables."""
         self._stored |= {name: partial(stored.get, name) for name in stored}
