@@ -57,6 +57,7 @@ def range_join(
 def _join_by_position(
     points: DataFrame, intervals: DataFrame, on: str, value: str, low: str, high: str, block_size: int
 ) -> DataFrame:
+    """A bound sorts before a point of its own value, so the points ``_seen`` at a bound are those below it."""
     interval_columns = [column for column in intervals.columns if column != on]
     point_marks = points.where(f"{on} IS NOT NULL AND {value} IS NOT NULL").selectExpr(
         on, f"{value} AS _at", "1 AS _is_point", "struct(*) AS _point"

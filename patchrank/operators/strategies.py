@@ -96,6 +96,7 @@ def _ranks_in_slots(
     """The ranks of all rows in the slots for which ``wanted`` holds. Any cut points give the same ranks."""
     slot_size = max(candidates.count() * len(strategies) // most_cut_points + 1, _SMALLEST_SLOT)
     while True:
+        # The draw only decides where slots end. Every candidate is counted and ranked.
         drawn = candidates.where(f"pmod(xxhash64(decision_date, cve_id), {slot_size}) = 0")
         cut_points = materialize(_entries(drawn, strategies))
         total, longest = _ranking_sizes(cut_points)

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from functools import partial
-from threading import RLock
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.functions.expressions import listed
@@ -24,6 +20,7 @@ from patchrank.operators import (
     strategies,
 )
 from patchrank.operators.relational import look_up
+from patchrank.plans.lazy import LazyTables, table
 from patchrank.session import run_together
 from patchrank.settings import Settings
 from patchrank.sources import registry, requirements, resolver
@@ -32,7 +29,7 @@ from patchrank.sources.folders import Folder
 from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, read_input, spread
 from patchrank.sources.landing import read_landing_folder
 from patchrank.sources.scratch import materialize
-from patchrank.sources.warehouse import Change, Warehouse
+from patchrank.sources.warehouse import Warehouse
 
 # What the loads and the dependency scan store. All else is derived from these.
 LOADED_TABLES = (
@@ -70,85 +67,27 @@ DERIVED_TABLES = (
 )
 
 
-def table(define: Callable[[Tables], DataFrame]) -> property:
-    """A table that is defined on first use and then remembered."""
-    return property(lambda tables: tables.resolve(define.__name__, partial(define, tables)), doc=define.__doc__)
-
-
-def input_table(name: str) -> property:
-    return property(lambda tables: tables.resolve(name, partial(read_input, tables.spark, tables.data_dir, name)))
+def _input_table(name: str) -> property:
+    return property(lambda tables: tables.resolve(name, lambda: read_input(tables.spark, tables.data_dir, name)))
 
 
-class Tables:
-    """The tables over an input folder, as attributes.
-
-    A table stays a lazy plan unless it is stored already, is being written by a build, or is ``kept`` by a consumer
-    that reads it more than once. So a single query computes only what it needs, and a build computes nothing twice.
-    """
+class Tables(LazyTables):
+    """The input tables of a folder, and all that can be derived from them under some settings."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, settings: Settings = Settings()) -> None:
-        self.spark = spark
+        super().__init__(spark)
         self.data_dir = data_dir
         self.settings = settings
-        self._stored: dict[str, Callable[[], DataFrame]] = {}
-        self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
-        self._known: dict[str, DataFrame] = {}
-        self._on_disk: set[str] = set()
-        self._locks: dict[str, RLock] = {}
 
     @classmethod
     def loaded(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
         """Derived anew from the warehouse's loaded tables; the input folder supplies those it does not have yet."""
-        tables = cls(warehouse.spark, data_dir, settings)
-        tables._stored = {name: partial(warehouse.read, name) for name in LOADED_TABLES if warehouse.has(name)}
-        return tables
+        return cls(warehouse.spark, data_dir, settings).reading(warehouse, list(filter(warehouse.has, LOADED_TABLES)))
 
     @classmethod
     def published(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
         """As last published. A table that no build has published is missing, and is not derived untested instead."""
-        tables = cls.loaded(warehouse, data_dir, settings)
-        tables._stored |= {name: partial(warehouse.read, name) for name in DERIVED_TABLES}
-        return tables
-
-    def writing(self, change: Change, names: Collection[str]) -> Tables:
-        """Write the named tables into ``change`` when first used. Tables built on them then read the written rows."""
-        self._writers |= {name: partial(change.replace, name) for name in names}
-        return self
-
-    def sharing(self, *names: str) -> Tables:
-        """Keep the named tables on first use, for a job that derives many others from them."""
-        self._writers |= dict.fromkeys(set(names) - set(self._writers) - set(self._stored), materialize)
-        return self
-
-    def optional(self, *names: str) -> Tables:
-        """Let the named input tables be empty where they are missing."""
-        self._known |= {name: self.or_empty(name) for name in names}
-        return self
-
-    def given(self, **stored: DataFrame) -> Tables:
-        """Use already written rows in place of the named tables."""
-        self._stored |= {name: partial(stored.get, name) for name in stored}
-        return self
-
-    def resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, RLock()):
-            if name in self._known:
-                return self._known[name]
-            rows = self._stored.get(name, define)()
-            if name in self._writers:
-                rows = self._writers[name](rows)
-            if name in self._stored or name in self._writers:
-                self._on_disk.add(name)
-            self._known[name] = rows
-            return rows
-
-    def keep(self, *names: str) -> None:
-        """Compute the named tables now, side by side, so that all later uses read a written copy."""
-        run_together(self.spark, *(partial(self._keep, name) for name in names if name not in self._on_disk))
-
-    def together(self, *names: str) -> list[DataFrame]:
-        """The named tables, with the steps that each has to compute first run side by side."""
-        return run_together(self.spark, *(partial(getattr, self, name) for name in names))
+        return cls.loaded(warehouse, data_dir, settings).reading(warehouse, DERIVED_TABLES)
 
     def or_empty(self, name: str) -> DataFrame:
         """An input table that a first load may have to start without."""
@@ -157,26 +96,24 @@ class Tables:
         except MissingTable:
             return empty_table(self.spark, SCHEMAS[name])
 
-    def _keep(self, name: str) -> None:
-        with self._locks.setdefault(name, RLock()):
-            rows = getattr(self, name)
-            if name not in self._on_disk:
-                self._known[name] = materialize(rows)
-                self._on_disk.add(name)
+    def optional(self, *names: str) -> Tables:
+        """Let the named input tables be empty where they are missing, also for the tables derived from them."""
+        self._known |= {name: self.or_empty(name) for name in names}
+        return self
 
     # Inputs
 
-    epss_scores = input_table("epss_scores")
-    nvd_records = input_table("nvd_records")
-    kev_entries = input_table("kev_entries")
-    landed_files = input_table("landed_files")
-    load_log = input_table("load_log")
-    nvd_syncs = input_table("nvd_syncs")
-    advisory_docs = input_table("advisory_docs")
-    asset_registry = input_table("asset_registry")
-    requirement_files = input_table("requirement_files")
-    resolver_reports = input_table("resolver_reports")
-    open_tickets = input_table("open_tickets")
+    epss_scores = _input_table("epss_scores")
+    nvd_records = _input_table("nvd_records")
+    kev_entries = _input_table("kev_entries")
+    landed_files = _input_table("landed_files")
+    load_log = _input_table("load_log")
+    nvd_syncs = _input_table("nvd_syncs")
+    advisory_docs = _input_table("advisory_docs")
+    asset_registry = _input_table("asset_registry")
+    requirement_files = _input_table("requirement_files")
+    resolver_reports = _input_table("resolver_reports")
+    open_tickets = _input_table("open_tickets")
 
     def landed(self, *sources: str) -> DataFrame:
         """The landed files of some sources: from the input folder's ``landing`` folder if it has one."""
@@ -188,15 +125,18 @@ class Tables:
 
     @table
     def current_records(self) -> DataFrame:
-        is_merged = "nvd_records" in self._stored
+        """One copy per CVE. The warehouse's table is merged already; the input folder's is not."""
+        is_merged = self.is_stored("nvd_records")
         return self.nvd_records if is_merged else records.current_records(self.nvd_records)
 
     @table
     def record_facts(self) -> DataFrame:
+        """One wide row per CVE with all that its record says."""
         return records.record_facts(self.current_records)
 
     @table
     def live_facts(self) -> DataFrame:
+        """The facts of the CVEs that are not rejected."""
         return records.live(self.record_facts)
 
     @table
@@ -239,11 +179,12 @@ class Tables:
 
     @table
     def score_days(self) -> DataFrame:
+        """Each day's latest load."""
         return history.score_days(self.epss_scores)
 
     @table
     def epss_history(self) -> DataFrame:
-        is_resolved = "epss_scores" in self._stored
+        is_resolved = self.is_stored("epss_scores")
         return self.epss_scores if is_resolved else history.scores_of(self.epss_scores, self.score_days)
 
     @table
@@ -254,6 +195,7 @@ class Tables:
 
     @table
     def cve_evidence(self) -> DataFrame:
+        """The profile without its scores, for work that does not need the largest table."""
         return profile.cve_evidence(self.record_facts, self.kev_entries)
 
     @table
@@ -263,7 +205,7 @@ class Tables:
     def profile_of(self, ids: DataFrame) -> DataFrame:
         """The profile of some CVEs. Unless all records are unpacked anyway, only theirs are."""
         ids = ids.toDF("cve_id")
-        if {"record_facts", "cve_profile"} & {*self._stored, *self._writers, *self._on_disk}:
+        if self.is_written("record_facts") or self.is_written("cve_profile"):
             return self.cve_profile.join(ids, "cve_id", "left_semi")
         facts = records.record_facts(records.current_records(look_up(self.nvd_records, ids, ["cve_id"], "left_semi")))
         return profile.cve_profile(profile.cve_evidence(facts, self.kev_entries), self.latest_scores)
@@ -271,7 +213,7 @@ class Tables:
     @table
     def cve_priorities(self) -> DataFrame:
         cves = self.cve_profile
-        if "cve_profile" not in self._on_disk:
+        if not self.is_written("cve_profile"):
             # A sort reads its input twice, first for a sample. Behind a shuffle the records are unpacked only once.
             cves = cves.hint("rebalance", "cve_id")
         return priorities.cve_priorities(cves, self.settings)
@@ -290,6 +232,7 @@ class Tables:
 
     @table
     def decision_days(self) -> DataFrame:
+        """The backtest's dates, with the load that holds each one's scores."""
         return backtest.decision_days(self.score_days, self.kev_entries, self.settings)
 
     @table
@@ -303,6 +246,7 @@ class Tables:
 
     @table
     def cve_timelines(self) -> DataFrame:
+        """What became known about each CVE, and when."""
         return backtest.cve_timelines(self.cve_evidence)
 
     @table
@@ -312,6 +256,7 @@ class Tables:
 
     @table
     def candidates_to_rank(self) -> DataFrame:
+        """The candidates, on all cores even if the history is too small to be split."""
         return spread(self.backtest_candidates, scanned=self.epss_scores, below_megabytes=8)
 
     @table
@@ -359,10 +304,12 @@ class Tables:
 
     @table
     def declared_packages(self) -> DataFrame:
+        """The packages that each asset's direct-requirement files name."""
         return inventory.declared_packages(self.requirement_closure, self.requirement_lines)
 
     @table
     def good_reports(self) -> DataFrame:
+        """Each valid asset's last readable resolver report."""
         return inventory.last_good_reports(spread(self.resolver_reports), self.valid_assets)
 
     @table
@@ -381,6 +328,7 @@ class Tables:
 
     @table
     def installed_versions(self) -> DataFrame:
+        """The distinct package versions in the fleet."""
         return matching.installed_versions(self.resolved_packages)
 
     # Advisories and findings
@@ -400,16 +348,19 @@ class Tables:
 
     @table
     def version_flaws(self) -> DataFrame:
+        """The flaws of each installed version, with their fixes."""
         return matching.version_flaws(self.first_fixes)
 
     @table
     def asset_flaws(self) -> DataFrame:
+        """The flaws of each asset's packages."""
         self.keep("version_flaws")
         return matching.asset_flaws(self.resolved_packages, self.version_flaws)
 
     @table
     def upgradable_packages(self) -> DataFrame:
-        if "asset_packages" in self._stored:
+        """Each asset's packages with their upgrade targets, which need no requirement file."""
+        if self.is_stored("asset_packages"):
             return self.asset_packages
         self.keep("version_flaws")
         return matching.with_upgrade_target(self.resolved_packages, self.version_flaws)
@@ -421,11 +372,13 @@ class Tables:
 
     @table
     def flaw_evidence(self) -> DataFrame:
+        """The decision inputs of each flaw that an advisory describes."""
         run_together(self.spark, lambda: self.keep("advisories"), lambda: self.latest_scores)
         return findings.flaw_evidence(self.advisories, self.profile_of(self.advisories.select("vuln_key")))
 
     @table
     def ranked_findings(self) -> DataFrame:
+        """The findings before it is known which packages are direct dependencies."""
         flaws, _ = run_together(self.spark, lambda: self.asset_flaws, lambda: self.keep("flaw_evidence"))
         return findings.ranked_findings(flaws, self.scanned_assets, self.flaw_evidence, self.settings)
 

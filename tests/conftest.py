@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.stage.maxConsecutiveAttempts": "50",
         # Not UTC, so that any result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         # The tables are too small for the optimising compiler to pay off.
