@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patchrank.functions.cvss import severity_of
 from patchrank.functions.expressions import Scalar, columns, first_that_applies, listed, literal
 from patchrank.operators.backtest import RANKABLE
-from patchrank.operators.relational import compute_once, union_all
+from patchrank.operators.relational import compute_once, large_groups, union_all
 from patchrank.schemas import TableContract
 
 WARN_AFTER = timedelta(days=2)
@@ -66,16 +66,21 @@ def wrong_row_count(table: DataFrame, expected: int) -> DataFrame:
 def contract_violations(table: DataFrame, contract: TableContract) -> DataFrame:
     """``(table_name, rule_name, violations)`` for a contract's required columns, key and schema."""
     present = table.withColumns({column: F.lit(None) for column in contract.types if column not in table.columns})
-    per_key = present.groupBy(*contract.key).agg(
-        *columns("count(*) AS copies", *(f"count_if({column} IS NULL) AS no_{column}" for column in contract.required))
-    )
-    violations = {f"not_null:{column}": f"coalesce(sum(no_{column}), 0)" for column in contract.required}
-    violations |= {"unique_key": "count_if(copies > 1)", "schema": f"{len(contract.misfits(table))}L"}
+    violations = {f"not_null:{column}": f"count_if({column} IS NULL)" for column in contract.required}
+    violations["unique_key"] = f"{_count_repeated_keys(present, contract.key)}L"
+    violations["schema"] = f"{len(contract.misfits(table))}L"
     outcomes = ", ".join(f"struct('{name}' AS rule_name, {count} AS violations)" for name, count in violations.items())
-    totals = per_key.selectExpr(f"array({outcomes}) AS outcomes")
+    totals = present.agg(F.expr(f"array({outcomes}) AS outcomes"))
     return totals.selectExpr(f"{literal(contract.name)} AS table_name", "inline(outcomes)")
 
 
+def _count_repeated_keys(table: DataFrame, key: Sequence[str]) -> int:
+    """Repeats should not exist, so only the keys' hashes are shuffled. Keys are compared only where hashes repeat."""
+    hashed = table.withColumn("_hash", F.xxhash64(*key))
+    suspects = large_groups(hashed, "_hash", most_rows=1)
+    return 0 if suspects is None else repeated_keys(hashed.join(suspects, "_hash", "left_semi"), key).count()
+
+
 def kev_missing_from_profile(kev_entries: DataFrame, profile: DataFrame, records: DataFrame) -> DataFrame:
     """The exploited CVEs that the ranking would silently lack, because their record is missing or rejected."""
     return (

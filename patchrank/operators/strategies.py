@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.operators.decisions import TIER
+from patchrank.operators.relational import compute_once
 from patchrank.sources.decision_tables import FORENSIC
 from patchrank.sources.scratch import materialize
 
@@ -94,7 +95,7 @@ def _ranks_in_slots(
     candidates: DataFrame, strategies: Sequence[Strategy], wanted: str, most_cut_points: int
 ) -> DataFrame:
     """The ranks of all rows in the slots for which ``wanted`` holds. Any cut points give the same ranks."""
-    slot_size = max(candidates.count() * len(strategies) // most_cut_points + 1, _SMALLEST_SLOT)
+    slot_size = max(round(1.1 * candidates.count() * len(strategies) / most_cut_points), _SMALLEST_SLOT)
     while True:
         # The draw only decides where slots end. Every candidate is counted and ranked.
         drawn = candidates.where(f"pmod(xxhash64(decision_date, cve_id), {slot_size}) = 0")
@@ -140,11 +141,12 @@ def _ranking_sizes(entries: DataFrame) -> tuple[int, int]:
 def _with_slot(entries: DataFrame, cut_points: DataFrame, longest: int) -> DataFrame:
     """Add ``slot``, the number of cut points before each entry. Unrolled, the binary search stays in generated code."""
     cuts = cut_points.groupBy(*_RANKING).agg(F.expr("sort_array(collect_list(sort_key)) AS cuts"))
-    searching = entries.join(F.broadcast(cuts), _RANKING, "left").selectExpr("*", "0 AS slot")
+    searching = entries.join(F.broadcast(cuts), _RANKING, "left").selectExpr("*", "0 AS passed")
     for step in (2**power for power in reversed(range(longest.bit_length()))):
-        is_beyond = f"get(cuts, slot + {step - 1}) < sort_key"
-        searching = searching.withColumn("slot", F.expr(f"IF({is_beyond}, slot + {step}, slot)"))
-    return searching.selectExpr(*entries.columns, "slot")
+        is_beyond = f"get(cuts, passed + {step - 1}) < sort_key"
+        searching = searching.withColumn("passed", F.expr(f"passed + IF({is_beyond}, {step}, 0)"))
+    # A filter pushed into these steps would double in size with each of them.
+    return compute_once(searching, slot="passed").selectExpr(*entries.columns, "slot")
 
 
 def _slot_offsets(entries: DataFrame) -> DataFrame:

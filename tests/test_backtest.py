@@ -93,6 +93,15 @@ def test_ranks_are_the_same_when_the_exploited_are_too_many_to_broadcast(crowd):
     assert_same_rows(rows_of(exploited_ranks(crowd, most_cut_points=100)), counted)
 
 
+def test_one_date_may_have_tens_of_thousands_of_exploited_cves(spark):
+    day = "DATE '2024-01-01'"
+    crowd = spark.range(120_000).selectExpr(
+        f"{day} AS decision_date", f"{day} AS kev_date_added", "string(id) AS cve_id", "id % 3 = 0 AS exploited"
+    )
+    ranks = exploited_ranks(crowd, [Strategy("by_id", (SortKey("int(cve_id)"),))])
+    assert ranks.where("rank = int(cve_id) + 1 AND candidates = 120000").count() == 40_000
+
+
 def test_carry_over_is_the_same_when_the_shortlists_are_too_long_to_gather(crowd):
     strategies = [BY_NAME["random"], BY_NAME["priority"]]
     folded = rows_of(carry_over(crowd, strategies, budget=600))
