@@ -70,14 +70,14 @@ class CheckResult(NamedTuple):
 
 def unique_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = RAW_KEYS) -> DataFrame:
     """The keys that occur more than once, for any tables and key columns."""
-    return union_all(_of_table(name, quality.repeated_keys(getattr(tables, name), key)) for name, key in keys.items())
+    return union_all(_of_table(name, quality.repeated_keys(tables.named(name), key)) for name, key in keys.items())
 
 
 def column_rules(tables: Tables, further: Mapping[str, Sequence[Rule]] | None = None) -> DataFrame:
     """The violations of the standard rules and of any ``further`` ones, given by table."""
     further = further or {}
     rules = {name: [*COLUMN_RULES.get(name, ()), *further.get(name, ())] for name in {**COLUMN_RULES, **further}}
-    return union_all(quality.count_violations(getattr(tables, name), rules[name]) for name in rules)
+    return union_all(quality.count_violations(tables.named(name), rules[name]) for name in rules)
 
 
 def output_contracts(tables: Tables, contracts: Sequence[TableContract] = CONTRACTS) -> DataFrame:
@@ -124,7 +124,7 @@ def run_checks(
 
 
 def _violations(tables: Tables, contract: TableContract) -> DataFrame:
-    return quality.contract_violations(getattr(tables, contract.name), contract)
+    return quality.contract_violations(tables.named(contract.name), contract)
 
 
 def _of_table(name: str, rows: DataFrame) -> DataFrame:

@@ -89,6 +89,12 @@ class Tables(LazyTables):
         """As last published. A table that no build has published is missing, and is not derived untested instead."""
         return cls.loaded(warehouse, data_dir, settings).reading(warehouse, DERIVED_TABLES)
 
+    def named(self, name: str) -> DataFrame:
+        """One of the tables below, or else any other Parquet table in the input folder."""
+        if isinstance(getattr(type(self), name, None), property):
+            return getattr(self, name)
+        return read_input(self.spark, self.data_dir, name)
+
     def or_empty(self, name: str) -> DataFrame:
         """An input table that a first load may have to start without."""
         try:

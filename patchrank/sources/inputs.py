@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. Nothing is inferred."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     """The table ``<data_dir>/<name>.parquet``, a single file or a folder of them."""
     if not has_input(spark, data_dir, name):
         raise MissingTable(f"there is no table {name}")
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def spread(rows: DataFrame, scanned: DataFrame | None = None, below_megabytes: int = 32) -> DataFrame:

@@ -89,7 +89,10 @@ class Warehouse:
                 change.replace(name, self.read(name))
 
     def superseded(self) -> list[str]:
-        """The folders of the current tables that this commit does not use: old versions, pruned days, failed jobs."""
+        """The folders of the current tables that this commit does not use: old versions, pruned days, failed jobs.
+
+        A running job's unpublished folders are among them, so act on the list only between jobs.
+        """
         unused = []
         for name, table in self._state["tables"].items():
             used = {path for paths in table["parts"].values() for path in paths}

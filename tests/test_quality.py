@@ -59,5 +59,6 @@ def test_a_caller_can_add_rules_and_keys(spark, inputs):
     data_dir = inputs(kev_entries=[b.exploited(1), b.exploited(2)])
     rules = check_column_rules(spark, data_dir, {"kev_entries": [quality.filled("due_date")]})
     assert values(rules.where("violations > 0")) == [("due_date_filled", 2, 2)]
-    keys = check_unique_keys(spark, data_dir, {"kev_entries": ["product", "date_added"]})
-    assert values(keys) == [("kev_entries", "Widget|2025-09-01", 2)]
+    spark.range(3).selectExpr("id % 2 AS team").write.parquet(f"{data_dir}/owners.parquet")
+    keys = check_unique_keys(spark, data_dir, {"kev_entries": ["product", "date_added"], "owners": ["team"]})
+    assert values(keys) == [("kev_entries", "Widget|2025-09-01", 2), ("owners", "0", 2)]
