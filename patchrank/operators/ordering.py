@@ -65,7 +65,7 @@ def _join_by_position(
     bound_marks = intervals.where(f"{low} < {high}").selectExpr(
         on, f"explode(array({low}, {high})) AS _at", "0 AS _is_point", "struct(*) AS _interval"
     )
-    marks = _with_running_total(union_all([point_marks, bound_marks]), [on, "_at", "_is_point"], "_is_point", "_seen")
+    marks = with_running_total(union_all([point_marks, bound_marks]), [on, "_at", "_is_point"], "_is_point", "_seen")
 
     positions = marks.where("_is_point = 1").selectExpr("_point", "_seen", f"_seen div {block_size} AS _block")
     runs = (
@@ -80,7 +80,8 @@ def _join_by_position(
     return pairs.selectExpr("_point.*", *(f"_interval.{column}" for column in interval_columns))
 
 
-def _with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
+def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
+    """Sum ``weight`` over each row and all before it in ``order``."""
     window = f"PARTITION BY _partition ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     ranged = rows.repartitionByRange(*order).withColumn("_partition", F.spark_partition_id())
     placed = materialize(ranged.withColumn("_local", F.expr(f"sum({weight}) OVER ({window})")))

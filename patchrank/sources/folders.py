@@ -19,6 +19,16 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def make(self) -> Folder:
+        """Create the folder unless it exists."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+        return self
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -38,12 +48,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all. An existing file is never replaced."""
         draft = self._at(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):

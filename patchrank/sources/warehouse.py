@@ -113,7 +113,7 @@ class Warehouse:
             for write in writes:
                 write.apply_to(state["tables"])
             state["marks"].update(marks)
-            self.folder.create_text(_commit_file(self.commit_no + 1), json.dumps(state))
+            self.folder.create(_commit_file(self.commit_no + 1), json.dumps(state).encode())
             self._state, self.commit_no = state, self.commit_no + 1
 
 
