@@ -2,7 +2,8 @@
 
 Each line break gets a rolling hash over the hashes of the lines around it, and a text is cut at the breaks whose hash
 is below both of its neighbours'. A cut depends on a few nearby lines alone, so a shared passage is cut alike wherever
-it stands. Two cuts are never adjacent: chunks have two lines at least, and three on average.
+it stands. Two cuts are never adjacent: chunks have two lines at least, and three on average. Blank lines do not count,
+and go with the line before them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_lines: int
 
     ``text`` is rewritten, and ``removed_lines`` and ``removed`` are added. The latter lists each removed chunk's
     ``first_line`` (from 0), its ``line_count``, and the document that it is ``kept_in``. ``window`` is the number of
-    lines in the rolling hash. Chunks with fewer than ``min_lines`` lines that are not blank always stay.
+    lines in the rolling hash. Chunks with fewer than ``min_lines`` lines always stay.
 
     Hashes only nominate chunks; one is removed when its bytes equal those of the kept one. Every row is returned.
     Null, empty and one-line texts are unchanged, and a text that loses all its lines becomes empty. The work is linear
@@ -50,22 +51,23 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_lines: int
 
 def chunks_of(documents: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
     """``(document, first_line, line_count, chunk_hash)`` for each chunk that is long enough to be removed."""
-    if not 1 <= window <= 64:
-        raise ValueError("the window must hold 1 to 64 lines")
+    if not (1 <= window <= 64 and min_lines >= 2):
+        raise ValueError("the window must hold 1 to 64 lines, and a chunk at least two")
     line_hashes = rf"transform({_LINES.format('text')}, line -> IF(line RLIKE '\\S', xxhash64(line), 0L))"
     texts = compute_once(documents.selectExpr(_DOCUMENT, "text"), hashes=line_hashes).drop("text")
+    filled = "filter(transform(hashes, (hash, line) -> struct(hash AS hash, line AS line)), entry -> entry.hash <> 0)"
+    texts = compute_once(texts, filled=filled).where(f"size(filled) >= {min_lines}")
     # A cyclic polynomial: each line's hash is rotated by its distance from the line after the break.
-    recent = [f"coalesce(get(hashes, i - {age}), 0L)" for age in range(window)]
-    rolled = " ^ ".join(f"(shiftleft({h}, {age}) | shiftrightunsigned({h}, {64 - age}))" for age, h in enumerate(recent))
-    texts = compute_once(texts.where("size(hashes) > 0"), rolling=f"transform(hashes, (h, i) -> {rolled})")
-    is_minimum = "i BETWEEN 2 AND size(hashes) - 2 AND get(rolling, i) < least(get(rolling, i - 1), get(rolling, i + 1))"
-    texts = compute_once(texts, cuts=f"filter(sequence(0, size(hashes)), i -> i IN (0, size(hashes)) OR {is_minimum})")
-    chunks = texts.selectExpr(
-        "document",
-        f"""inline(transform(sequence(1, size(cuts) - 1),
-            i -> struct(cuts[i - 1] AS first_line, {_part("hashes", "cuts[i - 1]", "cuts[i]")} AS members)))""",
-    )
-    return chunks.where(f"size(array_remove(members, 0L)) >= {min_lines}").selectExpr(
+    recent = {age: f"coalesce(get(filled, i - {age}).hash, 0L)" for age in range(window)}
+    rolled = " ^ ".join(f"(shiftleft({h}, {age}) | shiftrightunsigned({h}, {64 - age}))" for age, h in recent.items())
+    texts = compute_once(texts, rolling=f"transform(filled, (entry, i) -> {rolled})", last="size(filled)")
+    is_minimum = "i BETWEEN 2 AND last - 2 AND get(rolling, i) < least(get(rolling, i - 1), get(rolling, i + 1))"
+    texts = compute_once(texts, cuts=f"filter(sequence(0, last), i -> i IN (0, last) OR {is_minimum})")
+
+    start, end = "IF(i = 1, 0, filled[cuts[i - 1]].line)", "coalesce(get(filled, cuts[i]).line, size(hashes))"
+    chunk = f"struct({start} AS first_line, cuts[i] - cuts[i - 1] AS lines, {_part('hashes', start, end)} AS members)"
+    chunks = texts.selectExpr("document", f"inline(transform(sequence(1, size(cuts) - 1), i -> {chunk}))")
+    return chunks.where(f"lines >= {min_lines}").selectExpr(
         "document", "first_line", "size(members) AS line_count", "xxhash64(members) AS chunk_hash"
     )
 
