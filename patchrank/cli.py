@@ -5,6 +5,7 @@ The exit status is 1 if a source failed or a data test did, and only after all o
 
 from __future__ import annotations
 
+import inspect
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -13,14 +14,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.operators import findings, gates, history, loads, priorities
-from patchrank.plans import build, checks, daily, ingest, load_epss, load_nvd, publish, train
+from patchrank.plans import bootstrap, build, checks, daily, ingest, ledger, load_epss, load_nvd, publish, train
 from patchrank.plans.tables import DERIVED_TABLES, Tables
 from patchrank.queries import by_name
 from patchrank.session import build_session
 from patchrank.settings import Settings
 from patchrank.sources.decision_tables import DEADLINES, EXPOSURES, MISSION_IMPACTS, SSVC
 from patchrank.sources.inputs import MissingTable
-from patchrank.sources.scratch import temporary_tables
+from patchrank.sources.scratch import materialize, temporary_tables
 from patchrank.sources.warehouse import Change, Warehouse
 from patchrank.streaming.dependencies import stream_exploited_dependencies
 from patchrank.streaming.increments import StreamOptions
@@ -35,6 +36,7 @@ MODELS = {
     "ssvc": (train.train_ssvc_inputs, train.SSVC_ACCURACY),
     "exploit": (train.train_exploit_ranking, train.EXPLOIT_COVERAGE),
 }
+_QUERY_OPTIONS = {"now", "min_score_rows"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -52,29 +54,36 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run_daily(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Load what landed, rebuild and test every table, and publish."""
-    settings, rebuild = _settings(warehouse, args), _rebuilds_nvd(warehouse, args)
-    run = daily.run_day(warehouse, args.input, args.now, settings, args.min_score_rows, rebuild)
+    settings = _settings(warehouse, args)
+    run = daily.run_day(warehouse, args.input, args.now, settings, args.min_score_rows, _feeds(args), args.out)
     return _report_loads(run.outcomes) + _report_build(run.build)
 
 
+def run_bootstrap(warehouse: Warehouse, args: Namespace) -> list[str]:
+    """Build a warehouse from the landed files alone, and show the status after each step."""
+    options = _settings(warehouse, args), args.min_score_rows, _feeds(args)
+    steps = materialize(bootstrap.bootstrap(warehouse, args.input, args.now, args.out, args.input, *options))
+    _show(steps.drop("top_cves").orderBy("step"), args)
+    return [f"step {row.step_name}" for row in sorted(steps.where("outcome = 'failed'").collect())]
+
+
 def run_ingest(warehouse: Warehouse, args: Namespace) -> list[str]:
-    """Load one source, or all of them."""
-    sources = ingest.SOURCES if args.source == "all" else [args.source]
-    rebuild = _rebuilds_nvd(warehouse, args)
-    return _report_loads(ingest.ingest(warehouse, args.input, args.now, sources, args.min_score_rows, rebuild))
+    """Load one source, or all of them. Refused batches are tried again once their files or the floor have changed."""
+    sources = None if args.source == "all" else [args.source]
+    options = args.min_score_rows, _feeds(args), args.day
+    return _report_loads(ingest.ingest(warehouse, args.input, args.now, sources, *options))
 
 
 def run_reload(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Merge only some yearly feeds, or the CVE changes since a given time."""
     if args.years:
-        verdicts = load_nvd.load_feeds(warehouse, args.input, args.now, args.years)
-        if verdicts.isEmpty():
-            return ["no feed of these years has landed"]
+        run = load_nvd.sync(warehouse, args.input, args.now, load_nvd.FeedOptions(args.years))
+        verdicts, problem = run.verdicts, run.problem
     else:
         verdicts = load_nvd.load_changes(warehouse, args.input, args.now, args.since)
-    _show(verdicts.drop("counts").orderBy("fetched_at"), args)
-    refused = verdicts.where("NOT accepted").count()
-    return [f"refused batches: {refused}"] if refused else []
+        problem = None if all(verdict.accepted for verdict in verdicts) else "some change pages were refused"
+    _show(ledger.as_table(warehouse.spark, verdicts).select("fetched_at", "year", "accepted", "reason"), args)
+    return [problem] if problem else []
 
 
 def run_backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -131,12 +140,15 @@ def run_report(warehouse: Warehouse, args: Namespace) -> None:
 
 def run_export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the dashboard's JSON datasets."""
-    _show(_publish(warehouse, args, publish.stage_dashboard), args)
+    with publish.export_of(warehouse, args.out) as export:
+        _show(publish.stage_dashboard(export, build.published_tables(warehouse, args.input)), args)
 
 
 def run_alerts(warehouse: Warehouse, args: Namespace) -> None:
     """Write the findings that warrant a ticket as JSON."""
-    print(_publish(warehouse, args, publish.stage_alerts).count(), "alerts in", *warehouse.locations(publish.ALERTS))
+    with publish.export_of(warehouse, args.out) as export:
+        count = publish.stage_alerts(export, Tables(warehouse.spark).given(asset_alerts=warehouse.read("asset_alerts")))
+    print(count, "alerts in", export.folder / publish.ALERTS)
 
 
 def run_tickets(warehouse: Warehouse, args: Namespace) -> None:
@@ -158,14 +170,16 @@ def run_train(warehouse: Warehouse, args: Namespace) -> None:
 
 def run_stream(warehouse: Warehouse, args: Namespace) -> None:
     """Follow an input table as a stream."""
-    options = StreamOptions(args.interval, args.files_per_batch, args.buckets)
+    options = StreamOptions(args.interval, args.files_per_batch)
     STREAMS[args.stream](warehouse, args.input, options).awaitTermination()
 
 
 def run_query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query over the input tables, and store its result as query/<name>."""
+    query = by_name()[args.name]
+    given = {name: getattr(args, name) for name in inspect.signature(query).parameters.keys() & _QUERY_OPTIONS}
     with warehouse.change() as change:
-        _show(change.replace(f"query/{args.name}", by_name()[args.name](warehouse.spark, args.input)), args)
+        _show(change.replace(build.UNTESTED + args.name, query(warehouse.spark, args.input, **given)), args)
 
 
 def run_locate(warehouse: Warehouse, args: Namespace) -> None:
@@ -176,8 +190,8 @@ def run_locate(warehouse: Warehouse, args: Namespace) -> None:
         print(*(warehouse.locations(args.table) if args.table else warehouse.names()), sep="\n")
 
 
-def _rebuilds_nvd(warehouse: Warehouse, args: Namespace) -> bool:
-    return args.full or load_nvd.needs_rebuild(warehouse, args.input, args.now)
+def _feeds(args: Namespace) -> load_nvd.FeedOptions:
+    return load_nvd.FeedOptions(full=args.full, needed_years=args.feed_years)
 
 
 def _settings(warehouse: Warehouse, args: Namespace) -> Settings:
@@ -201,7 +215,7 @@ def _publish(warehouse: Warehouse, args: Namespace, stage: Callable[[Change, Tab
 
 def _report_loads(outcomes: Sequence[ingest.Outcome]) -> list[str]:
     print(*(outcome.describe() for outcome in outcomes), sep="\n")
-    return [outcome.describe() for outcome in outcomes if outcome.failed]
+    return [outcome.describe() for outcome in outcomes if not outcome.ok]
 
 
 def _report_build(result: build.Build) -> list[str]:
@@ -241,11 +255,16 @@ def _parser() -> ArgumentParser:
     floor.add_argument("--min-score-rows", type=int, default=gates.EPSS_MIN_ROWS, help="refuse smaller score days")
     loading = ArgumentParser(add_help=False, parents=[floor])
     loading.add_argument("--full", action="store_true", help="merge the yearly feeds even after a recent sync")
+    loading.add_argument("--feed-years", type=int, nargs="+", help="the years that a rebuild needs, if not all")
+    exporting = ArgumentParser(add_help=False)
+    exporting.add_argument("--out", metavar="DIR", help="the export folder; by default dashboard/ in the warehouse")
     organisation = _settings_options()
 
-    command("daily", run_daily, loading, organisation, needs_input=True)
+    command("daily", run_daily, loading, organisation, exporting, needs_input=True)
+    command("bootstrap", run_bootstrap, loading, organisation, exporting, needs_input=True)
     sub = command("ingest", run_ingest, loading, needs_input=True)
     sub.add_argument("source", nargs="?", default="all", choices=["all", *ingest.SOURCES])
+    sub.add_argument("--day", type=date.fromisoformat, help="load only the scores of this day")
     sub = command("reload", run_reload, needs_input=True).add_mutually_exclusive_group(required=True)
     sub.add_argument("--years", type=int, nargs="+")
     sub.add_argument("--since", type=_utc)
@@ -265,16 +284,15 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--asset", help="only assets whose name contains this")
     sub.add_argument("--details", action="store_true", help="also list each finding")
     command("report", run_report)
-    command("export", run_export)
-    command("alerts", run_alerts)
+    command("export", run_export, exporting)
+    command("alerts", run_alerts, exporting)
     command("tickets", run_tickets, needs_input=True).add_argument("--dry-run", action="store_true")
     command("train", run_train, organisation).add_argument("model", choices=MODELS)
     sub = command("stream", run_stream, needs_input=True)
     sub.add_argument("stream", choices=STREAMS)
     sub.add_argument("--interval", help="such as '5 minutes'; without it, take what is there and stop")
     sub.add_argument("--files-per-batch", type=_positive)
-    sub.add_argument("--buckets", type=_positive, default=StreamOptions.buckets)
-    sub = command("query", run_query, needs_input=True)
+    sub = command("query", run_query, floor, needs_input=True)
     sub.add_argument("name", choices=by_name(), metavar="NAME")
     sub.formatter_class = RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in by_name().items())

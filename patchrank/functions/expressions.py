@@ -49,8 +49,9 @@ def first_that_applies(conditions: dict[str, str], otherwise: str | None = None)
 
 
 def one_of(value: str, choices: Iterable[Scalar]) -> str:
-    """Whether the value is among the choices; false for null."""
-    return f"coalesce({value} IN ({listed(choices) or 'NULL'}), false)"
+    """Whether the value is among the choices; false for null. A scan can take this form as a filter."""
+    among = listed(choices)
+    return f"({value} IS NOT NULL AND {value} IN ({among}))" if among else "false"
 
 
 def place_in(value: str, order: tuple[str, ...]) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from patchrank.functions import cvss
 from patchrank.functions.expressions import columns, first_that_applies, listed, literal, rounded_ratio
 from patchrank.operators.decisions import UNDECIDED
-from patchrank.operators.history import first_days_of_months, scores_of_some
+from patchrank.operators.history import first_days_of_months
 from patchrank.schemas import BACKTEST_CANDIDATES
 from patchrank.settings import Settings
 
@@ -21,9 +21,7 @@ PUBLISHED_LATER = "published after the decision date"
 
 def decision_days(days: DataFrame, kev_entries: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each month's first scored day, if the catalog already covers its whole outcome window."""
-    firsts = first_days_of_months(days).selectExpr(
-        "score_date", "loaded_at", f"date_add(score_date, {settings.window_days}) AS window_end"
-    )
+    firsts = first_days_of_months(days).selectExpr("*", f"date_add(score_date, {settings.window_days}) AS window_end")
     known_until = kev_entries.agg(F.max("date_added")).scalar()
     return firsts.where(f"score_date >= {literal(settings.backtest_start)}").where(F.col("window_end") <= known_until)
 
@@ -33,9 +31,9 @@ def decision_dates(decision_days: DataFrame) -> DataFrame:
     return decision_days.selectExpr("score_date AS decision_date", "window_end")
 
 
-def decision_scores(scores: DataFrame, decision_days: DataFrame) -> DataFrame:
-    """``(decision_date, cve_id, epss)``: the scores that each decision could use."""
-    return scores_of_some(scores, decision_days).selectExpr("score_date AS decision_date", "cve_id", "epss")
+def decision_scores(scores: DataFrame) -> DataFrame:
+    """``(decision_date, cve_id, epss)`` for the scores of the decision days."""
+    return scores.selectExpr("score_date AS decision_date", "cve_id", "epss")
 
 
 def cve_timelines(cves: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def cve_timelines(cves: DataFrame) -> DataFrame:
 def candidates(scores: DataFrame, timelines: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Every CVE that was open on a decision date: scored that day, already published, not yet known to be exploited.
 
-    An assessment counts only from the day after it was made.
+    An assessment counts only from the day after it was made. ``age_days`` follows the published columns.
     """
     as_known_then = (
         scores.join(timelines, "cve_id")
@@ -80,7 +78,7 @@ def candidates(scores: DataFrame, timelines: DataFrame, settings: Settings = Set
         f"{remediation} AS remediation",
         f"(kev_date_added < date_add(decision_date, {settings.window_days})) IS TRUE AS exploited",
     )
-    return BACKTEST_CANDIDATES.conform(decided)
+    return decided.selectExpr(*BACKTEST_CANDIDATES.types, "datediff(decision_date, published_on) AS age_days")
 
 
 def coverage(ranks: DataFrame, candidates: DataFrame, budgets: Sequence[int]) -> DataFrame:

@@ -7,33 +7,30 @@ sequential part needs only a shortlist whose size follows from the budget and th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchrank.functions.expressions import columns, listed, literal
-from patchrank.operators.ordering import with_group_rank
-from patchrank.operators.strategies import Strategy, leading_ranks
-from patchrank.sources.scratch import materialize
+from patchrank.functions.expressions import columns, listed
+from patchrank.operators.strategies import Strategy, ranks
 
+# One strategy's shortlists are folded in one row. This many ids take about 100 MB.
+MOST_SHORTLISTED = 4_000_000
 
-def carry_over(
-    candidates: DataFrame, strategies: Sequence[Strategy], budget: int, most_gathered: int = 1_000_000
-) -> DataFrame:
+
+def carry_over(candidates: DataFrame, strategies: Sequence[Strategy], budget: int) -> DataFrame:
     """Per strategy and date: the CVEs patched, those left, those exploited, and the exploited ones patched in time.
 
-    A strategy's shortlists are folded in one row if they cannot exceed ``most_gathered`` ids, else date by date.
+    A budget whose shortlists would hold more than ``MOST_SHORTLISTED`` ids is refused.
     """
     if budget < 1:
         raise ValueError("the budget must be positive")
-    dates = sorted(row.decision_date for row in candidates.select("decision_date").distinct().collect())
-    date_no = f"array_position(CAST(array({listed(dates)}) AS ARRAY<DATE>), decision_date)"
-    shortlists = leading_ranks(candidates, strategies, places=f"{budget} * {date_no}")
-    if budget * len(dates) * (len(dates) + 1) // 2 <= most_gathered:
-        patches = F.broadcast(_choose_in_rows(shortlists, budget))
-    else:
-        patches = _choose_by_joins(shortlists, dates, budget)
+    sizes = dict(sorted(candidates.groupBy("decision_date").count().collect()))
+    if sum(min(size, budget * date_no) for date_no, size in enumerate(sizes.values(), 1)) > MOST_SHORTLISTED:
+        raise ValueError(f"a budget of {budget} is too large to carry over {len(sizes)} dates")
+    date_no = f"array_position(CAST(array({listed(sizes)}) AS ARRAY<DATE>), decision_date)"
+    shortlists = ranks(candidates, strategies).where(f"rank <= {budget} * {date_no}")
+    patches = F.broadcast(_choose(shortlists, budget))
 
     names = listed(strategy.name for strategy in strategies)
     return (
@@ -51,7 +48,7 @@ def carry_over(
     )
 
 
-def _choose_in_rows(shortlists: DataFrame, budget: int) -> DataFrame:
+def _choose(shortlists: DataFrame, budget: int) -> DataFrame:
     cycles = (
         shortlists.groupBy("strategy", "decision_date")
         .agg(F.expr("sort_array(collect_list(struct(rank, cve_id))).cve_id AS cve_ids"))
@@ -62,13 +59,3 @@ def _choose_in_rows(shortlists: DataFrame, budget: int) -> DataFrame:
         array_append(chosen, slice(array_except(cycle.cve_ids, flatten(chosen)), 1, {budget})))"""
     dated = cycles.selectExpr("strategy", f"inline(arrays_zip(cycles.decision_date, {choices})) AS (patched_on, ids)")
     return dated.selectExpr("strategy", "explode(ids) AS cve_id", "patched_on")
-
-
-def _choose_by_joins(shortlists: DataFrame, dates: Sequence[date], budget: int) -> DataFrame:
-    shortlists = materialize(shortlists.withColumnRenamed("decision_date", "patched_on"))
-    patches = shortlists.select("strategy", "cve_id", "patched_on").limit(0)
-    for day in dates:
-        unpatched = shortlists.where(f"patched_on = {literal(day)}").join(patches, ["strategy", "cve_id"], "left_anti")
-        chosen = with_group_rank(unpatched, ["strategy"], ["rank"], "place").where(f"place <= {budget}")
-        patches = materialize(patches.unionByName(chosen.select(patches.columns)))
-    return patches

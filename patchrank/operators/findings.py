@@ -11,7 +11,7 @@ from patchrank.functions.text import CVE_PREFIX, contains_search
 from patchrank.operators.advisories import flaws
 from patchrank.operators.decisions import reason, urgency_order, with_deadline, with_decision, with_decision_inputs
 from patchrank.operators.ordering import with_group_rank, with_rank
-from patchrank.operators.relational import look_up
+from patchrank.operators.relational import look_up, union_all
 from patchrank.schemas import ASSET_FINDINGS
 from patchrank.settings import Settings
 
@@ -113,7 +113,9 @@ def worklist(summary: DataFrame, upgrades: DataFrame, search: str | None = None)
         summary.where(matching).select("asset", "findings"), [F.desc("findings"), "asset"], "asset_position"
     )
     steps = with_group_rank(upgrades.where(matching), ["asset"], ["priority_rank"], "step")
-    return assets.join(steps, "asset", "left").selectExpr(
+    # Spark cannot split a hot key on the right of a left join, so the assets without work are added apart.
+    clean = assets.join(steps.select("asset").distinct(), "asset", "left_anti")
+    return union_all([look_up(steps, assets, ["asset"]), clean]).selectExpr(
         "asset",
         "coalesce(step, 0) AS step",
         "asset_position",

@@ -6,7 +6,7 @@ counted with partial aggregates and never gathered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,16 +104,15 @@ def validate_kev(
     )
 
 
+def epss_batches(files: DataFrame) -> DataFrame:
+    """Each batch's files, its unusable ones, and the one day that the others share, or null."""
+    day = "IF(problem IS NULL, score_date, NULL)"
+    shared_day = f"IF(min({day}) = max({day}), min({day}), NULL) AS score_date"
+    return files.groupBy("fetched_at").agg(*columns(shared_day, "count(*) AS files", "count(problem) AS bad_files"))
+
+
 def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
     """Count each day's faults. A day is accepted without any, if its files agree on the date and it is big enough."""
-    headers = files.groupBy("fetched_at").agg(
-        *columns(
-            "min(score_date) FILTER (WHERE problem IS NULL) AS first_day",
-            "max(score_date) FILTER (WHERE problem IS NULL) AS last_day",
-            "count(*) AS files",
-            "count(problem) AS bad_files",
-        )
-    )
     counts = {
         "row_count": "count(*)",
         "unparsable": "count_if(unparsable)",
@@ -124,9 +123,9 @@ def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
     }
     lines = epss.score_lines(files).groupBy(F.col("loaded_at").alias("fetched_at"))
     lines = lines.agg(*columns(*(f"{count} AS {name}" for name, count in counts.items())))
-    batches = headers.join(lines, "fetched_at", "left").selectExpr(
+    batches = epss_batches(files).join(lines, "fetched_at", "left").selectExpr(
         "fetched_at",
-        "IF(first_day = last_day, first_day, NULL) AS score_date",
+        "score_date",
         "files",
         "bad_files",
         *(f"coalesce({name}, 0) AS {name}" for name in counts),
@@ -140,12 +139,16 @@ def kept_records(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFra
     return latest_per_key(nvd.page_records(pages), [*batch, "cve_id"], _NVD_COPY_ORDER)
 
 
-def validate_nvd(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFrame:
+def validate_nvd(
+    pages: DataFrame, batch: Sequence[str] = _NVD_BATCH, further: Mapping[str, str] | None = None
+) -> DataFrame:
     """Count the faults of each batch's kept records. Without any it is accepted, though a feed must not be empty.
 
-    ``batch`` names the columns that make up a batch, ``source`` among them.
+    ``batch`` names the columns that make up a batch, ``source`` among them. ``further`` names more aggregates to take
+    in the same pass, over the ``last_modified`` of the kept records.
     """
     faults = f"""named_struct(
+        'last_modified', last_modified,
         'bad_id', NOT {is_cve_id("cve_id")},
         'bad_date', published IS NULL OR last_modified IS NULL,
         'no_status', vuln_status IS NULL)"""
@@ -161,7 +164,7 @@ def validate_nvd(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFra
             )
         )
     )
-    counts = per_cve.groupBy(*batch).agg(
+    counts = per_cve.selectExpr("*", "kept_copy.last_modified").groupBy(*batch).agg(
         *columns(
             "sum(files) AS files",
             "sum(bad_files) AS bad_files",
@@ -170,6 +173,7 @@ def validate_nvd(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFra
             "count_if(kept_copy.bad_id) AS bad_ids",
             "count_if(kept_copy.bad_date) AS bad_dates",
             "count_if(kept_copy.no_status) AS no_status",
+            *(f"{aggregate} AS {name}" for name, aggregate in (further or {}).items()),
         )
     )
     return counts.selectExpr("*", f"{' + '.join(_NVD_FAULTS)} = 0 AND (kept > 0 OR source <> '{nvd.FEED}') AS accepted")

@@ -124,12 +124,6 @@ def _per_input(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.selectExpr("*", f"{stacked} AS (input_name, {', '.join(kinds)})")
 
 
-def with_age(candidates: DataFrame, timelines: DataFrame) -> DataFrame:
-    """Add each candidate's ``age_days`` on its decision date."""
-    dated = candidates.join(timelines.select("cve_id", "published_on"), "cve_id")
-    return dated.selectExpr(*candidates.columns, "datediff(decision_date, published_on) AS age_days")
-
-
 def learn_exploit_model(candidates: DataFrame) -> DataFrame:
     """``(feature, weight)``: a logistic correction to the log-odds of EPSS. No rows if a class is missing.
 

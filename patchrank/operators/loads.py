@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, first_that_applies, literal
-from patchrank.operators.relational import latest_per_key
+from patchrank.operators.relational import latest_per_key, look_up
 from patchrank.sources.nvd import FEED_YEAR
 
 # A change can become visible after its own timestamp, so each sync reaches back a little. Past the longer gap the
@@ -36,10 +36,16 @@ def sync_window(covered_until: datetime | None, now: datetime) -> Window:
     return (None, None) if is_stale(covered_until, now) else (covered_until - SYNC_OVERLAP, now)
 
 
-def changed_between(records: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The records last modified from ``start`` to ``end``, both included and both optional."""
+def changed_between(start: datetime | None, end: datetime | None) -> str:
+    """Whether a record was last modified from ``start`` to ``end``, both included and both optional."""
     bounds = [f"last_modified {test} {literal(bound)}" for test, bound in ((">=", start), ("<=", end)) if bound]
-    return records.where(" AND ".join(bounds)) if bounds else records
+    return " AND ".join(["last_modified IS NOT NULL", *bounds])
+
+
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(inserted, updated)``: the CVEs that are new, and those whose version rose."""
+    compared = after.join(before.selectExpr("cve_id", "last_modified AS known"), "cve_id", "left")
+    return compared.selectExpr("count_if(known IS NULL) AS inserted", "count_if(last_modified > known) AS updated")
 
 
 def change_counts(stored: DataFrame, changes: DataFrame, batches: DataFrame) -> DataFrame:
@@ -67,14 +73,14 @@ def change_counts(stored: DataFrame, changes: DataFrame, batches: DataFrame) ->
 
 
 def feed_states(feeds: DataFrame, load_log: DataFrame) -> DataFrame:
-    """Each feed file's ``state``, by its manifest's hash against that of its latest load. Its text is not read."""
+    """Each feed file's ``state``, by its manifest's hash against that of its latest load."""
     last_loads = load_log.where("source = 'nvd'").groupBy("url")
     last_loads = last_loads.agg(F.expr("max(struct(loaded_at, sha256)).sha256 AS last_sha256"))
     state = first_that_applies(
         {"unknown": "sha256 IS NULL", "new": "last_sha256 IS NULL", "changed": "sha256 <> last_sha256"}, "unchanged"
     )
-    files = feeds.selectExpr("path", "fetched_at", "url", "expected_sha256 AS sha256")
-    return files.join(last_loads, "url", "left").selectExpr("*", f"{state} AS state")
+    files = feeds.selectExpr("path", "fetched_at", "url", "expected_sha256 AS sha256", "verdict")
+    return look_up(files, last_loads, ["url"], "left").selectExpr("*", f"{state} AS state")
 
 
 def changed_feeds(states: DataFrame) -> DataFrame:

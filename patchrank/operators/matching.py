@@ -44,15 +44,20 @@ def match_advisories(versions: DataFrame, advisories: DataFrame) -> DataFrame:
 
 def with_first_fix(matches: DataFrame, advisories: DataFrame) -> DataFrame:
     """Add ``fix``: the advisory's lowest fixed release of the package above the installed version, parsed."""
-    fixed = _pypi_entries(advisories).selectExpr("osv_id", "package", f"explode({flattened('ranges')}.fixed) AS fixed")
     # These lists come from one document each.
-    fixes = fixed.where("fixed IS NOT NULL").groupBy("osv_id", "package")
+    fixes = _fixed_events(advisories).groupBy("osv_id", "package")
     fixes = fixes.agg(F.expr(f"collect_list({parse_version('fixed')}) AS fixes"))
     return matches.join(fixes, ["osv_id", "package"], "left").selectExpr(
         *matches.columns, "array_min(filter(fixes, fix -> fix.sort_key > sort_key)) AS fix"
     )
 
 
+def fix_releases(advisories: DataFrame) -> DataFrame:
+    """``(package, version, sort_key)`` of every valid release that some advisory names as a fix, in normal form."""
+    parsed = compute_once(_fixed_events(advisories).select("package", "fixed").distinct(), fix=parse_version("fixed"))
+    return parsed.where("fix IS NOT NULL").selectExpr("package", "fix.normal AS version", "fix.sort_key").distinct()
+
+
 def version_flaws(fixed_matches: DataFrame) -> DataFrame:
     """One row per installed version and flaw. Its fix is the highest among its advisories, so that all are covered."""
     return fixed_matches.groupBy("package", "version", "vuln_key").agg(
@@ -100,6 +105,11 @@ def _pypi_entries(advisories: DataFrame) -> DataFrame:
     )
 
 
+def _fixed_events(advisories: DataFrame) -> DataFrame:
+    fixed = _pypi_entries(advisories).selectExpr("osv_id", "package", f"explode({flattened('ranges')}.fixed) AS fixed")
+    return fixed.where("fixed IS NOT NULL")
+
+
 def _intervals(entries: DataFrame) -> DataFrame:
     """Half-open intervals of sort keys. Each 'introduced' opens one and the next event, if it is an end, closes it."""
     spans = flattened(

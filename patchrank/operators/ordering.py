@@ -21,9 +21,9 @@ from patchrank.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which should end in a unique key."""
-    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1 in ``order``, which should end in a unique key. ``drop`` names columns that only sort."""
+    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).drop(*drop))
     earlier = _total_of_earlier_partitions(placed, f"int(shiftright(_id, {_ROW_BITS}))", "count(*)")
     return placed.withColumn(name, F.expr(f"{earlier} + (_id & {2**_ROW_BITS - 1}) + 1")).drop("_id")
 

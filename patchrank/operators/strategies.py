@@ -1,12 +1,7 @@
 """Patching strategies, and each candidate's exact place under them.
 
-Sorting every candidate of every date once per strategy would be the costliest step of the backtest, and one date may
-hold a third of them. But only a few places are ever wanted: those of the exploited CVEs, or the first few hundred.
-
-So a bounded set of candidates serves as cut points. Each row finds its slot between them by binary search, and the
-slots are merely counted, which gives the number of candidates ahead of each. When the exploited CVEs are few enough
-to be the cut points themselves, that is already their rank, and no candidate is shuffled. Otherwise the cut points
-are drawn by hash, which makes slots of even size however many scores tie, and only the wanted slots are sorted.
+All dates and strategies are ranked in one range-partitioned sort over narrow keys. Ties are split on the tie-break,
+so a date that holds a third of the candidates is spread over the cluster like any other.
 """
 
 from __future__ import annotations
@@ -20,19 +15,13 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.operators.decisions import TIER
-from patchrank.operators.relational import compute_once
+from patchrank.operators.ordering import with_rank
 from patchrank.sources.decision_tables import FORENSIC
-from patchrank.sources.scratch import materialize
 
 # Ties are broken by a hash of the id, which says nothing about a CVE's age or danger.
 TIE_BREAK = "md5(cve_id)"
 
-# Over all dates and strategies. At about 100 bytes each, this keeps the broadcast near 100 MB.
-MOST_CUT_POINTS = 1_000_000
-_SMALLEST_SLOT = 256
-
 _RANKING = ["decision_date", "strategy_no"]
-_SLOT = [*_RANKING, "slot"]
 
 
 class SortKey(NamedTuple):
@@ -66,101 +55,49 @@ STRATEGIES = (
 )
 
 
-def exploited_ranks(
-    candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES, most_cut_points: int = MOST_CUT_POINTS
-) -> DataFrame:
+def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
     """Where each strategy ranks every exploited candidate among all candidates of its date."""
-    # The second condition follows from the first, but unlike it can be applied before scores and CVEs are joined.
-    exploited = materialize(_entries(candidates.where("exploited AND kev_date_added IS NOT NULL"), strategies))
-    total, longest = _ranking_sizes(exploited)
-    if total <= most_cut_points:
-        slots = _slot_offsets(_with_slot(_entries(candidates, strategies), exploited, longest))
-        # A cut point is the last row of its slot.
-        placed = exploited.selectExpr("*", f"{_place_within(_RANKING)} - 1 AS slot")
-        ranked = placed.join(slots, _SLOT).selectExpr("*", "ahead + size AS rank")
-    else:
-        ranked = _ranks_in_slots(materialize(candidates), strategies, "has_exploited", most_cut_points)
-    return ranked.where("exploited").selectExpr(
-        "decision_date", "cve_id", _strategy_name(strategies), "rank", "candidates"
+    return ranks(candidates, strategies, wanted="exploited")
+
+
+def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str = "true") -> DataFrame:
+    """``(decision_date, cve_id, strategy, rank, candidates)`` for the candidates that meet the condition ``wanted``.
+
+    The others are ranked too, but travel without their id. ``candidates`` is read twice, first for the range bounds.
+    """
+    entries = _entries(candidates, strategies, wanted)
+    keys = entries.drop(*_RANKING, "cve_id").columns
+    placed = with_rank(entries, [*_RANKING, *keys], "place", drop=keys)
+    # One row per date and strategy.
+    rankings = placed.groupBy(*_RANKING).agg(*columns("min(place) - 1 AS ahead", "count(*) AS candidates"))
+    names = listed(strategy.name for strategy in strategies)
+    return (
+        placed.where("cve_id IS NOT NULL")
+        .join(F.broadcast(rankings), _RANKING)
+        .selectExpr(
+            "decision_date", "cve_id", f"array({names})[strategy_no] AS strategy", "place - ahead AS rank", "candidates"
+        )
     )
 
 
-def leading_ranks(candidates: DataFrame, strategies: Sequence[Strategy], places: str) -> DataFrame:
-    """The first candidates of each date under each strategy. ``places`` is an expression over ``decision_date``."""
-    ranked = _ranks_in_slots(candidates, strategies, f"ahead < {places}", MOST_CUT_POINTS).where(f"rank <= {places}")
-    return ranked.selectExpr("decision_date", "cve_id", _strategy_name(strategies), "rank")
-
-
-def _ranks_in_slots(
-    candidates: DataFrame, strategies: Sequence[Strategy], wanted: str, most_cut_points: int
-) -> DataFrame:
-    """The ranks of all rows in the slots for which ``wanted`` holds. Any cut points give the same ranks."""
-    slot_size = max(round(1.1 * candidates.count() * len(strategies) / most_cut_points), _SMALLEST_SLOT)
-    while True:
-        # The draw only decides where slots end. Every candidate is counted and ranked.
-        drawn = candidates.where(f"pmod(xxhash64(decision_date, cve_id), {slot_size}) = 0")
-        cut_points = materialize(_entries(drawn, strategies))
-        total, longest = _ranking_sizes(cut_points)
-        if total <= most_cut_points:
-            break
-        slot_size *= 2
-    entries = _with_slot(_entries(candidates, strategies), cut_points, longest)
-    contested = entries.join(F.broadcast(materialize(_slot_offsets(entries).where(wanted))), _SLOT)
-    return contested.selectExpr("*", f"ahead + {_place_within(_SLOT)} AS rank")
-
-
-def _entries(candidates: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
-    """Each candidate once per strategy, with a ``sort_key`` that ascends in that strategy's order."""
+def _entries(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str) -> DataFrame:
+    """Each candidate once per strategy, with numeric fields and a tie-break that ascend in that strategy's order."""
     names = {key: f"key_{i}" for i, key in enumerate(dict.fromkeys(key for one in strategies for key in one.keys))}
     values = candidates.selectExpr(
         "decision_date",
-        "cve_id",
-        "exploited",
-        f"{TIE_BREAK} AS tie_break",
+        f"IF({wanted}, cve_id, NULL) AS cve_id",
+        f"unhex({TIE_BREAK}) AS tie_break",
         *(
             f"coalesce({'-' * key.descending}double({key.expression}), double('inf')) AS {name}"
             for key, name in names.items()
         ),
     )
     width = max(len(strategy.keys) for strategy in strategies)
-
-    def sort_key(strategy: Strategy) -> str:
-        fields = [names[key] for key in strategy.keys] + ["0D"] * (width - len(strategy.keys)) + ["tie_break"]
-        return f"struct({', '.join(f'{field} AS field_{i}' for i, field in enumerate(fields))})"
-
-    keys = f"posexplode(array({', '.join(map(sort_key, strategies))})) AS (strategy_no, sort_key)"
-    return values.selectExpr("decision_date", "cve_id", "exploited", keys)
-
-
-def _ranking_sizes(entries: DataFrame) -> tuple[int, int]:
-    """The number of entries, and the most under one date and strategy."""
-    sizes = entries.groupBy(*_RANKING).count()
-    return tuple(sizes.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first())
-
-
-def _with_slot(entries: DataFrame, cut_points: DataFrame, longest: int) -> DataFrame:
-    """Add ``slot``, the number of cut points before each entry. Unrolled, the binary search stays in generated code."""
-    cuts = cut_points.groupBy(*_RANKING).agg(F.expr("sort_array(collect_list(sort_key)) AS cuts"))
-    searching = entries.join(F.broadcast(cuts), _RANKING, "left").selectExpr("*", "0 AS passed")
-    for step in (2**power for power in reversed(range(longest.bit_length()))):
-        is_beyond = f"get(cuts, passed + {step - 1}) < sort_key"
-        searching = searching.withColumn("passed", F.expr(f"passed + IF({is_beyond}, {step}, 0)"))
-    # A filter pushed into these steps would double in size with each of them.
-    return compute_once(searching, slot="passed").selectExpr(*entries.columns, "slot")
-
-
-def _slot_offsets(entries: DataFrame) -> DataFrame:
-    """Each slot's ``size``, the rows ``ahead`` of it and all ``candidates``. The windows hold one row per cut point."""
-    sizes = entries.groupBy(*_SLOT).agg(*columns("count(*) AS size", "bool_or(exploited) AS has_exploited"))
-    ranking = f"PARTITION BY {', '.join(_RANKING)}"
-    return sizes.selectExpr(
-        "*", f"sum(size) OVER ({ranking} ORDER BY slot) - size AS ahead", f"sum(size) OVER ({ranking}) AS candidates"
+    rows = (
+        ", ".join([str(number), *(names[key] for key in strategy.keys), *["0D"] * (width - len(strategy.keys))])
+        for number, strategy in enumerate(strategies)
+    )
+    fields = ", ".join(["strategy_no", *(f"field_{i}" for i in range(width))])
+    return values.selectExpr(
+        "decision_date", "cve_id", f"stack({len(strategies)}, {', '.join(rows)}) AS ({fields})", "tie_break"
     )
-
-
-def _place_within(group: Sequence[str]) -> str:
-    return f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY sort_key)"
-
-
-def _strategy_name(strategies: Sequence[Strategy]) -> str:
-    return f"array({listed(strategy.name for strategy in strategies)})[strategy_no] AS strategy"

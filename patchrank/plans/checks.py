@@ -90,6 +90,11 @@ def kev_in_profile(tables: Tables) -> DataFrame:
     return quality.kev_missing_from_profile(tables.kev_entries, tables.cve_profile, tables.record_facts)
 
 
+def unranked_cves(tables: Tables) -> DataFrame:
+    """A row if the ranking does not have as many CVEs as the profile."""
+    return quality.wrong_row_count(tables.cve_priorities, tables.cve_profile.count())
+
+
 def backtest_invariants(tables: Tables) -> DataFrame:
     """Whether the backtest's tables agree with each other, per strategy."""
     names = [strategy.name for strategy in tables.settings.strategies]
@@ -114,6 +119,8 @@ def run_checks(
     if contracts := [contract for contract in CONTRACTS if contract.name in built]:
         per_rule = ("table_name || ' ' || rule_name", "violations")
         checks["output_contracts"] = lambda: output_contracts(tables, contracts).selectExpr(*per_rule)
+    if "cve_priorities" in built:
+        checks["row_count"] = lambda: unranked_cves(tables).selectExpr("'cve_priorities'", "count(*)")
     if any(name.startswith("backtest_") for name in built):
         checks["backtest_invariants"] = lambda: backtest_invariants(tables).selectExpr("strategy", "int(NOT passed)")
 

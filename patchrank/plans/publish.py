@@ -1,7 +1,7 @@
 """What leaves the warehouse: dashboard data, alerts, ticket actions and the backtest report.
 
-Each function writes into a ``Change``, so that a caller can publish several of them, and the tables behind them, at
-the same moment.
+Each function writes into a ``Change`` or an ``Export``, so that a caller can publish several of them, and the tables
+behind them, only once all are written.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.operators import alerts, backtest, priorities, reports
-from patchrank.operators.relational import union_all
 from patchrank.plans.tables import Tables
 from patchrank.session import run_together
-from patchrank.sources.inputs import MissingTable, empty_table
-from patchrank.sources.warehouse import Change
+from patchrank.sources.exports import Export
+from patchrank.sources.inputs import MissingTable, empty_table, literal_table
+from patchrank.sources.warehouse import Change, Warehouse
 
+EXPORT_FOLDER = "dashboard"
 ALERTS = "alerts"
 OUTBOX = "ticket_outbox"
 BUDGET_TABLE = "report/budgets"
@@ -41,28 +42,29 @@ DASHBOARD: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def stage_dashboard(change: Change, tables: Tables) -> DataFrame:
-    """Write each dataset as JSON lines under ``dashboard/<name>``, and count the records that can be read back.
+def export_of(warehouse: Warehouse, export_dir: str | None = None) -> Export:
+    """An export to the given folder, by default to ``dashboard`` in the warehouse's."""
+    return Export(warehouse.spark, export_dir or warehouse.folder / EXPORT_FOLDER)
 
-    A dataset whose source is missing is written empty, so that the rest of the dashboard still works.
-    """
 
-    def write(name: str) -> DataFrame:
-        try:
-            rows = DASHBOARD[name](tables)
-        except MissingTable:
-            rows = empty_table(tables.spark, "missing STRING")
-        written = change.replace(f"dashboard/{name}", rows, "json")
-        return written.selectExpr(f"'{name}' AS dataset", "count(*) AS records")
+def stage_dashboard(export: Export, tables: Tables) -> DataFrame:
+    """Write each dataset as JSON lines, and return ``(dataset, records)``."""
+    sizes = run_together(tables.spark, *(partial(_write, export, tables, *dataset) for dataset in DASHBOARD.items()))
+    return literal_table(tables.spark, "dataset STRING, records BIGINT", zip(DASHBOARD, sizes, strict=True))
+
 
-    return union_all(run_together(tables.spark, *(partial(write, name) for name in DASHBOARD)))
+def stage_alerts(export: Export, tables: Tables) -> int:
+    """Write the alerts as JSON lines in rank order, and return their number."""
+    return _write(export, tables, ALERTS, lambda tables: tables.asset_alerts.orderBy("priority_rank"))
 
 
-def stage_alerts(change: Change, tables: Tables) -> DataFrame:
-    """Write the alerts as JSON lines in rank order, and return them."""
-    tables.keep("asset_alerts")
-    change.replace(ALERTS, tables.asset_alerts.orderBy("priority_rank"), "json")
-    return tables.asset_alerts
+def _write(export: Export, tables: Tables, name: str, define: Callable[[Tables], DataFrame]) -> int:
+    """A dataset whose source is missing is written empty, so that the rest of the dashboard still works."""
+    try:
+        rows = define(tables)
+    except MissingTable:
+        rows = empty_table(tables.spark, "missing STRING")
+    return export.write(name, rows)
 
 
 def stage_ticket_actions(change: Change, tables: Tables) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.functions.expressions import listed
+from patchrank.functions.expressions import listed, one_of
 from patchrank.operators import (
     advisories,
     alerts,
@@ -21,28 +24,19 @@ from patchrank.operators import (
 )
 from patchrank.operators.relational import look_up
 from patchrank.plans.lazy import LazyTables, table
+from patchrank.schemas import BACKTEST_CANDIDATES
 from patchrank.session import run_together
 from patchrank.settings import Settings
 from patchrank.sources import registry, requirements, resolver
 from patchrank.sources.advisories import read_advisories
 from patchrank.sources.folders import Folder
-from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, read_input, spread
-from patchrank.sources.landing import read_landing_folder
-from patchrank.sources.scratch import materialize
+from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, literal_table, read_input
+from patchrank.sources.landing import list_landing_folder, read_landing_folder
 from patchrank.sources.warehouse import Warehouse
 
-# What the loads and the dependency scan store. All else is derived from these.
-LOADED_TABLES = (
-    "kev_entries",
-    "epss_scores",
-    "nvd_records",
-    "load_log",
-    "nvd_syncs",
-    "advisories",
-    "scanned_assets",
-    "asset_packages",
-    "asset_flaws",
-)
+# What the feed loads store, and with it what the dependency scan does. All else is derived from these.
+FEED_TABLES = ("kev_entries", "epss_scores", "nvd_records", "load_log", "nvd_syncs")
+LOADED_TABLES = (*FEED_TABLES, "advisories", "scanned_assets", "asset_packages", "asset_flaws")
 
 # What a build writes, tests and publishes.
 DERIVED_TABLES = (
@@ -78,11 +72,14 @@ class Tables(LazyTables):
         super().__init__(spark)
         self.data_dir = data_dir
         self.settings = settings
+        self._stored_scores: Warehouse | None = None
 
     @classmethod
     def loaded(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
         """Derived anew from the warehouse's loaded tables; the input folder supplies those it does not have yet."""
-        return cls(warehouse.spark, data_dir, settings).reading(warehouse, list(filter(warehouse.has, LOADED_TABLES)))
+        tables = cls(warehouse.spark, data_dir, settings).reading(warehouse, list(filter(warehouse.has, LOADED_TABLES)))
+        tables._stored_scores = warehouse if warehouse.has("epss_scores") else None
+        return tables
 
     @classmethod
     def published(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
@@ -121,11 +118,21 @@ class Tables(LazyTables):
     resolver_reports = _input_table("resolver_reports")
     open_tickets = _input_table("open_tickets")
 
-    def landed(self, *sources: str) -> DataFrame:
-        """The landed files of some sources: from the input folder's ``landing`` folder if it has one."""
-        if self.data_dir and Folder(self.spark, self.data_dir).has("landing"):
-            return materialize(read_landing_folder(self.spark, f"{self.data_dir}/landing", sources))
-        return spread(self.landed_files.where(f"source IN ({listed(sources)})"))
+    def landed(self, *sources: str, batches: Collection[datetime] | None = None) -> DataFrame:
+        """Some sources' landed files, or those of some batches: from the input folder's ``landing`` if it has one."""
+        if self._has_landing_folder():
+            return read_landing_folder(self.spark, f"{self.data_dir}/landing", sources, batches)
+        files = self.landed_files.where(f"source IN ({listed(sources)})")
+        return files if batches is None else files.where(one_of("fetched_at", batches))
+
+    def landed_names(self, source: str) -> DataFrame:
+        """``(fetched_at, url)`` of a source's landed files. No text is read."""
+        if self._has_landing_folder():
+            return list_landing_folder(self.spark, f"{self.data_dir}/landing", source)
+        return self.landed(source).select("fetched_at", "url")
+
+    def _has_landing_folder(self) -> bool:
+        return bool(self.data_dir) and Folder(self.spark, self.data_dir).has("landing")
 
     # CVE records
 
@@ -140,6 +147,11 @@ class Tables(LazyTables):
         """One wide row per CVE with all that its record says."""
         return records.record_facts(self.current_records)
 
+    def facts_of(self, ids: DataFrame) -> DataFrame:
+        """The facts of some CVEs. Only their records are unpacked."""
+        copies = look_up(self.nvd_records, ids.toDF("cve_id"), ["cve_id"], "left_semi")
+        return records.record_facts(records.current_records(copies))
+
     @table
     def live_facts(self) -> DataFrame:
         """The facts of the CVEs that are not rejected."""
@@ -188,6 +200,14 @@ class Tables(LazyTables):
         """Each day's latest load."""
         return history.score_days(self.epss_scores)
 
+    @table
+    def score_dates(self) -> DataFrame:
+        """The days that have scores. A warehouse lists them, so its history is not scanned."""
+        if not self._stored_scores:
+            return self.score_days
+        days = map(date.fromisoformat, self._stored_scores.parts("epss_scores"))
+        return literal_table(self.spark, "score_date DATE", ((day,) for day in days))
+
     @table
     def epss_history(self) -> DataFrame:
         is_resolved = self.is_stored("epss_scores")
@@ -195,6 +215,8 @@ class Tables(LazyTables):
 
     @table
     def latest_scores(self) -> DataFrame:
+        if self._stored_scores:
+            return self._stored_scores.read("epss_scores", self._stored_scores.parts("epss_scores")[-1:])
         return history.latest_scores(self.epss_scores, self.score_days)
 
     # Profile and ranking
@@ -210,11 +232,9 @@ class Tables(LazyTables):
 
     def profile_of(self, ids: DataFrame) -> DataFrame:
         """The profile of some CVEs. Unless all records are unpacked anyway, only theirs are."""
-        ids = ids.toDF("cve_id")
         if self.is_written("record_facts") or self.is_written("cve_profile"):
-            return self.cve_profile.join(ids, "cve_id", "left_semi")
-        facts = records.record_facts(records.current_records(look_up(self.nvd_records, ids, ["cve_id"], "left_semi")))
-        return profile.cve_profile(profile.cve_evidence(facts, self.kev_entries), self.latest_scores)
+            return self.cve_profile.join(ids.toDF("cve_id"), "cve_id", "left_semi")
+        return profile.cve_profile(profile.cve_evidence(self.facts_of(ids), self.kev_entries), self.latest_scores)
 
     @table
     def cve_priorities(self) -> DataFrame:
@@ -231,15 +251,15 @@ class Tables(LazyTables):
     @table
     def status(self) -> DataFrame:
         return reports.warehouse_status(
-            self.record_facts, self.score_days, self.kev_entries, self.load_log, self.or_empty("nvd_syncs")
+            self.record_facts, self.score_dates, self.kev_entries, self.load_log, self.or_empty("nvd_syncs")
         )
 
     # Backtest
 
     @table
     def decision_days(self) -> DataFrame:
-        """The backtest's dates, with the load that holds each one's scores."""
-        return backtest.decision_days(self.score_days, self.kev_entries, self.settings)
+        """The score days that are the backtest's dates."""
+        return backtest.decision_days(self.score_dates, self.kev_entries, self.settings)
 
     @table
     def backtest_dates(self) -> DataFrame:
@@ -248,7 +268,10 @@ class Tables(LazyTables):
     @table
     def decision_scores(self) -> DataFrame:
         self.keep("decision_days")
-        return backtest.decision_scores(self.epss_scores, self.decision_days)
+        if not self._stored_scores:
+            return backtest.decision_scores(history.scores_of_some(self.epss_scores, self.decision_days))
+        days = [row.score_date.isoformat() for row in self.decision_days.collect()]
+        return backtest.decision_scores(self._stored_scores.read("epss_scores", days))
 
     @table
     def cve_timelines(self) -> DataFrame:
@@ -256,18 +279,19 @@ class Tables(LazyTables):
         return backtest.cve_timelines(self.cve_evidence)
 
     @table
-    def backtest_candidates(self) -> DataFrame:
+    def aged_candidates(self) -> DataFrame:
+        """The one join of the score history to the CVEs. Whatever reads it more than once keeps it first."""
         self.keep("decision_days", "cve_timelines")
         return backtest.candidates(self.decision_scores, self.cve_timelines, self.settings)
 
     @table
-    def candidates_to_rank(self) -> DataFrame:
-        """The candidates, on all cores even if the history is too small to be split."""
-        return spread(self.backtest_candidates, scanned=self.epss_scores, below_megabytes=8)
+    def backtest_candidates(self) -> DataFrame:
+        return BACKTEST_CANDIDATES.conform(self.aged_candidates)
 
     @table
     def backtest_ranks(self) -> DataFrame:
-        return strategies.exploited_ranks(self.candidates_to_rank, self.settings.strategies)
+        self.keep("backtest_candidates")
+        return strategies.exploited_ranks(self.backtest_candidates, self.settings.strategies)
 
     @table
     def backtest_coverage(self) -> DataFrame:
@@ -316,7 +340,7 @@ class Tables(LazyTables):
     @table
     def good_reports(self) -> DataFrame:
         """Each valid asset's last readable resolver report."""
-        return inventory.last_good_reports(spread(self.resolver_reports), self.valid_assets)
+        return inventory.last_good_reports(self.resolver_reports, self.valid_assets)
 
     @table
     def scanned_assets(self) -> DataFrame:
@@ -341,7 +365,7 @@ class Tables(LazyTables):
 
     @table
     def advisories(self) -> DataFrame:
-        return advisories.refresh_cache(read_advisories(spread(self.advisory_docs)))
+        return advisories.refresh_cache(read_advisories(self.advisory_docs))
 
     @table
     def advisory_matches(self) -> DataFrame:

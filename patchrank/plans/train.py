@@ -33,16 +33,16 @@ def train_ssvc_inputs(warehouse: Warehouse, tables: Tables) -> DataFrame:
 def train_exploit_ranking(warehouse: Warehouse, tables: Tables) -> DataFrame:
     """Learn a patching order from the dates whose outcome was known by the split, and rank the dates from it on."""
     settings = tables.settings
-    candidates = learning.with_age(tables.backtest_candidates, tables.cve_timelines)
+    tables.keep("aged_candidates")
+    candidates = tables.aged_candidates
     last_training_date = settings.period_split - timedelta(days=settings.window_days)
-    is_later = f"decision_date >= {literal(settings.period_split)}"
-    later = tables.backtest_candidates.where(is_later)
+    later = candidates.where(f"decision_date >= {literal(settings.period_split)}")
 
     with warehouse.change() as change:
 
         def learned_ranks() -> DataFrame:
             model = learning.learn_exploit_model(candidates.where(f"decision_date <= {literal(last_training_date)}"))
-            return learning.predict_exploitation(candidates.where(is_later), change.replace(EXPLOIT_MODEL, model))
+            return learning.predict_exploitation(later, change.replace(EXPLOIT_MODEL, model))
 
         learned, fixed = run_together(
             warehouse.spark, learned_ranks, lambda: strategies.exploited_ranks(later, settings.strategies)

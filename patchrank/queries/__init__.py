@@ -1,25 +1,35 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. A query that stores something also takes ``out_dir``, the
-warehouse folder, and without one uses a fresh folder under ``spark.checkpoint.dir``. No query reads the clock: times
-are arguments with fixed defaults, so that a result can always be reproduced.
+warehouse folder, and without one uses a fresh folder under ``spark.checkpoint.dir``. No query reads the clock: one that
+depends on the time takes ``now``, so that a result can always be reproduced.
 """
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.queries import backtest, cves, feeds, fleet, jobs, quality, streams
+from patchrank.queries import backtest, cves, examples, feeds, fleet, jobs, quality, streams
 
 
 def by_name() -> dict[str, Callable[..., DataFrame]]:
     """Every query under its name."""
+    return _functions(jobs, fleet, backtest, streams, quality, cves, feeds)
+
+
+def with_examples() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in a form that needs no further argument: its worked example, if it has one."""
+    return by_name() | _functions(examples)
+
+
+def _functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in (jobs, fleet, backtest, streams, quality, cves, feeds)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

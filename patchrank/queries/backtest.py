@@ -80,7 +80,8 @@ def backtest_carry_over(
     """The backtest with patches that last, so that each month's budget goes to CVEs not patched before."""
     by_name = {strategy.name: strategy for strategy in settings.strategies}
     chosen = [by_name[name] for name in strategies]
-    return carry_over(Tables(spark, data_dir, settings).candidates_to_rank, chosen, budget)
+    tables = Tables(spark, data_dir, settings).sharing("backtest_candidates")
+    return carry_over(tables.backtest_candidates, chosen, budget)
 
 
 def learned_exploit_ranking(

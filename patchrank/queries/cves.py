@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.operators import decisions, history, priorities, profile, records, reports
+from patchrank.operators import decisions, history, lead_times, priorities, profile, records, reports
 from patchrank.operators.relational import union_all
 from patchrank.plans import train
 from patchrank.plans.build import write_tables
@@ -135,9 +135,9 @@ def cve_priorities(
 def top_priorities(
     spark: SparkSession,
     data_dir: str,
-    vendor: str | None = "OMBRE",
-    product: str | None = "r_s",
-    since: date | None = date(2020, 1, 1),
+    vendor: str | None = None,
+    product: str | None = None,
+    since: date | None = None,
     limit: int = 20,
 ) -> DataFrame:
     """The CVEs to patch first, overall ('all') and among those that match a search ('filtered')."""
@@ -159,6 +159,13 @@ def recent_kev(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).recent_kev
 
 
+def exploit_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before each exploited CVE was listed its exploit probability or an assessment gave warning."""
+    tables = Tables(spark, data_dir)
+    facts = tables.facts_of(tables.kev_entries.select("cve_id"))
+    return lead_times.lead_times(tables.kev_entries, tables.epss_history, facts)
+
+
 def cvss_source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who supplies the version 3 severity score, by year of publication."""
     return reports.cvss_source_shares(Tables(spark, data_dir).live_facts)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from patchrank.operators import gates, loads
 from patchrank.plans import load_nvd
 from patchrank.plans.tables import Tables
-from patchrank.queries.defaults import AS_OF, MIN_SCORE_ROWS
 from patchrank.sources import epss, kev, nvd
 from patchrank.sources.scratch import materialize
 
@@ -42,9 +41,9 @@ def read_epss_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return epss.score_lines(epss.parse_headers(Tables(spark, data_dir).landed("epss"))).drop("loaded_at")
 
 
-def validate_epss_batches(spark: SparkSession, data_dir: str, min_rows: int = MIN_SCORE_ROWS) -> DataFrame:
+def validate_epss_batches(spark: SparkSession, data_dir: str, min_score_rows: int = gates.EPSS_MIN_ROWS) -> DataFrame:
     """The faults of each landed day of scores, and whether it may be loaded."""
-    return gates.validate_epss(epss.parse_headers(Tables(spark, data_dir).landed("epss")), min_rows)
+    return gates.validate_epss(epss.parse_headers(Tables(spark, data_dir).landed("epss")), min_score_rows)
 
 
 def read_nvd_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def changed_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.changed_feeds(loads.feed_states(nvd.verify_feeds(tables.landed(nvd.FEED)), tables.load_log))
 
 
-def nvd_change_counts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def nvd_change_counts(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
     """How many CVEs of each accepted batch of changes are new, updated, unchanged or outdated."""
     return load_nvd.preview_changes(Tables(spark, data_dir), now)
 

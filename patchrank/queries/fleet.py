@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.operators import advisories, alerts, findings, matching
+from patchrank.operators import advisories, alerts, findings, matching, remediation
+from patchrank.operators.relational import look_up
 from patchrank.plans import publish
 from patchrank.plans.build import write_tables
 from patchrank.plans.tables import Tables
 from patchrank.session import run_together
 from patchrank.sources import resolver
-from patchrank.sources.inputs import spread
+from patchrank.sources.exports import Export
+from patchrank.sources.inputs import SCHEMAS, empty_table
 from patchrank.sources.scratch import materialize
 from patchrank.sources.warehouse import Warehouse
 
@@ -82,7 +86,7 @@ def approx_exposed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     reports, _ = run_together(
         spark,
-        lambda: materialize(resolver.readable_reports(spread(tables.resolver_reports))),
+        lambda: materialize(resolver.readable_reports(tables.resolver_reports)),
         lambda: tables.keep("advisories"),
     )
     sightings = resolver.report_packages(reports)
@@ -100,12 +104,30 @@ def asset_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).asset_upgrades
 
 
+def check_upgrade_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flaws that each planned upgrade clears, leaves and brings in, and the nearest fix release without any."""
+    tables = Tables(spark, data_dir)
+    tables.keep("version_flaws")
+    effects = remediation.upgrade_effects(tables.installed_versions, tables.version_flaws, tables.advisories)
+    return look_up(tables.resolved_packages, effects, ["package", "version"]).select("asset", *effects.columns)
+
+
+def remediation_history(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    """When each flaw appeared in an asset and when it went away, over all scans, and whether its deadline was kept."""
+    # Deadlines do not depend on exploit probabilities, so the score history is not read.
+    tables = Tables(spark, data_dir).given(latest_scores=empty_table(spark, SCHEMAS["epss_scores"]))
+    tables.keep("valid_assets", "advisories")
+    reports = look_up(tables.resolver_reports, tables.valid_assets.select("asset"), ["asset"], "left_semi")
+    episodes = remediation.episodes(resolver.readable_reports(reports), tables.advisories)
+    return remediation.with_overdue(episodes, tables.valid_assets, tables.flaw_evidence, now)
+
+
 def asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scanned asset's packages, findings and shortest deadline."""
     return Tables(spark, data_dir).asset_summary
 
 
-def asset_worklist(spark: SparkSession, data_dir: str, search: str | None = "web", details: bool = False) -> DataFrame:
+def asset_worklist(spark: SparkSession, data_dir: str, search: str | None = None, details: bool = False) -> DataFrame:
     """The upgrades to do on the assets whose name matches, worst first. With ``details``, their findings by rank."""
     tables = Tables(spark, data_dir).sharing("asset_packages")
     if details:
@@ -120,8 +142,11 @@ def fleet_flaw_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write as JSON, and return, the findings that warrant a ticket: exploited in the wild, or decided 'act'."""
-    with Warehouse(spark, out_dir).change() as change:
-        return publish.stage_alerts(change, Tables(spark, data_dir))
+    tables = Tables(spark, data_dir).sharing("asset_alerts")
+    due = tables.asset_alerts
+    with Export(spark, out_dir) as export:
+        publish.stage_alerts(export, tables)
+    return due
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

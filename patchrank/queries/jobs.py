@@ -8,11 +8,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patchrank.functions.expressions import literal
+from patchrank.operators import loads
+from patchrank.operators.gates import EPSS_MIN_ROWS
 from patchrank.operators.history import KEEP_DAYS
-from patchrank.plans import build, daily, ingest, load_epss, load_kev, load_nvd, publish, scan
+from patchrank.plans import bootstrap, build, daily, ingest, load_epss, load_kev, load_nvd, publish, scan
+from patchrank.plans.load_nvd import FeedOptions
 from patchrank.plans.tables import DERIVED_TABLES, Tables
-from patchrank.queries.defaults import AS_OF, MIN_SCORE_ROWS
 from patchrank.settings import Settings
+from patchrank.sources.exports import Export
 from patchrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,8 +26,9 @@ def daily_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    now: datetime = AS_OF,
-    min_score_rows: int = MIN_SCORE_ROWS,
+    *,
+    now: datetime,
+    min_score_rows: int = EPSS_MIN_ROWS,
 ) -> DataFrame:
     """Load, build, test and publish. Returns the new ranking beside each CVE's previous rank, published or not."""
     run = daily.run_day(Warehouse(spark, out_dir), data_dir, now, min_score_rows=min_score_rows)
@@ -31,13 +36,30 @@ def daily_run(
     return run.ranking
 
 
+def bootstrap_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_dir: str | None = None,
+    *,
+    now: datetime,
+    fleet_dir: str | None = None,
+    min_score_rows: int = EPSS_MIN_ROWS,
+    feeds: FeedOptions = FeedOptions(),
+) -> DataFrame:
+    """Build a warehouse from the landed files alone. Returns each step's outcome, and the status after it."""
+    warehouse = Warehouse(spark, out_dir)
+    return bootstrap.bootstrap(warehouse, data_dir, now, export_dir, fleet_dir, Settings(), min_score_rows, feeds)
+
+
 def ingest_all(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    now: datetime = AS_OF,
-    sources: Sequence[str] = ingest.SOURCES,
-    min_score_rows: int = MIN_SCORE_ROWS,
+    *,
+    now: datetime,
+    sources: Sequence[str] | None = None,
+    min_score_rows: int = EPSS_MIN_ROWS,
 ) -> DataFrame:
     """Load every source, or the named ones. Returns how many batches or assets of each loaded and failed."""
     warehouse = Warehouse(spark, out_dir)
@@ -53,14 +75,27 @@ def ingest_kev(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def ingest_epss(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rows: int = MIN_SCORE_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_score_rows: int = EPSS_MIN_ROWS
 ) -> DataFrame:
     """The score history after the landed days are loaded and the old ones pruned."""
     warehouse = Warehouse(spark, out_dir)
-    load_epss.load_epss(warehouse, data_dir, min_rows)
+    load_epss.load_epss(warehouse, data_dir, min_score_rows)
     return warehouse.read(load_epss.TABLE)
 
 
+def retry_refused_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_score_rows: int = EPSS_MIN_ROWS,
+    day: date | None = None,
+) -> DataFrame:
+    """Judge refused score batches again, of one day or all, and load those that pass. Returns how each batch fared."""
+    report, problem = load_epss.retry_report(Warehouse(spark, out_dir), data_dir, min_score_rows, day)
+    _warn(problem)
+    return report
+
+
 def epss_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The score history with only each day's latest load, stored so that one day can be read or replaced alone."""
     warehouse = Warehouse(spark, out_dir)
@@ -72,12 +107,13 @@ def backfill_epss_months(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    *,
+    now: datetime,
     since: date = date(2021, 12, 1),
-    until: date = AS_OF.date(),
-    min_rows: int = MIN_SCORE_ROWS,
+    min_score_rows: int = EPSS_MIN_ROWS,
 ) -> DataFrame:
     """Fill each month that has no scores with one landed day. Returns how every month stands."""
-    return load_epss.backfill_months(Warehouse(spark, out_dir), data_dir, since, until, min_rows)
+    return load_epss.backfill_months(Warehouse(spark, out_dir), data_dir, since, now.date(), min_score_rows)
 
 
 def prune_epss_history(
@@ -88,7 +124,7 @@ def prune_epss_history(
 
 
 def ingest_nvd_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = AS_OF, since: datetime | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime, since: datetime | None = None
 ) -> DataFrame:
     """The CVE records after the landed changes since the last sync, or since ``since``, are merged."""
     warehouse = Warehouse(spark, out_dir)
@@ -97,16 +133,37 @@ def ingest_nvd_changes(
 
 
 def rebuild_nvd_from_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime
 ) -> DataFrame:
     """The CVE records after the changed yearly feeds, and then the later changes, are merged."""
     warehouse = Warehouse(spark, out_dir)
-    load_nvd.rebuild_from_feeds(warehouse, data_dir, now)
+    _warn(load_nvd.rebuild_from_feeds(warehouse, data_dir, now).problem)
     return _stored_records(warehouse)
 
 
+def sync_nvd(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime, feeds: FeedOptions = FeedOptions()
+) -> DataFrame:
+    """Bring the CVE records up to date from yearly feeds or change pages, as needed. Returns what the run did."""
+    warehouse = Warehouse(spark, out_dir)
+
+    def stored() -> Tables:
+        return Tables.loaded(warehouse, data_dir).optional(load_nvd.TABLE, load_nvd.SYNCS)
+
+    before = stored().current_records
+    run, after = load_nvd.sync(warehouse, data_dir, now, feeds), stored()
+    _warn(run.problem)
+    return loads.table_changes(before, after.current_records).selectExpr(
+        f"{literal(run.mode)} AS mode",
+        f"{len(run.failed_years)}L AS failed_years",
+        f"{run.feed_files}L AS feed_files",
+        "*",
+        f"CAST({literal(loads.watermark(after.nvd_syncs))} AS TIMESTAMP_NTZ) AS watermark",
+    )
+
+
 def append_load_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_score_rows: int = MIN_SCORE_ROWS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_score_rows: int = EPSS_MIN_ROWS
 ) -> DataFrame:
     """Log the origin and fingerprint of every accepted file. Returns the entries for the landed files."""
     return ingest.log_accepted_files(Warehouse(spark, out_dir), data_dir, min_score_rows)
@@ -137,10 +194,10 @@ def build_warehouse(
 
 
 def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's ten JSON datasets in place of the earlier ones. Returns their sizes."""
+    """Write the dashboard's ten JSON datasets to ``<out_dir>/<name>``, in place of the earlier ones. Returns their sizes."""
     tables = Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
-    with Warehouse(spark, out_dir).change() as change:
-        return publish.stage_dashboard(change, tables)
+    with Export(spark, out_dir) as export:
+        return publish.stage_dashboard(export, tables)
 
 
 def _stored_records(warehouse: Warehouse) -> DataFrame:
@@ -158,5 +215,9 @@ def _stored_records(warehouse: Warehouse) -> DataFrame:
 
 def _warn_of_failures(outcomes: Sequence[ingest.Outcome]) -> None:
     for outcome in outcomes:
-        if outcome.failed:
-            log.warning("%s", outcome.describe())
+        _warn(None if outcome.ok else outcome.describe())
+
+
+def _warn(problem: str | None) -> None:
+    if problem:
+        log.warning("%s", problem)

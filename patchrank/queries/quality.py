@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from patchrank.operators import quality
 from patchrank.plans import checks
 from patchrank.plans.tables import Tables
-from patchrank.queries.defaults import AS_OF
 
 
 def check_unique_keys(
@@ -48,8 +47,6 @@ def check_backtest_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.backtest_invariants(Tables(spark, data_dir).sharing("backtest_ranks"))
 
 
-def check_freshness(
-    spark: SparkSession, data_dir: str, times: Sequence[datetime] = (datetime(2025, 9, 16, 20, 0), AS_OF)
-) -> DataFrame:
-    """Whether each source was still loading at the given times."""
-    return checks.freshness(Tables(spark, data_dir), times)
+def check_freshness(spark: SparkSession, data_dir: str, now: datetime, earlier: Sequence[datetime] = ()) -> DataFrame:
+    """Whether each source is still loading now, and whether it was at any earlier times."""
+    return checks.freshness(Tables(spark, data_dir), [*earlier, now])

@@ -34,4 +34,4 @@ def stream_exploited_dependencies(
     """The exploited flaws still in the fleet after a stream of scan reports."""
     warehouse = Warehouse(spark, out_dir)
     dependencies.stream_exploited_dependencies(warehouse, data_dir, options).awaitTermination()
-    return warehouse.read(dependencies.EXPLOITED)
+    return dependencies.exploited_dependencies(warehouse)

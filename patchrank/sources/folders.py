@@ -60,6 +60,14 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
 
+    def put(self, name: str, draft: str) -> None:
+        """Make the file at the path ``draft`` the new content of the named one."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._hadoop_path(draft), self._at(name), overwrite)
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -37,8 +37,6 @@ SCHEMAS = {
     "open_tickets": "number BIGINT, title STRING, body STRING, is_pull_request BOOLEAN",
 }
 
-_BYTES_WORTH_A_TASK = 256 * 2**10
-
 
 class MissingTable(LookupError):
     """A table that is neither stored nor among the inputs."""
@@ -56,17 +54,6 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(rows: DataFrame, scanned: DataFrame | None = None, below_megabytes: int = 32) -> DataFrame:
-    """Deal the rows of a small input out to the cores before costly work on each; ``scanned`` is that input's scan.
-
-    Spark splits a scan by compressed size, so a few megabytes that unpack to much JSON would be parsed by one task.
-    Larger inputs split well by themselves, and are not shuffled.
-    """
-    size = int((scanned or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < below_megabytes * 2**20 else rows
-
-
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(SCHEMAS[name])

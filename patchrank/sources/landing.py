@@ -9,8 +9,8 @@
     nvd_feed/2025-09-15T0500/year-2015.meta            the feed's manifest
 
 Each second-level folder is one batch, named by the UTC time of its fetch. Any file may be gzipped. A file's ``url``
-is its source and name, which stay the same across fetches. A batch is judged only once, so a downloader should fill
-it under a name that starts with a dot, and rename it when it is complete.
+is its source and name, which stay the same across fetches. A downloader should fill a batch under a name that starts
+with a dot, and rename it when it is complete, so that no load takes a part for the whole.
 """
 
 from __future__ import annotations
@@ -24,21 +24,46 @@ from pyspark.sql import DataFrame, SparkSession
 from patchrank.functions.expressions import literal
 from patchrank.functions.text import ISO_DAY, iso_day, substitute
 from patchrank.sources.folders import Folder
-from patchrank.sources.inputs import SCHEMAS, empty_table
+from patchrank.sources.inputs import SCHEMAS, empty_table, literal_table
+from patchrank.sources.scratch import materialize
 
 LANDED_SOURCES = ("kev", "epss", "nvd_feed", "nvd_api")
 
 _MANIFEST = ".meta"
-
-
-def read_landing_folder(spark: SparkSession, folder: str, sources: Collection[str] = LANDED_SOURCES) -> DataFrame:
-    """One row per file of the given sources in a landing folder."""
-    root = Folder(spark, folder)
-    paths = [root / source for source in sources if root.has(source)]
+_LEVELS = 3
+_SOURCE = "split_part(path, '/', 1)"
+_FETCHED_AT = """to_timestamp_ntz(split_part(path, '/', 2), "yyyy-MM-dd'T'HHmm")"""
+
+
+def list_landing_folder(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """``(fetched_at, url)`` of a source's files, without opening any. A batch of only empty files has a null url."""
+    batches = _batch_folders(spark, folder, source)
+    if not batches:
+        return empty_table(spark, "fetched_at TIMESTAMP_NTZ, url STRING")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{source}")
+    files = found.where(f"NOT endswith(path, '{_MANIFEST}')").selectExpr(
+        f"{_path('_metadata.file_path', _LEVELS)} AS path", "NULL AS text", "NULL AS manifest"
+    )
+    times = literal_table(spark, "fetched_at TIMESTAMP_NTZ", ((time,) for time in batches))
+    return times.join(_as_landed(files, _SOURCE, _FETCHED_AT), "fetched_at", "left").select("fetched_at", "url")
+
+
+def read_landing_folder(
+    spark: SparkSession,
+    folder: str,
+    sources: Collection[str] = LANDED_SOURCES,
+    batches: Collection[datetime] | None = None,
+) -> DataFrame:
+    """One row per file of the given sources in a landing folder. Given ``batches``, no other's files are opened."""
+    paths = [
+        path
+        for source in sources
+        for fetched_at, path in _batch_folders(spark, folder, source).items()
+        if batches is None or fetched_at in batches
+    ]
     if not paths:
         return empty_table(spark, SCHEMAS["landed_files"])
-    fetched_at = """to_timestamp_ntz(split_part(path, '/', 2), "yyyy-MM-dd'T'HHmm")"""
-    return _as_landed(_texts(spark, paths, levels=3), "split_part(path, '/', 1)", fetched_at)
+    return _as_landed(_texts(spark, paths, _LEVELS), _SOURCE, _FETCHED_AT)
 
 
 def read_batch_folder(spark: SparkSession, folder: str, source: str, fetched_at: datetime) -> DataFrame:
@@ -46,25 +71,36 @@ def read_batch_folder(spark: SparkSession, folder: str, source: str, fetched_at:
     return _as_landed(_texts(spark, [folder], levels=1), literal(source), literal(fetched_at))
 
 
+def _batch_folders(spark: SparkSession, folder: str, source: str) -> dict[datetime, str]:
+    root = Folder(spark, folder)
+    names = [name for name in root.names(source) if not name.startswith((".", "_"))] if root.has(source) else []
+    return {datetime.strptime(name, "%Y-%m-%dT%H%M"): root / f"{source}/{name}" for name in names}
+
+
 def _texts(spark: SparkSession, folders: list[str], levels: int) -> DataFrame:
-    """``(path, text, manifest)``, where the path has the last ``levels`` parts of the file's.
+    """``(path, text, manifest)``, unzipped once, where the path has the last ``levels`` parts of the file's.
 
     An empty or corrupt download gets an empty text, so that its batch is refused instead of loaded without it. The
     scan passes over such files, but their names are in the listing that Spark made for it.
     """
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    scanned = reader.text(folders, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
-    listed = spark.createDataFrame(pyarrow.table({"file": pyarrow.array(scanned.inputFiles(), pyarrow.string())}))
-    path = substitute(f"url_decode(replace(substring_index(file, '/', -{levels}), '+', '%2B'))", r"\.gz\z", "")
+
+    def scan(pattern: str) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, pathGlobFilter=pattern)
+        return reader.text(folders, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
+
+    path, is_data = _path("file", levels), f"NOT endswith(file, '{_MANIFEST}')"
     stem = substitute(path, r"\.[^./]*\z", "")
-    is_manifest = f"endswith(file, '{_MANIFEST}')"
-    return (
-        listed.where(f"NOT {is_manifest}")
-        .selectExpr(f"{path} AS path", f"{stem} AS stem")
-        .join(scanned.where(is_manifest).selectExpr(f"{stem} AS stem", "text AS manifest"), "stem", "left")
-        .join(scanned.where(f"NOT {is_manifest}").selectExpr(f"{path} AS path", "text"), "path", "left")
-        .selectExpr("path", "coalesce(text, '') AS text", "manifest")
-    )
+    scanned, names = scan("*"), (f"{path} AS path", f"{stem} AS stem")
+    readable = materialize(scanned.where(is_data).selectExpr(*names, "text"))
+    listed = spark.createDataFrame(pyarrow.table({"file": pyarrow.array(scanned.inputFiles(), pyarrow.string())}))
+    blanks = listed.where(is_data).selectExpr(*names, "'' AS text").join(readable.select("path"), "path", "left_anti")
+    # Manifests have a scan of their own, whose small size lets Spark join them without shuffling the texts.
+    manifests = scan(f"*{_MANIFEST}").selectExpr(f"{stem} AS stem", "text AS manifest")
+    return readable.union(blanks).join(manifests, "stem", "left").drop("stem")
+
+
+def _path(file: str, levels: int) -> str:
+    return substitute(f"url_decode(replace(substring_index({file}, '/', -{levels}), '+', '%2B'))", r"\.gz\z", "")
 
 
 def _as_landed(files: DataFrame, source: str, fetched_at: str) -> DataFrame:

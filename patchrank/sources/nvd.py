@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from patchrank.functions.arrays import flattened, sorted_set
@@ -42,11 +40,6 @@ _YEAR_IN_FILE_NAME = r"(?<!\d)(20\d\d)(?!\d)[^/]*\z"
 FEED_YEAR = f"try_cast(regexp_extract(url, {literal(_YEAR_IN_FILE_NAME)}, 1) AS INT)"
 
 
-def of_years(landed: DataFrame, years: Collection[int]) -> DataFrame:
-    """The files that have one of these years in their name."""
-    return landed.where(f"{FEED_YEAR} IN ({listed(years)})")
-
-
 def verify_feeds(landed: DataFrame) -> DataFrame:
     """The landed feed files, each compared with the size and hash in its manifest."""
     return _with_manifest_verdict(landed.where(f"source = '{FEED}'"))

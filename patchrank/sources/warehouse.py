@@ -1,4 +1,4 @@
-"""The output folder: plain Parquet and JSON folders, and a numbered list saying which of them are current.
+"""The output folder: plain Parquet folders, and a numbered list saying which of them are current.
 
 ::
 
@@ -14,7 +14,7 @@ assumed, and a second is refused when it commits.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from threading import RLock
@@ -25,16 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patchrank.operators.relational import latest_per_key, merge_newer
 from patchrank.sources.folders import Folder
 from patchrank.sources.inputs import MissingTable, empty_table
 from patchrank.sources.scratch import new_folder
 
 _WHOLE = ""
 _PART_COLUMN = "part"
-_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-}
+_INCREMENT = "increment_no"
 
 
 class Warehouse:
@@ -73,8 +71,15 @@ class Warehouse:
         ]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        table = self._table(name)
-        return _read(self.spark, self.locations(name, parts), StructType.fromJson(table["schema"]), table["format"])
+        """A table, or some of its parts. Increments that were merged into it are applied as it is read."""
+        table, paths = self._table(name), self.locations(name, parts)
+        schema = StructType.fromJson(table["schema"])
+        if not table.get("merged_by") or len(paths) < 2:
+            return _read(self.spark, paths, schema)
+        key, *versions = table["merged_by"]
+        increments = _read(self.spark, paths[1:], StructType([*schema]).add(_INCREMENT, "long"))
+        newest = latest_per_key(increments, [key], [*versions, _INCREMENT])
+        return merge_newer(_read(self.spark, paths[:1], schema), newest, key, versions)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         return self.read(name) if self.has(name) else empty_table(self.spark, schema)
@@ -132,13 +137,27 @@ class Change:
         if error is None:
             self.commit()
 
-    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def create(self, name: str, schema: str) -> None:
+        """Start a table without any rows."""
+        self._writes.append(_Write(name, StructType.fromDDL(schema).jsonValue(), None, {}))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the next version of a table, and return it as read back."""
-        return self._write_whole(name, rows, file_format, cleared=None)
+        return self._write_whole(name, rows, cleared=None)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without touching its earlier files, and return them as read back."""
-        return self._write_whole(name, rows, "parquet", cleared=())
+        return self._write_whole(name, rows, cleared=())
+
+    def merge(self, name: str, rows: DataFrame, key: str, versions: Sequence[str]) -> None:
+        """Add one row per key, to take the place of a stored one unless that has later ``versions``.
+
+        Only these rows are written, and no stored one is read. ``Warehouse.compact`` folds the increments in.
+        """
+        version = f"{name}/{uuid4().hex}"
+        numbered = rows.withColumn(_INCREMENT, F.lit(self.warehouse.commit_no + 1).cast("long"))
+        numbered.write.parquet(self.warehouse.folder / version)
+        self._writes.append(_Write(name, rows.schema.jsonValue(), (), {_WHOLE: version}, [key, *versions]))
 
     def write_parts(self, name: str, rows: DataFrame, by: str, clear: Collection[str] | None = None) -> None:
         """Empty the parts in ``clear``, by default all, and file the rows under the value of the expression ``by``.
@@ -149,12 +168,12 @@ class Change:
         filed = rows.withColumn(_PART_COLUMN, F.expr(by)).hint("rebalance", _PART_COLUMN)
         filed.write.partitionBy(_PART_COLUMN).parquet(self.warehouse.folder / version)
         added = _part_folders(self.warehouse.folder, version)
-        self._writes.append(_Write(name, rows.schema.jsonValue(), "parquet", clear, added))
+        self._writes.append(_Write(name, rows.schema.jsonValue(), clear, added))
 
     def drop_parts(self, name: str, parts: Collection[str]) -> None:
         """Take parts out of a table without reading or writing any rows."""
         table = self.warehouse._table(name)
-        self._writes.append(_Write(name, table["schema"], table["format"], parts, {}))
+        self._writes.append(_Write(name, table["schema"], parts, {}))
 
     def mark(self, key: str, value: Any) -> None:
         self._marks[key] = value
@@ -164,12 +183,12 @@ class Change:
             self.warehouse._commit(self._writes, self._marks)
             self._writes, self._marks = [], {}
 
-    def _write_whole(self, name: str, rows: DataFrame, file_format: str, cleared: Collection[str] | None) -> DataFrame:
+    def _write_whole(self, name: str, rows: DataFrame, cleared: Collection[str] | None) -> DataFrame:
         version = f"{name}/{uuid4().hex}"
         path = self.warehouse.folder / version
-        rows.write.format(file_format).options(**_OPTIONS[file_format]).save(path)
-        self._writes.append(_Write(name, rows.schema.jsonValue(), file_format, cleared, {_WHOLE: version}))
-        return _read(self.warehouse.spark, [path], rows.schema, file_format)
+        rows.write.parquet(path)
+        self._writes.append(_Write(name, rows.schema.jsonValue(), cleared, {_WHOLE: version}))
+        return _read(self.warehouse.spark, [path], rows.schema)
 
 
 @dataclass(frozen=True)
@@ -178,16 +197,16 @@ class _Write:
 
     name: str
     schema: dict
-    file_format: str
     cleared: Collection[str] | None
     added: dict[str, str]
+    merged_by: Sequence[str] = ()
 
     def apply_to(self, tables: dict) -> None:
         before = tables[self.name]["parts"] if self.name in tables and self.cleared is not None else {}
         parts = {part: paths for part, paths in before.items() if part not in self.cleared}
         for part, path in self.added.items():
             parts.setdefault(part, []).append(path)
-        tables[self.name] = {"format": self.file_format, "schema": self.schema, "parts": parts}
+        tables[self.name] = {"schema": self.schema, "parts": parts, "merged_by": list(self.merged_by)}
 
 
 def _part_folders(root: Folder, version: str) -> dict[str, str]:
@@ -201,5 +220,5 @@ def _commit_file(commit_no: int) -> str:
     return f"_commits/{commit_no:010d}.json"
 
 
-def _read(spark: SparkSession, paths: list[str], schema: StructType, file_format: str) -> DataFrame:
-    return spark.read.schema(schema).format(file_format).options(**_OPTIONS[file_format]).load(paths)
+def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).format("parquet").load(paths)

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patchrank.operators import inventory, matching
-from patchrank.operators.relational import look_up, replace_groups
+from patchrank.operators.relational import look_up
 from patchrank.plans.tables import Tables
 from patchrank.session import run_together
 from patchrank.sources.resolver import report_packages
 from patchrank.sources.scratch import materialize
 from patchrank.sources.warehouse import Change, Warehouse
-from patchrank.streaming.increments import Buckets, StreamOptions, start_stream
+from patchrank.streaming.increments import StreamOptions, start_stream
 
-EXPLOITED = "exploited_dependencies"
-# An asset without exploited flaws has no row above, so the time of its last scan is kept apart.
+# One row per asset: the time of its last readable report, and the exploited flaws in that report, if any.
 SCANS = "streamed_scans"
 
 
@@ -40,22 +39,18 @@ def stream_exploited_dependencies(
         matches = matching.match_advisories(materialize(matching.installed_versions(packages)), advisories)
         flaws = matches.select("package", "version", "vuln_key").distinct().join(kev, "vuln_key")
         found = look_up(packages, flaws, ["package", "version"])
-        return found.select("asset", "package", "vuln_key", "version", "kev_date_added", "scanned_at")
+        listed = "collect_list(struct(package, vuln_key, version, kev_date_added)) AS flaws"
+        return found.groupBy("asset").agg(F.expr(listed))
 
     def apply(change: Change, arrived: DataFrame) -> None:
+        warehouse.compact(SCANS)
         reports = materialize(inventory.last_good_reports(arrived, assets))
-        buckets = Buckets(change, reports, "asset", options.buckets)
-        scans = buckets.read(SCANS, like=reports.select("asset", "scanned_at"))
-        overtaken = F.expr("asset = seen_asset AND scanned_at <= seen_at")
-        newer = reports.join(scans.toDF("seen_asset", "seen_at"), overtaken, "left_anti")
+        scans = reports.select("asset", "scanned_at").join(exploited_flaws(reports), "asset", "left")
+        change.merge(SCANS, scans, "asset", ["scanned_at"])
 
-        def replace(name: str, rows: DataFrame) -> None:
-            buckets.replace(name, replace_groups(buckets.read(name, like=rows), rows, newer.select("asset")))
+    return start_stream(warehouse, data_dir, "resolver_reports", "dependencies", apply, options)
 
-        run_together(
-            warehouse.spark,
-            lambda: replace(SCANS, newer.select(scans.columns)),
-            lambda: replace(EXPLOITED, exploited_flaws(newer)),
-        )
 
-    return start_stream(warehouse, data_dir, "resolver_reports", "dependencies", apply, options)
+def exploited_dependencies(warehouse: Warehouse) -> DataFrame:
+    """The live list: one row per asset, package and exploited flaw."""
+    return warehouse.read(SCANS).selectExpr("asset", "inline(flaws)", "scanned_at")

@@ -19,13 +19,10 @@ class StreamOptions:
     """How a stream runs.
 
     With an ``interval`` such as '5 minutes' it runs until stopped; without one it takes what is there and ends.
-    ``buckets`` is the number of parts of a keyed table. It is fixed by the first increment, and should be chosen
-    large enough for an increment to miss most of them.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    buckets: int = 8
 
 
 def start_stream(
@@ -61,22 +58,3 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
-
-
-class Buckets:
-    """The parts of hash-bucketed tables that an increment's keys fall into. The others are neither read nor written."""
-
-    def __init__(self, change: Change, keys: DataFrame, key: str, buckets: int) -> None:
-        self._change = change
-        buckets = change.warehouse.mark(f"buckets:{key}", buckets)
-        change.mark(f"buckets:{key}", buckets)
-        self._bucket = f"pmod(xxhash64({key}), {buckets})"
-        self._touched = {str(row[0]) for row in keys.selectExpr(self._bucket).distinct().collect()}
-
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """The stored rows of these buckets; before the first commit, none, in the columns of ``like``."""
-        warehouse = self._change.warehouse
-        return warehouse.read(name, self._touched) if warehouse.has(name) else like.limit(0)
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self._change.write_parts(name, rows, by=self._bucket, clear=self._touched)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from patchrank.operators import gates
-from patchrank.operators.relational import latest_per_key, merge_newer
+from patchrank.operators.relational import latest_per_key
 from patchrank.sources import nvd
 from patchrank.sources.scratch import materialize
 from patchrank.sources.warehouse import Change, Warehouse
-from patchrank.streaming.increments import Buckets, StreamOptions, start_stream
+from patchrank.streaming.increments import StreamOptions, start_stream
 
 RECORDS = "streamed_records"
 REFUSED_FILES = "refused_record_files"
@@ -24,14 +24,13 @@ def stream_records(warehouse: Warehouse, data_dir: str, options: StreamOptions =
     """Keep the newest version of each CVE, however late or often its files arrive. Each file is judged alone."""
 
     def apply(change: Change, landed: DataFrame) -> None:
+        warehouse.compact(RECORDS)
+        warehouse.compact(REFUSED_FILES)
         pages = materialize(nvd.parse_pages(landed))
         verdicts = gates.validate_nvd(pages, _ONE_FILE).selectExpr("*", f"{gates.refusal_reason(nvd.FEED)} AS reason")
         refused = change.append(REFUSED_FILES, verdicts.where("NOT accepted"))
         copies = nvd.page_records(pages.join(refused, "path", "left_anti"))
         newest = latest_per_key(copies, ["cve_id"], [*_VERSION, "position"]).select(*nvd.RECORD_COLUMNS, "path")
-        newest = materialize(newest)
-        buckets = Buckets(change, newest, "cve_id", options.buckets)
-        buckets.replace(RECORDS, merge_newer(buckets.read(RECORDS, like=newest), newest, "cve_id", _VERSION))
-        warehouse.compact(REFUSED_FILES)
+        change.merge(RECORDS, newest, "cve_id", _VERSION)
 
     return start_stream(warehouse, data_dir, "landed_files", "records", apply, options)

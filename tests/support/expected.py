@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from configparser import ConfigParser
 from functools import cache, cached_property
 from operator import itemgetter
+from pathlib import Path
 
 from patchrank.plans.tables import DERIVED_TABLES
 from patchrank.queries import sql
 from patchrank.schemas import CONTRACTS
-from tests.support.plain_feeds import PlainFeeds, grouped, pick
+from tests.support.plain_feeds import NOW, PlainFeeds, PlainSync, grouped, pick
 from tests.support.plain_fleet import PlainFleet
 from tests.support.tables import as_arrow, run_sql
 
 
+def declared_types(name: str) -> dict[str, str]:
+    declared = ConfigParser()
+    declared.read(Path(__file__).with_name("result_columns.ini"))
+    return dict(column.split() for column in re.split(r",\s", declared["columns"][name]))
+
+
 class Expected:
     def __init__(self, inputs: dict[str, list[dict]]) -> None:
         tables = {name: as_arrow(name, rows) for name, rows in inputs.items()}
@@ -102,7 +111,7 @@ class Expected:
     @cached_property
     def daily_run(self):
         loaded = {"kev_entries": self.feeds.ingest_kev, "epss_scores": self.feeds.ingest_epss}
-        after = Expected(self.inputs | loaded | {"nvd_records": self.feeds.whole_records()})
+        after = Expected(self.inputs | loaded | {"nvd_records": self.feeds.whole_records(self.feeds.synced[0])})
         previous = {row["cve_id"]: row["priority_rank"] for row in self.rows("cve_priorities")}
         return [
             pick(row, "cve_id priority_rank ssvc_decision remediation in_kev epss")
@@ -110,6 +119,36 @@ class Expected:
             for row in after.rows("cve_priorities")
         ]
 
+    @cached_property
+    def bootstrap_warehouse(self):
+        stored = dict.fromkeys(self.inputs, []) | {"landed_files": self.inputs["landed_files"]}
+        feeds, records, steps = PlainFeeds(stored), PlainSync(stored["landed_files"]), []
+
+        def step(name: str, outcome: str, log: list[dict], **tables: list[dict]) -> Expected:
+            nonlocal stored
+            stored = stored | tables | {"load_log": stored["load_log"] + log}
+            state = Expected(stored)
+            named = {"step": len(steps), "step_name": name, "outcome": outcome, "top_cves": None, "kev_missing": None}
+            steps.append(named | state.rows("warehouse_status")[0])
+            return state
+
+        def outcome_of(*sources: str) -> str:
+            return "ok" if all(len(feeds.accepted(one)) == len(feeds.batches(one)) for one in sources) else "failed"
+
+        logs = grouped(feeds.append_load_log, "source")
+        step("start", "ok", [])
+        step("kev", outcome_of("kev"), logs["kev"], kev_entries=feeds.ingest_kev)
+        step("epss", outcome_of("epss"), logs["epss"], epss_scores=feeds.ingest_epss)
+        records.run(NOW)
+        loaded = {"nvd_records": feeds.whole_records(records.table), "nvd_syncs": records.syncs}
+        step("nvd", outcome_of("nvd_feed", "nvd_api"), records.log, **loaded)
+        built = step("deps", "skipped", [])
+        step("build", "ok" if built.checks_passed else "failed", [])
+        ranking = sorted(built.rows("cve_priorities"), key=itemgetter("priority_rank"))
+        steps[-1]["top_cves"] = [row["cve_id"] for row in ranking[:20]]
+        steps[-1]["kev_missing"] = len(built.rows("check_kev_in_profile"))
+        return steps
+
     @cached_property
     def dashboard(self) -> dict[str, list[dict]]:
         """The datasets, each in its order."""

@@ -236,11 +236,38 @@ class PlainFeeds:
             ]
         return days
 
+    @staticmethod
+    def pruned(days: dict[date, list[dict]]) -> dict[date, list[dict]]:
+        monthly = {day.replace(day=1): day for day in sorted(days, reverse=True)}.values()
+        return {day: rows for day, rows in days.items() if (max(days) - day).days <= 35 or day in monthly}
+
     @cached_property
     def ingest_epss(self):
-        days = self.score_history() | self.landed_days()
-        monthly = {day.replace(day=1): day for day in sorted(days, reverse=True)}.values()
-        return [row for day, rows in days.items() if (max(days) - day).days <= 35 or day in monthly for row in rows]
+        return [row for rows in self.pruned(self.score_history() | self.landed_days()).values() for row in rows]
+
+    @cached_property
+    def retry_refused_loads(self):
+        days, accepted, results = self.score_history(), {}, []
+        for run, (floor, named) in enumerate([(20_000, None), (20, date(2025, 9, 16)), (20, None), (20, None)], 1):
+            outcomes = []
+            for batch in self.validate_epss_batches:
+                fetched_at, day = batch["fetched_at"], batch["score_date"]
+                outcome = first_true(
+                    settled=fetched_at in accepted,
+                    skipped=named and day != named,
+                    accepted=batch["accepted"] and batch["row_count"] >= floor,
+                    refused=True,
+                )
+                if outcome == "accepted":
+                    accepted[fetched_at] = day
+                    if not any(later > fetched_at and other == day for later, other in accepted.items()):
+                        days[day] = [{"loaded_at": fetched_at}] * batch["row_count"]
+                outcomes.append(pick(batch, "fetched_at score_date") | {"run": run, "outcome": outcome})
+            days = self.pruned(days)
+            for row in outcomes:
+                rows = days.get(row["score_date"], [])
+                results.append(row | {"day_rows": len(rows), "day_loaded_at": rows[0]["loaded_at"] if rows else None})
+        return results
 
     @cached_property
     def backfill_epss_months(self):
@@ -365,9 +392,9 @@ class PlainFeeds:
                 table[row["cve_id"]] = row
         return counts
 
-    def merge_changes(self, table: dict[str, dict], watermark: datetime | None) -> list[dict]:
+    def merge_changes(self, table: dict[str, dict], watermark: datetime | None, now: datetime = NOW) -> list[dict]:
         def is_due(row: dict) -> bool:
-            return not watermark or watermark - timedelta(days=1) <= row["last_modified"] <= NOW
+            return not watermark or watermark - timedelta(days=1) <= row["last_modified"] <= now
 
         return [
             {"fetched_at": fetched_at} | self.merge(table, list(filter(is_due, self.kept(files))))
@@ -388,9 +415,10 @@ class PlainFeeds:
     def nvd_change_counts(self):
         return self.synced[1]
 
-    def whole_records(self) -> list[dict]:
+    def whole_records(self, table: dict[str, dict]) -> list[dict]:
         """The merged table with its nested fields, taken again from the landed documents."""
-        pages = {file["path"]: each(json_object(file["text"]), "vulnerabilities") for file in self.files("nvd_api")}
+        files = self.files("nvd_feed", "nvd_api")
+        pages = {file["path"]: each(json_object(file["text"]), "vulnerabilities") for file in files}
 
         def nested(row: dict) -> dict:
             cve = pages[row["path"]][row["position"]]["cve"]
@@ -400,7 +428,7 @@ class PlainFeeds:
                 "refs": cve.get("references"),
             }
 
-        return [row | nested(row) if "path" in row else row for row in self.synced[0].values()]
+        return [row | nested(row) if "path" in row else row for row in table.values()]
 
     @cached_property
     def rebuild_nvd_from_feeds(self):
@@ -412,6 +440,13 @@ class PlainFeeds:
         self.merge_changes(table, max(reached, default=None))
         return [pick(row, RECORD + " loaded_at") for row in table.values()]
 
+    @cached_property
+    def sync_nvd(self):
+        records, first = PlainSync(self.inputs["landed_files"]), datetime(2025, 9, 15, 5, 2)
+        later = [first + timedelta(minutes=1), datetime(2025, 9, 17, 18), NOW, datetime(2025, 12, 31, 18)]
+        runs = [(first, (1999, 2016)), (first, (2016,)), *((now, ()) for now in [first, *later])]
+        return [{"run": number} | records.run(*run) for number, run in enumerate(runs, 1)]
+
     @cached_property
     def stream_nvd_pages(self):
         table = {}
@@ -438,3 +473,58 @@ class PlainFeeds:
                     entry | pick(file, "path url") | {"sha256": sha256(file["text"]), "loaded_at": file["fetched_at"]}
                 )
         return entries
+
+
+class PlainSync:
+    """Successive record syncs from nothing. It keeps no verdicts: every run judges all that it can see afresh."""
+
+    def __init__(self, landed: list[dict]) -> None:
+        self.landed, self.table, self.log, self.syncs = landed, {}, [], []
+
+    @staticmethod
+    def year_of(file: dict) -> int:
+        return int(file["url"].partition("year-")[2][:4])
+
+    @property
+    def watermark(self) -> datetime | None:
+        return max((sync["covered_until"] for sync in self.syncs), default=None)
+
+    def run(self, now: datetime, years: tuple[int, ...] = ()) -> dict:
+        mode = first_true(
+            refused=any(not 2002 <= year <= now.year for year in years),
+            years=years,
+            feeds=not self.watermark or now - self.watermark > timedelta(days=90),
+            api=True,
+        )
+        files = [file for file in self.landed if file["fetched_at"] <= now]
+        files = [file for file in files if not years or (file["source"] == "nvd_feed" and self.year_of(file) in years)]
+        seen = PlainFeeds({"landed_files": files, "load_log": list(self.log), "kev_entries": []})
+        before, loaded, sound = dict(self.table), [], {}
+
+        if mode in ("years", "feeds"):
+            changed, accepted = {row["path"] for row in seen.changed_feed_files}, seen.accepted("nvd_feed")
+            logged = grouped(self.log, "url", "loaded_at")
+            changed -= {file["path"] for file in files if (file["url"], file["fetched_at"]) in logged}
+            for fetched_at, batch in seen.batches("nvd_feed").items():
+                sound |= dict.fromkeys(map(self.year_of, batch), fetched_at in accepted)
+            for batch in accepted.values():
+                seen.merge(self.table, [row for row in seen.kept(batch) if row["path"] in changed])
+                loaded += [file for file in batch if file["path"] in changed]
+            entries = ({"sha256": sha256(file["text"]), "loaded_at": file["fetched_at"]} | file for file in loaded)
+            self.log += [pick(entry, "url sha256 loaded_at") | {"source": "nvd"} for entry in entries]
+        if mode in ("feeds", "api"):
+            reached = [row["last_modified"] for row in self.table.values()] if mode == "feeds" else []
+            start = max(filter(None, [self.watermark, *reached]), default=datetime(2000, 1, 1))
+            seen.merge_changes(self.table, start, now)
+            self.log += [row for row in seen.append_load_log if row["source"] == "nvd"]
+            if mode == "api" or (sound and all(sound.values())):
+                self.syncs += [{"covered_until": time} for time in [*reached, *seen.accepted("nvd_api")]]
+
+        return {
+            "mode": mode,
+            "failed_years": list(sound.values()).count(False),
+            "feed_files": len(loaded),
+            "inserted": len(self.table) - len(before),
+            "updated": sum(self.table[key]["last_modified"] > row["last_modified"] for key, row in before.items()),
+            "watermark": self.watermark,
+        }

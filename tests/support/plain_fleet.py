@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections import Counter
 from collections.abc import Callable
+from datetime import timedelta
 from functools import cache, cached_property
 from operator import itemgetter
 
@@ -13,7 +14,7 @@ from packaging.requirements import InvalidRequirement, Requirement
 from packaging.utils import canonicalize_name
 from packaging.version import InvalidVersion, Version
 
-from tests.support.plain_feeds import dig, each, first_true, grouped, json_object, pick
+from tests.support.plain_feeds import NOW, dig, each, first_true, grouped, json_object, pick
 
 DASH = "\N{EN DASH}"
 
@@ -333,6 +334,55 @@ class PlainFleet:
             for key, group in grouped(by_version[install["package"], install["version"]], "vuln_key").items()
         ]
 
+    def flaws_of(self, package: str, version: str) -> set[str]:
+        return {match["vuln_key"] for match in self.matches_of([{"package": package, "version": version}])}
+
+    @cached_property
+    def check_upgrade_plan(self):
+        rows, flaws_of = [], cache(self.flaws_of)
+        for asset, package in grouped(self.scan_dependencies, "asset", "package"):
+            plan = pick(self.packages[asset, package], "asset package version upgrade_to")
+            before, after = flaws_of(package, plan["version"]), flaws_of(package, plan["upgrade_to"] or plan["version"])
+            events = [event for entry in self.entries[package] for events in event_lists(entry) for event in events]
+            fixes = sorted({(fix, str(fix)) for event in events if (fix := version_of(dig(event, "fixed")))})
+            installed = version_of(plan["version"])
+            clean = (text for fix, text in fixes if installed and fix > installed and not flaws_of(package, text))
+            counts = {"cleared": before - after, "remaining": before & after, "introduced": after - before}
+            rows.append(plan | {name: len(keys) for name, keys in counts.items()} | {"clean_version": next(clean, None)})
+        return rows
+
+    @cached_property
+    def remediation_history(self):
+        cves = {row["cve_id"]: row for row in self.sql("cve_priorities")}
+        flaws = {flaw["vuln_key"]: flaw for flaw in self.advisory_flaws}
+        deadlines = grouped(self.sql("deadline_rules"), "in_kev", "automatable", "technical_impact")
+
+        def days_allowed(asset: str, key: str) -> int | None:
+            known = cves.get(key) or self.evidence_of(flaws[key])
+            exposure = "if_exposed" if self.assets[asset]["publicly_exposed"] == "yes" else "if_internal"
+            rules = deadlines[known["in_kev"], known["automatable"], known["technical_impact"]]
+            return next((int(rule[exposure].split()[0]) for rule in rules if rule[exposure][0].isdigit()), None)
+
+        rows, running = [], {asset: {} for asset in self.assets}
+        for (asset, scanned_at), (report, *_) in grouped(self.readable_reports, "asset", "scanned_at").items():
+            if asset not in running:
+                continue
+            versions = {row["package"]: row["version"] for row in report["packages"]}
+            present = {(package, key) for package in versions for key in self.flaws_of(package, versions[package])}
+            for package, key in running[asset].keys() - present:
+                ended = {"closed_at": scanned_at, "outcome": "changed" if package in versions else "removed"}
+                running[asset].pop((package, key)).update(ended)
+            for package, key in present - running[asset].keys():
+                flaw = {"asset": asset, "package": package, "vuln_key": key, "version": versions[package]}
+                rows.append(flaw | {"opened_at": scanned_at, "scans": 0, "closed_at": None, "outcome": "open"})
+                running[asset][package, key] = rows[-1]
+            for episode in running[asset].values():
+                episode["scans"] += 1
+        for row in rows:
+            days = row["remediation_days"] = days_allowed(row["asset"], row["vuln_key"])
+            row["overdue"] = days is not None and (row["closed_at"] or NOW) - row["opened_at"] > timedelta(days=days)
+        return rows
+
     @cached_property
     def kev_dates(self) -> dict:
         return {entry["cve_id"]: entry["date_added"] for entry in self.inputs["kev_entries"]}

@@ -4,11 +4,13 @@ import pytest
 
 from patchrank.operators import backtest
 from patchrank.operators.carry_over import carry_over
+from patchrank.operators.relational import union_all
 from patchrank.operators.strategies import STRATEGIES, SortKey, Strategy, exploited_ranks
 from patchrank.plans.tables import Tables
 from patchrank.sources.scratch import materialize
 from tests.support import builders as b
-from tests.support.tables import assert_same_rows, rows_of, values, write_inputs
+from tests.support.plain_feeds import grouped
+from tests.support.tables import assert_same_rows, rows_of, settings_of, values, write_inputs
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 BY_NAME = {strategy.name: strategy for strategy in STRATEGIES}
@@ -87,10 +89,22 @@ def test_a_caller_can_add_a_strategy(candidates):
     assert values(exploited_ranks(candidates, [mildest_first]), "cve_id", "rank") == [(b.cve(3), 1), (b.cve(5), 2)]
 
 
-def test_ranks_are_the_same_when_the_exploited_are_too_many_to_broadcast(crowd):
-    counted = rows_of(exploited_ranks(crowd))
-    assert len(counted) == 462 * len(STRATEGIES)
-    assert_same_rows(rows_of(exploited_ranks(crowd, most_cut_points=100)), counted)
+def by_plain_window(crowd, strategy: Strategy):
+    keys = [f"{key.expression} {'DESC' if key.descending else 'ASC'} NULLS LAST" for key in strategy.keys]
+    return crowd.selectExpr(
+        "*",
+        f"'{strategy.name}' AS strategy",
+        f"row_number() OVER (PARTITION BY decision_date ORDER BY {', '.join([*keys, 'md5(cve_id)'])}) AS rank",
+        "count(*) OVER (PARTITION BY decision_date) AS candidates",
+    )
+
+
+def test_ranks_of_skewed_and_tied_candidates_equal_a_plain_row_number(spark, crowd):
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = exploited_ranks(crowd)
+    plain = union_all(by_plain_window(crowd, strategy) for strategy in STRATEGIES).where("exploited")
+    assert ranked.count() == 462 * len(STRATEGIES)
+    assert_same_rows(rows_of(ranked), rows_of(plain.select(ranked.columns)))
 
 
 def test_one_date_may_have_tens_of_thousands_of_exploited_cves(spark):
@@ -102,8 +116,21 @@ def test_one_date_may_have_tens_of_thousands_of_exploited_cves(spark):
     assert ranks.where("rank = int(cve_id) + 1 AND candidates = 120000").count() == 40_000
 
 
-def test_carry_over_is_the_same_when_the_shortlists_are_too_long_to_gather(crowd):
-    strategies = [BY_NAME["random"], BY_NAME["priority"]]
-    folded = rows_of(carry_over(crowd, strategies, budget=600))
-    assert {row["patched"] == 600 for row in folded} == {True, False}
-    assert_same_rows(rows_of(carry_over(crowd, strategies, budget=600, most_gathered=0)), folded)
+def test_carry_over_equals_patching_date_by_date(crowd):
+    strategies, expected = [BY_NAME["random"], BY_NAME["priority"]], []
+    for strategy in strategies:
+        patched = set()
+        ordered = rows_of(by_plain_window(crowd, strategy).orderBy("decision_date", "rank"))
+        for day, rows in grouped(ordered, "decision_date").items():
+            waiting = [row["cve_id"] for row in rows if row["cve_id"] not in patched]
+            patched.update(waiting[:600])
+            caught = [row["cve_id"] in patched for row in rows if row["exploited"]]
+            expected.append((strategy.name, day, len(waiting[:600]), len(waiting[600:]), len(caught), sum(caught)))
+    assert {row[2] == 600 for row in expected} == {True, False}
+    assert values(carry_over(crowd, strategies, budget=600)) == sorted(expected, key=repr)
+
+
+def test_a_budget_too_large_to_carry_over_is_refused(crowd, monkeypatch):
+    monkeypatch.setattr("patchrank.operators.carry_over.MOST_SHORTLISTED", 1000)
+    with pytest.raises(ValueError, match="too large"):
+        carry_over(crowd, STRATEGIES, budget=600)

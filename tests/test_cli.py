@@ -2,12 +2,13 @@
 
 from datetime import date
 
+import pyarrow.parquet
 import pytest
 
 from patchrank import cli
 from tests.support import builders as b
 from tests.support.builders import at
-from tests.support.tables import reopened, values
+from tests.support.tables import as_arrow, reopened, values
 
 
 @pytest.fixture
@@ -29,9 +30,49 @@ def command(spark, warehouse, inputs, capsys):
 
 
 def test_a_first_record_load_starts_from_the_yearly_feeds(command, warehouse):
-    assert command("ingest", "nvd") == (0, "nvd: 2 loaded, 0 failed\n")
+    assert command("ingest", "nvd", "--feed-years", "2024") == (0, "nvd: 2 loaded, 0 failed\n")
     assert values(reopened(warehouse).read("nvd_records"), "cve_id") == [(b.cve(1),), (b.cve(2),)]
-    assert command("reload", "--years", "2003") == (1, "failed: no feed of these years has landed\n")
+    status, output = command("reload", "--years", "2003", "2024")
+    assert status == 1 and output.endswith("failed: no feed for 2003\n")
+
+
+def test_a_year_that_cannot_have_a_feed_is_refused_before_any_work(command, warehouse):
+    status, output = command("reload", "--years", "1999", "2024")
+    assert (status, reopened(warehouse).commit_no) == (1, 0) and "no feed for 1999" in output
+
+
+def test_first_use_needs_nothing_but_landed_files(spark, warehouse, tmp_path, capsys):
+    def run(*arguments: str) -> tuple[int, str]:
+        folders = ["--input", str(tmp_path), "--warehouse", warehouse.folder.path, "--now", "2025-09-20T18:00"]
+        return cli.main([*arguments, *folders], spark), "".join(capsys.readouterr())
+
+    landed = [b.catalog(at(15), [b.catalog_entry(1)]), b.feed(at(15), 2024, [b.change(1, at(1))])]
+    pyarrow.parquet.write_table(as_arrow("landed_files", landed), tmp_path / "landed_files.parquet")
+    assert run("status")[0] == run("ingest", "kev")[0] == 0
+    status, output = run("status")
+    assert status == 0 and "2025.09.15" in output
+    status, output = run("ingest", "all", "--feed-years", "2024")
+    assert status == 0 and "deps" not in output
+    assert run("ingest", "deps")[0] == 1
+
+    status, output = run("bootstrap", "--feed-years", "2024", "--out", str(tmp_path / "site"))
+    assert status == 0 and "skipped" in output
+    assert values(spark.read.json(str(tmp_path / "site" / "priorities")), "cve_id") == [(b.cve(1),)]
+
+
+@pytest.mark.parametrize(
+    ("day", "status", "message"),
+    [("2025-08-02", 0, "1 loaded"), ("2025-08-03", 1, "have landed"), ("2020-01-01", 1, "before 2021-04-14")],
+)
+def test_one_named_score_day_can_be_loaded(command, day, status, message):
+    result = command("ingest", "epss", "--day", day, "--min-score-rows", "20")
+    assert result[0] == status and message in result[1]
+
+
+def test_a_query_runs_at_the_given_time_and_with_the_full_floor(command, warehouse):
+    assert command("query", "check_freshness")[0] == command("query", "validate_epss_batches")[0] == 0
+    assert set(values(reopened(warehouse).read("query/check_freshness"), "checked_at")) == {(at(20, 18),)}
+    assert values(reopened(warehouse).read("query/validate_epss_batches"), "row_count", "accepted") == [(20, False)]
 
 
 def test_a_refused_batch_gives_a_failing_status(command):

@@ -56,7 +56,7 @@ def test_only_reloaded_days_are_rewritten_and_old_days_are_pruned(warehouse, inp
         b.score_file(at(17), date(2025, 2, 2), [7]),
     ]
     verdicts = load_epss.load_epss(warehouse, inputs(landed_files=landed), min_rows=2)
-    assert values(verdicts.where("NOT accepted"), "subject", "reason") == [("2025-02-02", "too_few_rows")]
+    assert [(one.subject, one.reason) for one in verdicts if not one.accepted] == [("2025-02-02", "too_few_rows")]
     sizes = dict(warehouse.read("epss_scores").groupBy("score_date").count().collect())
     assert sizes == {date(2025, 1, 1): 3, date(2025, 2, 2): 3, date(2025, 2, 20): 2, date(2025, 3, 20): 2}
     assert warehouse.locations("epss_scores", ["2025-01-01", "2025-02-02"]) == untouched
@@ -111,7 +111,7 @@ def test_feeds_count_as_a_sync_only_when_every_year_is_sound(warehouse, inputs):
         return b.feed(at(day, minute=year % 10), year, [b.change(year, datetime(year, 5, 1))])
 
     def load(*landed: dict) -> list[tuple]:
-        load_nvd.load_feeds(warehouse, inputs(landed_files=list(landed)), NOW, first_year=2024)
+        load_nvd.rebuild_from_feeds(warehouse, inputs(landed_files=list(landed)), NOW, needed_years=(2024, 2025))
         return values(warehouse.read("nvd_syncs"), "mode", "covered_until") if warehouse.has("nvd_syncs") else []
 
     assert load(feed(15, 2024), feed(15, 2025) | {"manifest": "size:1\nsha256:0"}) == []
@@ -122,6 +122,92 @@ def test_feeds_count_as_a_sync_only_when_every_year_is_sound(warehouse, inputs):
     ]
 
 
+def test_a_failed_year_keeps_the_rebuild_open_until_it_is_fetched_again(warehouse, inputs):
+    needed = load_nvd.FeedOptions(needed_years=(2024, 2025))
+    landed = [
+        b.feed(at(15), 2024, [b.change(1, at(1))]) | {"manifest": "size:1\nsha256:0"},
+        b.feed(at(15, 13), 2025, [b.change(2, at(14))]),
+        b.page(at(15, 14), [b.change(3, at(15))]),
+    ]
+    first = load_nvd.sync(warehouse, inputs(landed_files=landed), at(15, 18), needed)
+    assert (first.mode, first.problem, warehouse.read("nvd_syncs").count()) == ("feeds", "refused feed for 2024", 0)
+    commit_no = warehouse.commit_no
+    assert load_nvd.sync(warehouse, inputs(landed_files=landed), at(15, 18), needed).problem == first.problem
+    assert warehouse.commit_no == commit_no
+
+    data_dir = inputs(landed_files=[*landed, b.feed(at(16), 2024, [b.change(1, at(1))])])
+    second = load_nvd.sync(warehouse, data_dir, at(16, 18), needed)
+    assert (second.mode, second.feed_files, second.problem) == ("feeds", 1, None)
+    assert warehouse.read("nvd_records").count() == warehouse.read("load_log").count() == 3
+    assert values(warehouse.read("nvd_syncs"), "mode", "covered_until") == [("api", at(15, 14)), ("feeds", at(15))]
+    commit_no = warehouse.commit_no
+    assert (load_nvd.sync(warehouse, data_dir, at(16, 18), needed).mode, warehouse.commit_no) == ("api", commit_no)
+
+
+def test_loading_some_years_of_a_batch_leaves_the_others_pending(warehouse, inputs):
+    data_dir = inputs(landed_files=[b.feed(at(15), year, [b.change(year, at(14))]) for year in (2024, 2025)])
+    assert load_nvd.sync(warehouse, data_dir, NOW, load_nvd.FeedOptions(years=[2024])).mode == "years"
+    assert values(warehouse.read("nvd_records"), "cve_id") == [(b.cve(2024),)] and not warehouse.has("nvd_syncs")
+
+    run = load_nvd.sync(warehouse, data_dir, NOW, load_nvd.FeedOptions(needed_years=(2023, 2024, 2025)))
+    assert (run.feed_files, run.problem, warehouse.read("nvd_records").count()) == (1, "no feed for 2023", 2)
+    load_nvd.sync(warehouse, data_dir, NOW, load_nvd.FeedOptions(needed_years=(2024, 2025)))
+    assert values(warehouse.read("nvd_syncs"), "mode") == [("feeds",)]
+
+
+def test_a_change_later_than_now_loads_when_its_time_has_come_and_rewrites_nothing(warehouse, inputs):
+    landed = [b.page(at(25), [b.change(1, at(20)), b.change(2, at(22))])]
+    data_dir = inputs(landed_files=landed, nvd_syncs=[b.sync(at(19))])
+    load_nvd.load_changes(warehouse, data_dir, NOW)
+    commit_no, stored = warehouse.commit_no, warehouse.locations("nvd_records")
+    load_nvd.load_changes(warehouse, data_dir, at(21))
+    assert (warehouse.commit_no, values(warehouse.read("nvd_syncs"), "covered_until")) == (commit_no, [(at(19),)])
+
+    load_nvd.load_changes(warehouse, data_dir, at(26))
+    assert values(warehouse.read("nvd_records"), "cve_id") == [(b.cve(1),), (b.cve(2),)]
+    assert values(warehouse.read("nvd_syncs"), "covered_until") == [(at(19),), (at(25),)]
+    assert (warehouse.locations("nvd_records")[:-1], warehouse.read("load_log").count()) == (stored, 1)
+
+
+def test_a_refused_day_loads_once_its_floor_or_file_is_corrected_and_a_late_file_joins_its_batch(warehouse, inputs):
+    small, sound = b.score_file(at(15), date(2025, 9, 15)), b.score_file(at(16), date(2025, 9, 16))
+    # A made-up download with a wrong header.
+    broken = sound | {"text": sound["text"].replace("cve,epss", "id,score")}
+
+    def load(*landed: dict, **floor: int) -> list[str | None]:
+        return [one.reason for one in load_epss.load_epss(warehouse, inputs(landed_files=list(landed)), **floor)]
+
+    assert load(small, broken) == ["too_few_rows", "bad_files"]
+    assert load(small, broken, min_rows=20) == [None, "bad_files"]
+    late = b.score_file(at(15), date(2025, 9, 15), [77], part="-late")
+    assert load(small, late, sound, min_rows=20) == [None, None]
+    commit_no = warehouse.commit_no
+    assert load(late, sound) == [None, None] and warehouse.commit_no == commit_no
+    assert values(warehouse.read("epss_scores").groupBy("score_date").count(), "count") == [(20,), (21,)]
+    assert warehouse.read("load_log").count() == 3
+
+
+def test_a_load_opens_no_file_of_a_settled_batch_and_a_ranking_only_the_last_day(warehouse, tmp_path, monkeypatch):
+    def land(file: dict) -> None:
+        (tmp_path / "landing" / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / file["path"]).write_text(file["text"])
+
+    def load() -> list[str | None]:
+        return [verdict.reason for verdict in load_epss.load_epss(warehouse, str(tmp_path), min_rows=20)]
+
+    later = b.score_file(at(16), date(2025, 9, 16))
+    land(b.score_file(at(15), date(2025, 9, 15)))
+    land(later | {"text": ""})
+    assert load() == [None, "bad_files"]
+
+    opened, texts = set(), landing._texts
+    monkeypatch.setattr(landing, "_texts", lambda *arguments: opened.update(arguments[1]) or texts(*arguments))
+    land(later)
+    assert load() == [None, None]
+    assert opened == {f"{tmp_path}/landing/epss/2025-09-16T1200"}
+    assert {file.split("/")[-2] for file in Tables.loaded(warehouse).latest_scores.inputFiles()} == {"part=2025-09-16"}
+
+
 def test_a_source_that_breaks_stops_no_other(warehouse, inputs, monkeypatch):
     monkeypatch.setattr(load_epss, "load_epss", lambda *_: 1 / 0)
     data_dir = inputs(landed_files=[b.catalog(at(16), [b.catalog_entry(1)])])

@@ -6,8 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from patchrank.operators.relational import look_up
 from patchrank.plans.tables import DERIVED_TABLES, Tables
-from patchrank.queries import cves
+from patchrank.queries import backtest, cves
+from tests.support.odd_inputs import odd_inputs
 from tests.support.tables import settings_of
 
 
@@ -19,14 +21,20 @@ def plan_of(table) -> str:
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
         yield
 
 
-def test_no_derived_table_needs_python_all_pairs_or_a_single_task_window(spark, sample_dir, monkeypatch):
-    written, frame = [], type(spark.range(0))
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that gets written."""
+    tables, frame = [], type(spark.range(0))
     writer = frame.write.fget
-    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: tables.append(rows) or writer(rows)))
+    return tables
+
+
+def test_no_derived_table_needs_python_all_pairs_or_a_single_task_window(spark, sample_dir, written):
     tables = Tables(spark, sample_dir)
     results = [getattr(tables, name) for name in (*DERIVED_TABLES, "status", "recent_kev", "ticket_actions")]
     assert len(written) > 5
@@ -54,3 +62,21 @@ def test_the_score_scans_skip_the_days_that_they_do_not_need(spark, sample_dir):
 
 def test_reloads_are_resolved_without_shuffling_the_scores(spark, sample_dir):
     assert "BroadcastHashJoin LeftSemi" in plan_of(Tables(spark, sample_dir).epss_history)
+
+
+@pytest.mark.parametrize(
+    "query", [backtest.backtest_carry_over, backtest.learned_exploit_ranking, backtest.backtest_report]
+)
+def test_the_scores_are_joined_to_the_cves_once(spark, inputs, written, query):
+    result = query(spark, inputs(**odd_inputs(1)))
+    plans = [plan_of(table) for table in [*written, result]]
+    assert sum("epss_scores.parquet" in plan and "published_on" in plan for plan in plans) == 1
+
+
+def test_a_hot_key_joined_to_its_own_summary_is_split_over_tasks(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, -1) AS key", "md5(string(id)) AS value")
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).selectExpr("max(value)", "sum(count)")
+    small = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    with settings_of(spark, {f"spark.sql.adaptive.{setting}": "256k" for setting in small}):
+        joined.collect()
+    assert "skew=true" in plan_of(joined)

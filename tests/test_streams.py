@@ -11,9 +11,10 @@ from patchrank.queries import streams
 from patchrank.sources.warehouse import Change, Warehouse
 from patchrank.streaming import records, scores
 from patchrank.streaming.increments import StreamOptions
+from tests.support import builders as b
 from tests.support.expected import Expected
 from tests.support.odd_inputs import odd_inputs
-from tests.support.tables import as_arrow, assert_same_rows, rows_of, values
+from tests.support.tables import as_arrow, assert_same_rows, reopened, rows_of, values
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def deliver(spark, expected, tmp_path, monkeypatch):
                 as_arrow(table, rows[piece::3]), Path(data_dir, f"{table}.parquet", f"{piece}.parquet")
             )
 
-        options = StreamOptions(files_per_batch=1, buckets=3)
+        options = StreamOptions(files_per_batch=1)
         assert query(spark, str(data_dir), out_dir, options).isEmpty()
         arrive(0)
         commit = Change.commit
@@ -59,6 +60,18 @@ def test_record_files(deliver, expected):
     assert sorted(values(warehouse.read(records.REFUSED_FILES), "path")) == sorted(refused)
 
 
+def test_an_increment_leaves_the_stored_records_untouched(spark, warehouse, tmp_path):
+    (tmp_path / "landed_files.parquet").mkdir()
+    folders = []
+    for day in (15, 16):
+        page = b.page(b.at(day), [b.change(number, b.at(day)) for number in range(day, day + 40)])
+        pyarrow.parquet.write_table(as_arrow("landed_files", [page]), tmp_path / f"landed_files.parquet/{day}.parquet")
+        stored = streams.stream_nvd_pages(spark, str(tmp_path), warehouse.folder.path)
+        folders.append(reopened(warehouse).locations(records.RECORDS))
+    assert folders[1][:-1] == folders[0] and spark.read.parquet(folders[1][-1]).count() == 40
+    assert values(stored.groupBy("last_modified").count()) == [(b.at(15), 1), (b.at(16), 40)]
+
+
 def test_score_rows(deliver, expected):
     warehouse = deliver(streams.stream_epss_days, "epss_scores")
     assert_same_rows(rows_of(warehouse.read(scores.HISTORY)), expected.rows("epss_history"))

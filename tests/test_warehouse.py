@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from patchrank.sources.inputs import MissingTable
+from patchrank.sources.inputs import MissingTable, literal_table
 from patchrank.sources.scratch import materialize, shared_folder, temporary_tables
 from patchrank.sources.warehouse import Warehouse
 from tests.support.tables import reopened, values
@@ -53,6 +53,17 @@ def test_compaction_keeps_every_row(spark, warehouse):
     assert (len(warehouse.locations("log")), values(warehouse.read("log"))) == (1, [(0,)] * 3)
 
 
+def test_merged_increments_replace_equal_and_older_versions_before_and_after_compaction(spark, warehouse):
+    increments = [[(1, 5, "a"), (2, 5, "a"), (3, 5, "a")], [(1, 4, "b"), (2, 5, "b"), (4, 1, "b")], [(2, 5, "c")]]
+    for rows in increments:
+        with warehouse.change() as change:
+            change.merge("notes", literal_table(spark, "id INT, version INT, note STRING", rows), "id", ["version"])
+    expected = [(1, 5, "a"), (2, 5, "c"), (3, 5, "a"), (4, 1, "b")]
+    assert values(reopened(warehouse).read("notes")) == expected
+    warehouse.compact("notes", most_folders=2)
+    assert (len(warehouse.locations("notes")), values(warehouse.read("notes"))) == (1, expected)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def file_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file://"))
