@@ -194,7 +194,7 @@ def build_warehouse(
 
 
 def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dashboard's ten JSON datasets to ``<out_dir>/<name>``, in place of the earlier ones. Returns their sizes."""
+    """Replace the dashboard's ten JSON datasets in ``<out_dir>/<name>``. Returns their sizes."""
     tables = Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
     with Export(spark, out_dir) as export:
         return publish.stage_dashboard(export, tables)

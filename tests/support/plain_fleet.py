@@ -348,7 +348,8 @@ class PlainFleet:
             installed = version_of(plan["version"])
             clean = (text for fix, text in fixes if installed and fix > installed and not flaws_of(package, text))
             counts = {"cleared": before - after, "remaining": before & after, "introduced": after - before}
-            rows.append(plan | {name: len(keys) for name, keys in counts.items()} | {"clean_version": next(clean, None)})
+            plan["clean_version"] = next(clean, None)
+            rows.append(plan | {name: len(keys) for name, keys in counts.items()})
         return rows
 
     @cached_property
