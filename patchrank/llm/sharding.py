@@ -68,7 +68,7 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, path: str, shards: int) -> None:
-    """Write the documents to a new folder ``<path>/shard=<n>`` each, balanced by bytes and with equal texts together."""
+    """Write the documents to new folders ``<path>/shard=<n>``, balanced by bytes and with equal texts together."""
     placed = assign_shards(documents, shards, TEXT_DIGEST, TEXT_SIZE, "doc_id")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 

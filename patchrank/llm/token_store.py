@@ -86,7 +86,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield pa.record_batch({"doc_id": batch["doc_id"], "part": batch["part"], **counted})
             written += len(ids)
 
-    # Only ids are sampled for the range bounds, and texts are shuffled because they are smaller than their tokens.
+    # Texts are sorted before they are encoded, since finding the range bounds reads everything twice.
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     encoded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode_part, _TOKENS)
@@ -99,24 +99,24 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)``, where ``start`` counts the ids of all documents before. Nothing is shuffled."""
+    """``(doc_id, start, n_tokens, ids)``, where ``start`` counts the ids of all documents before."""
     return _with_start(_table(spark, path, "tokens", _TOKENS), _table(spark, path, "parts", _PARTS))
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """As ``read_tokens``, but only the ids at positions from ``start`` to before ``end``, from the pages that hold them."""
+    """As ``read_tokens``, but only the ids at positions from ``start`` to before ``end``."""
     parts = _table(spark, path, "parts", _PARTS).where(f"part_start < {end} AND part_start + part_tokens > {start}")
     first, last = parts.selectExpr("min(struct(*))", "max(struct(*))").first()
     wanted = "false"
     if first and start < end:
-        wanted = f"""(part > {first.part} OR part = {first.part} AND offset > {start - first.part_start - first.longest})
+        earliest = start - first.part_start - first.longest
+        wanted = f"""(part > {first.part} OR part = {first.part} AND offset > {earliest})
             AND (part < {last.part} OR part = {last.part} AND offset < {end - last.part_start})"""
     rows = _with_start(_table(spark, path, "tokens", _TOKENS).where(wanted), parts)
     low = f"greatest(start, {start})"
     length = f"least(start + n_tokens, {end}) - {low}"
-    return rows.where(f"{length} > 0").selectExpr(
-        "doc_id", f"{low} AS start", f"{length} AS n_tokens", f"slice(ids, int({low} - start) + 1, int({length})) AS ids"
-    )
+    ids = f"slice(ids, int({low} - start) + 1, int({length})) AS ids"
+    return rows.where(f"{length} > 0").selectExpr("doc_id", f"{low} AS start", f"{length} AS n_tokens", ids)
 
 
 def _table(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:

@@ -59,7 +59,10 @@ def top_k(
     segments, batches = max(1, ceil(indexed / segment_rows)), max(1, ceil(queries.count() / max_rows))
 
     tiled_index = index.selectExpr(
-        f"(place - 1) div {segment_rows} AS segment", f"explode(sequence(0L, {batches - 1})) AS batch", "vec_id", "weights"
+        f"(place - 1) div {segment_rows} AS segment",
+        f"explode(sequence(0L, {batches - 1})) AS batch",
+        "vec_id",
+        "weights",
     )
     tiled_queries = queries.selectExpr(
         f"explode(sequence(0L, {segments - 1})) AS segment",
@@ -126,8 +129,8 @@ class BlockIndex:
 def _searchable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(weights AS ARRAY<BIGINT>) AS weights")
     fits = f"aggregate(weights, 0D, (total, weight) -> total + pow(weight, 2)) < {2.0**63 * (1 - 1e-9)}"
-    greatest = typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.expr(f"max(IF({fits}, weights, NULL)) AS weights"))
-    return greatest.where("weights IS NOT NULL")
+    greatest = F.expr(f"max(IF({fits}, weights, NULL)) AS weights")
+    return typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(greatest).where("weights IS NOT NULL")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -31,7 +31,8 @@ from patchrank.sources.folders import Folder, OwnFolder
 from patchrank.sources.scratch import materialize
 
 _RECORDS = """file STRING, offset BIGINT, length BIGINT, record_type STRING, record_id STRING, refers_to_id STRING,
-    page_id BIGINT, url STRING, headers MAP<STRING, STRING>, payload BINARY, payload_bytes BIGINT, payload_digest STRING"""
+    page_id BIGINT, url STRING, headers MAP<STRING, STRING>, payload BINARY, payload_bytes BIGINT,
+    payload_digest STRING"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -58,8 +59,8 @@ def write_warc(
         "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     summary = columns("max(struct(page_id, url)) AS original", "count(*) AS copies")
-    repeated = rows.where(f"length(payload) >= {min_revisit_bytes}").groupBy("content").agg(*summary).where("copies > 1")
-    marked = look_up(rows, repeated, ["content"], "left").selectExpr(
+    contents = rows.where(f"length(payload) >= {min_revisit_bytes}").groupBy("content").agg(*summary)
+    marked = look_up(rows, contents.where("copies > 1"), ["content"], "left").selectExpr(
         "page_id", "url", "payload", "IF(original.page_id <=> page_id, NULL, original) AS original"
     )
 
@@ -97,7 +98,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 2**24) -> DataF
     schema = StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).where("length > 0")
-    splits = materialize(files.selectExpr("path", "length", f"explode(sequence(0L, length - 1, {split_bytes})) AS start"))
+    starts = f"explode(sequence(0L, length - 1, {split_bytes})) AS start"
+    splits = materialize(files.selectExpr("path", "length", starts))
     count, size = splits.selectExpr("count(*)", f"coalesce(sum(least(length - start, {split_bytes})), 0)").first()
     tasks = max(1, min(count, max(size // max(split_bytes, _BATCH_BYTES), 2 * spark.sparkContext.defaultParallelism)))
 

@@ -37,7 +37,7 @@ def test_tiles_equal_those_of_an_exhaustive_search():
 
 def test_matches_equal_a_tiling_of_every_pair_when_the_benchmark_comes_in_parts(spark):
     random = Random(2)
-    items, texts = ([random.choices("abcd", k=random.randint(4, size)) for _ in range(n)] for size, n in ((12, 12), (40, 40)))
+    items, texts = ([random.choices("abcd", k=random.randint(4, size)) for _ in range(size)] for size in (12, 40))
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
     result = by_id(find_contamination(documents(spark, map(" ".join, texts)), benchmark, min_tile=3, part_bytes=100))
     for number, text in enumerate(texts):

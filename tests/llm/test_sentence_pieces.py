@@ -27,7 +27,8 @@ def test_random_texts_and_ids_give_what_the_library_gives(model_path, override):
     library, model = SentencePieceProcessor(model_proto=content), PieceModel.parse(content)
     pieces = [piece.replace("▁", " ") for piece in model.pieces]
     texts = ["".join(random.choices(pieces, k=random.randint(0, 12))) for _ in range(5000)]
-    texts += ["".join(random.choices(few, k=60)) for few in ("ab", "the ", " ▁\n", "=-*", "0é漢\U0001f9ff") for _ in range(200)]
+    alphabets = ("ab", "the ", " ▁\n", "=-*", "0é漢\U0001f9ff")
+    texts += ["".join(random.choices(alphabet, k=60)) for alphabet in alphabets for _ in range(200)]
     texts += [letter * count for letter in " a-\r" for count in range(70)]
     assert Encoder(model)(pa.array(texts)).to_pylist() == library.encode(texts)
 

@@ -25,7 +25,7 @@ def by_brute_force(queries: dict, vectors: dict, k: int) -> list[tuple]:
 def test_many_ties_across_segments_and_batches(spark, many_partitions):
     vectors = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (300, 4)).tolist(), start=-100))
     queries = {vec_id: weights for vec_id, weights in vectors.items() if vec_id % 3 == 0}
-    found = top_k(table(spark, VECTORS, queries.items()), table(spark, VECTORS, vectors.items()), 7, block_size=4, max_rows=45)
+    found = top_k(*(table(spark, VECTORS, rows.items()) for rows in (queries, vectors)), 7, block_size=4, max_rows=45)
     assert sorted(map(tuple, found.collect())) == by_brute_force(queries, vectors, 7)
 
 
