@@ -16,7 +16,7 @@ from patchrank.llm.languages import identify_languages, learn_languages
 from patchrank.llm.line_chunks import remove_repeated_chunks
 from patchrank.llm.quality import learn_quality, score_quality
 from patchrank.llm.random_indexing import learn_word_vectors
-from patchrank.llm.sentence_pieces import decode_pieces, encode_pieces
+from patchrank.llm.sentence_pieces import round_trip
 from patchrank.llm.sharding import TEXT_SIZE, assign_shards
 from patchrank.llm.token_store import read_tokens, write_tokens
 from patchrank.llm.top_k import quantize, top_k
@@ -69,8 +69,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's place, length and checksum in a token store, as read back from it."""
-    store = new_folder(spark)
-    write_tokens(read_input(spark, data_dir, "documents"), store, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=2)
+    documents, store = read_input(spark, data_dir, "documents"), new_folder(spark)
+    write_tokens(documents, store, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), end_id=2)
     return annotate(read_tokens(spark, store), "ids", "ids_crc32 BIGINT", _checksums).drop("ids")
 
 
@@ -95,7 +95,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, and where."""
     marked = find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
-    return marked.selectExpr("doc_id", "contaminated", "coalesce(array_max(matches.coverage), 0D) AS coverage", "matches")
+    coverage = "coalesce(array_max(matches.coverage), 0D) AS coverage"
+    return marked.selectExpr("doc_id", "contaminated", coverage, "matches")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 def checked_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``, where the ids are hashed as decimals with commas."""
-    return decode_pieces(encode_pieces(documents.select("doc_id", "text"), model_path), model_path).selectExpr(
+    return round_trip(documents.select("doc_id", "text"), model_path).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

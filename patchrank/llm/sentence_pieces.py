@@ -21,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from patchrank.llm.batches import TEXT, annotate, list_values, text_bytes
+from patchrank.llm.batches import TEXT, annotate, list_values, slices, text_bytes
 from patchrank.llm.piece_model import SPACE_MARK, Kind, PieceModel
 from patchrank.llm.word_cache import SLICE_BYTES, WordCache
 
 _CACHED_PAIRS = 2**17
+_IDS_AT_ONCE = 2**18
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
@@ -46,7 +47,20 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     an unknown piece, and each byte that is not part of a character gives U+FFFD. Every row is returned.
     """
     model = _share(rows, model_path)
-    return annotate(rows, "CAST(ids AS ARRAY<INT>)", "decoded STRING", lambda ids: [_decoder(model.value)(ids)])
+    return annotate(
+        rows, "CAST(ids AS ARRAY<INT>)", "decoded STRING", lambda ids: [_decoder(model.value)(ids)], _IDS_AT_ONCE
+    )
+
+
+def round_trip(documents: DataFrame, model_path: str) -> DataFrame:
+    """``decode_pieces`` after ``encode_pieces``, in one Python worker per task instead of two."""
+    model = _share(documents, model_path)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = _encoder(model.value)(texts)
+        return [ids, [text for part in slices(ids, _IDS_AT_ONCE) for text in _decoder(model.value)(part)]]
+
+    return annotate(documents, TEXT, "ids ARRAY<INT>, decoded STRING", there_and_back, SLICE_BYTES)
 
 
 class Encoder:

@@ -39,6 +39,8 @@ class WordCache:
         self._uses = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        # The growing cache frees blocks of ever new sizes, which Arrow would hold on to.
+        pa.default_memory_pool().release_unused()
         words = Words.cut(texts, self._starts_word)
         entries = self._look_up(words.vocabulary)
         by_word = self._ids.take(entries).take(words.codes)
