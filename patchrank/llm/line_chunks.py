@@ -32,11 +32,14 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_lines: int
     """
     rows = documents.drop("removed", "removed_lines")
     suspects = _suspects(materialize(chunks_of(rows, window, min_lines)))
-    removals = _confirmed(rows.selectExpr(_DOCUMENT, "text").join(suspects, "document"))
+    removals = _confirmed(suspects.join(rows.selectExpr(_DOCUMENT, "text"), "document"))
 
-    # Other columns pass by position, so their names cannot meet the working columns.
-    places = ["text" if name.lower() == "text" else f"column_{place}" for place, name in enumerate(rows.columns)]
+    # Other columns pass by position, so their names cannot meet the working columns. Without any, both joins read
+    # one and the same shuffle of the texts.
+    names = [name.lower() for name in rows.columns]
+    places = [name if name in ("doc_id", "text") else f"column_{place}" for place, name in enumerate(names)]
     marked = rows.selectExpr(_DOCUMENT, "*").toDF("document", *places).join(removals, "document", "left")
+    marked = marked.withColumn("doc_id", F.col("document.doc_id"))
     marked = compute_once(marked, lines=_LINES.format("IF(removed IS NULL, NULL, text)"))
     after_previous = "IF(i = 0, 0, removed[i - 1].first_line + removed[i - 1].line_count)"
     before_next = "IF(i = size(removed), size(lines), removed[i].first_line)"
