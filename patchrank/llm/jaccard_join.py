@@ -8,6 +8,8 @@ group of near copies spreads over many tasks, and its links are counted without
 
 from __future__ import annotations
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,17 +23,19 @@ from patchrank.operators.graphs import connected_components
 from patchrank.operators.relational import look_up
 from patchrank.sources.scratch import materialize
 
-_SHINGLES_AT_ONCE = 4096
+_SHINGLES_AT_ONCE = 2048
+_MIN_BLOCK_TEXTS = 128
 
 
 def jaccard_classes(
-    documents: DataFrame, forest: Forest = Forest(), block_texts: int = 128, block_bytes: int = 2**21
+    documents: DataFrame, forest: Forest = Forest(), block_texts: int = 1024, block_bytes: int = 2**21
 ) -> DataFrame:
     """``(doc_id, digest, class_id, links, similarity)`` for each row.
 
     Two rows are linked if the Jaccard similarity of their shingle sets, over lower-cased words between white space,
     reaches the forest's threshold. ``links`` counts a row's partners, copies included, and ``similarity`` is that of
     the closest, or null. ``class_id`` is the least id that a chain of links leads to. ``digest`` stands for the text.
+    ``block_texts`` and ``block_bytes`` bound the memory of a tile, not the result.
 
     A text shorter than a shingle is one shingle; a long one is used whole. A null or blank text has no links and is
     its own class. Rows with a null id take no part and get a null class. A repeated row is a copy like any other.
@@ -45,7 +49,8 @@ def jaccard_classes(
 
     nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
     members = _partner_blocks(nodes, distinct, block_texts, block_bytes).join(distinct, "digest")
-    linked = materialize(_verify(texts.join(members, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]), forest))
+    members = texts.join(members, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
+    linked = materialize(_verify(members, forest))
 
     roots = connected_components(linked.select("node", "other"))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
@@ -79,11 +84,16 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
 def _partner_blocks(nodes: DataFrame, distinct: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
     """``(digest, block, partners)``: each text's own block, and the blocks of the texts that it shares a node with.
 
-    Similar texts mostly agree on their least anchor, so most of them have a single partner block: their own.
+    Similar texts mostly agree on their least anchor, so most of them have a single partner block: their own. A text is
+    sent once to each partner, so blocks are as large as still leaves a tile for every task.
     """
-    anchored = nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest")
-    needed = f"ceil(greatest(count(*) / {block_texts}, sum(bytes) / {block_bytes})) AS blocks"
-    sized = look_up(anchored, anchored.groupBy("anchor").agg(F.expr(needed)), ["anchor"])
+    anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
+    groups = anchored.groupBy("anchor").agg(*columns("count(*) AS texts", "sum(bytes) AS total_bytes"))
+    pairs = groups.selectExpr("coalesce(sum(pow(texts, 2) / 2), 0)").first()[0]
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_texts = min(block_texts, max(_MIN_BLOCK_TEXTS, round(sqrt(pairs / tasks))))
+    needed = F.expr(f"ceil(greatest(texts / {block_texts}, total_bytes / {block_bytes}))")
+    sized = look_up(anchored, groups.withColumn("blocks", needed), ["anchor"])
     blocks = materialize(sized.selectExpr("digest", "xxhash64(anchor, pmod(hash(digest), blocks)) AS block"))
 
     placed = nodes.select("node", "digest").join(blocks, "digest")
@@ -108,18 +118,16 @@ def _verify(members: DataFrame, forest: Forest) -> DataFrame:
         # In node order, so that a class which lies within one tile leaves it as a finished star.
         tile = tile.sort_by("node")
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-        similarity = np.zeros((len(tile), len(tile)))
-        similarity[np.ix_(left, right)] = similarities(tile["text"].combine_chunks(), left, right, forest.shingle_words)
-        similarity = np.maximum(similarity, similarity.T)
-        np.fill_diagonal(similarity, 0)
-        is_link = similarity >= forest.threshold
-        result = {
-            "node": tile["node"],
-            "other": tile["node"].take(_components(is_link)),
-            "links": is_link @ tile["copies"].to_numpy(),
-            "similarity": similarity.max(axis=1),
-        }
-        return pa.table(result).filter(is_link.any(axis=1))
+        pairs = similarities(tile["text"].combine_chunks(), left, right, forest.shingle_words)
+        pairs[left[:, None] == right] = 0
+        is_link, copies = pairs >= forest.threshold, tile["copies"].to_numpy()
+        # A block's tile with itself has the same texts on both sides, and both assignments then agree.
+        links, closest = np.zeros(len(tile), np.int64), np.zeros(len(tile))
+        links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
+        closest[left], closest[right] = pairs.max(axis=1), pairs.max(axis=0)
+        firsts = _components(is_link, left, right, len(tile))
+        result = {"node": tile["node"], "other": tile["node"].take(firsts), "links": links, "similarity": closest}
+        return pa.table(result).filter(links > 0)
 
     schema = tiles.selectExpr("node", "node AS other", "copies AS links", "double(copies) AS similarity").schema
     return tiles.groupBy("low", "high").applyInArrow(verify_tile, schema)
@@ -153,11 +161,13 @@ def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_w
     return common / (sizes[left, None] + sizes[right] - common)
 
 
-def _components(is_link: np.ndarray) -> np.ndarray:
+def _components(is_link: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """The first member of each member's connected component."""
-    labels = np.arange(len(is_link))
+    labels = np.arange(size)
     while True:
-        lowered = np.where(is_link, labels, labels[:, None]).min(axis=1)
+        lowered = labels.copy()
+        np.minimum.at(lowered, left, np.where(is_link, labels[right], size).min(axis=1))
+        np.minimum.at(lowered, right, np.where(is_link, lowered[left, None], size).min(axis=0))
         if np.array_equal(lowered, labels):
             return labels
         labels = lowered[lowered]
