@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from patchrank.plans import ingest, load_epss, load_kev, load_nvd
-from patchrank.plans.ledger import VERDICTS
+from patchrank.plans.ledger import VERDICTS, Ledger
 from patchrank.plans.tables import Tables
 from patchrank.sources import landing
 from tests.support import builders as b
@@ -208,6 +208,15 @@ def test_a_load_opens_no_file_of_a_settled_batch_and_a_ranking_only_the_last_day
     assert {file.split("/")[-2] for file in Tables.loaded(warehouse).latest_scores.inputFiles()} == {"part=2025-09-16"}
 
 
+def test_a_batch_that_could_not_be_read_for_a_moment_loads_on_the_next_run(warehouse, tmp_path, monkeypatch):
+    file = b.catalog(at(15), [b.catalog_entry(1)])
+    path, judge = tmp_path / "landing" / file["path"], Ledger.judge
+    path.parent.mkdir(parents=True)
+    path.touch()
+    monkeypatch.setattr(Ledger, "judge", lambda *arguments: path.write_text(file["text"]) and judge(*arguments))
+    assert [load_kev.load_kev(warehouse, str(tmp_path))[0].reason for _ in range(2)] == ["invalid", None]
+
+
 def test_a_source_that_breaks_stops_no_other(warehouse, inputs, monkeypatch):
     monkeypatch.setattr(load_epss, "load_epss", lambda *_: 1 / 0)
     data_dir = inputs(landed_files=[b.catalog(at(16), [b.catalog_entry(1)])])
