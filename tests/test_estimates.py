@@ -19,10 +19,11 @@ from tests.support.tables import assert_same_rows, read_inputs, reopened, rows_o
 
 
 @pytest.fixture(scope="module", params=["odd", "sample"])
-def data(request, spark, tmp_path_factory, sample_dir):
-    data_dir = sample_dir
+def data(request, spark, tmp_path_factory):
     if request.param == "odd":
         data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), **odd_inputs(3))
+    else:
+        data_dir = request.getfixturevalue("sample_dir")
     return data_dir, Expected(read_inputs(data_dir))
 
 
@@ -127,7 +128,7 @@ def test_the_learned_ranking_beats_epss_on_later_dates_and_repeats_exactly(spark
     stored = reopened(warehouse)
     assert {("learned",), ("epss",)} <= set(values(stored.read(train.EXPLOIT_COVERAGE), "strategy"))
     tables = Tables(spark, data_dir)
-    earlier = learning.with_age(tables.backtest_candidates, tables.cve_timelines).where("year(decision_date) = 2024")
+    earlier = tables.aged_candidates.where("year(decision_date) = 2024")
     assert_same_rows(
         rows_of(learning.learn_exploit_model(earlier.repartition(5))), rows_of(stored.read(train.EXPLOIT_MODEL))
     )
