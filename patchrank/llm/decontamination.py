@@ -4,7 +4,7 @@ A tile is a run of words that a document and an item share, where no word of eit
 laid longest first. They may lie in any order, so an item is found although its sentences were moved about or parted.
 
 Every run of the shortest tile's length is a seed. Each task joins its documents' seeds to a sorted table of the
-benchmark's, and tiles only the pairs whose shared seeds could cover enough of the item. No document is shuffled.
+benchmark's, and tiles only the pairs whose shared seeds could cover enough of the item.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchrank.llm.batches import TEXT, annotate, as_texts, ranges, text_bytes
+from patchrank.llm.batches import TEXT, TEXT_DIGEST, annotate, as_texts, ranges, text_bytes
 from patchrank.llm.words import Words, window_hashes
 from patchrank.operators.ordering import with_running_total
+from patchrank.operators.relational import look_up, union_all
+from patchrank.sources.scratch import materialize
 
 _TILES = "ARRAY<STRUCT<item_word: INT, text_word: INT, words: INT>>"
 _MATCHES = f"ARRAY<STRUCT<item_id: BIGINT, coverage: DOUBLE, tiles: {_TILES}>>"
@@ -39,7 +42,9 @@ def find_contamination(
     with its first word in the item and in the text (from 0) and its number of ``words``, at least ``min_tile``. Case
     and punctuation are ignored. Of equally long tiles, the earliest in the item is laid first, then that in the text.
 
-    The benchmark is broadcast in parts of at most ``part_bytes`` and one item, and each text is held against each.
+    The benchmark is broadcast a part at a time, of at most ``part_bytes`` and one item. With a single part no document
+    is shuffled. Each further one takes a pass of its own, and their matches are joined back.
+
     Every row is returned and every text is read whole. Null and empty texts are clean, as are all if the benchmark is
     empty. An item that is null or shorter than ``min_tile`` matches nothing, a repeated one counts once, and one
     without an id is reported with a null id.
@@ -48,21 +53,34 @@ def find_contamination(
         raise ValueError("the threshold must lie above 0 and up to 1, and a tile must have a word")
     rows = documents.drop("matches", "contaminated")
     places = [f"column_{place}" for place in range(len(rows.columns))]
-    marked = rows.selectExpr("text", f"CAST(array() AS {_MATCHES})", "*").toDF("text", "matches", *places)
-    for items in _parts(benchmark, part_bytes):
-        seeds = documents.sparkSession.sparkContext.broadcast(SeedTable(items, min_tile))
-        marked = annotate(marked, TEXT, f"found {_MATCHES}", lambda texts, s=seeds: [s.value.match(texts, threshold)])
-        marked = marked.withColumn("matches", F.concat("matches", "found"))
-    result = marked.selectExpr(*places, "size(matches) > 0", "sort_array(matches)")
+    texts = rows.selectExpr(TEXT_DIGEST, "text", "*").toDF("digest", "text", *places)
+    share = documents.sparkSession.sparkContext.broadcast
+
+    def search(seeds: Broadcast[SeedTable]) -> DataFrame:
+        return annotate(texts, TEXT, f"matches {_MATCHES}", lambda part: [seeds.value.match(part, threshold)])
+
+    parts, further = _parts(benchmark, part_bytes), []
+    first_part = next(parts)
+    for items in parts:
+        seeds = share(SeedTable(items, min_tile))
+        further.append(materialize(search(seeds).selectExpr("digest", "explode(matches) AS match")))
+        seeds.destroy()
+    marked = search(share(SeedTable(first_part, min_tile)))
+    if further:
+        others = union_all(further).groupBy("digest").agg(F.expr("collect_set(match) AS others"))
+        marked = look_up(marked, others, ["digest"], "left")
+        marked = marked.withColumn("matches", F.expr("concat(matches, coalesce(others, array()))"))
+    result = marked.selectExpr(*places, "size(matches) > 0", "sort_array(array_distinct(matches))")
     return result.toDF(*rows.columns, "contaminated", "matches")
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
+    """At least one, which may be empty."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
     sized = items.selectExpr("*", "xxhash64(text) AS text_hash", "octet_length(text) + 8L AS bytes")
     placed = with_running_total(sized, ["item_id", "text_hash"], "bytes", "end")
     placed = placed.withColumn("part", F.expr(f"(end - bytes) div {part_bytes}"))
-    for (part,) in sorted(placed.select("part").distinct().collect()):
+    for part in sorted({0, *(row.part for row in placed.select("part").distinct().collect())}):
         yield placed.where(f"part = {part}").select("item_id", "text").toArrow()
 
 
