@@ -107,16 +107,20 @@ class SeedTable:
         hits = np.flatnonzero(self.may_occur[(seeds >> self.shift).view(np.int64)])
         hits = hits[self.seeds.take(np.searchsorted(self.seeds, seeds[hits]), mode="clip") == seeds[hits]]
 
-        matches: list[list[tuple]] = []
-        for (first, end), (low, high) in zip(pairwise(words.offsets), pairwise(np.searchsorted(hits, words.offsets))):
-            matches.append([])
-            for item in self._candidates(seeds[hits[low:high]], threshold) if low < high else ():
-                item_words = self.words[self.offsets[item] : self.offsets[item + 1]]
-                tiles = lay_tiles(item_words, hashes[first:end], self.min_tile)
-                coverage = sum(length for _, _, length in tiles) / len(item_words)
-                if coverage >= threshold:
-                    matches[-1].append((self.item_ids[item], coverage, tiles))
-        return matches
+        by_text = np.split(hits, np.searchsorted(hits, words.offsets[1:-1]))
+        return [
+            list(self._matches(hashes[first:end], own - first, seeds[own], threshold)) if len(own) else []
+            for (first, end), own in zip(pairwise(words.offsets), by_text)
+        ]
+
+    def _matches(self, text: np.ndarray, hits: np.ndarray, shared: np.ndarray, threshold: float) -> Iterator[tuple]:
+        in_seeds = np.unique(np.minimum(hits[:, None] + np.arange(self.min_tile), len(text) - 1))
+        for item in self._candidates(shared, threshold):
+            item_words = self.words[self.offsets[item] : self.offsets[item + 1]]
+            tiles = lay_tiles(item_words, text, self.min_tile, in_seeds)
+            coverage = sum(length for _, _, length in tiles) / len(item_words)
+            if coverage >= threshold:
+                yield self.item_ids[item], coverage, tiles
 
     def _candidates(self, shared: np.ndarray, threshold: float) -> np.ndarray:
         """The items of which these seeds cover enough. Every tile consists of seeds, so no other can match."""
@@ -129,13 +133,17 @@ class SeedTable:
         return items[np.add.reduceat(newly_covered, firsts) / lengths >= threshold]
 
 
-def lay_tiles(item: np.ndarray, text: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
+def lay_tiles(
+    item: np.ndarray, text: np.ndarray, min_tile: int, places: np.ndarray | None = None
+) -> list[tuple[int, int, int]]:
     """The greedy tiling of two sequences of word hashes, as (start in the item, start in the text, length).
 
     The longest unmarked match is found by halving the range of lengths, with one Karp-Rabin scan for each length. Equal
-    runs are never paired up, so a text that repeats one word costs no more than any other.
+    runs are never paired up, so a text that repeats one word costs no more than any other. ``places`` may narrow down
+    which words of the text can lie in a tile.
     """
-    unmarked = [np.flatnonzero(np.isin(item, text)), np.flatnonzero(np.isin(text, item))]
+    places = np.arange(len(text)) if places is None else places
+    unmarked = [np.flatnonzero(np.isin(item, text[places])), places[np.isin(text[places], item)]]
     tiles, longest = [], len(item)
     while True:
         tile, low, high = None, min_tile, min(longest, *map(len, unmarked))
