@@ -26,13 +26,15 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from patchrank.functions.expressions import columns
-from patchrank.llm.batches import TEXT, as_lists, list_values, offsets_of, prepare_workers, slices, text_bytes
+from patchrank.llm.batches import TEXT, as_lists, as_texts, list_values, offsets_of, prepare_workers, slices, text_bytes
 from patchrank.llm.word_cache import SLICE_BYTES, WordCache
 
 _TOKENS = "doc_id BIGINT, part INT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 _PARTS = "part INT, part_start BIGINT, part_tokens BIGINT, longest BIGINT"
 
 _IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+# Signs that end a word. Those that special tokens are spelled with are left out, so that these stay whole.
+_ENDS_WORD = np.array([chr(byte) in set(string.punctuation) - set("<>[]|_") for byte in range(256)])
 # Outside ASCII, the UTF-8 of all white space starts with one of these bytes, by its length.
 _SPACE_LEADS = {2: b"\xc2", 3: b"\xe1\xe2\xe3"}
 
@@ -45,7 +47,7 @@ class Layout:
     row_group_bytes: int = 32 * 2**20
     page_bytes: int = 256 * 2**10
     page_rows: int = 128
-    compression: str = "zstd"
+    compression: str = "snappy"
 
     def __post_init__(self) -> None:
         if self.encoding not in ("dictionary", "delta"):
@@ -148,10 +150,13 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast([spellings], is_pretokenized=True, add_special_tokens=False)
+        offsets, content = text_bytes(words)
+        # The library is faster on long inputs, so words are run together wherever it will part them again itself.
+        is_parted = np.append(_starts_word(content), False)[offsets] & (offsets > 0)
+        runs = as_texts(offsets[~is_parted], content).to_pylist()
+        (encoding,) = tokenizer.encode_batch_fast([runs], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.int32)
-        return as_lists(np.searchsorted(offsets_of(token_bytes[ids]), text_bytes(words)[0]), ids)
+        return as_lists(np.searchsorted(offsets_of(token_bytes[ids]), offsets), ids)
 
     return WordCache(encode_words, _starts_word).encode
 
@@ -176,12 +181,12 @@ def _stays_whole(added: dict) -> bool:
 
 
 def _starts_word(content: np.ndarray) -> np.ndarray:
-    """Marks a space or line feed after anything but white space, and a stop or comma after an ASCII letter."""
+    """Marks a space or line feed after anything but white space, and a sign after an ASCII letter."""
     starts = (content == ord(" ")) | (content == ord("\n"))
     starts[1:] &= content[:-1] > ord(" ")
     for length, leads in _SPACE_LEADS.items():
         for lead in leads:
             starts[length:] &= content[:-length] != lead
-    signs = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(","))) + 1
+    signs = np.flatnonzero(_ENDS_WORD[content[1:]]) + 1
     starts[signs] = _IS_LETTER[content[signs - 1]]
     return starts
