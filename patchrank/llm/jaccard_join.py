@@ -4,6 +4,9 @@ Exact copies are reduced to one text first. The LSH forest then says which texts
 are packed into blocks of bounded size, and each pair of blocks that share a trie node is a tile, verified exactly in
 one step. A pair of texts lies in one tile only, and a tile returns a row per text, never one per pair. So a large
 group of near copies spreads over many tasks, and its links are counted without being listed.
+
+Counting them takes every tile of the group, but finding its class does not. Where classes are enough, the blocks of a
+large group are first compared along a tree, and texts that this puts in one class are not compared with each other.
 """
 
 from __future__ import annotations
@@ -20,22 +23,29 @@ from patchrank.llm.batches import TEXT, TEXT_DIGEST
 from patchrank.llm.lsh_forest import Forest, shared_nodes, with_labels
 from patchrank.llm.words import Words
 from patchrank.operators.graphs import connected_components
-from patchrank.operators.relational import look_up
+from patchrank.operators.relational import large_groups, look_up, union_all
 from patchrank.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2048
 _MIN_BLOCK_TEXTS = 128
+# The ``crowd`` of a text that is not yet known to be in a large class. Any other crowd is the digest of a member.
+_NO_CROWD = "X''"
 
 
 def jaccard_classes(
-    documents: DataFrame, forest: Forest = Forest(), block_texts: int = 1024, block_bytes: int = 2**21
+    documents: DataFrame,
+    forest: Forest = Forest(),
+    block_texts: int = 1024,
+    block_bytes: int = 2**21,
+    count_links: bool = True,
 ) -> DataFrame:
     """``(doc_id, digest, class_id, links, similarity)`` for each row.
 
     Two rows are linked if the Jaccard similarity of their shingle sets, over lower-cased words between white space,
     reaches the forest's threshold. ``links`` counts a row's partners, copies included, and ``similarity`` is that of
     the closest, or null. ``class_id`` is the least id that a chain of links leads to. ``digest`` stands for the text.
-    ``block_texts`` and ``block_bytes`` bound the memory of a tile, not the result.
+    ``block_texts`` and ``block_bytes`` bound the memory of a tile, not the result. Without ``count_links`` the classes
+    are the same, but ``links`` and ``similarity`` are left out, and so are the comparisons that only they need.
 
     A text shorter than a shingle is one shingle; a long one is used whole. A null or blank text has no links and is
     its own class. Rows with a null id take no part and get a null class. A repeated row is a copy like any other.
@@ -48,9 +58,15 @@ def jaccard_classes(
     distinct = materialize(compared.groupBy("digest").agg(*summary))
 
     nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
-    members = _partner_blocks(nodes, distinct, block_texts, block_bytes).join(distinct, "digest")
-    members = texts.join(members, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
-    linked = materialize(_verify(members, forest))
+    anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
+    anchored, found = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
+    crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
+    if crowded is not None:
+        tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
+        found.append(_verify(texts, materialize(tree), forest))
+        anchored = _gather_crowds(anchored, found[0], min(block_texts, _MIN_BLOCK_TEXTS))
+    members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
+    linked = union_all([*found, _verify(texts, members, forest)])
 
     roots = connected_components(linked.select("node", "other"))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
@@ -67,43 +83,76 @@ def jaccard_classes(
         )
     )
     rows = rows.selectExpr("doc_id", "digest", f"{takes_part} AS takes_part")
+    counted = ["coalesce(links, 0) AS links", "similarity"] if count_links else []
     return look_up(rows, classes, ["digest", "takes_part"], "left").selectExpr(
-        "doc_id", "digest", "coalesce(class_id, doc_id) AS class_id", "coalesce(links, 0) AS links", "similarity"
+        "doc_id", "digest", "coalesce(class_id, doc_id) AS class_id", *counted
     )
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Of each class of ``jaccard_classes``, the document with the least id, and that once if its row is repeated."""
-    later = jaccard_classes(documents, forest).where("doc_id <> class_id").select("doc_id", "digest")
+    later = jaccard_classes(documents, forest, count_links=False).where("doc_id <> class_id").select("doc_id", "digest")
     names = documents.columns
     places = [f"column_{place}" for place in range(len(names))]
     rows = documents.selectExpr("doc_id", TEXT_DIGEST, "*").toDF(*later.columns, *places)
     return rows.join(later, later.columns, "left_anti").dropDuplicates(later.columns).select(places).toDF(*names)
 
 
-def _partner_blocks(nodes: DataFrame, distinct: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
-    """``(digest, block, partners)``: each text's own block, and the blocks of the texts that it shares a node with.
+def _in_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
+    """Deal each anchor's texts into enough ``blocks``, and add each text's ``block`` and that block's ``number``."""
+    needed = F.expr(f"ceil(greatest(count(*) / {block_texts}, sum(bytes) / {block_bytes})) AS blocks")
+    sized = look_up(anchored, anchored.groupBy("anchor").agg(needed), ["anchor"])
+    numbered = sized.withColumn("number", F.expr("pmod(hash(digest), blocks)"))
+    return numbered.withColumn("block", F.xxhash64("anchor", "number"))
+
+
+def _tree_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
+    """Small blocks whose ``partners`` are their parent and children in a binary tree: one tile for each block."""
+    relatives = "filter(array_distinct(array(number div 2, 2 * number, 2 * number + 1)), other -> other < blocks)"
+    return _in_blocks(anchored, min(block_texts, _MIN_BLOCK_TEXTS), block_bytes).selectExpr(
+        "digest", "doc_id", "copies", "block", f"transform({relatives}, other -> xxhash64(anchor, other)) AS partners"
+    )
+
+
+def _gather_crowds(anchored: DataFrame, linked: DataFrame, min_texts: int) -> DataFrame:
+    """Give the members of each class of more than ``min_texts`` a ``crowd``, and an anchor that is theirs alone."""
+    roots = connected_components(linked.select("node", "other")).selectExpr("node.digest", "root.digest AS crowd")
+    large = roots.groupBy("crowd").count().where(f"count >= {min_texts}").select("crowd")
+    members = look_up(roots, large, ["crowd"]).unionByName(large.withColumn("digest", F.col("crowd")))
+    gathered = {
+        "anchor": F.expr("IF(crowd IS NULL, anchor, xxhash64('crowd', crowd))"),
+        "crowd": F.expr(f"coalesce(crowd, {_NO_CROWD})"),
+    }
+    return materialize(anchored.drop("crowd").join(members, "digest", "left").withColumns(gathered))
+
+
+def _partner_blocks(nodes: DataFrame, anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
+    """``(digest, block, partners)``: a text's block, and those of the texts outside its crowd that it meets at a node.
 
     Similar texts mostly agree on their least anchor, so most of them have a single partner block: their own. A text is
     sent once to each partner, so blocks are as large as still leaves a tile for every task.
     """
-    anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
-    groups = anchored.groupBy("anchor").agg(*columns("count(*) AS texts", "sum(bytes) AS total_bytes"))
-    pairs = groups.selectExpr("coalesce(sum(pow(texts, 2) / 2), 0)").first()[0]
+    pairs = anchored.groupBy("anchor").count().selectExpr("coalesce(sum(pow(count, 2) / 2), 0)").first()[0]
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_texts = min(block_texts, max(_MIN_BLOCK_TEXTS, round(sqrt(pairs / tasks))))
-    needed = F.expr(f"ceil(greatest(texts / {block_texts}, total_bytes / {block_bytes}))")
-    sized = look_up(anchored, groups.withColumn("blocks", needed), ["anchor"])
-    blocks = materialize(sized.selectExpr("digest", "xxhash64(anchor, pmod(hash(digest), blocks)) AS block"))
+    blocks = materialize(_in_blocks(anchored, block_texts, block_bytes).select("digest", "crowd", "block"))
 
     placed = nodes.select("node", "digest").join(blocks, "digest")
-    present = placed.groupBy("node").agg(F.expr("collect_set(block) AS present"))
-    partners = F.expr("array_distinct(flatten(collect_set(present))) AS partners")
-    return look_up(placed, present, ["node"]).groupBy("digest", "block").agg(partners)
+    outside = f"filter(present, other -> crowd = {_NO_CROWD} OR other.crowd <> crowd).block AS outside"
+    met = (
+        placed.groupBy("node")
+        .agg(F.expr("collect_set(struct(crowd, block)) AS present"))
+        .withColumn("crowd", F.expr("explode(array_distinct(present.crowd))"))
+        .selectExpr("node", "crowd", outside)
+        .where("size(outside) > 0")
+    )
+    partners = F.expr("array_distinct(flatten(collect_set(outside))) AS partners")
+    return look_up(placed, met, ["node", "crowd"]).groupBy("digest", "block").agg(partners)
 
 
-def _verify(members: DataFrame, forest: Forest) -> DataFrame:
+def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
     """``(node, other, links, similarity)`` per tile and linked text, where ``other`` stands for its class there."""
+    members = texts.join(members, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
     tiles = members.withColumn("partner", F.explode("partners")).selectExpr(
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
@@ -124,13 +173,13 @@ def _verify(members: DataFrame, forest: Forest) -> DataFrame:
         # A block's tile with itself has the same texts on both sides, and both assignments then agree.
         links, closest = np.zeros(len(tile), np.int64), np.zeros(len(tile))
         links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
-        closest[left], closest[right] = pairs.max(axis=1), pairs.max(axis=0)
+        closest[left], closest[right] = pairs.max(axis=1, initial=0), pairs.max(axis=0, initial=0)
         firsts = _components(is_link, left, right, len(tile))
         result = {"node": tile["node"], "other": tile["node"].take(firsts), "links": links, "similarity": closest}
         return pa.table(result).filter(links > 0)
 
     schema = tiles.selectExpr("node", "node AS other", "copies AS links", "double(copies) AS similarity").schema
-    return tiles.groupBy("low", "high").applyInArrow(verify_tile, schema)
+    return materialize(tiles.groupBy("low", "high").applyInArrow(verify_tile, schema))
 
 
 def similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
@@ -166,8 +215,8 @@ def _components(is_link: np.ndarray, left: np.ndarray, right: np.ndarray, size:
     labels = np.arange(size)
     while True:
         lowered = labels.copy()
-        np.minimum.at(lowered, left, np.where(is_link, labels[right], size).min(axis=1))
-        np.minimum.at(lowered, right, np.where(is_link, lowered[left, None], size).min(axis=0))
+        np.minimum.at(lowered, left, np.where(is_link, labels[right], size).min(axis=1, initial=size))
+        np.minimum.at(lowered, right, np.where(is_link, lowered[left, None], size).min(axis=0, initial=size))
         if np.array_equal(lowered, labels):
             return labels
         labels = lowered[lowered]
