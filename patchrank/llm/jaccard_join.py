@@ -59,21 +59,22 @@ def jaccard_classes(
 
     nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
     anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
-    anchored, found = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
+    anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
     crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
     if crowded is not None:
         tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
-        found.append(_verify(texts, materialize(tree), forest))
-        anchored = _gather_crowds(anchored, found[0], min(block_texts, _MIN_BLOCK_TEXTS))
+        roots = connected_components(_verify(texts, materialize(tree), forest))
+        anchored = _gather_crowds(anchored, roots, min(block_texts, _MIN_BLOCK_TEXTS))
+        early_roots = [roots.toDF("node", "other")]
     members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
-    linked = union_all([*found, _verify(texts, members, forest)])
+    linked = _verify(texts, members, forest)
 
-    roots = connected_components(linked.select("node", "other"))
+    roots = connected_components(union_all([linked, *early_roots]))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
     classes = (
         distinct.selectExpr("struct(doc_id, digest) AS node", "copies")
-        .join(totals.join(roots, "node", "left"), "node", "left")
-        .where("copies > 1 OR links > 0")
+        .join(totals.join(roots, "node", "full"), "node", "left")
+        .where("copies > 1 OR links > 0 OR root IS NOT NULL")
         .selectExpr(
             "node.digest",
             "true AS takes_part",
@@ -114,9 +115,9 @@ def _tree_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> Dat
     )
 
 
-def _gather_crowds(anchored: DataFrame, linked: DataFrame, min_texts: int) -> DataFrame:
+def _gather_crowds(anchored: DataFrame, roots: DataFrame, min_texts: int) -> DataFrame:
     """Give the members of each class of more than ``min_texts`` a ``crowd``, and an anchor that is theirs alone."""
-    roots = connected_components(linked.select("node", "other")).selectExpr("node.digest", "root.digest AS crowd")
+    roots = roots.selectExpr("node.digest", "root.digest AS crowd")
     large = roots.groupBy("crowd").count().where(f"count >= {min_texts}").select("crowd")
     members = look_up(roots, large, ["crowd"]).unionByName(large.withColumn("digest", F.col("crowd")))
     gathered = {
