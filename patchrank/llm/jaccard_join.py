@@ -62,6 +62,8 @@ def jaccard_classes(
     anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
     crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
     if crowded is not None:
+        # Two passes follow. Setting their texts aside keeps the rest of the corpus to a single shuffle.
+        texts = materialize(texts.join(anchored, ["digest", "doc_id"], "left_semi"))
         tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
         roots = connected_components(_verify(texts, materialize(tree), forest))
         anchored = _gather_crowds(anchored, roots, min(block_texts, _MIN_BLOCK_TEXTS))
