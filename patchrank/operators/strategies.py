@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegralType
 
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.operators.decisions import TIER
@@ -22,6 +23,8 @@ from patchrank.sources.decision_tables import FORENSIC
 TIE_BREAK = "md5(cve_id)"
 
 _RANKING = ["decision_date", "strategy_no"]
+# Keys further from zero than this get the same ``lead``, and are told apart by the full comparison.
+_LEAD_RANGE = 16
 
 
 class SortKey(NamedTuple):
@@ -66,8 +69,8 @@ def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str = "
     The others are ranked too, but travel without their id. ``candidates`` is read twice, first for the range bounds.
     """
     entries = _entries(candidates, strategies, wanted)
-    keys = entries.drop(*_RANKING, "cve_id").columns
-    placed = with_rank(entries, [*_RANKING, *keys], "place", drop=keys)
+    keys = entries.drop("lead", *_RANKING, "cve_id").columns
+    placed = with_rank(entries, ["lead", *_RANKING, *keys], "place", drop=["lead", *keys])
     # One row per date and strategy.
     rankings = placed.groupBy(*_RANKING).agg(*columns("min(place) - 1 AS ahead", "count(*) AS candidates"))
     names = listed(strategy.name for strategy in strategies)
@@ -81,7 +84,10 @@ def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str = "
 
 
 def _entries(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str) -> DataFrame:
-    """Each candidate once per strategy, with numeric fields and a tie-break that ascend in that strategy's order."""
+    """Each candidate once per strategy, with numeric fields and a tie-break that ascend in that strategy's order.
+
+    A sort is fast where its first column decides. ``lead`` is one number that never falls along the whole order.
+    """
     names = {key: f"key_{i}" for i, key in enumerate(dict.fromkeys(key for one in strategies for key in one.keys))}
     values = candidates.selectExpr(
         "decision_date",
@@ -92,12 +98,32 @@ def _entries(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str)
             for key, name in names.items()
         ),
     )
+    steps = {key: _least_step(candidates.selectExpr(key.expression).schema[0].dataType) for key in names}
     width = max(len(strategy.keys) for strategy in strategies)
-    rows = (
-        ", ".join([str(number), *(names[key] for key in strategy.keys), *["0D"] * (width - len(strategy.keys))])
-        for number, strategy in enumerate(strategies)
-    )
-    fields = ", ".join(["strategy_no", *(f"field_{i}" for i in range(width))])
-    return values.selectExpr(
+
+    def entry(number: int, keys: Sequence[SortKey]) -> str:
+        fraction = _fraction([(names[key], steps[key]) for key in keys])
+        lead = f"unix_date(decision_date) * {len(strategies)}D + {number} + {fraction}"
+        return ", ".join([lead, str(number), *(names[key] for key in keys), *["0D"] * (width - len(keys))])
+
+    rows = (entry(number, strategy.keys) for number, strategy in enumerate(strategies))
+    fields = ", ".join(["lead", "strategy_no", *(f"field_{i}" for i in range(width))])
+    return values.selectExpr("*", "int(conv(hex(left(tie_break, 2)), 16, 10)) / 65536 AS tie_fraction").selectExpr(
         "decision_date", "cve_id", f"stack({len(strategies)}, {', '.join(rows)}) AS ({fields})", "tie_break"
     )
+
+
+def _least_step(kind: DataType) -> float:
+    """How far apart two different values of this type are at least."""
+    if isinstance(kind, DecimalType) and kind.precision < 15:
+        return 10.0**-kind.scale
+    return float(isinstance(kind, IntegralType | BooleanType))
+
+
+def _fraction(keys: Sequence[tuple[str, float]]) -> str:
+    """A number from 0 to below 1 that never falls along these keys. Later keys fit into half a step of earlier ones."""
+    if not keys:
+        return "tie_fraction"
+    (name, step), *later = keys
+    position = f"{name} + {step / 2}D * {_fraction(later)}" if step else name
+    return f"(least(greatest({position}, -{_LEAD_RANGE}D), {_LEAD_RANGE}D) + {_LEAD_RANGE}) / {2 * _LEAD_RANGE + 1}"

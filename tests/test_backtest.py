@@ -107,6 +107,23 @@ def test_ranks_of_skewed_and_tied_candidates_equal_a_plain_row_number(spark, cro
     assert_same_rows(rows_of(ranked), rows_of(plain.select(ranked.columns)))
 
 
+def test_keys_of_any_type_and_size_are_ranked_like_a_plain_row_number(spark):
+    odd = "array(-1e300, -16D, -0.5D, 0D, 1e-12, 16D, 17D, double('-inf'), NULL)"
+    crowd = spark.range(3000).selectExpr(
+        "date_add(DATE '1969-12-31', int(id % 3)) AS decision_date",
+        "string(id) AS cve_id",
+        "true AS exploited",
+        "nullif(pmod(hash(id, 1), 41) - 20, 3) AS whole",
+        "CAST(pmod(hash(id, 2), 5) / 100 AS DECIMAL(4, 2)) AS cents",
+        f"{odd}[pmod(hash(id, 3), 9)] AS odd",
+    )
+    whole, cents, odd, flag = SortKey("whole", True), SortKey("cents", True), SortKey("odd"), SortKey("whole > 0")
+    strategies = [Strategy("one", (whole, odd)), Strategy("two", (flag, cents)), Strategy("three", (odd, whole))]
+    ranked = exploited_ranks(crowd, strategies)
+    plain = union_all(by_plain_window(crowd, strategy) for strategy in strategies)
+    assert_same_rows(rows_of(ranked), rows_of(plain.select(ranked.columns)))
+
+
 def test_one_date_may_have_tens_of_thousands_of_exploited_cves(spark):
     day = "DATE '2024-01-01'"
     crowd = spark.range(120_000).selectExpr(
