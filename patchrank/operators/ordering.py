@@ -19,12 +19,34 @@ from patchrank.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, with the partition above them.
 _ROW_BITS = 33
+_PARTITION = f"int(shiftright(_id, {_ROW_BITS}))"
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 in ``order``, which should end in a unique key. ``drop`` names columns that only sort."""
-    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).drop(*drop))
-    earlier = _total_of_earlier_partitions(placed, f"int(shiftright(_id, {_ROW_BITS}))", "count(*)")
+    return _numbered(materialize(_in_order(rows, order).drop(*drop)), name, "count(*)")
+
+
+def with_rank_of_some(
+    rows: DataFrame, order: Sequence[Column | str], name: str, wanted: str, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``with_rank``, but only the rows that meet the condition ``wanted`` are written one by one.
+
+    The others are counted in the task that sorts them: those equal but for ``drop`` become one row, numbered as the
+    first of them. ``stands_for`` says how many rows each one is.
+    """
+    placed = _in_order(rows, order).drop(*drop)
+    apart = F.expr(f"IF({wanted}, _id, -1 - {_PARTITION}) AS _apart")
+    runs = placed.groupBy(*placed.drop("_id").columns, apart).agg(*columns("min(_id) AS _id", "count(*) AS stands_for"))
+    return _numbered(materialize(runs.drop("_apart")), name, "sum(stands_for)")
+
+
+def _in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+
+
+def _numbered(placed: DataFrame, name: str, row_count: str) -> DataFrame:
+    earlier = _total_of_earlier_partitions(placed, _PARTITION, row_count)
     return placed.withColumn(name, F.expr(f"{earlier} + (_id & {2**_ROW_BITS - 1}) + 1")).drop("_id")
 
 

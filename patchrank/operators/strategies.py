@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegralType
 
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.operators.decisions import TIER
-from patchrank.operators.ordering import with_rank
+from patchrank.operators.ordering import with_rank, with_rank_of_some
 from patchrank.sources.decision_tables import FORENSIC
 
 # Ties are broken by a hash of the id, which says nothing about a CVE's age or danger.
@@ -63,16 +63,21 @@ def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRA
     return ranks(candidates, strategies, wanted="exploited")
 
 
-def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str = "true") -> DataFrame:
-    """``(decision_date, cve_id, strategy, rank, candidates)`` for the candidates that meet the condition ``wanted``.
+def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str | None = None) -> DataFrame:
+    """``(decision_date, cve_id, strategy, rank, candidates)`` for all candidates, or those that meet ``wanted``.
 
-    The others are ranked too, but travel without their id. ``candidates`` is read twice, first for the range bounds.
+    The others are sorted without their id, and only their counts are written. ``candidates`` is read twice, first for
+    the range bounds.
     """
-    entries = _entries(candidates, strategies, wanted)
+    entries = _entries(candidates, strategies, wanted or "true")
     keys = entries.drop("lead", *_RANKING, "cve_id").columns
-    placed = with_rank(entries, ["lead", *_RANKING, *keys], "place", drop=["lead", *keys])
+    order, only_sorting = ["lead", *_RANKING, *keys], ["lead", *keys]
+    if wanted:
+        placed = with_rank_of_some(entries, order, "place", "cve_id IS NOT NULL", drop=only_sorting)
+    else:
+        placed = with_rank(entries, order, "place", drop=only_sorting).withColumn("stands_for", F.lit(1))
     # One row per date and strategy.
-    rankings = placed.groupBy(*_RANKING).agg(*columns("min(place) - 1 AS ahead", "count(*) AS candidates"))
+    rankings = placed.groupBy(*_RANKING).agg(*columns("min(place) - 1 AS ahead", "sum(stands_for) AS candidates"))
     names = listed(strategy.name for strategy in strategies)
     return (
         placed.where("cve_id IS NOT NULL")

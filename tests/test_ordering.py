@@ -4,7 +4,7 @@ import pyarrow
 import pytest
 from pyspark.sql import functions as F
 
-from patchrank.operators.ordering import range_join, with_group_rank, with_rank
+from patchrank.operators.ordering import range_join, with_group_rank, with_rank, with_rank_of_some
 from tests.support.tables import settings_of, values
 
 
@@ -59,3 +59,13 @@ def test_range_join_equals_testing_all_pairs(spark, block_size):
     tables = (spark.createDataFrame(pyarrow.Table.from_pylist(rows)) for rows in (points, intervals))
     joined = range_join(*tables, on="key", value="value", low="low", high="high", block_size=block_size)
     assert sorted(values(joined, "point", "low", "high")) == sorted(expected)
+
+
+def test_rows_that_are_not_wanted_are_counted_but_not_written(spark):
+    rows = spark.range(10_000, numPartitions=4).selectExpr("-id AS key", "IF(id % 1000 < 2, id div 1000, NULL) AS tag")
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = with_rank_of_some(rows, ["key"], "place", "tag IS NOT NULL", drop=["key"]).collect()
+    wanted = sorted((row.tag, row.place, row.stands_for) for row in ranked if row.tag is not None)
+    assert wanted == sorted((n // 1000, 10_000 - n, 1) for n in range(10_000) if n % 1000 < 2)
+    others = [row.stands_for for row in ranked if row.tag is None]
+    assert sum(others) == 9980 and 1 < len(others) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
