@@ -9,6 +9,8 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from patchrank.functions.expressions import listed, literal
+from patchrank.llm.alignment import align_tokens, score_links
 from patchrank.llm.batches import TEXT_DIGEST, annotate, list_values
 from patchrank.llm.decontamination import find_contamination
 from patchrank.llm.jaccard_join import jaccard_classes
@@ -18,10 +20,13 @@ from patchrank.llm.quality import learn_quality, score_quality
 from patchrank.llm.random_indexing import learn_word_vectors
 from patchrank.llm.sentence_pieces import round_trip
 from patchrank.llm.sharding import TEXT_SIZE, assign_shards
+from patchrank.llm.simhash import simhash_components
 from patchrank.llm.token_store import read_tokens, write_tokens
 from patchrank.llm.top_k import quantize, top_k
 from patchrank.llm.warc import read_warc, resolve_revisits, write_warc
+from patchrank.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 from patchrank.llm.word_cache import tokenizer_file
+from patchrank.operators.relational import compute_once
 from patchrank.sources.inputs import read_input
 from patchrank.sources.scratch import materialize, new_folder
 
@@ -114,6 +119,50 @@ def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return checked_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("ids")
 
 
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and the least id that steps of up to three bits lead to."""
+    components = simhash_components(read_input(spark, data_dir, "documents"))
+    return components.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual the pairs are that end together."""
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    aligned = align_tokens(documents, *files, link_rule="same_end", outputs=("sizes", "notation", "pairs"))
+    digest = "IF(notation = '', '', sha2(notation, 256)) AS groups_sha256"
+    return score_links(aligned.selectExpr("doc_id", "sizes", digest, "pairs")).select(
+        "doc_id", "sizes.*", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding, in steps of 1/64 from a million, along the 16 leading components of the distinct ones.
+
+    ``deviation`` is its squared distance from their mean times their number squared: exact, or null beyond a BIGINT.
+    """
+    zero = 1_000_000
+    embeddings = read_input(spark, data_dir, "embeddings").where(is_usable("embedding"))
+    rows = embeddings.selectExpr("vec_id", f"transform(embedding, c -> floor(64 * double(c)) + {zero}) AS steps")
+    distinct = materialize(rows.select("steps").distinct())
+    model = fit_whitening(distinct, 16, "steps", fill=zero)
+
+    by_dimension = distinct.selectExpr("posexplode(steps)").selectExpr("pos", f"col - {zero} AS col").groupBy("pos")
+    sums = f"CAST(array({listed(total for _, total in sorted(by_dimension.sum('col').collect()))}) AS ARRAY<BIGINT>)"
+    gap = f"try_subtract(try_multiply(coalesce(x - {zero}, 0), {model.count}L), total)"
+    deviation = f"aggregate(zip_with(steps, {sums}, (x, total) -> {gap}), 0L, (a, b) -> try_add(a, try_multiply(b, b)))"
+    measured = compute_once(whiten(rows, model, "steps"), deviation=deviation)
+    return measured.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.count}L AS n",
+        "deviation",
+        "whitened",
+        f"CAST(array({listed(model.explained.tolist())}) AS ARRAY<DOUBLE>)[place] AS explained",
+        f"{literal(identity_error(distinct, model, 'steps'))} AS identity_error",
+    )
+
+
 def checked_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)``, where the ids are hashed as decimals with commas."""
     return round_trip(documents.select("doc_id", "text"), model_path).selectExpr(

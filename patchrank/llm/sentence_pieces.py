@@ -37,7 +37,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     model has no bytes. Of merges with equal scores the leftmost comes first. Every row is returned.
     """
     model = _share(documents, model_path)
-    return annotate(documents, TEXT, "ids ARRAY<INT>", lambda texts: [_encoder(model.value)(texts)], SLICE_BYTES)
+    return annotate(documents, TEXT, "ids ARRAY<INT>", lambda texts: [piece_encoder(model.value)(texts)], SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def round_trip(documents: DataFrame, model_path: str) -> DataFrame:
     model = _share(documents, model_path)
 
     def there_and_back(texts: pa.Array) -> list:
-        ids = _encoder(model.value)(texts)
+        ids = piece_encoder(model.value)(texts)
         return [ids, [text for part in slices(ids, _IDS_AT_ONCE) for text in _decoder(model.value)(part)]]
 
     return annotate(documents, TEXT, "ids ARRAY<INT>, decoded STRING", there_and_back, SLICE_BYTES)
@@ -199,7 +199,7 @@ def _model(content: bytes) -> PieceModel:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> Encoder:
+def piece_encoder(content: bytes) -> Encoder:
     """The encoder of this worker, kept with its caches from task to task."""
     return Encoder(_model(content))
 

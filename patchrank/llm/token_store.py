@@ -80,7 +80,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, written = _encoder(definition.value), 0
+        encode, written = text_encoder(definition.value), 0
         for batch in batches:
             offsets, ids = list_values(pa.concat_arrays([encode(t) for t in slices(batch["text"], SLICE_BYTES)]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -132,7 +132,7 @@ def _with_start(tokens: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """The tokenizer of this worker, kept with its cache from task to task."""
     # A task has one core, and the library would start a thread for every core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
