@@ -1,6 +1,7 @@
 """The command line: ``python -m patchrank <command> --warehouse DIR [--input DIR] ...``.
 
-The exit status is 1 if a source failed or a data test did, and only after all other work is done.
+The exit status is 1 if a source is failing or a data test failed, and only after all other work is done. A refused
+batch stops counting once a later fetch of its source has been accepted.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.operators import findings, gates, history, loads, priorities
-from patchrank.plans import bootstrap, build, checks, daily, ingest, ledger, load_epss, load_nvd, publish, train
-from patchrank.plans.tables import DERIVED_TABLES, Tables
+from patchrank.plans import bootstrap, build, checks, ingest, ledger, load_epss, load_nvd, publish, scan, site, train
+from patchrank.plans.operate import operate
+from patchrank.plans.selection import DERIVED_TABLES, LAYERS
+from patchrank.plans.tables import Tables
 from patchrank.queries import by_name
 from patchrank.session import build_session
 from patchrank.settings import Settings
@@ -27,11 +30,17 @@ from patchrank.streaming.dependencies import stream_exploited_dependencies
 from patchrank.streaming.increments import StreamOptions
 from patchrank.streaming.records import stream_records
 from patchrank.streaming.scores import stream_scores
+from patchrank.streaming.warnings import ranked_warnings, stream_warnings
 
 # A command returns what went wrong, if anything.
 Command = Callable[[Warehouse, Namespace], list[str] | None]
 
-STREAMS = {"records": stream_records, "scores": stream_scores, "dependencies": stream_exploited_dependencies}
+STREAMS = {
+    "records": stream_records,
+    "scores": stream_scores,
+    "dependencies": stream_exploited_dependencies,
+    "warnings": stream_warnings,
+}
 MODELS = {
     "ssvc": (train.train_ssvc_inputs, train.SSVC_ACCURACY),
     "exploit": (train.train_exploit_ranking, train.EXPLOIT_COVERAGE),
@@ -54,9 +63,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def run_daily(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Load what landed, rebuild and test every table, and publish."""
-    settings = _settings(warehouse, args)
-    run = daily.run_day(warehouse, args.input, args.now, settings, args.min_score_rows, _feeds(args), args.out)
-    return _report_loads(run.outcomes) + _report_build(run.build)
+    options = _settings(warehouse, args), args.min_score_rows, _feeds(args), args.out, args.carry_tickets
+    run = operate(warehouse, args.input, args.now, *options).day
+    problems = _report_loads(run.outcomes) + _report_build(run.build)
+    return problems + (run_site(warehouse, args) if args.site and run.build.passed else [])
 
 
 def run_bootstrap(warehouse: Warehouse, args: Namespace) -> list[str]:
@@ -74,6 +84,14 @@ def run_ingest(warehouse: Warehouse, args: Namespace) -> list[str]:
     return _report_loads(ingest.ingest(warehouse, args.input, args.now, sources, *options))
 
 
+def run_rescan(warehouse: Warehouse, args: Namespace) -> list[str]:
+    """Bring the stored fleet up to date, and show which flaws came, changed or went."""
+    status, changes = scan.scan_dependencies(warehouse, args.input, args.now)
+    _show(changes.orderBy("asset", "package", "vuln_key"), args)
+    failed = status.where("NOT accepted").groupBy("status").count()
+    return [f"{reason}: {assets} assets" for reason, assets in sorted(failed.collect())]
+
+
 def run_reload(warehouse: Warehouse, args: Namespace) -> list[str]:
     """Merge only some yearly feeds, or the CVE changes since a given time."""
     if args.years:
@@ -112,10 +130,12 @@ def run_check(warehouse: Warehouse, args: Namespace) -> list[str]:
 
 
 def run_status(warehouse: Warehouse, args: Namespace) -> None:
-    """Show what is loaded, and each source's latest load."""
+    """Show what is loaded, each source's latest load, and how each yearly feed stands."""
     tables = build.published_tables(warehouse, args.input)
     _show(tables.status, args)
     _show(loads.latest_loads(tables.load_log).orderBy("source"), args)
+    years = ledger.as_table(warehouse.spark, load_nvd.feed_years(warehouse).values())
+    _show(years.select("year", "fetched_at", "accepted", "reason").orderBy("year"), args)
 
 
 def run_top(warehouse: Warehouse, args: Namespace) -> None:
@@ -148,7 +168,15 @@ def run_alerts(warehouse: Warehouse, args: Namespace) -> None:
     """Write the findings that warrant a ticket as JSON."""
     with publish.export_of(warehouse, args.out) as export:
         count = publish.stage_alerts(export, Tables(warehouse.spark).given(asset_alerts=warehouse.read("asset_alerts")))
-    print(count, "alerts in", export.folder / publish.ALERTS)
+    print(count, "alerts in", export.folder.path)
+
+
+def run_site(warehouse: Warehouse, args: Namespace) -> list[str]:
+    """Write the JSON documents that a static page and the ticket sync fetch by name."""
+    with publish.export_of(warehouse, args.site) as export:
+        documents = site.stage_documents(export, build.published_tables(warehouse, args.input))
+    print(len(documents.names), "documents in", export.folder.path)
+    return [documents.problem] if documents.problem else []
 
 
 def run_tickets(warehouse: Warehouse, args: Namespace) -> None:
@@ -169,11 +197,16 @@ def run_train(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def run_stream(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow an input table as a stream."""
-    options = StreamOptions(args.interval, args.files_per_batch)
+    """Follow the landing folder or an input table as a stream."""
+    options = StreamOptions(args.interval, args.files_per_batch, args.reclaim)
     STREAMS[args.stream](warehouse, args.input, options).awaitTermination()
 
 
+def run_warnings(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the streamed signs of exploitation, newest first."""
+    _show(ranked_warnings(warehouse, args.input).orderBy(["fetched_at", "cve_id"], ascending=[False, True]), args)
+
+
 def run_query(warehouse: Warehouse, args: Namespace) -> None:
     """Run a ready-made query over the input tables, and store its result as query/<name>."""
     query = by_name()[args.name]
@@ -215,7 +248,7 @@ def _publish(warehouse: Warehouse, args: Namespace, stage: Callable[[Change, Tab
 
 def _report_loads(outcomes: Sequence[ingest.Outcome]) -> list[str]:
     print(*(outcome.describe() for outcome in outcomes), sep="\n")
-    return [outcome.describe() for outcome in outcomes if not outcome.ok]
+    return [outcome.describe() for outcome in outcomes if outcome.is_failing]
 
 
 def _report_build(result: build.Build) -> list[str]:
@@ -260,11 +293,14 @@ def _parser() -> ArgumentParser:
     exporting.add_argument("--out", metavar="DIR", help="the export folder; by default dashboard/ in the warehouse")
     organisation = _settings_options()
 
-    command("daily", run_daily, loading, organisation, exporting, needs_input=True)
+    sub = command("daily", run_daily, loading, organisation, exporting, needs_input=True)
+    sub.add_argument("--site", metavar="DIR", help="also publish the static page's documents there")
+    sub.add_argument("--carry-tickets", action="store_true", help="take earlier runs' ticket actions as carried out")
     command("bootstrap", run_bootstrap, loading, organisation, exporting, needs_input=True)
     sub = command("ingest", run_ingest, loading, needs_input=True)
     sub.add_argument("source", nargs="?", default="all", choices=["all", *ingest.SOURCES])
     sub.add_argument("--day", type=date.fromisoformat, help="load only the scores of this day")
+    command("rescan", run_rescan, needs_input=True)
     sub = command("reload", run_reload, needs_input=True).add_mutually_exclusive_group(required=True)
     sub.add_argument("--years", type=int, nargs="+")
     sub.add_argument("--since", type=_utc)
@@ -272,7 +308,8 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--since", type=date.fromisoformat, required=True)
     command("prune", run_prune).add_argument("--keep-days", type=int, default=history.KEEP_DAYS)
     sub = command("build", run_build, organisation)
-    sub.add_argument("--select", nargs="+", choices=DERIVED_TABLES, default=DERIVED_TABLES, metavar="TABLE")
+    patterns = f"a table or a layer ({', '.join(LAYERS)}); NAME+ adds its dependants, +NAME its ancestors"
+    sub.add_argument("--select", nargs="+", default=DERIVED_TABLES, metavar="NAME", help=patterns)
     command("check", run_check)
     command("status", run_status)
     sub = command("top", run_top)
@@ -286,12 +323,15 @@ def _parser() -> ArgumentParser:
     command("report", run_report)
     command("export", run_export, exporting)
     command("alerts", run_alerts, exporting)
+    command("site", run_site).add_argument("--out", dest="site", metavar="DIR", required=True)
     command("tickets", run_tickets, needs_input=True).add_argument("--dry-run", action="store_true")
     command("train", run_train, organisation).add_argument("model", choices=MODELS)
     sub = command("stream", run_stream, needs_input=True)
     sub.add_argument("stream", choices=STREAMS)
     sub.add_argument("--interval", help="such as '5 minutes'; without it, take what is there and stop")
     sub.add_argument("--files-per-batch", type=_positive)
+    sub.add_argument("--reclaim", action="store_true", help="remove this stream's folders once they are folded")
+    command("warnings", run_warnings)
     sub = command("query", run_query, floor, needs_input=True)
     sub.add_argument("name", choices=by_name(), metavar="NAME")
     sub.formatter_class = RawDescriptionHelpFormatter

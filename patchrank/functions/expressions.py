@@ -54,6 +54,11 @@ def one_of(value: str, choices: Iterable[Scalar]) -> str:
     return f"({value} IS NOT NULL AND {value} IN ({among}))" if among else "false"
 
 
+def not_after(time: str, limit: datetime | None) -> str:
+    """Whether a time is at or before the limit, if there is one."""
+    return f"{time} <= {literal(limit)}" if limit else "true"
+
+
 def place_in(value: str, order: tuple[str, ...]) -> str:
     """The value's place in ``order``, from 0. Anything else, null included, comes after them all."""
     branches = " ".join(f"WHEN {literal(item)} THEN {place}" for place, item in enumerate(order))

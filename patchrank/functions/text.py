@@ -63,6 +63,12 @@ def iso_time(text: str) -> str:
     return f"IF({matches(text, ISO_TIME)}, try_cast({text} AS TIMESTAMP_NTZ), NULL)"
 
 
+def time_text(time: str) -> str:
+    """A zoneless time as YYYY-MM-DDTHH:MM:SS, with six fraction digits unless all are zero."""
+    text = f"replace(string({time}), ' ', 'T')"
+    return f"IF(contains({text}, '.'), rpad({text}, 26, '0'), {text})"
+
+
 def is_cve_id(text: str) -> str:
     """Whether the text is a well-formed CVE id."""
     return matches(text, CVE_ID)

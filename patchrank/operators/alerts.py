@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import literal
 from patchrank.functions.text import NO_VALUE, code_span
+from patchrank.operators.ordering import with_rank
 from patchrank.operators.relational import compute_once, latest_per_key, nth_per_key
 
 TITLE_LIMIT = 250
@@ -88,6 +89,15 @@ def ticket_actions(messages: DataFrame, open_tickets: DataFrame) -> DataFrame:
     )
 
 
+def tickets_after(open_tickets: DataFrame, actions: DataFrame, last_number: int) -> DataFrame:
+    """The open tickets once the actions are carried out. New ones are numbered from above ``last_number``."""
+    created = with_rank(actions.where("action = 'create'"), ["alert_key"], "place")
+    written = actions.where("action = 'update'").select("number", "title", "body")
+    written = written.union(created.selectExpr(f"{last_number} + place", "title", "body"))
+    untouched = open_tickets.join(actions, "number", "left_anti")
+    return untouched.unionByName(written.selectExpr("*", "false AS is_pull_request"))
+
+
 def not_yet_queued(actions: DataFrame, outbox: DataFrame) -> DataFrame:
     """The actions that differ from the last one queued for their alert.
 

@@ -1,36 +1,42 @@
 """The backtest with patches that last: each date's budget goes to its first candidates not patched before.
 
-Each choice depends on all earlier ones. But on the n-th date at most n - 1 budgets of CVEs can be skipped, so the
-sequential part needs only a shortlist whose size follows from the budget and the calendar, not from the data.
+Each choice depends on all earlier ones. But on the n-th date of a stretch, at most n - 1 budgets of CVEs were patched
+within it, so the sequential part needs only a shortlist whose size follows from the budget, not from the data. A large
+budget has shorter stretches, and what earlier ones patched is kept as a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, listed
-from patchrank.operators.strategies import Strategy, ranks
+from patchrank.operators.strategies import Strategy, leading
+from patchrank.sources.inputs import empty_table
+from patchrank.sources.scratch import materialize
 
-# One strategy's shortlists are folded in one row. This many ids take about 100 MB.
-MOST_SHORTLISTED = 4_000_000
 
-
-def carry_over(candidates: DataFrame, strategies: Sequence[Strategy], budget: int) -> DataFrame:
+def carry_over(
+    candidates: DataFrame, strategies: Sequence[Strategy], budget: int, most_shortlisted: int = 1_000_000
+) -> DataFrame:
     """Per strategy and date: the CVEs patched, those left, those exploited, and the exploited ones patched in time.
 
-    A budget whose shortlists would hold more than ``MOST_SHORTLISTED`` ids is refused.
+    ``most_shortlisted`` bounds the ids that are folded in one row, not the result.
     """
     if budget < 1:
         raise ValueError("the budget must be positive")
-    sizes = dict(sorted(candidates.groupBy("decision_date").count().collect()))
-    if sum(min(size, budget * date_no) for date_no, size in enumerate(sizes.values(), 1)) > MOST_SHORTLISTED:
-        raise ValueError(f"a budget of {budget} is too large to carry over {len(sizes)} dates")
-    date_no = f"array_position(CAST(array({listed(sizes)}) AS ARRAY<DATE>), decision_date)"
-    shortlists = ranks(candidates, strategies).where(f"rank <= {budget} * {date_no}")
-    patches = F.broadcast(_choose(shortlists, budget))
+    dates = sorted(row.decision_date for row in candidates.select("decision_date").distinct().collect())
+    patches = empty_table(candidates.sparkSession, "strategy STRING, cve_id STRING, patched_on DATE")
+    # The shortlists of n dates hold n * (n + 1) / 2 budgets.
+    for stretch in batched(dates, max(1, (isqrt(8 * most_shortlisted // budget + 1) - 1) // 2)):
+        limit = f"{budget} * array_position(array({listed(stretch)}), decision_date)"
+        shortlists = leading(candidates.where(f"decision_date IN ({listed(stretch)})"), strategies, limit, patches)
+        single = shortlists.select("strategy", "cve_id", "decision_date")
+        patches = patches.union(materialize(_choose(shortlists, budget) if len(stretch) > 1 else single))
 
     names = listed(strategy.name for strategy in strategies)
     return (

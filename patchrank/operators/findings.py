@@ -9,7 +9,7 @@ from patchrank.functions import cvss
 from patchrank.functions.expressions import columns
 from patchrank.functions.text import CVE_PREFIX, contains_search
 from patchrank.operators.advisories import flaws
-from patchrank.operators.decisions import reason, urgency_order, with_deadline, with_decision, with_decision_inputs
+from patchrank.operators.decisions import reason, urgency_order, with_deadline, with_decision
 from patchrank.operators.ordering import with_group_rank, with_rank
 from patchrank.operators.relational import look_up, union_all
 from patchrank.schemas import ASSET_FINDINGS
@@ -18,9 +18,9 @@ from patchrank.settings import Settings
 _ADVISORY_FAMILIES = ("cvss3", "cvss4")
 
 
-def flaw_evidence(advisories: DataFrame, profile: DataFrame) -> DataFrame:
+def flaw_evidence(advisories: DataFrame, decision_inputs: DataFrame) -> DataFrame:
     """What is known about each flaw: its CVE's evidence or, for want of a CVE, what its advisories' vectors imply."""
-    cves = with_decision_inputs(profile).selectExpr(
+    cves = decision_inputs.selectExpr(
         "cve_id AS vuln_key",
         "struct(in_kev, kev_ransomware, kev_date_added, epss, cvss_score, exploitation, automatable, technical_impact)"
         " AS cve",

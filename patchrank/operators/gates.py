@@ -1,27 +1,26 @@
 """Load gates: one verdict per landed batch, reached before anything is written.
 
-A batch is the files of one source that share ``fetched_at``. Any batch may be most of the data, so its rows are
-counted with partial aggregates and never gathered.
+A batch is the files of one source that share ``fetched_at``; a stream passes ``batch="path"`` to judge each file alone.
+Any batch may be most of the data, so its rows are counted with partial aggregates and never gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.functions.expressions import columns, first_that_applies
 from patchrank.functions.text import is_cve_id, iso_day
-from patchrank.operators.relational import latest_per_key, look_up
+from patchrank.operators.relational import look_up
 from patchrank.sources import epss, nvd
 
 KEV_MIN_PERCENT = 95
 EPSS_MIN_ROWS = 20_000
 
 _KEV_REQUIRED_FIELDS = ("cveID", "vendorProject", "product", "vulnerabilityName", "dateAdded")
-_NVD_BATCH = ("source", "fetched_at")
-_NVD_COPY_ORDER = ("last_modified", "path", "position")
 
 # The counts that must all be zero for a batch to be accepted.
 _EPSS_FAULTS = ("bad_files", "unparsable", "duplicates", "bad_ids", "bad_scores", "bad_percentiles")
@@ -39,7 +38,7 @@ def refusal_reason(source: str) -> str:
     return first_that_applies({fault: f"{fault} > 0" for fault in faults} | others)
 
 
-def kev_entry_problems(catalogs: DataFrame) -> DataFrame:
+def kev_entry_problems(catalogs: DataFrame, batch: str = "fetched_at") -> DataFrame:
     """Every faulty entry of the parsed catalogs, with the first problem that applies."""
     missing = " OR ".join(f"coalesce(entry.{field}, '') = ''" for field in _KEV_REQUIRED_FIELDS)
     malformed = first_that_applies(
@@ -56,13 +55,13 @@ def kev_entry_problems(catalogs: DataFrame) -> DataFrame:
     )
     repeats = (
         entries.where("malformed IS NULL")
-        .groupBy("fetched_at", "cve_id")
+        .groupBy(batch, "cve_id")
         .agg(*columns("min(struct(path, position)) AS first_place", "count(*) AS copies"))
         .where("copies > 1")
     )
     later_problem = first_that_applies({"repeated_id": "struct(path, position) > first_place", "bad_date": "bad_date"})
     return (
-        look_up(entries, repeats, ["fetched_at", "cve_id"], "left")
+        look_up(entries, repeats, [batch, "cve_id"], "left")
         .selectExpr("path", "position", "fetched_at", "cve_id", f"coalesce(malformed, {later_problem}) AS problem")
         .where("problem IS NOT NULL")
     )
@@ -76,24 +75,7 @@ def validate_kev(
     Each accepted snapshot sets the size that the next must keep, so the verdicts are a fold in fetch order. It runs
     over one summary row per fetch, whatever the size of the catalogs.
     """
-    files = catalogs.groupBy("fetched_at").agg(
-        *columns(
-            "count(*) AS files",
-            "count_if((array_size(entries) = stated_count) IS NOT TRUE) AS bad_files",
-            "coalesce(sum(array_size(entries)), 0) AS entries",
-        )
-    )
-    faults = problems.groupBy("fetched_at").agg(F.expr("count(*) AS bad_entries"))
-    batches = files.join(faults, "fetched_at", "left").fillna(0, ["bad_entries"])
-
-    def verdict(rows_before: str) -> str:
-        refusals = {
-            "invalid": "batch.bad_files + batch.bad_entries > 0",
-            "empty": "batch.entries = 0",
-            "shrunk": f"batch.entries * 100 < {rows_before} * {min_percent}",
-        }
-        return first_that_applies(refusals, otherwise="accepted")
-
+    batches, verdict = _kev_batches(catalogs, problems, "fetched_at"), partial(_kev_verdict, min_percent=min_percent)
     last_size = "element_at(sizes, -1)"
     sizes = f"""aggregate(batches, CAST(array({stored_rows}) AS ARRAY<BIGINT>), (sizes, batch) ->
         array_append(sizes, IF({verdict(last_size)} = 'accepted', batch.entries, {last_size})))"""
@@ -104,14 +86,41 @@ def validate_kev(
     )
 
 
-def epss_batches(files: DataFrame) -> DataFrame:
+def validate_kev_files(catalogs: DataFrame) -> DataFrame:
+    """Accept each catalog file alone, or refuse it as 'invalid' or 'empty'. It may be any part of the catalog."""
+    files = _kev_batches(catalogs, kev_entry_problems(catalogs, "path"), "path")
+    return files.alias("batch").selectExpr("*", f"{_kev_verdict('0', min_percent=0)} AS verdict")
+
+
+def _kev_batches(catalogs: DataFrame, problems: DataFrame, batch: str) -> DataFrame:
+    files = catalogs.groupBy(batch).agg(
+        *columns(
+            "count(*) AS files",
+            "count_if((array_size(entries) = stated_count) IS NOT TRUE) AS bad_files",
+            "coalesce(sum(array_size(entries)), 0) AS entries",
+        )
+    )
+    faults = problems.groupBy(batch).agg(F.expr("count(*) AS bad_entries"))
+    return files.join(faults, batch, "left").fillna(0, ["bad_entries"])
+
+
+def _kev_verdict(rows_before: str, min_percent: int) -> str:
+    refusals = {
+        "invalid": "batch.bad_files + batch.bad_entries > 0",
+        "empty": "batch.entries = 0",
+        "shrunk": f"batch.entries * 100 < {rows_before} * {min_percent}",
+    }
+    return first_that_applies(refusals, otherwise="accepted")
+
+
+def epss_batches(files: DataFrame, batch: str = "fetched_at") -> DataFrame:
     """Each batch's files, its unusable ones, and the one day that the others share, or null."""
     day = "IF(problem IS NULL, score_date, NULL)"
     shared_day = f"IF(min({day}) = max({day}), min({day}), NULL) AS score_date"
-    return files.groupBy("fetched_at").agg(*columns(shared_day, "count(*) AS files", "count(problem) AS bad_files"))
+    return files.groupBy(batch).agg(*columns(shared_day, "count(*) AS files", "count(problem) AS bad_files"))
 
 
-def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
+def validate_epss(scores: epss.ScoreFiles, min_rows: int = EPSS_MIN_ROWS, batch: str = "fetched_at") -> DataFrame:
     """Count each day's faults. A day is accepted without any, if its files agree on the date and it is big enough."""
     counts = {
         "row_count": "count(*)",
@@ -121,10 +130,9 @@ def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
         "bad_scores": "count_if(epss IS NULL OR epss < 0 OR epss > 1)",
         "bad_percentiles": "count_if(percentile < 0 OR percentile > 1)",
     }
-    lines = epss.score_lines(files).groupBy(F.col("loaded_at").alias("fetched_at"))
-    lines = lines.agg(*columns(*(f"{count} AS {name}" for name, count in counts.items())))
-    batches = epss_batches(files).join(lines, "fetched_at", "left").selectExpr(
-        "fetched_at",
+    lines = scores.lines.groupBy(batch).agg(*columns(*(f"{count} AS {name}" for name, count in counts.items())))
+    batches = epss_batches(scores.files, batch).join(lines, batch, "left").selectExpr(
+        batch,
         "score_date",
         "files",
         "bad_files",
@@ -134,45 +142,21 @@ def validate_epss(files: DataFrame, min_rows: int = EPSS_MIN_ROWS) -> DataFrame:
     return batches.selectExpr("*", f"score_date IS NOT NULL AND {faults} = 0 AND row_count >= {min_rows} AS accepted")
 
 
-def kept_records(pages: DataFrame, batch: Sequence[str] = _NVD_BATCH) -> DataFrame:
-    """The one copy of each CVE that counts in each batch: the latest, then the last in the last file."""
-    return latest_per_key(nvd.page_records(pages), [*batch, "cve_id"], _NVD_COPY_ORDER)
-
-
-def validate_nvd(
-    pages: DataFrame, batch: Sequence[str] = _NVD_BATCH, further: Mapping[str, str] | None = None
-) -> DataFrame:
+def validate_nvd(staged: nvd.RecordFiles, further: Mapping[str, str] | None = None) -> DataFrame:
     """Count the faults of each batch's kept records. Without any it is accepted, though a feed must not be empty.
 
-    ``batch`` names the columns that make up a batch, ``source`` among them. ``further`` names more aggregates to take
-    in the same pass, over the ``last_modified`` of the kept records.
+    ``further`` names more aggregates to take in the same pass, over the ``last_modified`` of the kept records.
     """
-    faults = f"""named_struct(
-        'last_modified', last_modified,
-        'bad_id', NOT {is_cve_id("cve_id")},
-        'bad_date', published IS NULL OR last_modified IS NULL,
-        'no_status', vuln_status IS NULL)"""
-    per_cve = (
-        nvd.page_records(pages, keep_empty_files=True)
-        .groupBy(*batch, "cve_id")
-        .agg(
-            *columns(
-                "count_if(coalesce(position, 0) = 0) AS files",
-                "count_if(coalesce(position, 0) = 0 AND bad_file) AS bad_files",
-                "count(position) AS copies",
-                f"max_by({faults}, struct({', '.join(_NVD_COPY_ORDER)})) FILTER (WHERE position >= 0) AS kept_copy",
-            )
-        )
-    )
-    counts = per_cve.selectExpr("*", "kept_copy.last_modified").groupBy(*batch).agg(
+    is_record = "position >= 0"
+    counts = staged.rows.groupBy(*staged.batch).agg(
         *columns(
-            "sum(files) AS files",
-            "sum(bad_files) AS bad_files",
-            "count(kept_copy) AS kept",
-            "sum(copies) - count(kept_copy) AS collapsed",
-            "count_if(kept_copy.bad_id) AS bad_ids",
-            "count_if(kept_copy.bad_date) AS bad_dates",
-            "count_if(kept_copy.no_status) AS no_status",
+            "count(file.row_count) AS files",
+            "count_if(file.bad_file) AS bad_files",
+            f"count_if({is_record}) AS kept",
+            f"sum(file.row_count) - count_if({is_record}) AS collapsed",
+            f"count_if({is_record} AND NOT {is_cve_id('cve_id')}) AS bad_ids",
+            f"count_if({is_record} AND (published IS NULL OR last_modified IS NULL)) AS bad_dates",
+            f"count_if({is_record} AND vuln_status IS NULL) AS no_status",
             *(f"{aggregate} AS {name}" for name, aggregate in (further or {}).items()),
         )
     )

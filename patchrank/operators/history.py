@@ -6,7 +6,8 @@ turned into scan filters, so the scores themselves are never shuffled by day.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,13 @@ def retention(days: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
     return dated.selectExpr(*days.columns, f"{outcome} AS outcome")
 
 
+def backfill_days(stored: Collection[date], since: date, until: date) -> set[date]:
+    """The days that could fill a month from ``since`` to ``until`` of which none is ``stored``."""
+    first, filled = since.replace(day=1), {day.replace(day=1) for day in stored}
+    days = (first + timedelta(number) for number in range((until - first).days + 1))
+    return {day for day in days if day.day <= BACKFILL_LAST_DAY_OF_MONTH and day.replace(day=1) not in filled}
+
+
 def backfill_plan(days: DataFrame, verdicts: DataFrame, since: date, until: date) -> DataFrame:
     """For each month, whether the history has it ('present') or an accepted batch can fill it ('loaded').
 

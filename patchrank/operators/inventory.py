@@ -14,6 +14,11 @@ from patchrank.sources.resolver import readable_reports
 FILE_LISTS = ("requirements", "direct_requirements")
 MOST_REQUIREMENT_FILES = 50
 
+ASSET_COLUMNS = (
+    "asset", "location", "requirements", "python", "publicly_exposed", "mission_impact", "alerts", "scanned_at"
+)
+STATUS_COLUMNS = ("asset", "status", "files", "inventory_at")
+
 
 def last_good_reports(reports: DataFrame, assets: DataFrame) -> DataFrame:
     """Each valid asset's latest readable report. A failed scan thus leaves the inventory before it in place."""
@@ -23,9 +28,7 @@ def last_good_reports(reports: DataFrame, assets: DataFrame) -> DataFrame:
 
 def scanned_assets(assets: DataFrame, scans: DataFrame) -> DataFrame:
     """The valid assets that have an inventory, with their settings and its time."""
-    return assets.join(scans.select("asset", "scanned_at"), "asset").select(
-        "asset", "location", "requirements", "python", "publicly_exposed", "mission_impact", "alerts", "scanned_at"
-    )
+    return assets.join(scans.select("asset", "scanned_at"), "asset").select(*ASSET_COLUMNS)
 
 
 def requirement_closure(assets: DataFrame, lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def declared_packages(closure: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def mark_direct(packages: DataFrame, assets: DataFrame, declared: DataFrame) -> DataFrame:
-    """Each package with its upgrade target, and whether the asset asked for it or another package pulled it in.
+    """Add ``is_direct``: whether the asset asked for the package, or another package pulled it in.
 
     A lock file makes the resolver call every package requested, so an asset's direct-requirement files, where it
     names any, overrule the resolver.
@@ -57,43 +60,33 @@ def mark_direct(packages: DataFrame, assets: DataFrame, declared: DataFrame) ->
         packages.join(assets.selectExpr("asset", "size(direct_requirements) > 0 AS has_own_list"), "asset")
         .join(declared.selectExpr("*", "true AS declared"), ["asset", "package"], "left")
         .withColumn("is_direct", F.expr("IF(has_own_list, declared IS TRUE, requested)"))
-        .select("asset", "package", "version", "is_direct", "upgrade_to")
+        .select(*packages.columns, "is_direct")
     )
 
 
-def scan_status(
-    closure: DataFrame, lines: DataFrame, assets: DataFrame, reports: DataFrame, inventories: DataFrame
-) -> DataFrame:
-    """Whether each asset's scan worked, or the first reason why not. An asset with reports only is 'removed'."""
+def tree_verdicts(closure: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(asset, files, tree_problem)``: how many requirement files an asset reaches, and the first fault among them."""
     bad_files = lines.where(f"kind NOT IN ({listed(ACCEPTABLE_KINDS)})").selectExpr("asset", "file", "true AS is_bad")
     list_sizes = ", ".join(f"count_if(list_name = '{name}')" for name in FILE_LISTS)
-    trees = (
-        closure.join(bad_files.distinct(), ["asset", "file"], "left")
-        .groupBy("asset")
-        .agg(
-            *columns(
-                "count(DISTINCT file) AS files",
-                "bool_and(found) AS all_found",
-                f"greatest({list_sizes}) AS longest_list",
-                "bool_or(is_bad) AS has_bad_line",
-            )
-        )
-    )
+    problems = {
+        "missing_file": "NOT bool_and(found)",
+        "too_many_files": f"greatest({list_sizes}) > {MOST_REQUIREMENT_FILES}",
+        "bad_line": "bool_or(is_bad)",
+    }
+    trees = closure.join(bad_files.distinct(), ["asset", "file"], "left").groupBy("asset")
+    return trees.agg(*columns("count(DISTINCT file) AS files", f"{first_that_applies(problems)} AS tree_problem"))
+
+
+def scan_status(trees: DataFrame, assets: DataFrame, reports: DataFrame, inventories: DataFrame) -> DataFrame:
+    """Whether each asset's scan worked, or the first reason why not. An asset with reports only is 'removed'."""
     attempts = reports.groupBy("asset").agg(F.expr("max(scanned_at) AS last_attempt"))
-    status = first_that_applies(
-        {
-            "removed": "registered IS NULL",
-            "missing_file": "NOT all_found",
-            "too_many_files": f"longest_list > {MOST_REQUIREMENT_FILES}",
-            "bad_line": "has_bad_line",
-            "ok": "inventory_at >= last_attempt",
-        },
-        otherwise="resolver_failed",
-    )
+    resolved = "IF(inventory_at >= last_attempt, 'ok', 'resolver_failed')"
     return (
         assets.selectExpr("asset", "true AS registered")
         .join(trees, "asset", "left")
         .join(inventories.selectExpr("asset", "scanned_at AS inventory_at"), "asset", "left")
         .join(attempts, "asset", "full")
-        .selectExpr("asset", f"{status} AS status", "coalesce(files, 0) AS files", "inventory_at")
+        .withColumn("status", F.expr(f"IF(registered, coalesce(tree_problem, {resolved}), 'removed')"))
+        .fillna(0, ["files"])
+        .select(*STATUS_COLUMNS, "last_attempt", "tree_problem")
     )

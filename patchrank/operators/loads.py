@@ -42,10 +42,14 @@ def changed_between(start: datetime | None, end: datetime | None) -> str:
     return " AND ".join(["last_modified IS NOT NULL", *bounds])
 
 
-def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``(inserted, updated)``: the CVEs that are new, and those whose version rose."""
-    compared = after.join(before.selectExpr("cve_id", "last_modified AS known"), "cve_id", "left")
-    return compared.selectExpr("count_if(known IS NULL) AS inserted", "count_if(last_modified > known) AS updated")
+def table_changes(before: DataFrame, merged: DataFrame) -> DataFrame:
+    """``(inserted, updated)``: of the records that were ``merged`` in, those of new CVEs and those of a later version.
+
+    The join is an inner one, so the few merged keys can go to the table, and only their stored versions come back.
+    """
+    known = merged.join(before.selectExpr("cve_id", "last_modified AS known"), "cve_id")
+    tallies = merged.selectExpr("1 AS new", "false AS rose").union(known.selectExpr("-1", "last_modified > known"))
+    return tallies.selectExpr("coalesce(sum(new), 0) AS inserted", "count_if(rose) AS updated")
 
 
 def change_counts(stored: DataFrame, changes: DataFrame, batches: DataFrame) -> DataFrame:

@@ -28,14 +28,14 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: S
 
 
 def with_rank_of_some(
-    rows: DataFrame, order: Sequence[Column | str], name: str, wanted: str, drop: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], name: str, wanted: str, drop: Sequence[str] = (), **added: str
 ) -> DataFrame:
     """Like ``with_rank``, but only the rows that meet the condition ``wanted`` are written one by one.
 
     The others are counted in the task that sorts them: those equal but for ``drop`` become one row, numbered as the
-    first of them. ``stands_for`` says how many rows each one is.
+    first of them. ``stands_for`` says how many rows each one is. The ``added`` columns are computed after the sort.
     """
-    placed = _in_order(rows, order).drop(*drop)
+    placed = _in_order(rows, order).withColumns({new: F.expr(value) for new, value in added.items()}).drop(*drop)
     apart = F.expr(f"IF({wanted}, _id, -1 - {_PARTITION}) AS _apart")
     runs = placed.groupBy(*placed.drop("_id").columns, apart).agg(*columns("min(_id) AS _id", "count(*) AS stands_for"))
     return _numbered(materialize(runs.drop("_apart")), name, "sum(stands_for)")

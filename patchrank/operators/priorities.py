@@ -75,6 +75,12 @@ def best_ranked(priorities: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
+def leading_ids(priorities: DataFrame, limit: int = 20) -> list[str]:
+    """The ids of the first ranks, in order."""
+    first = priorities.where(f"priority_rank <= {limit}").select("priority_rank", "cve_id").collect()
+    return [row.cve_id for row in sorted(first)]
+
+
 def top_not_exploited(priorities: DataFrame, limit: int = 100) -> DataFrame:
     """The best-ranked CVEs outside the exploited catalog: those that can still be patched in time."""
     return best_ranked(priorities.where("NOT in_kev"), limit)

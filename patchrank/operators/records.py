@@ -7,7 +7,10 @@ that the caller goes on to use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patchrank.functions import cvss
 from patchrank.functions.arrays import first_present, flattened, most_frequent, present, sorted_set
@@ -41,10 +44,11 @@ def current_records(copies: DataFrame) -> DataFrame:
     return latest_per_key(copies, ["cve_id"], ["last_modified", "loaded_at"])
 
 
-def record_facts(records: DataFrame) -> DataFrame:
-    """One wide row per current record with all that it says. The other tables here are views of it."""
+def record_facts(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One wide row per record with all that it says, and its ``carried`` columns. The tables below are views of it."""
     parsed = records.selectExpr("*", f"{json_lists('metrics', _METRIC)} AS lists")
     unpacked = parsed.selectExpr(
+        *carried,
         "cve_id",
         "source_identifier",
         "published",
@@ -85,6 +89,13 @@ def record_facts(records: DataFrame) -> DataFrame:
     )
 
 
+def with_stored_part(facts: DataFrame, part: DataFrame) -> DataFrame:
+    """The facts with the columns of one of their stored views in place of their own, even where it has no row."""
+    absent = {"cwe_ids": "array()", "products": "array()"} | dict.fromkeys(REFERENCE_FLAGS, "false")
+    joined = facts.drop(*part.drop("cve_id").columns).join(part, "cve_id", "left")
+    return joined.withColumns({one: F.expr(f"coalesce({one}, {absent[one]})") for one in part.columns if one in absent})
+
+
 def live(facts: DataFrame) -> DataFrame:
     """The CVEs that are not rejected."""
     return facts.where("NOT is_rejected")

@@ -1,7 +1,8 @@
 """Patching strategies, and each candidate's exact place under them.
 
-All dates and strategies are ranked in one range-partitioned sort over narrow keys. Ties are split on the tie-break,
-so a date that holds a third of the candidates is spread over the cluster like any other.
+All dates and strategies are ranked in one range-partitioned sort over one binary key: the date, the strategy, that
+strategy's own keys, and the tie-break. So a date that holds a third of the candidates, or a value on which most of
+them tie, is spread over the cluster like any other.
 """
 
 from __future__ import annotations
@@ -12,19 +13,27 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DecimalType, IntegralType
 
 from patchrank.functions.expressions import columns, listed, place_in
+from patchrank.functions.sort_keys import as_number, big_endian, sortable
 from patchrank.operators.decisions import TIER
-from patchrank.operators.ordering import with_rank, with_rank_of_some
+from patchrank.operators.ordering import with_group_rank, with_rank_of_some
+from patchrank.operators.relational import look_up
 from patchrank.sources.decision_tables import FORENSIC
+from patchrank.sources.scratch import materialize
 
 # Ties are broken by a hash of the id, which says nothing about a CVE's age or danger.
 TIE_BREAK = "md5(cve_id)"
 
-_RANKING = ["decision_date", "strategy_no"]
-# Keys further from zero than this get the same ``lead``, and are told apart by the full comparison.
-_LEAD_RANGE = 16
+# A key starts with the number of its ranking, which counts the strategies of all days since this one.
+_FIRST_DAY = "DATE '0001-01-01'"
+_RANKING_BYTES = 4
+_RANKING = f"substr(key, 1, {_RANKING_BYTES})"
+# As many of the following bytes as a double holds exactly.
+_HEAD_BYTES = 6
+_HEAD = f"substr(key, {_RANKING_BYTES + 1}, {_HEAD_BYTES})"
+_SKETCH_ACCURACY = 2048
+_SKETCH_SHARES = [2.0**power for power in range(-9, 1)]
 
 
 class SortKey(NamedTuple):
@@ -59,76 +68,57 @@ STRATEGIES = (
 
 
 def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
-    """Where each strategy ranks every exploited candidate among all candidates of its date."""
-    return ranks(candidates, strategies, wanted="exploited")
-
-
-def ranks(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str | None = None) -> DataFrame:
-    """``(decision_date, cve_id, strategy, rank, candidates)`` for all candidates, or those that meet ``wanted``.
+    """``(decision_date, cve_id, strategy, rank, candidates)``: each exploited candidate's place among all of its date.
 
     The others are sorted without their id, and only their counts are written. ``candidates`` is read twice, first for
     the range bounds.
     """
-    entries = _entries(candidates, strategies, wanted or "true")
-    keys = entries.drop("lead", *_RANKING, "cve_id").columns
-    order, only_sorting = ["lead", *_RANKING, *keys], ["lead", *keys]
-    if wanted:
-        placed = with_rank_of_some(entries, order, "place", "cve_id IS NOT NULL", drop=only_sorting)
-    else:
-        placed = with_rank(entries, order, "place", drop=only_sorting).withColumn("stands_for", F.lit(1))
+    entries = _entries(candidates, strategies, "IF(exploited, cve_id, NULL)")
+    placed = with_rank_of_some(entries, ["key"], "place", "cve_id IS NOT NULL", drop=["key"], ranking=_RANKING)
     # One row per date and strategy.
-    rankings = placed.groupBy(*_RANKING).agg(*columns("min(place) - 1 AS ahead", "sum(stands_for) AS candidates"))
-    names = listed(strategy.name for strategy in strategies)
-    return (
-        placed.where("cve_id IS NOT NULL")
-        .join(F.broadcast(rankings), _RANKING)
-        .selectExpr(
-            "decision_date", "cve_id", f"array({names})[strategy_no] AS strategy", "place - ahead AS rank", "candidates"
-        )
-    )
+    rankings = placed.groupBy("ranking").agg(*columns("min(place) - 1 AS ahead", "sum(stands_for) AS candidates"))
+    ranked = placed.where("cve_id IS NOT NULL").join(F.broadcast(_named(rankings, strategies)), "ranking")
+    return ranked.selectExpr("decision_date", "cve_id", "strategy", "place - ahead AS rank", "candidates")
 
 
-def _entries(candidates: DataFrame, strategies: Sequence[Strategy], wanted: str) -> DataFrame:
-    """Each candidate once per strategy, with numeric fields and a tie-break that ascend in that strategy's order.
+def leading(candidates: DataFrame, strategies: Sequence[Strategy], limit: str, without: DataFrame) -> DataFrame:
+    """``(decision_date, cve_id, strategy, rank)`` of the first candidates, up to a ``limit`` that depends on the date.
 
-    A sort is fast where its first column decides. ``lead`` is one number that never falls along the whole order.
+    Pairs of ``strategy`` and ``cve_id`` in ``without`` take no part. A quantile sketch, less its guaranteed error,
+    gives each ranking a key that enough candidates do not exceed. Only those are shuffled and ranked exactly.
     """
+    entries = _entries(candidates, strategies, "cve_id").selectExpr("*", f"{_RANKING} AS ranking")
+    entries = look_up(_named(entries, strategies), without, ["strategy", "cve_id"], "left_anti").select(entries.columns)
+    sketch = f"percentile_approx({as_number(_HEAD)}, array({listed(_SKETCH_SHARES)}), {_SKETCH_ACCURACY}) AS heads"
+    rankings = _named(entries.groupBy("ranking").agg(*columns("count(*) AS size", sketch)), strategies)
+    too_few = f"filter(array({listed(_SKETCH_SHARES)}), share -> (share - 2 / {_SKETCH_ACCURACY}) * size - 1 < {limit})"
+    last_head = big_endian(f"get(heads, size({too_few}))", _HEAD_BYTES)
+    # One row per date and strategy.
+    bounds = F.broadcast(rankings.selectExpr("ranking", f"{last_head} AS last_head"))
+    close = materialize(entries.join(bounds, "ranking").where(f"({_HEAD} > last_head) IS NOT TRUE").drop("last_head"))
+    ranked = _named(with_group_rank(close, ["ranking"], ["key"], "rank"), strategies)
+    return ranked.where(f"rank <= {limit}").select("decision_date", "cve_id", "strategy", "rank")
+
+
+def _entries(candidates: DataFrame, strategies: Sequence[Strategy], cve_id: str) -> DataFrame:
+    """``(key, cve_id)`` for each candidate and strategy. A value that several strategies use is encoded once."""
     names = {key: f"key_{i}" for i, key in enumerate(dict.fromkeys(key for one in strategies for key in one.keys))}
-    values = candidates.selectExpr(
-        "decision_date",
-        f"IF({wanted}, cve_id, NULL) AS cve_id",
+    kinds = candidates.selectExpr(*(f"{key.expression} AS {name}" for key, name in names.items())).schema
+    codes = candidates.selectExpr(
+        f"{cve_id} AS cve_id",
+        f"datediff(decision_date, {_FIRST_DAY}) * {len(strategies)} AS first_ranking",
         f"unhex({TIE_BREAK}) AS tie_break",
-        *(
-            f"coalesce({'-' * key.descending}double({key.expression}), double('inf')) AS {name}"
-            for key, name in names.items()
-        ),
+        *(f"{sortable(key.expression, kinds[name].dataType, key.descending)} AS {name}" for key, name in names.items()),
     )
-    steps = {key: _least_step(candidates.selectExpr(key.expression).schema[0].dataType) for key in names}
-    width = max(len(strategy.keys) for strategy in strategies)
-
-    def entry(number: int, keys: Sequence[SortKey]) -> str:
-        fraction = _fraction([(names[key], steps[key]) for key in keys])
-        lead = f"unix_date(decision_date) * {len(strategies)}D + {number} + {fraction}"
-        return ", ".join([lead, str(number), *(names[key] for key in keys), *["0D"] * (width - len(keys))])
-
-    rows = (entry(number, strategy.keys) for number, strategy in enumerate(strategies))
-    fields = ", ".join(["lead", "strategy_no", *(f"field_{i}" for i in range(width))])
-    return values.selectExpr("*", "int(conv(hex(left(tie_break, 2)), 16, 10)) / 65536 AS tie_fraction").selectExpr(
-        "decision_date", "cve_id", f"stack({len(strategies)}, {', '.join(rows)}) AS ({fields})", "tie_break"
+    keys = (
+        " || ".join([big_endian(f"first_ranking + {number}", _RANKING_BYTES), *map(names.get, one.keys), "tie_break"])
+        for number, one in enumerate(strategies)
     )
+    return codes.selectExpr(f"explode(array({', '.join(keys)})) AS key", "cve_id")
 
 
-def _least_step(kind: DataType) -> float:
-    """How far apart two different values of this type are at least."""
-    if isinstance(kind, DecimalType) and kind.precision < 15:
-        return 10.0**-kind.scale
-    return float(isinstance(kind, IntegralType | BooleanType))
-
-
-def _fraction(keys: Sequence[tuple[str, float]]) -> str:
-    """A number from 0 to below 1 that never falls along these keys. Later keys fit into half a step of earlier ones."""
-    if not keys:
-        return "tie_fraction"
-    (name, step), *later = keys
-    position = f"{name} + {step / 2}D * {_fraction(later)}" if step else name
-    return f"(least(greatest({position}, -{_LEAD_RANGE}D), {_LEAD_RANGE}D) + {_LEAD_RANGE}) / {2 * _LEAD_RANGE + 1}"
+def _named(rows: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
+    """Add the ``decision_date`` and ``strategy`` that each ``ranking`` stands for."""
+    number, names = f"int({as_number('ranking')})", listed(strategy.name for strategy in strategies)
+    day = f"date_add({_FIRST_DAY}, int({number} div {len(strategies)})) AS decision_date"
+    return rows.selectExpr("*", day, f"array({names})[{number} % {len(strategies)}] AS strategy")

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from patchrank.functions.expressions import listed, literal
-from patchrank.operators import gates
+from patchrank.operators import gates, priorities
 from patchrank.operators.relational import union_all
 from patchrank.plans import build, ingest, publish
 from patchrank.plans.load_nvd import FeedOptions
@@ -17,8 +17,6 @@ from patchrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TOP_CVES = 20
-
 
 def bootstrap(
     warehouse: Warehouse,
@@ -59,12 +57,12 @@ def bootstrap(
     with publish.export_of(warehouse, export_dir) as export:
         publish.stage_dashboard(export, tables)
         publish.stage_alerts(export, tables)
-    top = built.tables.cve_priorities.where(f"priority_rank <= {TOP_CVES}").select("priority_rank", "cve_id").collect()
+    top = priorities.leading_ids(built.tables.cve_priorities)
     unranked = sum(failure.violations for failure in built.failures if failure.check_name == "kev_in_profile")
     report(
         "build",
         [failure.describe() for failure in built.failures],
-        f"CAST(array({listed(row.cve_id for row in sorted(top))}) AS ARRAY<STRING>) AS top_cves",
+        f"CAST(array({listed(top)}) AS ARRAY<STRING>) AS top_cves",
         f"{unranked}L AS kev_missing",
     )
     for problem in problems:

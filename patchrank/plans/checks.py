@@ -111,17 +111,16 @@ def run_checks(
 ) -> list[CheckResult]:
     """The results of every blocking check on the sources and on the ``built`` tables."""
     on_profile = ("'cve_profile'", "count(*)")
-    checks = {
-        "column_rules": lambda: column_rules(tables, further_rules).select("rule_name", "violations"),
-        "kev_in_profile": lambda: kev_in_profile(tables).selectExpr(*on_profile),
-        "severity_labels": lambda: quality.wrong_severity_labels(tables.cve_profile).selectExpr(*on_profile),
-    }
+    checks = {"column_rules": lambda: column_rules(tables, further_rules).select("rule_name", "violations")}
+    if "cve_profile" in built:
+        checks["kev_in_profile"] = lambda: kev_in_profile(tables).selectExpr(*on_profile)
+        checks["severity_labels"] = lambda: quality.wrong_severity_labels(tables.cve_profile).selectExpr(*on_profile)
     if contracts := [contract for contract in CONTRACTS if contract.name in built]:
         per_rule = ("table_name || ' ' || rule_name", "violations")
         checks["output_contracts"] = lambda: output_contracts(tables, contracts).selectExpr(*per_rule)
     if "cve_priorities" in built:
         checks["row_count"] = lambda: unranked_cves(tables).selectExpr("'cve_priorities'", "count(*)")
-    if any(name.startswith("backtest_") for name in built):
+    if "backtest_ranks" in built:
         checks["backtest_invariants"] = lambda: backtest_invariants(tables).selectExpr("strategy", "int(NOT passed)")
 
     def run(name: str) -> list[CheckResult]:

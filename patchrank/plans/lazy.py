@@ -44,9 +44,9 @@ class LazyTables:
         self._readers |= {name: partial(stored.get, name) for name in stored}
         return self
 
-    def writing(self, change: Change, names: Collection[str], prefix: str = "") -> Self:
+    def writing(self, change: Change, names: Collection[str], prefix: str = "", suffix: str = "") -> Self:
         """Write the named tables into ``change`` when first used. Tables built on them then read the written rows."""
-        self._writers |= {name: partial(change.replace, prefix + name) for name in names}
+        self._writers |= {name: partial(change.replace, prefix + name + suffix) for name in names}
         return self
 
     def sharing(self, *names: str) -> Self:

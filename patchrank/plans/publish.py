@@ -22,10 +22,13 @@ from patchrank.sources.warehouse import Change, Warehouse
 EXPORT_FOLDER = "dashboard"
 ALERTS = "alerts"
 OUTBOX = "ticket_outbox"
+CARRIED_TICKETS = "carried_tickets"
 BUDGET_TABLE = "report/budgets"
 PERIOD_TABLE = "report/periods"
 REACH_COUNTS = "report/reach"
 
+_LAST_TICKET = "last_ticket_number"
+
 DASHBOARD: dict[str, Callable[[Tables], DataFrame]] = {
     "status": lambda tables: tables.status,
     "priorities": lambda tables: priorities.best_ranked(tables.cve_priorities),
@@ -53,9 +56,14 @@ def stage_dashboard(export: Export, tables: Tables) -> DataFrame:
     return literal_table(tables.spark, "dataset STRING, records BIGINT", zip(DASHBOARD, sizes, strict=True))
 
 
+def ranked_alerts(tables: Tables) -> DataFrame:
+    """The alerts in rank order."""
+    return tables.asset_alerts.orderBy("priority_rank")
+
+
 def stage_alerts(export: Export, tables: Tables) -> int:
     """Write the alerts as JSON lines in rank order, and return their number."""
-    return _write(export, tables, ALERTS, lambda tables: tables.asset_alerts.orderBy("priority_rank"))
+    return _write(export, tables, ALERTS, ranked_alerts)
 
 
 def _write(export: Export, tables: Tables, name: str, define: Callable[[Tables], DataFrame]) -> int:
@@ -80,6 +88,22 @@ def stage_ticket_actions(change: Change, tables: Tables) -> DataFrame:
     return actions
 
 
+def stage_carried_tickets(change: Change, tables: Tables) -> DataFrame:
+    """``stage_ticket_actions`` against the warehouse's own copy of the open tickets, to which the plan is then applied.
+
+    This suits a tracker that is exported only once. The copy starts as the input folder's table, or empty.
+    """
+    warehouse = change.warehouse
+    tickets = warehouse.read(CARRIED_TICKETS) if warehouse.has(CARRIED_TICKETS) else tables.or_empty("open_tickets")
+    seen = Tables(tables.spark).given(asset_alerts=tables.asset_alerts, open_tickets=tickets)
+    actions = stage_ticket_actions(change, seen)
+    if not actions.isEmpty() or not warehouse.has(CARRIED_TICKETS):
+        last_number = max(tickets.agg(F.max("number")).first()[0] or 0, warehouse.mark(_LAST_TICKET, 0))
+        change.replace(CARRIED_TICKETS, alerts.tickets_after(tickets, actions, last_number))
+        change.mark(_LAST_TICKET, last_number)
+    return actions
+
+
 def stage_backtest_report(change: Change, tables: Tables) -> DataFrame:
     """Write the budget table, the period table and the reach counts, and return the first two side by side."""
     settings = tables.settings

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.functions.expressions import listed, one_of
+from patchrank.functions.expressions import listed
 from patchrank.operators import (
     advisories,
     alerts,
     backtest,
+    decisions,
     findings,
     history,
     inventory,
@@ -24,6 +25,7 @@ from patchrank.operators import (
 )
 from patchrank.operators.relational import look_up
 from patchrank.plans.lazy import LazyTables, table
+from patchrank.plans.selection import DERIVED_TABLES, PARENTS
 from patchrank.schemas import BACKTEST_CANDIDATES
 from patchrank.session import run_together
 from patchrank.settings import Settings
@@ -31,34 +33,20 @@ from patchrank.sources import registry, requirements, resolver
 from patchrank.sources.advisories import read_advisories
 from patchrank.sources.folders import Folder
 from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, literal_table, read_input
-from patchrank.sources.landing import list_landing_folder, read_landing_folder
+from patchrank.sources.landing import Landed, LandedFolders, LandedRows, landing_folder
 from patchrank.sources.warehouse import Warehouse
 
 # What the feed loads store, and with it what the dependency scan does. All else is derived from these.
 FEED_TABLES = ("kev_entries", "epss_scores", "nvd_records", "load_log", "nvd_syncs")
 LOADED_TABLES = (*FEED_TABLES, "advisories", "scanned_assets", "asset_packages", "asset_flaws")
 
-# What a build writes, tests and publishes.
-DERIVED_TABLES = (
-    "chosen_cvss",
-    "latest_ssvc",
-    "cve_weaknesses",
-    "cve_products",
-    "cve_reference_flags",
-    "cve_profile",
-    "cve_priorities",
-    "backtest_dates",
-    "backtest_candidates",
-    "backtest_ranks",
-    "backtest_coverage",
-    "backtest_by_year",
-    "backtest_by_period",
-    "backtest_reach",
-    "asset_findings",
-    "asset_upgrades",
-    "asset_alerts",
-    "asset_summary",
-)
+# The mark that lists each stored score day with its load time and size.
+SCORE_DAYS = "score_days"
+
+
+def _listed_score_days(warehouse: Warehouse) -> DataFrame:
+    schema = "score_date DATE, loaded_at TIMESTAMP_NTZ, row_count BIGINT"
+    return literal_table(warehouse.spark, schema, warehouse.mark(SCORE_DAYS, []))
 
 
 def _input_table(name: str) -> property:
@@ -78,7 +66,9 @@ class Tables(LazyTables):
     def loaded(cls, warehouse: Warehouse, data_dir: str | None = None, settings: Settings = Settings()) -> Tables:
         """Derived anew from the warehouse's loaded tables; the input folder supplies those it does not have yet."""
         tables = cls(warehouse.spark, data_dir, settings).reading(warehouse, list(filter(warehouse.has, LOADED_TABLES)))
-        tables._stored_scores = warehouse if warehouse.has("epss_scores") else None
+        if warehouse.has("epss_scores"):
+            tables._stored_scores = warehouse
+            tables.given(score_days=_listed_score_days(warehouse))
         return tables
 
     @classmethod
@@ -118,21 +108,11 @@ class Tables(LazyTables):
     resolver_reports = _input_table("resolver_reports")
     open_tickets = _input_table("open_tickets")
 
-    def landed(self, *sources: str, batches: Collection[datetime] | None = None) -> DataFrame:
-        """Some sources' landed files, or those of some batches: from the input folder's ``landing`` if it has one."""
-        if self._has_landing_folder():
-            return read_landing_folder(self.spark, f"{self.data_dir}/landing", sources, batches)
-        files = self.landed_files.where(f"source IN ({listed(sources)})")
-        return files if batches is None else files.where(one_of("fetched_at", batches))
-
-    def landed_names(self, source: str) -> DataFrame:
-        """``(fetched_at, url)`` of a source's landed files. No text is read."""
-        if self._has_landing_folder():
-            return list_landing_folder(self.spark, f"{self.data_dir}/landing", source)
-        return self.landed(source).select("fetched_at", "url")
-
-    def _has_landing_folder(self) -> bool:
-        return bool(self.data_dir) and Folder(self.spark, self.data_dir).has("landing")
+    def landed(self, *sources: str) -> Landed:
+        """Some sources' downloaded files: from the input folder's ``landing`` if it has one."""
+        if landing := landing_folder(self.spark, self.data_dir):
+            return LandedFolders.under(self.spark, landing, sources)
+        return LandedRows(self.landed_files.where(f"source IN ({listed(sources)})"))
 
     # CVE records
 
@@ -197,17 +177,9 @@ class Tables(LazyTables):
 
     @table
     def score_days(self) -> DataFrame:
-        """Each day's latest load."""
+        """Each day's latest load. A warehouse lists them, so its history is not scanned."""
         return history.score_days(self.epss_scores)
 
-    @table
-    def score_dates(self) -> DataFrame:
-        """The days that have scores. A warehouse lists them, so its history is not scanned."""
-        if not self._stored_scores:
-            return self.score_days
-        days = map(date.fromisoformat, self._stored_scores.parts("epss_scores"))
-        return literal_table(self.spark, "score_date DATE", ((day,) for day in days))
-
     @table
     def epss_history(self) -> DataFrame:
         is_resolved = self.is_stored("epss_scores")
@@ -224,7 +196,10 @@ class Tables(LazyTables):
     @table
     def cve_evidence(self) -> DataFrame:
         """The profile without its scores, for work that does not need the largest table."""
-        return profile.cve_evidence(self.record_facts, self.kev_entries)
+        if self.is_stored("cve_profile"):
+            return self.cve_profile
+        stored_parts = map(self.named, filter(self.is_stored, PARENTS["cve_profile"]))
+        return profile.cve_evidence(reduce(records.with_stored_part, stored_parts, self.record_facts), self.kev_entries)
 
     @table
     def cve_profile(self) -> DataFrame:
@@ -251,7 +226,7 @@ class Tables(LazyTables):
     @table
     def status(self) -> DataFrame:
         return reports.warehouse_status(
-            self.record_facts, self.score_dates, self.kev_entries, self.load_log, self.or_empty("nvd_syncs")
+            self.record_facts, self.score_days, self.kev_entries, self.load_log, self.or_empty("nvd_syncs")
         )
 
     # Backtest
@@ -259,7 +234,9 @@ class Tables(LazyTables):
     @table
     def decision_days(self) -> DataFrame:
         """The score days that are the backtest's dates."""
-        return backtest.decision_days(self.score_dates, self.kev_entries, self.settings)
+        if self.is_stored("backtest_dates"):
+            return self.score_days.join(self.backtest_dates.toDF("score_date", "window_end"), "score_date")
+        return backtest.decision_days(self.score_days, self.kev_entries, self.settings)
 
     @table
     def backtest_dates(self) -> DataFrame:
@@ -282,7 +259,10 @@ class Tables(LazyTables):
     def aged_candidates(self) -> DataFrame:
         """The one join of the score history to the CVEs. Whatever reads it more than once keeps it first."""
         self.keep("decision_days", "cve_timelines")
-        return backtest.candidates(self.decision_scores, self.cve_timelines, self.settings)
+        settings = self.settings
+        if self.is_stored("backtest_dates") and (stored := self.backtest_dates.first()):
+            settings = replace(settings, window_days=(stored.window_end - stored.decision_date).days)
+        return backtest.candidates(self.decision_scores, self.cve_timelines, settings)
 
     @table
     def backtest_candidates(self) -> DataFrame:
@@ -307,7 +287,8 @@ class Tables(LazyTables):
 
     @table
     def backtest_reach(self) -> DataFrame:
-        return backtest.reach(self.decision_scores, self.backtest_dates, self.live_facts, self.kev_entries)
+        cves = self.cve_profile if self.is_stored("cve_profile") else self.live_facts
+        return backtest.reach(self.decision_scores, self.backtest_dates, cves, self.kev_entries)
 
     # Assets and their packages
 
@@ -348,8 +329,9 @@ class Tables(LazyTables):
 
     @table
     def asset_scan_status(self) -> DataFrame:
-        closure, lines = self.requirement_closure, self.requirement_lines
-        return inventory.scan_status(closure, lines, self.valid_assets, self.resolver_reports, self.good_reports)
+        trees = inventory.tree_verdicts(self.requirement_closure, self.requirement_lines)
+        status = inventory.scan_status(trees, self.valid_assets, self.resolver_reports, self.good_reports)
+        return status.select(*inventory.STATUS_COLUMNS)
 
     @table
     def resolved_packages(self) -> DataFrame:
@@ -398,17 +380,24 @@ class Tables(LazyTables):
     @table
     def asset_packages(self) -> DataFrame:
         self.keep("version_flaws", "declared_packages")
-        return inventory.mark_direct(self.upgradable_packages, self.valid_assets, self.declared_packages)
+        marked = inventory.mark_direct(self.upgradable_packages, self.valid_assets, self.declared_packages)
+        return marked.select("asset", "package", "version", "is_direct", "upgrade_to")
 
     @table
     def flaw_evidence(self) -> DataFrame:
         """The decision inputs of each flaw that an advisory describes."""
-        run_together(self.spark, lambda: self.keep("advisories"), lambda: self.latest_scores)
-        return findings.flaw_evidence(self.advisories, self.profile_of(self.advisories.select("vuln_key")))
+        if self.is_stored("cve_priorities"):
+            cves = self.cve_priorities.join(self.cve_profile.select("cve_id", "kev_date_added"), "cve_id", "left")
+        else:
+            run_together(self.spark, lambda: self.keep("advisories"), lambda: self.latest_scores)
+            cves = decisions.with_decision_inputs(self.profile_of(self.advisories.select("vuln_key")))
+        return findings.flaw_evidence(self.advisories, cves)
 
     @table
     def ranked_findings(self) -> DataFrame:
         """The findings before it is known which packages are direct dependencies."""
+        if self.is_stored("asset_findings"):
+            return self.asset_findings
         flaws, _ = run_together(self.spark, lambda: self.asset_flaws, lambda: self.keep("flaw_evidence"))
         return findings.ranked_findings(flaws, self.scanned_assets, self.flaw_evidence, self.settings)
 

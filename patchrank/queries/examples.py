@@ -16,6 +16,7 @@ from patchrank.operators.relational import union_all
 from patchrank.plans.ingest import start_empty
 from patchrank.plans.load_nvd import FeedOptions
 from patchrank.queries import cves, feeds, fleet, jobs, quality
+from patchrank.settings import Settings
 from patchrank.sources.scratch import new_folder
 from patchrank.sources.warehouse import Warehouse
 
@@ -29,6 +30,23 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_run(spark, data_dir, now=_NOW, min_score_rows=_EXTRACT_ROWS)
 
 
+def operate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs on the week's first day, one in its middle and one on its last evening, in bounded storage."""
+    earlier = [datetime(2025, 9, 15, 15, 6), datetime(2025, 9, 15, 18, 0), datetime(2025, 9, 18, 18, 0)]
+    options = {"min_score_rows": _EXTRACT_ROWS, "reclaim": True}
+    return jobs.operate_warehouse(spark, data_dir, now=_NOW, earlier=earlier, **options)
+
+
+def rebuild_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole build and the week's loads. Then the ranking at high impact, all that uses severity, and the coverage."""
+    out_dir = new_folder(spark)
+    runs = [jobs.rebuild_selected_tables(spark, data_dir, out_dir)]
+    jobs.ingest_all(spark, data_dir, out_dir, now=_NOW, min_score_rows=_EXTRACT_ROWS)
+    for pattern, impact in [("cve_priorities+", "high"), ("chosen_cvss+", "medium"), ("+backtest_coverage", "medium")]:
+        runs.append(jobs.rebuild_selected_tables(spark, data_dir, out_dir, Settings(impact), [pattern]))
+    return _numbered(runs)
+
+
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse from the week's files alone, without a fleet."""
     return jobs.bootstrap_warehouse(spark, data_dir, now=_NOW, min_score_rows=_EXTRACT_ROWS, feeds=_LANDED_YEARS_ONLY)

@@ -10,45 +10,44 @@ from patchrank.operators import gates, loads
 from patchrank.plans import load_nvd
 from patchrank.plans.tables import Tables
 from patchrank.sources import epss, kev, nvd
-from patchrank.sources.scratch import materialize
 
 
 def read_kev_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of the landed catalog files."""
-    return kev.catalog_entries(kev.parse_catalogs(Tables(spark, data_dir).landed("kev"))).drop("loaded_at")
+    return kev.catalog_entries(kev.parse_catalogs(Tables(spark, data_dir).landed("kev").readable())).drop("loaded_at")
 
 
 def kev_entry_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty entry of the landed catalogs, with what is wrong with it."""
-    return gates.kev_entry_problems(kev.parse_catalogs(Tables(spark, data_dir).landed("kev")))
+    return gates.kev_entry_problems(kev.parse_catalogs(Tables(spark, data_dir).landed("kev").readable()))
 
 
 def validate_kev_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each landed catalog snapshot: accepted, invalid, empty or shrunk."""
     tables = Tables(spark, data_dir)
-    catalogs = materialize(kev.parse_catalogs(tables.landed("kev")))
+    catalogs = tables.landed("kev").staged(kev.parse_catalogs)
     return gates.validate_kev(catalogs, gates.kev_entry_problems(catalogs), tables.kev_entries.count())
 
 
 def epss_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout, model and day of each landed score file, or why it cannot be used."""
-    files = epss.parse_headers(Tables(spark, data_dir).landed("epss"))
+    files = epss.read_headers(Tables(spark, data_dir).landed("epss"))
     return files.select("path", "score_date", "model_version", "has_percentile", "problem")
 
 
 def read_epss_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per line of the landed score files, in any of their three layouts."""
-    return epss.score_lines(epss.parse_headers(Tables(spark, data_dir).landed("epss"))).drop("loaded_at")
+    return epss.read_scores(Tables(spark, data_dir).landed("epss")).lines.drop("fetched_at", "loaded_at")
 
 
 def validate_epss_batches(spark: SparkSession, data_dir: str, min_score_rows: int = gates.EPSS_MIN_ROWS) -> DataFrame:
     """The faults of each landed day of scores, and whether it may be loaded."""
-    return gates.validate_epss(epss.parse_headers(Tables(spark, data_dir).landed("epss")), min_score_rows)
+    return gates.validate_epss(epss.read_scores(Tables(spark, data_dir).landed("epss")), min_score_rows)
 
 
 def read_nvd_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per CVE in the landed feeds and change pages, with its vulnerable products."""
-    return nvd.page_records(nvd.parse_pages(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES))).selectExpr(
+    return nvd.all_records(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES).readable()).selectExpr(
         "path",
         "position",
         "cve_id",
@@ -64,19 +63,19 @@ def read_nvd_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_nvd_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of each landed batch of CVE records, and whether it may be merged."""
-    return gates.validate_nvd(nvd.parse_pages(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES)))
+    return gates.validate_nvd(nvd.stage_records(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES)))
 
 
 def verify_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed feed file against the size and hash in its manifest."""
-    feeds = nvd.verify_feeds(Tables(spark, data_dir).landed(nvd.FEED))
+    feeds = nvd.verify_feeds(Tables(spark, data_dir).landed(nvd.FEED).digests())
     return feeds.select("path", "expected_size", "expected_sha256", "actual_size", "actual_sha256", "verdict")
 
 
 def changed_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files that were never loaded, or changed since their latest load."""
     tables = Tables(spark, data_dir)
-    return loads.changed_feeds(loads.feed_states(nvd.verify_feeds(tables.landed(nvd.FEED)), tables.load_log))
+    return loads.changed_feeds(loads.feed_states(nvd.verify_feeds(tables.landed(nvd.FEED).digests()), tables.load_log))
 
 
 def nvd_change_counts(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:

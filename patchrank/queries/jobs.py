@@ -8,15 +8,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.functions.expressions import literal
+from patchrank.functions.expressions import literal, one_of
 from patchrank.operators import loads
 from patchrank.operators.gates import EPSS_MIN_ROWS
 from patchrank.operators.history import KEEP_DAYS
-from patchrank.plans import bootstrap, build, daily, ingest, load_epss, load_kev, load_nvd, publish, scan
+from patchrank.operators.relational import union_all
+from patchrank.plans import bootstrap, build, daily, ingest, load_epss, load_kev, load_nvd, operate, publish, scan, site
 from patchrank.plans.load_nvd import FeedOptions
-from patchrank.plans.tables import DERIVED_TABLES, Tables
+from patchrank.plans.selection import DERIVED_TABLES
+from patchrank.plans.tables import Tables
 from patchrank.settings import Settings
-from patchrank.sources.exports import Export
+from patchrank.sources.exports import Export, read_documents
+from patchrank.sources.scratch import temporary_tables
 from patchrank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,26 @@ def daily_run(
     return run.ranking
 
 
+def operate_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    now: datetime,
+    earlier: Sequence[datetime] = (),
+    min_score_rows: int = EPSS_MIN_ROWS,
+    reclaim: bool = False,
+) -> DataFrame:
+    """Do the daily runs of any ``earlier`` times and of ``now``, carrying tickets forward. Returns how each went."""
+    warehouse, summaries = Warehouse(spark, out_dir), []
+    for time in (*earlier, now):
+        with temporary_tables(spark):
+            report = operate.operate(warehouse, data_dir, time, min_score_rows=min_score_rows, reclaim=reclaim)
+        _warn("; ".join(report.day.problems))
+        summaries.append(report.summary)
+    return union_all(summaries)
+
+
 def bootstrap_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -64,7 +87,7 @@ def ingest_all(
     """Load every source, or the named ones. Returns how many batches or assets of each loaded and failed."""
     warehouse = Warehouse(spark, out_dir)
     _warn_of_failures(ingest.ingest(warehouse, data_dir, now, sources, min_score_rows))
-    return warehouse.read(ingest.OUTCOMES).drop("error")
+    return warehouse.read(ingest.OUTCOMES).select("source", "loaded", "failed", "table_rows", "ok")
 
 
 def ingest_kev(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,10 +173,11 @@ def sync_nvd(
     def stored() -> Tables:
         return Tables.loaded(warehouse, data_dir).optional(load_nvd.TABLE, load_nvd.SYNCS)
 
-    before = stored().current_records
+    before, first_commit = stored().current_records, warehouse.commit_no
     run, after = load_nvd.sync(warehouse, data_dir, now, feeds), stored()
     _warn(run.problem)
-    return loads.table_changes(before, after.current_records).selectExpr(
+    fetches = {one.fetched_at for one in run.verdicts if one.accepted and one.commit_no > first_commit}
+    return loads.table_changes(before, after.current_records.where(one_of("loaded_at", fetches))).selectExpr(
         f"{literal(run.mode)} AS mode",
         f"{len(run.failed_years)}L AS failed_years",
         f"{run.feed_files}L AS feed_files",
@@ -172,7 +196,7 @@ def append_load_log(
 def refresh_advisories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The advisory cache after the fetches are applied: one row per advisory, keyed to its flaw."""
     with Warehouse(spark, out_dir).change() as change:
-        return scan.stage_advisories(change, Tables(spark, data_dir).advisory_docs).drop("affected")
+        return scan.stage_advisories(change, Tables(spark, data_dir).advisory_docs).rows.drop("affected")
 
 
 def scan_dependencies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -182,6 +206,17 @@ def scan_dependencies(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.read(scan.FLAWS)
 
 
+def rescan_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    now: datetime | None = None,
+    registry: DataFrame | None = None,
+) -> DataFrame:
+    """Bring the stored fleet up to date. Returns the flaws that came, changed or went, and why."""
+    return scan.scan_dependencies(Warehouse(spark, out_dir), data_dir, now, registry).changes
+
+
 def build_warehouse(
     spark: SparkSession,
     data_dir: str,
@@ -193,11 +228,35 @@ def build_warehouse(
     return build.build(Warehouse(spark, out_dir), data_dir, settings, select).summary()
 
 
+def rebuild_selected_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = Settings(),
+    select: Sequence[str] = DERIVED_TABLES,
+) -> DataFrame:
+    """Rebuild tables chosen as 'name', 'name+', '+name' or by layer. Returns all as they are stored afterwards."""
+    warehouse = Warehouse(spark, out_dir)
+    build.build(warehouse, data_dir, settings, select)
+    return build.written_tables(warehouse)
+
+
 def export_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the dashboard's ten JSON datasets in ``<out_dir>/<name>``. Returns their sizes."""
-    tables = Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
+    """Replace the dashboard's ten JSON datasets in ``<out_dir>/<name>.jsonl``. Returns their sizes."""
     with Export(spark, out_dir) as export:
-        return publish.stage_dashboard(export, tables)
+        return publish.stage_dashboard(export, _dashboard_tables(spark, data_dir))
+
+
+def publish_site_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the documents ``<out_dir>/<name>.json`` of a static page. Returns every field, as read back from them."""
+    with Export(spark, out_dir) as export:
+        documents = site.stage_documents(export, _dashboard_tables(spark, data_dir))
+    _warn(documents.problem)
+    return read_documents(export.folder, documents.names)
+
+
+def _dashboard_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
 
 
 def _stored_records(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,7 @@ Each file holds one ``SELECT`` over the input tables and the other files' result
 ``-- uses: a, b`` name those other files.
 """
 
+from collections.abc import Collection
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -14,12 +15,12 @@ def names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for a result, with everything that it uses in a ``WITH`` clause."""
+def statement(name: str, stored: Collection[str] = ()) -> str:
+    """One statement for a result, with all that it uses in a ``WITH`` clause, unless that is a ``stored`` table."""
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
-        if step not in steps:
+        if step not in steps and step not in stored:
             text = files(__name__).joinpath(f"{step}.sql").read_text()
             for line in text.splitlines():
                 for used in line.removeprefix(_USES).split(",") if line.startswith(_USES) else ():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.sources.warehouse import Warehouse
-from patchrank.streaming import dependencies, records, scores
+from patchrank.streaming import dependencies, records, scores, warnings
 from patchrank.streaming.increments import StreamOptions
 
 
@@ -35,3 +35,12 @@ def stream_exploited_dependencies(
     warehouse = Warehouse(spark, out_dir)
     dependencies.stream_exploited_dependencies(warehouse, data_dir, options).awaitTermination()
     return dependencies.exploited_dependencies(warehouse)
+
+
+def stream_exploit_warnings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """The CVEs that a stream of downloads shows to be newly listed, likely to be exploited or assessed as such."""
+    warehouse = Warehouse(spark, out_dir)
+    warnings.stream_warnings(warehouse, data_dir, options).awaitTermination()
+    return warnings.ranked_warnings(warehouse, data_dir)

@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let joins rely on the order within a stored table's buckets.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A build compiles far more than the default 100 pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

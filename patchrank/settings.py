@@ -25,6 +25,7 @@ class Settings:
     budgets: tuple[int, ...] = (100, 250, 500, 1000, 2500, 5000, 10000, 25000, 50000)
     headline_budget: int = 1000
     strategies: tuple[Strategy, ...] = STRATEGIES
+    periods_compared_at: int | None = None
 
     def __post_init__(self) -> None:
         if self.mission_impact not in MISSION_IMPACTS:
@@ -45,5 +46,5 @@ class Settings:
 
     @property
     def period_budget(self) -> int:
-        """The budget at which periods are compared: of those in the backtest, the nearest to the headline one."""
-        return min(self.budgets, key=lambda budget: abs(budget - self.headline_budget))
+        """The budget at which periods are compared: unless one is named, the nearest to the headline budget."""
+        return self.periods_compared_at or min(self.budgets, key=lambda budget: abs(budget - self.headline_budget))

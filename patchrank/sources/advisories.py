@@ -14,12 +14,22 @@ _ADVISORY = """STRUCT<aliases: ARRAY<STRING>, summary: STRING, severity: ARRAY<S
 
 
 def read_advisories(fetches: DataFrame) -> DataFrame:
-    """One typed row per fetch that is a complete JSON object.
+    """One typed row per fetch that is a complete JSON object."""
+    return readable(parse_advisories(fetches))
+
+
+def readable(parsed: DataFrame) -> DataFrame:
+    """The parsed fetches that are advisories."""
+    return parsed.where("is_readable").drop("is_readable")
+
+
+def parse_advisories(fetches: DataFrame) -> DataFrame:
+    """One typed row per fetch, which ``is_readable`` if it is a complete JSON object.
 
     ``vuln_key`` names the flaw, so that the advisories of several publishers count once: the smallest CVE id among
     the advisory's own names, else the smallest name.
     """
-    parsed = compute_once(fetches, advisory=json_document("doc", _ADVISORY)).where("advisory IS NOT NULL")
+    parsed = compute_once(fetches, advisory=json_document("doc", _ADVISORY))
     names = f"array_append({present('advisory.aliases')}, osv_id)"
     return parsed.selectExpr("*", f"{sorted_set(names)} AS aliases").selectExpr(
         "osv_id",
@@ -31,6 +41,7 @@ def read_advisories(fetches: DataFrame) -> DataFrame:
         "modified",
         "fetched_at",
         "advisory.affected",
+        "advisory IS NOT NULL AS is_readable",
     )
 
 

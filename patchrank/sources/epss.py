@@ -1,14 +1,22 @@
 """Daily exploit probabilities (EPSS), from landed CSV files.
 
 Three layouts exist: ``cve,epss``; ``cve,epss,percentile``; and the latter after a comment line that names the model
-and the day.
+and the day. Files in a folder go through Spark's splittable line scan and are joined to their headers, so that a day of
+any size is parsed by many tasks. Spark's CSV parser is not used on the lines, as it would skip or repair faulty ones.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from patchrank.functions.expressions import first_that_applies
+from patchrank.functions.expressions import first_that_applies, one_of
 from patchrank.functions.text import iso_day, lines, matches, strip, value_of
-from patchrank.operators.relational import compute_once
+from patchrank.operators.relational import compute_once, look_up
+from patchrank.sources.landing import CONTENT, Landed, LandedFolders, with_digests
+from patchrank.sources.scratch import materialize
 
 SCORE_COLUMNS = ("score_date", "cve_id", "epss", "percentile", "model_version", "loaded_at")
 
@@ -17,10 +25,50 @@ FULL_HEADER = "cve,epss,percentile"
 _NUMBER_OR_EMPTY = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?)?"
 
 
-def parse_headers(landed: DataFrame) -> DataFrame:
+class ScoreFiles(NamedTuple):
+    """The headers of some ``files`` with their ``row_count``, and one typed row for each of the usable ones' ``lines``.
+
+    A line that cannot be parsed is marked, not dropped.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    def where(self, condition: str) -> ScoreFiles:
+        """Those that meet a condition on ``path``, ``fetched_at`` or ``score_date``."""
+        return ScoreFiles(self.files.where(condition), self.lines.where(condition))
+
+
+def read_headers(landed: Landed) -> DataFrame:
     """One row per score file: its layout, model and day, or the problem that makes it unusable."""
-    first_lines = rf"transform(split(substring_index(text, '\n', 2), '\n'), line -> {strip('line')})"
-    files = compute_once(landed.where("source = 'epss'"), top=first_lines)
+    landed = landed.where("source = 'epss'")
+    if isinstance(landed, LandedFolders):
+        return _with_header(landed.digests(head_lines=2), "head")
+    return _with_header(with_digests(landed.rows), r"substring_index(text, '\n', 2)")
+
+
+def read_scores(landed: Landed) -> ScoreFiles:
+    """The score files among the landed ones, parsed."""
+    if isinstance(landed, LandedFolders):
+        return _scan(landed.where("source = 'epss'"))
+    files = read_headers(landed)
+    split = files.where("problem IS NULL").selectExpr("*", f"posexplode({lines('text')}) AS (index, line)")
+    counted = files.selectExpr("*", f"size(array_remove({lines('text')}, '')) - header_lines AS row_count")
+    return ScoreFiles(counted, _typed(split.withColumn("line_no", F.expr("index + 1"))))
+
+
+def _scan(landed: LandedFolders) -> ScoreFiles:
+    files = materialize(read_headers(landed))
+    unusable = [row.path for row in files.where("problem IS NOT NULL").select("path").collect()]
+    scanned = look_up(landed.where(f"NOT {one_of('path', unusable)}").lines(), files, ["file"])
+    bare = r"IF(endswith(line, '\r') AND line_no <= line_feeds, left(line, length(line) - 1), line)"
+    typed = _typed(scanned.withColumn("line", F.expr(bare)))
+    counts = typed.groupBy("path", "fetched_at").agg(F.expr("count(*) AS row_count"))
+    return ScoreFiles(files.join(counts, ["path", "fetched_at"], "left").fillna(0, ["row_count"]), typed)
+
+
+def _with_header(files: DataFrame, head: str) -> DataFrame:
+    files = compute_once(files, top=rf"transform(split({head}, '\n'), line -> {strip('line')})")
     comment = "IF(startswith(top[0], '#'), split(substr(top[0], 2), ','), NULL)"
     files = compute_once(
         files,
@@ -37,36 +85,29 @@ def parse_headers(landed: DataFrame) -> DataFrame:
         }
     )
     return files.selectExpr(
-        "path",
-        "fetched_at",
-        "url",
-        "sha2(text, 256) AS sha256",
+        "* EXCEPT (top, header, stated_day)",
+        CONTENT,
         "coalesce(stated_day, requested_day) AS score_date",
-        "model_version",
         f"header = '{FULL_HEADER}' AS has_percentile",
         f"{problem} AS problem",
-        "header_lines",
-        f"size(array_remove({lines('text')}, '')) - header_lines AS row_count",
-        "text",
     )
 
 
-def score_lines(files: DataFrame) -> DataFrame:
-    """One typed row per line of the usable files. A line that cannot be parsed is marked, not dropped."""
-    numbered = files.where("problem IS NULL").selectExpr("*", f"posexplode({lines('text')}) AS (index, line)")
-    split = numbered.where("index >= header_lines AND line <> ''").selectExpr("*", "split(line, ',') AS fields")
+def _typed(numbered: DataFrame) -> DataFrame:
+    split = numbered.where("line_no > header_lines AND line <> ''").selectExpr("*", "split(line, ',') AS fields")
     parsable = f"""size(fields) = IF(has_percentile, 3, 2)
         AND {matches("get(fields, 1)", _NUMBER_OR_EMPTY)}
         AND (NOT has_percentile OR {matches("get(fields, 2)", _NUMBER_OR_EMPTY)})"""
     checked = split.selectExpr("*", f"NOT ({parsable}) AS unparsable")
     return checked.selectExpr(
         "path",
-        "index + 1 AS line_no",
+        "int(line_no) AS line_no",
         "score_date",
         "nullif(fields[0], '') AS cve_id",
         "IF(unparsable, NULL, try_cast(get(fields, 1) AS DOUBLE)) AS epss",
         "IF(unparsable, NULL, try_cast(get(fields, 2) AS DOUBLE)) AS percentile",
         "model_version",
         "unparsable",
+        "fetched_at",
         "fetched_at AS loaded_at",
     )

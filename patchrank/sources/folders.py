@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Sequence
+from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -41,6 +46,10 @@ class Folder:
         found = self._files.globStatus(self._at(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -60,8 +69,22 @@ class Folder:
             self._files.delete(draft, False)
             raise FileExistsError(self / name)
 
+    def join(self, name: str, parts: Sequence[str], opening: bytes = b"", ending: bytes = b"") -> None:
+        """Write a new file from others, a buffer at a time. ``opening`` takes the place of as many first bytes."""
+        with closing(self._without_checksums().create(self._at(name), False)) as whole:
+            whole.write(opening)
+            for place, part in enumerate(filter(self.size, parts)):
+                with closing(self._files.open(self._at(part))) as content:
+                    content.seek(0 if place else len(opening))
+                    content.transferTo(whole)
+            whole.write(ending)
+
     def put(self, name: str, draft: str) -> None:
-        """Make the file at the path ``draft`` the new content of the named one."""
+        """Make a file that ``join`` wrote at the path ``draft`` the new content of the named one, in one step."""
+        if self.uri.startswith("file:"):
+            if not self._without_checksums().rename(self._hadoop_path(draft), self._at(name)):
+                raise OSError(f"cannot replace {self / name}")
+            return
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
@@ -71,12 +94,31 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def _without_checksums(self):
+        """On a local disk Hadoop keeps a checksum file beside each file, and two files cannot change at once."""
+        checksummed = self.spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(self._files)
+        return self._files.getRawFileSystem() if checksummed else self._files
+
 
 class OwnFolder(Folder):
     """A subfolder with a fresh random name. Nothing else can be in it, so it is the only kind that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/patchrank-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "patchrank-") -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one of its parts."""
+        self._files.delete(self._at(part), True)
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The URIs in a scan's listing, empty files included, spelled as in ``_metadata.file_path``."""
+    # One call for all names, where ``inputFiles`` would make two for each.
+    as_json = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString
+    return [name.replace(":///", ":/", 1) for name in json.loads(as_json(scan._jdf.inputFiles()))]
+
 
-    def remove(self) -> None:
-        self._files.delete(self._hadoop_path(self.path), True)
+def as_pattern(uri: str) -> str:
+    """A path for Spark's readers that matches this one file, whatever signs its name holds."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from patchrank.functions.expressions import Scalar, listed
 from patchrank.sources.folders import Folder
@@ -56,11 +57,14 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only when it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they appear. By default Spark would pass over one that is a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Scalar]]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from patchrank.functions.documents import json_document, json_list
 from patchrank.functions.text import iso_day
 from patchrank.operators.relational import compute_once
+from patchrank.sources.landing import CONTENT, with_digests
 
 _HEADER = "STRUCT<catalogVersion: VARIANT, count: DOUBLE>"
 _ENTRY = """STRUCT<cveID: STRING, vendorProject: STRING, product: STRING, vulnerabilityName: STRING,
@@ -15,7 +16,7 @@ _ENTRY = """STRUCT<cveID: STRING, vendorProject: STRING, product: STRING, vulner
 def parse_catalogs(landed: DataFrame) -> DataFrame:
     """One row per catalog file. ``entries`` is null unless the file is complete JSON with a version and a list."""
     files = compute_once(
-        landed.where("source = 'kev'"),
+        with_digests(landed.where("source = 'kev'")),
         header=json_document("text", _HEADER),
         listed=json_list("text", "vulnerabilities", _ENTRY),
     )
@@ -23,7 +24,8 @@ def parse_catalogs(landed: DataFrame) -> DataFrame:
         "path",
         "fetched_at",
         "url",
-        "sha2(text, 256) AS sha256",
+        "sha256",
+        CONTENT,
         "string(header.catalogVersion) AS catalog_version",
         "header.count AS stated_count",
         "IF(schema_of_variant(header.catalogVersion) = 'STRING', listed, NULL) AS entries",

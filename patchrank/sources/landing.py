@@ -1,4 +1,4 @@
-"""Folders of downloaded files, read in the form of the ``landed_files`` table.
+"""Downloaded files, as rows of the ``landed_files`` table or in a landing folder.
 
 ::
 
@@ -11,106 +11,209 @@
 Each second-level folder is one batch, named by the UTC time of its fetch. Any file may be gzipped. A file's ``url``
 is its source and name, which stay the same across fetches. A downloader should fill a batch under a name that starts
 with a dot, and rename it when it is complete, so that no load takes a part for the whole.
+
+Both forms offer the same views, from the cheapest up: ``names``, ``digests``, and the texts. Files are chosen by their
+names, so that no other is opened. An empty or corrupt download counts as an empty text, and so has its batch refused
+instead of loaded without it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patchrank.functions.expressions import literal
+from patchrank.functions.expressions import literal, one_of
 from patchrank.functions.text import ISO_DAY, iso_day, substitute
-from patchrank.sources.folders import Folder
-from patchrank.sources.inputs import SCHEMAS, empty_table, literal_table
+from patchrank.sources.folders import Folder, as_pattern, scanned_files
+from patchrank.sources.inputs import file_stream
+from patchrank.sources.lines import file_digests, numbered_lines
 from patchrank.sources.scratch import materialize
 
 LANDED_SOURCES = ("kev", "epss", "nvd_feed", "nvd_api")
+# A hash of all that a verdict on a file can depend on.
+CONTENT = "xxhash64(path, sha256, manifest, requested_day) AS content"
 
+_NAMES = ("path", "source", "fetched_at", "url", "requested_day")
 _MANIFEST = ".meta"
 _LEVELS = 3
-_SOURCE = "split_part(path, '/', 1)"
-_FETCHED_AT = """to_timestamp_ntz(split_part(path, '/', 2), "yyyy-MM-dd'T'HHmm")"""
-
-
-def list_landing_folder(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """``(fetched_at, url)`` of a source's files, without opening any. A batch of only empty files has a null url."""
-    batches = _batch_folders(spark, folder, source)
-    if not batches:
-        return empty_table(spark, "fetched_at TIMESTAMP_NTZ, url STRING")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/{source}")
-    files = found.where(f"NOT endswith(path, '{_MANIFEST}')").selectExpr(
-        f"{_path('_metadata.file_path', _LEVELS)} AS path", "NULL AS text", "NULL AS manifest"
-    )
-    times = literal_table(spark, "fetched_at TIMESTAMP_NTZ", ((time,) for time in batches))
-    return times.join(_as_landed(files, _SOURCE, _FETCHED_AT), "fetched_at", "left").select("fetched_at", "url")
-
-
-def read_landing_folder(
-    spark: SparkSession,
-    folder: str,
-    sources: Collection[str] = LANDED_SOURCES,
-    batches: Collection[datetime] | None = None,
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+Parser = Callable[[DataFrame], DataFrame]
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add the ``sha256`` and ``bytes`` of each ``text``."""
+    return files.selectExpr("*", "sha2(text, 256) AS sha256", "bigint(octet_length(text)) AS bytes")
+
+
+@dataclass(frozen=True)
+class LandedRows:
+    """Files that are rows of a table, and therefore small."""
+
+    rows: DataFrame
+
+    def where(self, condition: str) -> LandedRows:
+        return LandedRows(self.rows.where(condition))
+
+    def of_batches(self, times: Collection[datetime]) -> LandedRows:
+        return self.where(one_of("fetched_at", times))
+
+    def names(self) -> DataFrame:
+        return self.rows.select(*_NAMES)
+
+    def digests(self) -> DataFrame:
+        return with_digests(self.rows).drop("text")
+
+    def readable(self) -> DataFrame:
+        return self.rows
+
+    def staged(self, parse: Parser) -> DataFrame:
+        return materialize(parse(self.rows))
+
+
+@dataclass(frozen=True)
+class LandedFolders:
+    """Files of any size in batch ``folders``, given with their times. ``flat_source`` is that of a lone folder."""
+
+    spark: SparkSession
+    folders: Mapping[str, datetime]
+    condition: str = "true"
+    flat_source: str | None = None
+
+    @classmethod
+    def under(cls, spark: SparkSession, landing: str, sources: Collection[str] = LANDED_SOURCES) -> LandedFolders:
+        """Some sources' batches in a landing folder."""
+        root = Folder(spark, landing)
+        folders = {
+            root / f"{source}/{name}": datetime.strptime(name, "%Y-%m-%dT%H%M")
+            for source in filter(root.has, sources)
+            for name in root.names(source)
+            if not name.startswith((".", "_"))
+        }
+        return cls(spark, folders)
+
+    @classmethod
+    def flat(cls, spark: SparkSession, folder: str, source: str, fetched_at: datetime) -> LandedFolders:
+        """Any folder of files, taken as one batch."""
+        return cls(spark, {folder: fetched_at}, flat_source=source)
+
+    def where(self, condition: str) -> LandedFolders:
+        """Those whose ``names`` meet a condition."""
+        return replace(self, condition=f"({self.condition}) AND ({condition})")
+
+    def of_batches(self, times: Collection[datetime]) -> LandedFolders:
+        """Those fetched at these times. No other batch is even listed."""
+        return replace(self, folders={folder: time for folder, time in self.folders.items() if time in times})
+
+    def names(self) -> DataFrame:
+        """``(path, source, fetched_at, url, requested_day)`` of each file, without opening any."""
+        return self._chosen.select(*_NAMES)
+
+    def digests(self, head_lines: int = 0) -> DataFrame:
+        """The names with each file's ``manifest`` and what ``file_digests`` finds."""
+        found = self._chosen.join(file_digests(self.spark, self._files, head_lines), "file", "left")
+        found = found.withColumn("sha256", F.expr("coalesce(sha256, sha2('', 256))"))
+        return self._with_manifests(found.fillna({"bytes": 0, "line_feeds": 0, "head": ""}))
+
+    def lines(self) -> DataFrame:
+        """The ``numbered_lines`` of the files, which must be readable."""
+        return numbered_lines(self.spark, self._patterns)
+
+    def readable(self) -> DataFrame:
+        """The files that have a text, in the columns of ``landed_files``. Each use reads them again."""
+        return self._with_manifests(self._named(self._texts(self._patterns))).select(*_NAMES, "manifest", "text")
+
+    def staged(self, parse: Parser) -> DataFrame:
+        """What ``parse`` makes of all files, written once. It must keep a row with the ``path`` of each."""
+        parsed = materialize(parse(self.readable()))
+        blanks = self.names().join(parsed.select("path").distinct(), "path", "left_anti")
+        if blanks.isEmpty():
+            return parsed
+        return parsed.unionByName(materialize(parse(self._with_manifests(blanks).withColumn("text", F.lit("")))))
+
+    def arrived(self, increment: DataFrame, refused: DataFrame) -> LandedFolders:
+        """The files of an increment of ``stream_landing``, and the empty ones whose ``path`` is not ``refused`` yet.
+
+        A stream passes over empty files. Spark has listed all these names on the driver already.
+        """
+        filled, streamed = (
+            self._named(files).select("path")
+            for files in (self._index.selectExpr("_metadata.file_path AS file"), increment)
+        )
+        empty = self.names().join(filled.union(refused.select("path")), "path", "left_anti")
+        new = self.names().join(streamed, "path", "left_semi").union(empty).select("path", "fetched_at").toArrow()
+        return self.of_batches(set(new["fetched_at"].to_pylist())).where(one_of("path", new["path"].to_pylist()))
+
+    @cached_property
+    def _index(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(self.folders))
+
+    @cached_property
+    def _listing(self) -> list[str]:
+        return scanned_files(self._index)
+
+    @cached_property
+    def _chosen(self) -> DataFrame:
+        files = pyarrow.array([file for file in self._listing if not file.endswith(_MANIFEST)], pyarrow.string())
+        return self._named(self.spark.createDataFrame(pyarrow.table({"file": files}))).where(self.condition)
+
+    @cached_property
+    def _files(self) -> list[str]:
+        return [row.file for row in self._chosen.select("file").collect()]
+
+    @property
+    def _patterns(self) -> list[str]:
+        return list(self.folders if len(self._files) == len(self._listing) else map(as_pattern, self._files))
+
+    def _texts(self, patterns: list[str]) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        return reader.text(patterns, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
+
+    def _with_manifests(self, files: DataFrame) -> DataFrame:
+        """Manifests have a scan of their own, whose small size lets Spark join them without shuffling the texts."""
+        patterns = [as_pattern(file) for file in self._listing if file.endswith(_MANIFEST)]
+        if not patterns:
+            return files.withColumn("manifest", F.expr("string(NULL)"))
+        stem = substitute("path", r"\.[^./]*\z", "")
+        manifests = self._named(self._texts(patterns)).selectExpr(f"{stem} AS stem", "text AS manifest")
+        return files.withColumn("stem", F.expr(stem)).join(manifests, "stem", "left").drop("stem")
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        """Add the names that follow from the URI in ``file``."""
+        levels, source = _LEVELS, "split_part(path, '/', 1)"
+        fetched_at = """to_timestamp_ntz(split_part(path, '/', 2), "yyyy-MM-dd'T'HHmm")"""
+        if self.flat_source:
+            levels, source = 1, literal(self.flat_source)
+            fetched_at = literal(max(self.folders.values(), default=datetime.min))
+        path = substitute(f"url_decode(replace(substring_index(file, '/', -{levels}), '+', '%2B'))", r"\.gz\z", "")
+        name = "substring_index(path, '/', -1)"
+        return files.withColumn("path", F.expr(path)).selectExpr(
+            "*",
+            f"{source} AS source",
+            f"{fetched_at} AS fetched_at",
+            f"{source} || '/' || {name} AS url",
+            f"{iso_day(f'regexp_extract({name}, {literal(ISO_DAY)}, 0)')} AS requested_day",
+        )
+
+
+Landed = LandedRows | LandedFolders
+
+
+def landing_folder(spark: SparkSession, data_dir: str | None) -> str | None:
+    """The input folder's ``landing``, if it has one. It then takes the place of ``landed_files``."""
+    return f"{data_dir}/landing" if data_dir and Folder(spark, data_dir).has("landing") else None
+
+
+def stream_landing(
+    spark: SparkSession, landing: str, sources: Collection[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """One row per file of the given sources in a landing folder. Given ``batches``, no other's files are opened."""
-    paths = [
-        path
-        for source in sources
-        for fetched_at, path in _batch_folders(spark, folder, source).items()
-        if batches is None or fetched_at in batches
-    ]
-    if not paths:
-        return empty_table(spark, SCHEMAS["landed_files"])
-    return _as_landed(_texts(spark, paths, _LEVELS), _SOURCE, _FETCHED_AT)
-
-
-def read_batch_folder(spark: SparkSession, folder: str, source: str, fetched_at: datetime) -> DataFrame:
-    """One row per file of any flat folder, taken as one batch."""
-    return _as_landed(_texts(spark, [folder], levels=1), literal(source), literal(fetched_at))
-
-
-def _batch_folders(spark: SparkSession, folder: str, source: str) -> dict[datetime, str]:
-    root = Folder(spark, folder)
-    names = [name for name in root.names(source) if not name.startswith((".", "_"))] if root.has(source) else []
-    return {datetime.strptime(name, "%Y-%m-%dT%H%M"): root / f"{source}/{name}" for name in names}
-
-
-def _texts(spark: SparkSession, folders: list[str], levels: int) -> DataFrame:
-    """``(path, text, manifest)``, unzipped once, where the path has the last ``levels`` parts of the file's.
-
-    An empty or corrupt download gets an empty text, so that its batch is refused instead of loaded without it. The
-    scan passes over such files, but their names are in the listing that Spark made for it.
-    """
-
-    def scan(pattern: str) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, pathGlobFilter=pattern)
-        return reader.text(folders, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
-
-    path, is_data = _path("file", levels), f"NOT endswith(file, '{_MANIFEST}')"
-    stem = substitute(path, r"\.[^./]*\z", "")
-    scanned, names = scan("*"), (f"{path} AS path", f"{stem} AS stem")
-    readable = materialize(scanned.where(is_data).selectExpr(*names, "text"))
-    listed = spark.createDataFrame(pyarrow.table({"file": pyarrow.array(scanned.inputFiles(), pyarrow.string())}))
-    blanks = listed.where(is_data).selectExpr(*names, "'' AS text").join(readable.select("path"), "path", "left_anti")
-    # Manifests have a scan of their own, whose small size lets Spark join them without shuffling the texts.
-    manifests = scan(f"*{_MANIFEST}").selectExpr(f"{stem} AS stem", "text AS manifest")
-    return readable.union(blanks).join(manifests, "stem", "left").drop("stem")
-
-
-def _path(file: str, levels: int) -> str:
-    return substitute(f"url_decode(replace(substring_index({file}, '/', -{levels}), '+', '%2B'))", r"\.gz\z", "")
-
-
-def _as_landed(files: DataFrame, source: str, fetched_at: str) -> DataFrame:
-    name = "substring_index(path, '/', -1)"
-    return files.selectExpr(
-        "path",
-        f"{source} AS source",
-        f"{fetched_at} AS fetched_at",
-        f"{source} || '/' || {name} AS url",
-        f"{iso_day(f'regexp_extract({name}, {literal(ISO_DAY)}, 0)')} AS requested_day",
-        "manifest",
-        "text",
-    )
+    """A stream that names each ``file`` of some sources once, as it appears. It opens none."""
+    reader = file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
+    found = reader.option("recursiveFileLookup", True).load(f"{landing}/{{{','.join(sources)}}}")
+    return found.selectExpr("_metadata.file_path AS file")

@@ -1,19 +1,32 @@
-"""CVE records (NVD), from landed yearly feeds and change pages, which share one JSON form."""
+"""CVE records (NVD), from landed yearly feeds and change pages, which share one JSON form.
+
+A JSON document can only be parsed by one task. That task does nothing else: it hands the records on, to be thinned,
+typed and written all over the cluster. Gates, merges and logs then start from those rows, and none holds a whole file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from patchrank.functions.arrays import flattened, sorted_set
 from patchrank.functions.documents import json_list
 from patchrank.functions.expressions import first_that_applies, let, listed, literal
 from patchrank.functions.text import iso_time, lines, matches, strip, value_of
-from patchrank.operators.relational import compute_once
+from patchrank.operators.relational import compute_once, latest_per_key
 from patchrank.sources.inputs import CVE_TAGS, REFERENCES, TRANSLATIONS, WEAKNESSES
+from patchrank.sources.landing import CONTENT, Landed, with_digests
 
 FEED = "nvd_feed"
 CHANGES = "nvd_api"
 
+# What is judged together: the files of one fetch, or each file alone.
+BY_FETCH = ("source", "fetched_at")
+BY_FILE = (*BY_FETCH, "path")
+
 # The columns of a stored record. Metrics stay JSON text, so that a new scoring version needs no reload.
 RECORD_COLUMNS = (
     "cve_id",
@@ -36,41 +49,77 @@ _ELEMENT = f"""STRUCT<cve: STRUCT<id: STRING, sourceIdentifier: STRING, publishe
     configurations: ARRAY<STRUCT<nodes: ARRAY<STRUCT<
         cpeMatch: ARRAY<STRUCT<vulnerable: BOOLEAN, criteria: STRING>>>>>>>>"""
 
+_IS_RECORD_FILE = f"source IN ({listed([FEED, CHANGES])})"
 _YEAR_IN_FILE_NAME = r"(?<!\d)(20\d\d)(?!\d)[^/]*\z"
 FEED_YEAR = f"try_cast(regexp_extract(url, {literal(_YEAR_IN_FILE_NAME)}, 1) AS INT)"
 
 
-def verify_feeds(landed: DataFrame) -> DataFrame:
-    """The landed feed files, each compared with the size and hash in its manifest."""
-    return _with_manifest_verdict(landed.where(f"source = '{FEED}'"))
+class RecordFiles(NamedTuple):
+    """Written ``rows``: one per file, with its facts in ``file``, and one per CVE of each ``batch``."""
+
+    rows: DataFrame
+    batch: Sequence[str]
+
+    @property
+    def files(self) -> DataFrame:
+        return self.rows.where("position < 0").select(*BY_FILE, "file.*")
+
+    @property
+    def records(self) -> DataFrame:
+        """The one copy of each CVE that counts in each batch: the latest, then the last in the last file."""
+        return self.rows.where("position >= 0").drop("file")
+
+    def where(self, condition: str) -> RecordFiles:
+        """Those that meet a condition on the columns of ``batch``."""
+        return self._replace(rows=self.rows.where(condition))
+
 
+def stage_records(landed: Landed, batch: Sequence[str] = BY_FETCH) -> RecordFiles:
+    """Parse each landed feed and page once, and write what is kept of them record by record."""
+    return RecordFiles(landed.where(_IS_RECORD_FILE).staged(partial(_kept_rows, batch=batch)), batch)
 
-def parse_pages(landed: DataFrame) -> DataFrame:
+
+def all_records(files: DataFrame) -> DataFrame:
+    """One typed row per CVE of landed files, repeats included."""
+    return _typed(_pages(files).selectExpr(*BY_FILE, "posexplode(cves) AS (position, cve)"))
+
+
+def verify_feeds(digests: DataFrame) -> DataFrame:
+    """The feeds among the digests of landed files, each compared with the size and hash in its manifest."""
+    return _with_manifest_verdict(digests.where(f"source = '{FEED}'"))
+
+
+def _pages(files: DataFrame) -> DataFrame:
     """One row per file, with its ``cves``. It is a ``bad_file`` if unreadable, or a feed that fails its manifest."""
-    files = _with_manifest_verdict(landed.where(f"source IN ({listed([FEED, CHANGES])})"))
+    files = _with_manifest_verdict(with_digests(files.where(_IS_RECORD_FILE)))
     return compute_once(files, elements=json_list("text", "vulnerabilities", _ELEMENT)).selectExpr(
-        "path",
-        "source",
-        "fetched_at",
-        "url",
-        "actual_sha256 AS sha256",
-        f"elements IS NULL OR (source = '{FEED}' AND verdict <> 'ok') AS bad_file",
-        "coalesce(array_size(elements), 0) AS row_count",
+        *BY_FILE,
+        f"""struct(url, sha256, {CONTENT}, elements IS NULL OR (source = '{FEED}' AND verdict <> 'ok') AS bad_file,
+            coalesce(array_size(elements), 0) AS row_count) AS file""",
         "elements.cve AS cves",
     )
 
 
-def page_records(pages: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One typed row per CVE of the parsed pages. A file without any can be kept as a row with a null position."""
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    cves = pages.selectExpr("path", "source", "fetched_at", "bad_file", f"{explode}(cves) AS (position, cve)")
+def _kept_rows(files: DataFrame, batch: Sequence[str]) -> DataFrame:
+    """A null before each file's list becomes the file's own row, which competes with no other."""
+    listed_cves = "posexplode(concat(array(NULL), coalesce(cves, array()))) AS (place, cve)"
+    rows = _pages(files).selectExpr(*BY_FILE, "file", listed_cves).selectExpr(
+        *BY_FILE,
+        "place - 1 AS position",
+        "cve",
+        "IF(place = 0, file, NULL) AS file",
+        "IF(place = 0, path, NULL) AS own_path",
+        "cve.id AS id",
+        f"{iso_time('cve.lastModified')} AS version",
+    )
+    kept = latest_per_key(rows, ["id", *batch, "own_path"], ["version", "path", "position"])
+    return _typed(kept.drop("own_path", "id", "version"))
+
+
+def _typed(cves: DataFrame) -> DataFrame:
     cpe_matches = flattened(f"{flattened('cve.configurations.nodes')}.cpeMatch")
     return cves.selectExpr(
-        "path",
-        "position",
-        "source",
-        "fetched_at",
-        "bad_file",
+        "* EXCEPT (cve)",
         "cve.id AS cve_id",
         "cve.sourceIdentifier AS source_identifier",
         f"{iso_time('cve.published')} AS published",
@@ -93,8 +142,8 @@ def _with_manifest_verdict(files: DataFrame) -> DataFrame:
         "*",
         f"{size} AS expected_size",
         f"lower({value_of('sha256', pairs)}) AS expected_sha256",
-        "bigint(octet_length(text)) AS actual_size",
-        "sha2(text, 256) AS actual_sha256",
+        "bytes AS actual_size",
+        "sha256 AS actual_sha256",
     )
     verdict = first_that_applies(
         {

@@ -11,17 +11,23 @@ _INSTALL = "STRUCT<metadata: STRUCT<name: STRING, version: STRING>, requested: B
 
 
 def readable_reports(reports: DataFrame) -> DataFrame:
-    """``(asset, scanned_at, packages)`` for the reports that are complete JSON with an install list.
+    """``(asset, scanned_at, packages)`` for the reports that are complete JSON with an install list."""
+    return parse_reports(reports).where("is_readable").drop("is_readable")
+
+
+def parse_reports(reports: DataFrame) -> DataFrame:
+    """``(asset, scanned_at, packages, is_readable)`` for every report.
 
     Of a package listed twice, under any spelling, the first entry counts.
     """
-    parsed = compute_once(reports, install=json_list("report", "install", _INSTALL)).where("install IS NOT NULL")
+    parsed = compute_once(reports, install=json_list("report", "install", _INSTALL))
     usable = "filter(install, entry -> entry.metadata.name IS NOT NULL AND entry.metadata.version IS NOT NULL)"
     by_package = f"""sort_array(transform({usable}, (entry, place) -> named_struct(
         'package', {canonical_name("entry.metadata.name")}, 'place', place,
         'version', entry.metadata.version, 'requested', coalesce(entry.requested, false))))"""
     firsts = "filter(entries, (entry, i) -> i = 0 OR entry.package <> entries[i - 1].package)"
-    return parsed.selectExpr("asset", "scanned_at", f"{let('entries', by_package, firsts)} AS packages")
+    packages = let("entries", by_package, firsts)
+    return parsed.selectExpr("asset", "scanned_at", f"{packages} AS packages", "install IS NOT NULL AS is_readable")
 
 
 def report_packages(reports: DataFrame) -> DataFrame:

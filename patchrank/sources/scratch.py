@@ -33,14 +33,15 @@ def new_folder(spark: SparkSession) -> str:
     return f"{scope.path if scope else shared_folder(spark).rstrip('/')}/patchrank-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 
     Like a checkpoint this cuts the lineage. Being Parquet, the copy also lets later readers skip columns and tells
-    the planner its true size.
+    the planner its true size. Small row groups let many tasks read what one task wrote.
     """
     path = new_folder(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    layout = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").options(**layout).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,32 +7,37 @@
 
 Parquet folders cannot be updated in place, and a load must change its table and its log together. So a job writes
 new folders and then one commit file. Readers follow the highest commit and never see half a job; a job that stops
-early has changed nothing. Superseded folders are left for the operator's retention policy. One writer at a time is
-assumed, and a second is refused when it commits.
+early has changed nothing. Superseded folders stay until they are reclaimed. One writer at a time is assumed, and a
+second is refused when it commits.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from threading import RLock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patchrank.operators.relational import latest_per_key, merge_newer
-from patchrank.sources.folders import Folder
+from patchrank.sources.folders import Folder, OwnFolder
 from patchrank.sources.inputs import MissingTable, empty_table
+from patchrank.sources.keyed import Keyed, as_increment, increment_schema
 from patchrank.sources.scratch import new_folder
 
+# After a table's name, this names its version that is written but not published. Both share one folder.
+DRAFT = "@draft"
+
+_LAYOUT = 2
 _WHOLE = ""
 _PART_COLUMN = "part"
-_INCREMENT = "increment_no"
+# A folder is rewritten only together with later ones of at least this share of its size.
+_FOLD_SHARE = 0.25
+_SMALL_BYTES = 64 * 2**20
 
 
 class Warehouse:
@@ -42,12 +47,15 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root or new_folder(spark))
         self.lock = RLock()
+        self._made: dict[str, OwnFolder] = {}
         if commit_no is None:
             commit_no = int((self.folder.last_name("_commits/*.json") or "0").removesuffix(".json"))
         self.commit_no = commit_no
-        self._state = {"tables": {}, "marks": {}}
+        self._state = {"layout": _LAYOUT, "tables": {}, "marks": {}}
         if commit_no:
             self._state = json.loads(self.folder.read_text(_commit_file(commit_no)))
+        if self._state.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.folder.path} has the layout of another version; bootstrap a new warehouse")
 
     def has(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -72,14 +80,12 @@ class Warehouse:
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its parts. Increments that were merged into it are applied as it is read."""
-        table, paths = self._table(name), self.locations(name, parts)
-        schema = StructType.fromJson(table["schema"])
-        if not table.get("merged_by") or len(paths) < 2:
-            return _read(self.spark, paths, schema)
-        key, *versions = table["merged_by"]
-        increments = _read(self.spark, paths[1:], StructType([*schema]).add(_INCREMENT, "long"))
-        newest = latest_per_key(increments, [key], [*versions, _INCREMENT])
-        return merge_newer(_read(self.spark, paths[:1], schema), newest, key, versions)
+        schema, keyed = StructType.fromJson(self._table(name)["schema"]), self._keyed(name)
+        if keyed is None:
+            return _read(self.spark, self.locations(name, parts), schema)
+        first, *later = self.locations(name)
+        base = keyed.read_base(self.spark, Folder(self.spark, first).uri, schema)
+        return keyed.apply(base, _read(self.spark, later, increment_schema(schema))) if later else base
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         return self.read(name) if self.has(name) else empty_table(self.spark, schema)
@@ -88,35 +94,79 @@ class Warehouse:
         return Change(self)
 
     def compact(self, name: str, most_folders: int = 32) -> None:
-        """Rewrite an appended table as one folder once it has grown too many. Nothing may append meanwhile."""
-        if self.has(name) and len(self.locations(name)) > most_folders:
+        """Fold a table's newest folders into one, once there are too many or a keyed base is outweighed.
+
+        An older folder joins in only if it is not much larger than those after it. So a row is rewritten a logarithmic
+        number of times, and small increments never rewrite a large base. Nothing may add to the table meanwhile.
+        """
+        paths, keyed = self._paths(name), self._keyed(name)
+        if len(paths) <= (1 if keyed else most_folders):
+            return
+        sizes = [self.folder.size(path) for path in paths]
+        is_outweighed = keyed and sum(sizes[1:]) > max(sizes[0], _SMALL_BYTES)
+        if is_outweighed or len(paths) > most_folders:
+            first = 0 if is_outweighed else len(paths) - 2
+            while first and sum(sizes[first:]) >= _FOLD_SHARE * sizes[first - 1]:
+                first -= 1
             with self.change() as change:
-                change.replace(name, self.read(name))
+                change._fold(name, first)
 
     def superseded(self) -> list[str]:
         """The folders of the current tables that this commit does not use: old versions, pruned days, failed jobs.
 
         A running job's unpublished folders are among them, so act on the list only between jobs.
         """
-        unused = []
-        for name, table in self._state["tables"].items():
-            used = {path for paths in table["parts"].values() for path in paths}
-            partly_used = {path.rpartition("/")[0] for path in used}
-            for version in (f"{name}/{child}" for child in self.folder.names(name)):
-                unused += _part_folders(self.folder, version).values() if version in partly_used else [version]
-            unused = [path for path in unused if path not in used]
-        return sorted(self.folder / path for path in unused)
+        tables = filter(self.folder.has, {name.removesuffix(DRAFT) for name in self.names()})
+        versions = [f"{table}/{child}" for table in tables for child in self.folder.names(table)]
+        return sorted(self.folder / path for path in self._unused(versions))
+
+    def reclaim(self) -> list[str]:
+        """Remove the superseded folders that were written through this very object, and return them.
+
+        That keeps the storage of a long-lived process bounded. No other folder is ever removed: what earlier processes
+        left stays in ``superseded``. Call this between jobs, when nothing reads an older commit any more. A stop
+        halfway harms no table, since none uses these folders.
+        """
+        removed = self._unused(self._made)
+        for path in removed:
+            if path in self._made:
+                self._made[path].remove()
+                del self._made[path]
+            else:
+                version, _, part = path.rpartition("/")
+                self._made[version].remove(part)
+        return sorted(self.folder / path for path in removed)
 
     def _table(self, name: str) -> dict:
         if not self.has(name):
             raise MissingTable(f"there is no table {name} in {self.folder.path}")
         return self._state["tables"][name]
 
-    def _commit(self, writes: list[_Write], marks: dict[str, Any]) -> None:
+    def _paths(self, name: str) -> list[str]:
+        return self._table(name)["parts"].get(_WHOLE, []) if self.has(name) else []
+
+    def _keyed(self, name: str) -> Keyed | None:
+        return Keyed(*self._table(name)["keyed"]) if self.has(name) and self._table(name)["keyed"] else None
+
+    def _new_version(self, name: str) -> tuple[str, OwnFolder]:
+        folder = OwnFolder(self.spark, self.folder / name.removesuffix(DRAFT), prefix="")
+        version = f"{name.removesuffix(DRAFT)}/{folder.name}"
+        self._made[version] = folder
+        return version, folder
+
+    def _unused(self, versions: Collection[str]) -> list[str]:
+        """Those of some versions, or of their parts, that no table of this commit uses."""
+        used = {path for table in self._state["tables"].values() for paths in table["parts"].values() for path in paths}
+        partly_used, found = {path.rpartition("/")[0] for path in used}, []
+        for version in versions:
+            found += _part_folders(self.folder, version).values() if version in partly_used else [version]
+        return [path for path in found if path not in used]
+
+    def _commit(self, writes: list[Callable[[dict], None]], marks: dict[str, Any]) -> None:
         with self.lock:
             state = deepcopy(self._state)
             for write in writes:
-                write.apply_to(state["tables"])
+                write(state["tables"])
             state["marks"].update(marks)
             self.folder.create(_commit_file(self.commit_no + 1), json.dumps(state).encode())
             self._state, self.commit_no = state, self.commit_no + 1
@@ -127,7 +177,7 @@ class Change:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self._writes: list[_Write] = []
+        self._writes: list[Callable[[dict], None]] = []
         self._marks: dict[str, Any] = {}
 
     def __enter__(self) -> Change:
@@ -149,24 +199,29 @@ class Change:
         """Add rows to a table without touching its earlier files, and return them as read back."""
         return self._write_whole(name, rows, cleared=())
 
-    def merge(self, name: str, rows: DataFrame, key: str, versions: Sequence[str]) -> None:
+    def merge(self, name: str, rows: DataFrame, key: str, versions: Sequence[str]) -> DataFrame:
         """Add one row per key, to take the place of a stored one unless that has later ``versions``.
 
-        Only these rows are written, and no stored one is read. ``Warehouse.compact`` folds the increments in.
+        Only these rows are written, and no stored one is read. Returns them as read back.
         """
-        version = f"{name}/{uuid4().hex}"
-        numbered = rows.withColumn(_INCREMENT, F.lit(self.warehouse.commit_no + 1).cast("long"))
-        numbered.write.parquet(self.warehouse.folder / version)
-        self._writes.append(_Write(name, rows.schema.jsonValue(), (), {_WHOLE: version}, [key, *versions]))
+        return self._write_keyed(name, rows, key, versions)
+
+    def replace_groups(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Swap all stored rows of ``keys``, a table of one column, for the given ones, even where there are none.
+
+        Only these rows and keys are written, and no stored row is read. Returns the rows.
+        """
+        (key,) = keys.columns
+        return self._write_keyed(name, rows, key, (), keys)
 
     def write_parts(self, name: str, rows: DataFrame, by: str, clear: Collection[str] | None = None) -> None:
         """Empty the parts in ``clear``, by default all, and file the rows under the value of the expression ``by``.
 
         Other parts keep their files. Rebalancing merges small parts' files and spreads a large part over many tasks.
         """
-        version = f"{name}/{uuid4().hex}"
+        version, folder = self.warehouse._new_version(name)
         filed = rows.withColumn(_PART_COLUMN, F.expr(by)).hint("rebalance", _PART_COLUMN)
-        filed.write.partitionBy(_PART_COLUMN).parquet(self.warehouse.folder / version)
+        filed.write.partitionBy(_PART_COLUMN).parquet(folder.path)
         added = _part_folders(self.warehouse.folder, version)
         self._writes.append(_Write(name, rows.schema.jsonValue(), clear, added))
 
@@ -175,6 +230,10 @@ class Change:
         table = self.warehouse._table(name)
         self._writes.append(_Write(name, table["schema"], parts, {}))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Let a table take the place of another. No file moves."""
+        self._writes.append(lambda tables: tables.update({new_name: tables.pop(name)}))
+
     def mark(self, key: str, value: Any) -> None:
         self._marks[key] = value
 
@@ -184,11 +243,49 @@ class Change:
             self._writes, self._marks = [], {}
 
     def _write_whole(self, name: str, rows: DataFrame, cleared: Collection[str] | None) -> DataFrame:
-        version = f"{name}/{uuid4().hex}"
-        path = self.warehouse.folder / version
-        rows.write.parquet(path)
+        version, folder = self.warehouse._new_version(name)
+        rows.write.parquet(folder.path)
         self._writes.append(_Write(name, rows.schema.jsonValue(), cleared, {_WHOLE: version}))
-        return _read(self.warehouse.spark, [path], rows.schema)
+        return _read(self.warehouse.spark, [folder.path], rows.schema)
+
+    def _write_keyed(
+        self, name: str, rows: DataFrame, key: str, versions: Sequence[str], cleared: DataFrame | None = None
+    ) -> DataFrame:
+        warehouse = self.warehouse
+        if not warehouse._paths(name):
+            return self._write_base(name, rows, key, versions)
+        if warehouse._keyed(name) is None:
+            raise ValueError(f"{name} was written whole, and cannot change by key")
+        path = self._write_tail(name, as_increment(rows, warehouse.commit_no + 1, cleared))
+        return _read(warehouse.spark, [path], rows.schema) if cleared is None else rows
+
+    def _write_base(self, name: str, rows: DataFrame, key: str, versions: Sequence[str]) -> DataFrame:
+        spark, (version, folder) = self.warehouse.spark, self.warehouse._new_version(name)
+        keyed = Keyed(key, list(versions), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        keyed.write_base(rows, folder.uri)
+        self._writes.append(_Write(name, rows.schema.jsonValue(), None, {_WHOLE: version}, keyed))
+        return _read(spark, [folder.path], rows.schema)
+
+    def _write_tail(self, name: str, rows: DataFrame, first: int | None = None) -> str:
+        """Add a folder after a table's others, or in place of those from the ``first`` on."""
+        version, folder = self.warehouse._new_version(name)
+        rows.write.parquet(folder.path)
+
+        def add(tables: dict) -> None:
+            tables[name]["parts"][_WHOLE] = [*tables[name]["parts"][_WHOLE][:first], version]
+
+        self._writes.append(add)
+        return folder.path
+
+    def _fold(self, name: str, first: int) -> None:
+        warehouse, keyed = self.warehouse, self.warehouse._keyed(name)
+        schema, tail = StructType.fromJson(warehouse._table(name)["schema"]), warehouse.locations(name)[first:]
+        if keyed is None:
+            self._write_tail(name, _read(warehouse.spark, tail, schema), first)
+        elif first:
+            self._write_tail(name, keyed.standing(_read(warehouse.spark, tail, increment_schema(schema))), first)
+        else:
+            self._write_base(name, warehouse.read(name), keyed.key, keyed.versions)
 
 
 @dataclass(frozen=True)
@@ -199,14 +296,14 @@ class _Write:
     schema: dict
     cleared: Collection[str] | None
     added: dict[str, str]
-    merged_by: Sequence[str] = ()
+    keyed: Keyed | None = None
 
-    def apply_to(self, tables: dict) -> None:
+    def __call__(self, tables: dict) -> None:
         before = tables[self.name]["parts"] if self.name in tables and self.cleared is not None else {}
         parts = {part: paths for part, paths in before.items() if part not in self.cleared}
         for part, path in self.added.items():
             parts.setdefault(part, []).append(path)
-        tables[self.name] = {"schema": self.schema, "parts": parts, "merged_by": list(self.merged_by)}
+        tables[self.name] = {"schema": self.schema, "parts": parts, "keyed": self.keyed}
 
 
 def _part_folders(root: Folder, version: str) -> dict[str, str]:

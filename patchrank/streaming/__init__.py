@@ -1,5 +1,5 @@
 """Continuous forms of the loads.
 
 Nothing is ever too late for them, so they use no event-time watermark. Their state is the warehouse table itself,
-which each increment is added to without reading or rewriting what is stored.
+to which each increment is added without rewriting what is stored.
 """

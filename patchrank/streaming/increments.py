@@ -3,41 +3,75 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from patchrank.sources.inputs import read_input, stream_input
+from patchrank.sources.inputs import empty_table, read_input, stream_input
+from patchrank.sources.landing import Landed, LandedFolders, LandedRows, landing_folder, stream_landing
 from patchrank.sources.scratch import temporary_tables
 from patchrank.sources.warehouse import Change, Warehouse
 
+Apply = Callable[[Change, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream runs.
 
-    With an ``interval`` such as '5 minutes' it runs until stopped; without one it takes what is there and ends.
+    With an ``interval`` such as '5 minutes' it runs until stopped; without one it takes what is there and ends. With
+    ``reclaim`` it removes the folders that it wrote once they are folded into others.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    reclaim: bool = False
 
 
 def start_stream(
+    warehouse: Warehouse, data_dir: str, table: str, name: str, apply: Apply, options: StreamOptions
+) -> StreamingQuery:
+    """Feed the files of an input table to ``apply``, one commit per increment."""
+    waiting = read_input(warehouse.spark, data_dir, table)
+    arrivals = stream_input(warehouse.spark, data_dir, table, options.files_per_batch)
+    return _start(warehouse, arrivals, waiting, name, apply, options)
+
+
+def start_file_stream(
     warehouse: Warehouse,
     data_dir: str,
-    table: str,
+    sources: Collection[str],
     name: str,
-    apply: Callable[[Change, DataFrame], None],
+    refused_table: str,
+    apply: Callable[[Change, Landed], None],
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Feed the files of an input table to ``apply``, one commit per increment.
+    """Feed some sources' downloads to ``apply`` as they appear in the landing folder, or else in ``landed_files``.
 
-    Spark repeats the increment that it was in when it stopped. Its number is committed with its rows, which tells a
-    repeat from a first attempt.
+    ``apply`` must append the ``path`` of each file that it refuses to ``refused_table``.
     """
+    spark, landing = warehouse.spark, landing_folder(warehouse.spark, data_dir)
+
+    def to_files(change: Change, rows: DataFrame) -> None:
+        warehouse.compact(refused_table)
+        if landing:
+            refused = warehouse.read_or_empty(refused_table, "path STRING")
+            apply(change, LandedFolders.under(spark, landing, sources).arrived(rows, refused))
+        else:
+            apply(change, LandedRows(rows))
+
+    if not landing:
+        return start_stream(warehouse, data_dir, "landed_files", name, to_files, options)
+    arrivals = stream_landing(spark, landing, sources, options.files_per_batch)
+    return _start(warehouse, arrivals, LandedFolders.under(spark, landing, sources).names(), name, to_files, options)
+
+
+def _start(
+    warehouse: Warehouse, arrivals: DataFrame, waiting: DataFrame, name: str, apply: Apply, options: StreamOptions
+) -> StreamingQuery:
+    """Spark repeats the increment that it stopped in. Its number is committed with its rows, which tells a repeat."""
     progress = f"stream:{name}"
 
     def on_increment(rows: DataFrame, increment_no: int) -> None:
@@ -45,15 +79,16 @@ def start_stream(
             with temporary_tables(warehouse.spark), warehouse.change() as change:
                 apply(change, rows)
                 change.mark(progress, increment_no)
+            if options.reclaim:
+                warehouse.reclaim()
 
     # Without any file Spark starts no increment, but readers should still find the tables.
-    if warehouse.mark(progress) is None and (waiting := read_input(warehouse.spark, data_dir, table)).isEmpty():
-        on_increment(waiting, -1)
+    if warehouse.mark(progress) is None and waiting.isEmpty():
+        on_increment(empty_table(warehouse.spark, arrivals.schema.toNullable().toDDL()), -1)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
-        stream_input(warehouse.spark, data_dir, table, options.files_per_batch)
-        .writeStream.foreachBatch(on_increment)
+        arrivals.writeStream.foreachBatch(on_increment)
         .option("checkpointLocation", warehouse.folder / f"_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from patchrank.operators import gates
-from patchrank.operators.relational import latest_per_key
+from patchrank.operators.relational import latest_per_key, look_up
 from patchrank.sources import nvd
-from patchrank.sources.scratch import materialize
+from patchrank.sources.landing import Landed
 from patchrank.sources.warehouse import Change, Warehouse
-from patchrank.streaming.increments import StreamOptions, start_stream
+from patchrank.streaming.increments import StreamOptions, start_file_stream
 
 RECORDS = "streamed_records"
 REFUSED_FILES = "refused_record_files"
 
-_ONE_FILE = ("source", "path")
 # A total order on copies, which makes the merge independent of the order in which they arrive.
 _VERSION = ("last_modified", "loaded_at", "path")
 
@@ -23,14 +21,13 @@ _VERSION = ("last_modified", "loaded_at", "path")
 def stream_records(warehouse: Warehouse, data_dir: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep the newest version of each CVE, however late or often its files arrive. Each file is judged alone."""
 
-    def apply(change: Change, landed: DataFrame) -> None:
+    def apply(change: Change, landed: Landed) -> None:
         warehouse.compact(RECORDS)
-        warehouse.compact(REFUSED_FILES)
-        pages = materialize(nvd.parse_pages(landed))
-        verdicts = gates.validate_nvd(pages, _ONE_FILE).selectExpr("*", f"{gates.refusal_reason(nvd.FEED)} AS reason")
+        staged = nvd.stage_records(landed, nvd.BY_FILE)
+        verdicts = gates.validate_nvd(staged).selectExpr("*", f"{gates.refusal_reason(nvd.FEED)} AS reason")
         refused = change.append(REFUSED_FILES, verdicts.where("NOT accepted"))
-        copies = nvd.page_records(pages.join(refused, "path", "left_anti"))
-        newest = latest_per_key(copies, ["cve_id"], [*_VERSION, "position"]).select(*nvd.RECORD_COLUMNS, "path")
+        copies = look_up(staged.records, refused.select("path"), ["path"], "left_anti")
+        newest = latest_per_key(copies, ["cve_id"], _VERSION).select(*nvd.RECORD_COLUMNS, "path")
         change.merge(RECORDS, newest, "cve_id", _VERSION)
 
-    return start_stream(warehouse, data_dir, "landed_files", "records", apply, options)
+    return start_file_stream(warehouse, data_dir, (nvd.FEED, nvd.CHANGES), "records", REFUSED_FILES, apply, options)

@@ -1,8 +1,10 @@
 import os
+from datetime import datetime
 
 import pytest
 
 from patchrank.session import build_session
+from patchrank.sources import landing
 from patchrank.sources.warehouse import Warehouse
 from tests.support.tables import write_inputs
 
@@ -37,6 +39,32 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every DataFrame that gets written."""
+    tables, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: tables.append(rows) or writer(rows)))
+    return tables
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The batches of a landing folder of which a file gets hashed or scanned."""
+    batches = set()
+
+    def watched(read):
+        def read_and_note(spark, paths, *options):
+            batches.update(datetime.fromisoformat(path.split("/landing/")[1].split("/")[1]) for path in paths)
+            return read(spark, paths, *options)
+
+        return read_and_note
+
+    for name in ("file_digests", "numbered_lines"):
+        monkeypatch.setattr(landing, name, watched(getattr(landing, name)))
+    return batches
+
+
 @pytest.fixture
 def inputs(spark, tmp_path_factory):
     """Makes a new input folder from rows given by table."""

@@ -9,11 +9,12 @@ from functools import cache, cached_property
 from operator import itemgetter
 from pathlib import Path
 
-from patchrank.plans.tables import DERIVED_TABLES
+from patchrank.plans.selection import DERIVED_TABLES
 from patchrank.queries import sql
 from patchrank.schemas import CONTRACTS
 from tests.support.plain_feeds import NOW, PlainFeeds, PlainSync, grouped, pick
 from tests.support.plain_fleet import PlainFleet
+from tests.support.plain_operation import PlainOperation
 from tests.support.tables import as_arrow, run_sql
 
 
@@ -23,7 +24,7 @@ def declared_types(name: str) -> dict[str, str]:
     return dict(column.split() for column in re.split(r",\s", declared["columns"][name]))
 
 
-class Expected:
+class Expected(PlainOperation):
     def __init__(self, inputs: dict[str, list[dict]]) -> None:
         tables = {name: as_arrow(name, rows) for name, rows in inputs.items()}
         self.inputs = {name: table.to_pylist() for name, table in tables.items()}
@@ -108,10 +109,13 @@ class Expected:
             for source, good, tried, job in outcomes
         ]
 
+    @cached_property
+    def rescan_fleet(self):
+        return [row | {"change": "added", "cause": "registry"} for row in self.rows("scan_dependencies")]
+
     @cached_property
     def daily_run(self):
-        loaded = {"kev_entries": self.feeds.ingest_kev, "epss_scores": self.feeds.ingest_epss}
-        after = Expected(self.inputs | loaded | {"nvd_records": self.feeds.whole_records(self.feeds.synced[0])})
+        after = Expected(self.after_loading())
         previous = {row["cve_id"]: row["priority_rank"] for row in self.rows("cve_priorities")}
         return [
             pick(row, "cve_id priority_rank ssvc_decision remediation in_kev epss")

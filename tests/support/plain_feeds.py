@@ -82,8 +82,8 @@ def key_values(pairs) -> dict:
 
 
 class PlainFeeds:
-    def __init__(self, inputs: dict[str, list[dict]]) -> None:
-        self.inputs = inputs
+    def __init__(self, inputs: dict[str, list[dict]], min_score_rows: int = 20) -> None:
+        self.inputs, self.min_score_rows = inputs, min_score_rows
 
     def files(self, *sources: str) -> list[dict]:
         chosen = (file for file in self.inputs["landed_files"] if file["source"] in sources)
@@ -218,7 +218,7 @@ class PlainFeeds:
                 "bad_scores": sum(row["epss"] is None or not 0 <= row["epss"] <= 1 for row in rows),
                 "bad_percentiles": sum(not 0 <= (row["percentile"] or 0) <= 1 for row in rows),
             }
-            accepted = len(days) == 1 and not any(faults.values()) and len(rows) >= 20
+            accepted = len(days) == 1 and not any(faults.values()) and len(rows) >= self.min_score_rows
             batch = {"fetched_at": fetched_at, "score_date": days.pop() if len(days) == 1 else None}
             verdicts.append(batch | {"files": len(files), "row_count": len(rows), "accepted": accepted} | faults)
         return verdicts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from patchrank.queries import sql
 from patchrank.sources.inputs import SCHEMAS
 from patchrank.sources.warehouse import Warehouse
+from tests.support.builders import landed
 
 
 def as_arrow(name: str, rows: list[dict]) -> pyarrow.Table:
@@ -30,6 +32,23 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, *files: dict, zipped: bool = False) -> str:
+    """Put rows of landed_files into an input folder's landing folder."""
+    for file in files:
+        path, content = folder / "landing" / file["path"], file["text"].encode()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        if file.get("manifest"):
+            path.with_suffix(".meta").write_bytes(file["manifest"].encode())
+        Path(f"{path}.gz" if zipped else path).write_bytes(gzip.compress(content) if zipped else content)
+    return str(folder)
+
+
+def named_for_folder(files: list[dict]) -> list[dict]:
+    """Rows of landed_files under names from which a landing folder can tell their source, time and day."""
+    names = [f"{number}_{file.get('requested_day')}.txt" for number, file in enumerate(files)]
+    return [file | landed(file["source"], file["fetched_at"], file["text"], name) for file, name in zip(files, names)]
+
+
 def read_inputs(data_dir: str) -> dict[str, list[dict]]:
     return {name: pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in SCHEMAS}
 

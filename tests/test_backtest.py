@@ -133,21 +133,22 @@ def test_one_date_may_have_tens_of_thousands_of_exploited_cves(spark):
     assert ranks.where("rank = int(cve_id) + 1 AND candidates = 120000").count() == 40_000
 
 
-def test_carry_over_equals_patching_date_by_date(crowd):
+@pytest.mark.parametrize(("budget", "most_shortlisted"), [(600, 10**6), (600, 2000), (600, 1), (7, 10**6)])
+def test_carry_over_equals_patching_date_by_date(crowd, budget, most_shortlisted):
     strategies, expected = [BY_NAME["random"], BY_NAME["priority"]], []
     for strategy in strategies:
         patched = set()
         ordered = rows_of(by_plain_window(crowd, strategy).orderBy("decision_date", "rank"))
         for day, rows in grouped(ordered, "decision_date").items():
             waiting = [row["cve_id"] for row in rows if row["cve_id"] not in patched]
-            patched.update(waiting[:600])
+            patched.update(waiting[:budget])
             caught = [row["cve_id"] in patched for row in rows if row["exploited"]]
-            expected.append((strategy.name, day, len(waiting[:600]), len(waiting[600:]), len(caught), sum(caught)))
-    assert {row[2] == 600 for row in expected} == {True, False}
-    assert values(carry_over(crowd, strategies, budget=600)) == sorted(expected, key=repr)
+            work = len(waiting[:budget]), len(waiting[budget:])
+            expected.append((strategy.name, day, *work, len(caught), sum(caught)))
+    assert {row[2] == budget for row in expected} == {True, budget < 600}
+    assert values(carry_over(crowd, strategies, budget, most_shortlisted)) == sorted(expected, key=repr)
 
 
-def test_a_budget_too_large_to_carry_over_is_refused(crowd, monkeypatch):
-    monkeypatch.setattr("patchrank.operators.carry_over.MOST_SHORTLISTED", 1000)
-    with pytest.raises(ValueError, match="too large"):
-        carry_over(crowd, STRATEGIES, budget=600)
+def test_a_small_budget_writes_only_a_small_share_of_the_candidates(crowd, written):
+    carry_over(crowd, STRATEGIES, budget=5)
+    assert 0 < max(rows.count() for rows in written) < 0.05 * crowd.count() * len(STRATEGIES)

@@ -57,7 +57,7 @@ def test_first_use_needs_nothing_but_landed_files(spark, warehouse, tmp_path, ca
 
     status, output = run("bootstrap", "--feed-years", "2024", "--out", str(tmp_path / "site"))
     assert status == 0 and "skipped" in output
-    assert values(spark.read.json(str(tmp_path / "site" / "priorities")), "cve_id") == [(b.cve(1),)]
+    assert values(spark.read.json(str(tmp_path / "site" / "priorities.jsonl")), "cve_id") == [(b.cve(1),)]
 
 
 @pytest.mark.parametrize(
@@ -80,6 +80,16 @@ def test_a_refused_batch_gives_a_failing_status(command):
     assert status == 1 and "failed: kev: 0 loaded, 1 failed" in output
 
 
+def test_a_refusal_stops_failing_the_command_once_a_later_fetch_has_loaded(spark, warehouse, inputs, capsys):
+    def status(*landed: dict) -> int:
+        folders = ["--input", inputs(landed_files=list(landed)), "--warehouse", warehouse.folder.path]
+        return cli.main(["ingest", "kev", *folders], spark)
+
+    refused, sound = b.catalog(at(15), []), b.catalog(at(16), [b.catalog_entry(1)])
+    assert [status(refused), status(), status(refused, sound)] == [1, 1, 0]
+    assert capsys.readouterr().out.endswith("kev: 1 loaded, 1 failed\n")
+
+
 def test_a_small_score_day_is_refused_unless_the_floor_is_lowered(command):
     assert "loaded" not in command("backfill", "--since", "2025-08-01")[1]
     assert "loaded" in command("backfill", "--since", "2025-08-01", "--min-score-rows", "20")[1]

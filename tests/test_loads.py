@@ -11,7 +11,7 @@ from patchrank.plans.tables import Tables
 from patchrank.sources import landing
 from tests.support import builders as b
 from tests.support.builders import at
-from tests.support.tables import as_arrow, assert_same_rows, reopened, rows_of, values
+from tests.support.tables import as_arrow, assert_same_rows, land, reopened, rows_of, values
 
 NOW = at(20, 18)
 
@@ -144,6 +144,16 @@ def test_a_failed_year_keeps_the_rebuild_open_until_it_is_fetched_again(warehous
     assert (load_nvd.sync(warehouse, data_dir, at(16, 18), needed).mode, warehouse.commit_no) == ("api", commit_no)
 
 
+def test_a_rebuild_completes_after_the_loaded_years_have_left_the_input(warehouse, inputs):
+    needed = load_nvd.FeedOptions(needed_years=(2024, 2025))
+    refused = b.feed(at(15), 2024, [b.change(1, at(1))]) | {"manifest": "size:1\nsha256:0"}
+    sound, mended = b.feed(at(15, 13), 2025, [b.change(2, at(14))]), b.feed(at(17), 2024, [b.change(1, at(1))])
+    days = [[refused, sound], [], [mended]]
+    runs = [load_nvd.sync(warehouse, inputs(landed_files=new), at(day, 18), needed) for day, new in enumerate(days, 15)]
+    assert [run.problem for run in runs] == ["refused feed for 2024", "refused feed for 2024", None]
+    assert values(warehouse.read("nvd_syncs"), "mode", "covered_until", "cve_count") == [("feeds", at(14), 2)]
+
+
 def test_loading_some_years_of_a_batch_leaves_the_others_pending(warehouse, inputs):
     data_dir = inputs(landed_files=[b.feed(at(15), year, [b.change(year, at(14))]) for year in (2024, 2025)])
     assert load_nvd.sync(warehouse, data_dir, NOW, load_nvd.FeedOptions(years=[2024])).mode == "years"
@@ -187,24 +197,18 @@ def test_a_refused_day_loads_once_its_floor_or_file_is_corrected_and_a_late_file
     assert warehouse.read("load_log").count() == 3
 
 
-def test_a_load_opens_no_file_of_a_settled_batch_and_a_ranking_only_the_last_day(warehouse, tmp_path, monkeypatch):
-    def land(file: dict) -> None:
-        (tmp_path / "landing" / file["path"]).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / "landing" / file["path"]).write_text(file["text"])
-
+def test_a_load_opens_no_file_of_a_settled_batch_and_a_ranking_only_the_last_day(warehouse, tmp_path, opened):
     def load() -> list[str | None]:
         return [verdict.reason for verdict in load_epss.load_epss(warehouse, str(tmp_path), min_rows=20)]
 
     later = b.score_file(at(16), date(2025, 9, 16))
-    land(b.score_file(at(15), date(2025, 9, 15)))
-    land(later | {"text": ""})
+    land(tmp_path, b.score_file(at(15), date(2025, 9, 15)), later | {"text": ""})
     assert load() == [None, "bad_files"]
 
-    opened, texts = set(), landing._texts
-    monkeypatch.setattr(landing, "_texts", lambda *arguments: opened.update(arguments[1]) or texts(*arguments))
-    land(later)
+    opened.clear()
+    land(tmp_path, later)
     assert load() == [None, None]
-    assert opened == {f"{tmp_path}/landing/epss/2025-09-16T1200"}
+    assert opened == {at(16)}
     assert {file.split("/")[-2] for file in Tables.loaded(warehouse).latest_scores.inputFiles()} == {"part=2025-09-16"}
 
 
@@ -259,8 +263,8 @@ def test_a_folder_of_plain_and_gzipped_files_reads_as_the_landed_table(spark, tm
     for path, content in contents.items():
         (tmp_path / "landing" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / path).write_bytes(content)
-    landed = Tables(spark, str(tmp_path)).landed(*landing.LANDED_SOURCES)
+    landed = Tables(spark, str(tmp_path)).landed(*landing.LANDED_SOURCES).staged(lambda files: files)
     assert_same_rows(rows_of(landed), as_arrow("landed_files", files).to_pylist())
 
-    flat = landing.read_batch_folder(spark, str((tmp_path / "landing" / feed["path"]).parent), "nvd_feed", at(17))
-    assert values(flat, "url", "text", "manifest") == [(feed["url"], feed["text"], feed["manifest"])]
+    flat = landing.LandedFolders.flat(spark, str((tmp_path / "landing" / feed["path"]).parent), "nvd_feed", at(17))
+    assert values(flat.readable(), "url", "text", "manifest") == [(feed["url"], feed["text"], feed["manifest"])]

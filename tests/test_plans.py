@@ -7,7 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from patchrank.operators.relational import look_up
-from patchrank.plans.tables import DERIVED_TABLES, Tables
+from patchrank.plans.selection import DERIVED_TABLES
+from patchrank.plans.tables import Tables
 from patchrank.queries import backtest, cves
 from tests.support.odd_inputs import odd_inputs
 from tests.support.tables import settings_of
@@ -25,15 +26,6 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture
-def written(spark, monkeypatch):
-    """Every DataFrame that gets written."""
-    tables, frame = [], type(spark.range(0))
-    writer = frame.write.fget
-    monkeypatch.setattr(frame, "write", property(lambda rows: tables.append(rows) or writer(rows)))
-    return tables
-
-
 def test_no_derived_table_needs_python_all_pairs_or_a_single_task_window(spark, sample_dir, written):
     tables = Tables(spark, sample_dir)
     results = [getattr(tables, name) for name in (*DERIVED_TABLES, "status", "recent_kev", "ticket_actions")]
@@ -73,6 +65,29 @@ def test_the_scores_are_joined_to_the_cves_once(spark, inputs, written, query):
     assert sum("epss_scores.parquet" in plan and "published_on" in plan for plan in plans) == 1
 
 
+@pytest.mark.parametrize("by_version", [True, False])
+def test_increments_are_applied_without_moving_or_sorting_the_base(spark, warehouse, by_version):
+    for version, size in enumerate([1000, 20, 10]):
+        rows = spark.range(size).selectExpr("id", f"{version} AS version")
+        with warehouse.change() as change:
+            if by_version:
+                change.merge("wide", rows, "id", ["version"])
+            else:
+                change.replace_groups("wide", rows, rows.select("id"))
+    table = warehouse.read("wide")
+    tree = plan_of(table).split("\n\n")[0].splitlines()[1:]
+    nodes = [(re.search("[A-Z]", line).start(), line) for line in tree]
+    bases = [place for place, line in enumerate(tree) if "spark_catalog" in line]
+    assert bases and plan_of(table).count("Bucketed: true") == len(bases)
+    for place in bases:
+        depth = nodes[place][0]
+        for indent, line in reversed(nodes[:place]):
+            assert indent >= depth or not re.search("Exchange|Sort ", line)
+            depth = min(depth, indent)
+    assert sorted(table.groupBy("version").count().collect()) == [(0, 980), (1, 10), (2, 10)]
+    assert not spark.catalog.listTables(pattern="patchrank_*")
+
+
 def test_a_hot_key_joined_to_its_own_summary_is_split_over_tasks(spark):
     rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, -1) AS key", "md5(string(id)) AS value")
     joined = look_up(rows, rows.groupBy("key").count(), ["key"]).selectExpr("max(value)", "sum(count)")

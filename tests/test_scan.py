@@ -1,7 +1,12 @@
+from datetime import timedelta
+
 from patchrank.plans import scan
+from patchrank.sources import advisories, resolver
 from tests.support import builders as b
 from tests.support.builders import at
-from tests.support.tables import values
+from tests.support.expected import Expected
+from tests.support.odd_inputs import odd_inputs
+from tests.support.tables import assert_same_rows, rows_of, values
 
 
 def test_a_second_scan_replaces_keeps_and_removes_assets(warehouse, inputs):
@@ -46,3 +51,66 @@ def test_a_second_scan_replaces_keeps_and_removes_assets(warehouse, inputs):
     assert values(warehouse.read("refused_assets")) == [(9, "mistyped", "impact")]
     failed = warehouse.read("asset_scan_status").where("status <> 'ok'")
     assert values(failed, "asset", "status", "inventory_at") == [("failing", "resolver_failed", at(10))]
+
+
+def test_a_scan_parses_only_new_documents_and_writes_only_the_assets_that_differ(spark, warehouse, inputs, monkeypatch):
+    parsed = []
+    for module, name in ((advisories, "parse_advisories"), (resolver, "parse_reports")):
+        monkeypatch.setattr(module, name, lambda rows, parse=getattr(module, name): parsed.append(rows) or parse(rows))
+    versions = {"old": "1", "recent": "3", "newest": "5"}
+    tables = {
+        "asset_registry": [b.asset(number, name) for number, name in enumerate(versions)],
+        "requirement_files": [b.requirement_file(name) for name in versions],
+        "resolver_reports": [b.report(name, at(10), {"webkit": one}) for name, one in versions.items()],
+        "advisory_docs": [b.flaw(1, "webkit", "2"), b.flaw(2, "webkit", "9")],
+    }
+
+    def rescan(**added: list[dict]) -> tuple:
+        """The keys of the parsed documents, those written to each table, and the changes."""
+        tables.update({name: tables[name] + rows for name, rows in added.items()})
+        before = {folder for name in warehouse.names() for folder in warehouse.locations(name)}
+        parsed.clear()
+        changes = scan.scan_dependencies(warehouse, inputs(**tables)).changes
+        new = {name: set(warehouse.locations(name)) - before for name in warehouse.names()}
+        keys = {name: {row[0] for row in spark.read.parquet(*new[name]).collect()} for name in new if new[name]}
+        return {row[0] for rows in parsed for row in rows.collect()}, keys, values(changes, "asset", "change", "cause")
+
+    # A made-up fetch that was cut off.
+    broken = b.advisory("GHSA-2", at(15), modified="2") | {"doc": "{"}
+    tables["advisory_docs"].append(broken)
+    tables["resolver_reports"].append(b.report("old", at(11), None))
+    scan.scan_dependencies(warehouse, inputs(**tables))
+    commit_no = warehouse.commit_no
+    assert rescan(advisory_docs=[b.flaw(1, "webkit", "8") | {"fetched_at": at(15)}]) == (set(), {}, [])
+    assert warehouse.commit_no == commit_no
+
+    per_asset = (scan.ASSETS, scan.PACKAGES, scan.FLAWS, scan.STATUS, scan.FLAW_CHANGES)
+    assert rescan(resolver_reports=[b.report("newest", at(12), {"webkit": "9"})]) == (
+        {"newest"},
+        dict.fromkeys(per_asset, {"newest"}),
+        [("newest", "removed", "report")],
+    )
+    assert rescan(advisory_docs=[b.flaw(1, "webkit", "2") | b.advisory("GHSA-1", at(16), modified="withdrawn")]) == (
+        {"GHSA-1"},
+        {scan.ADVISORIES: {"GHSA-1"}, scan.FLAWS: {"old"}, scan.FLAW_CHANGES: {"old"}},
+        [("old", "removed", "advisory")],
+    )
+
+
+def test_the_stored_fleet_equals_a_full_scan_while_every_input_changes(warehouse, inputs):
+    whole, other = odd_inputs(7), odd_inputs(8)
+    registries = [whole["asset_registry"][3:], other["asset_registry"][:6] + whole["asset_registry"][9:]]
+    steps = [(20, whole, registries[0]), (50, whole, registries[1]), (500, other, registries[0])]
+    for hours, trees, registry in steps:
+        now = at(1) + timedelta(hours=hours)
+        tables = whole | {"asset_registry": registry, "requirement_files": trees["requirement_files"]}
+        scan.scan_dependencies(warehouse, inputs(**tables), now)
+        seen = {
+            "resolver_reports": [row for row in whole["resolver_reports"] if row["scanned_at"] <= now],
+            "advisory_docs": [row for row in whole["advisory_docs"] if row["fetched_at"] <= now],
+        }
+        expected = Expected(tables | seen)
+        queries = {scan.ADVISORIES: "refresh_advisories", scan.FLAWS: "scan_dependencies"}
+        for name in (scan.ASSETS, scan.PACKAGES, scan.STATUS, *queries):
+            rows = expected.rows(queries.get(name, name))
+            assert_same_rows(rows_of(warehouse.read(name).select(*rows[0])), rows)

@@ -1,5 +1,6 @@
 """Streams cut into pieces, delivered out of order, stopped and restarted."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -8,13 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patchrank.queries import streams
+from patchrank.sources.landing import LANDED_SOURCES
 from patchrank.sources.warehouse import Change, Warehouse
-from patchrank.streaming import records, scores
+from patchrank.streaming import records, scores, warnings
 from patchrank.streaming.increments import StreamOptions
 from tests.support import builders as b
 from tests.support.expected import Expected
 from tests.support.odd_inputs import odd_inputs
-from tests.support.tables import as_arrow, assert_same_rows, reopened, rows_of, values
+from tests.support.plain_feeds import PlainFeeds
+from tests.support.tables import (
+    as_arrow,
+    assert_same_rows,
+    land,
+    named_for_folder,
+    reopened,
+    rows_of,
+    values,
+    write_inputs,
+)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +84,37 @@ def test_an_increment_leaves_the_stored_records_untouched(spark, warehouse, tmp_
     assert values(stored.groupBy("last_modified").count()) == [(b.at(15), 1), (b.at(16), 40)]
 
 
+@pytest.mark.parametrize(
+    ("query", "refusals"),
+    [(streams.stream_nvd_pages, records.REFUSED_FILES), (streams.stream_exploit_warnings, warnings.REFUSED_FILES)],
+)
+def test_each_download_in_a_landing_folder_is_taken_once_across_restarts(spark, tmp_path, monkeypatch, query, refusals):
+    def run():
+        return query(spark, str(tmp_path), str(tmp_path / "warehouse"), StreamOptions(reclaim=True))
+
+    inputs = odd_inputs(2)
+    files = named_for_folder([*inputs.pop("landed_files"), b.landed("nvd_api", b.at(20), "")])
+    expected, files = Expected(inputs | {"landed_files": files}), Random(1).sample(files, len(files))
+    write_inputs(tmp_path, **inputs)
+    land(tmp_path, b.page(b.at(21), [b.change(999, b.at(21))]) | {"path": "nvd_api/.still-downloading/page.json"})
+    assert run().isEmpty()
+
+    land(tmp_path, *files[::2])
+    commit = Change.commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Change, "commit", lambda change: commit(change) or 1 / 0)
+        run()
+    land(tmp_path, *files[1::2], zipped=True)
+    for archive in tmp_path.rglob("*.gz"):
+        os.utime(archive, (1e9, 1e9))
+    assert_same_rows(rows_of(run()), expected.rows(query.__name__))
+
+    sources = ("nvd_feed", "nvd_api") if query is streams.stream_nvd_pages else LANDED_SOURCES
+    alone = [PlainFeeds({"landed_files": [file], "kev_entries": []}, 1) for file in expected.feeds.files(*sources)]
+    refused = [(one.files(*sources)[0]["path"],) for one in alone if not any(map(one.accepted, sources))]
+    assert values(Warehouse(spark, str(tmp_path / "warehouse")).read(refusals), "path") == sorted(refused, key=repr)
+
+
 def test_score_rows(deliver, expected):
     warehouse = deliver(streams.stream_epss_days, "epss_scores")
     assert_same_rows(rows_of(warehouse.read(scores.HISTORY)), expected.rows("epss_history"))

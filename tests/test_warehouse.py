@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from patchrank.sources.folders import OwnFolder
 from patchrank.sources.inputs import MissingTable, literal_table
 from patchrank.sources.scratch import materialize, shared_folder, temporary_tables
 from patchrank.sources.warehouse import Warehouse
@@ -64,6 +65,46 @@ def test_merged_increments_replace_equal_and_older_versions_before_and_after_com
     assert (len(warehouse.locations("notes")), values(warehouse.read("notes"))) == (1, expected)
 
 
+def test_small_increments_are_folded_together_and_never_into_a_large_base(spark, warehouse):
+    def replace(rows, *keys: int) -> None:
+        with warehouse.change() as change:
+            change.replace_groups("lists", rows, literal_table(spark, "key BIGINT", zip(keys)))
+        warehouse.compact("lists", most_folders=3)
+
+    replace(spark.range(20_000).selectExpr("id div 2 AS key", "md5(string(id)) AS item"))
+    base = warehouse.locations("lists")
+    for rows, keys in [([(1, "a"), (1, "b")], (1, 2)), ([(3, "c")], (3,)), ([(1, "d")], (1, 3)), ([(3, "e")], (3,))]:
+        replace(literal_table(spark, "key BIGINT, item STRING", rows), *keys)
+    assert (warehouse.locations("lists")[:1], len(warehouse.locations("lists"))) == (base, 3)
+    stored = reopened(warehouse).read("lists")
+    assert (stored.count(), values(stored.where("key BETWEEN 1 AND 3"))) == (19_996, [(1, "d"), (3, "e")])
+
+
+def test_reclaiming_removes_only_unused_folders_that_the_same_object_wrote(spark, warehouse, monkeypatch):
+    def write(into: Warehouse) -> list[str]:
+        with into.change() as change:
+            change.replace("whole", spark.range(1))
+            change.write_parts("parts", spark.range(2), by="id")
+        return sorted(into.locations("parts") + into.locations("whole"))
+
+    earlier, later = write(warehouse), reopened(warehouse)
+    own, (dropped, *current) = write(later), write(later)
+    with later.change() as change:
+        change.drop_parts("parts", ["0"])
+    foreign = Path(later.folder / "whole/notes")
+    foreign.mkdir()
+
+    remove = OwnFolder.remove
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(OwnFolder, "remove", lambda *arguments: remove(*arguments) or 1 / 0)
+        later.reclaim()
+    assert values(reopened(later).read("whole")) == [(0,)]
+    assert later.reclaim() == sorted([str(Path(own[0]).parent), own[-1], dropped]) and later.reclaim() == []
+    assert not any(Path(folder).exists() for folder in [*own, dropped])
+    assert later.superseded() == sorted([str(Path(earlier[0]).parent), earlier[-1], str(foreign)])
+    assert values(reopened(later).read("parts")) == [(1,)] and all(Path(folder).is_dir() for folder in current)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def file_of(table) -> Path:
         return Path(table.inputFiles()[0].removeprefix("file://"))
