@@ -5,31 +5,43 @@ term's greatest weight and, for negative query weights, its least. Summed over a
 score in the block. A query visits the blocks from the highest bound down, scores each through its forward index, and
 stops once a bound is below its k-th best score. Pruning pays where neighbouring ids hold similar vectors.
 
-The index is cut into segments and the queries into batches, both of bounded size. A task searches one segment for one
-batch, so neither side is broadcast or passes through one machine.
+The index is cut into segments of bounded size, which have such bounds too. A query goes to its most promising segment
+first, and then, with its k-th score from there, only to those whose bound reaches that score. A task searches one
+segment for one batch of queries, so neither side is broadcast or passes through one machine.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from patchrank.llm.batches import list_values, prepare_workers
+from patchrank.llm.batches import as_lists, list_values, offsets_of, prepare_workers
 from patchrank.operators.ordering import with_rank
+from patchrank.operators.relational import look_up
+from patchrank.sources.scratch import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min
+# Scores of this size or more are held as this, with their sign.
+_TOO_LARGE = np.iinfo(np.int64).max
 _QUERIES_IN_STEP = 256
 _MIN_SEGMENT_BLOCKS = 16
 
 
 def quantize(vector: str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null for a vector that is null or holds a null, NaN or infinity."""
+    """``floor(scale * x)`` for each component; null for a vector that is null or holds a null, NaN or infinity.
+
+    The weights stay doubles, which hold them exactly however large they are.
+    """
     is_finite = f"forall({vector}, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
-    return F.expr(f"IF({is_finite}, transform({vector}, x -> floor({scale} * double(x))), NULL)")
+    whole = f"IF(abs(x) < {2**53 // scale}, double(floor({scale} * double(x))), {scale} * double(x))"
+    return F.expr(f"IF({is_finite}, transform({vector}, x -> {whole}), NULL)")
 
 
 def top_k(
@@ -42,49 +54,56 @@ def top_k(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest scores, or all if there are fewer.
 
-    Both tables have ``vec_id`` and ``weights``. With ``skip_own``, a query never finds the vector of its own id. Ties
-    go to the smaller id. ``max_rows`` bounds a segment and, on average, a batch.
+    Both tables have ``vec_id`` and ``weights``, whole numbers as integers or doubles. With ``skip_own``, a query never
+    finds the vector of its own id. Ties go to the smaller id. ``max_rows`` bounds a segment and, on average, a batch.
 
+    Weights may be of any size and scores are exact; only one that is returned and does not fit a BIGINT is an error.
     Short and empty vectors count as filled up with zeros. A row takes no part if its id, its vector or a weight is
-    null, or if its score with itself would not fit 63 bits. Of rows with one id, the greatest vector counts. If either
-    table is empty, so is the result. Other columns are ignored.
+    null. Of rows with one id, the greatest vector counts. If either table is empty, so is the result. Other columns
+    are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     prepare_workers(spark)
-    index, queries = with_rank(_searchable(vectors), ["vec_id"], "place"), _searchable(queries)
+    index = with_rank(_searchable(vectors), ["vec_id"], "place")
+    queries = materialize(_searchable(queries).toDF("query_id", "query_weights"))
     indexed, tasks = index.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
     segment_rows = min(max_rows, max(ceil(indexed / tasks), _MIN_SEGMENT_BLOCKS * block_size))
-    segments, batches = max(1, ceil(indexed / segment_rows)), max(1, ceil(queries.count() / max_rows))
-
-    tiled_index = index.selectExpr(
-        f"(place - 1) div {segment_rows} AS segment",
-        f"explode(sequence(0L, {batches - 1})) AS batch",
-        "vec_id",
-        "weights",
-    )
-    tiled_queries = queries.selectExpr(
-        f"explode(sequence(0L, {segments - 1})) AS segment",
-        f"pmod(xxhash64(vec_id), {batches}) AS batch",
-        "vec_id AS query_id",
-        "weights AS query_weights",
-    )
-
-    def search_tile(batch: pa.Table, segment: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if len(batch) and len(segment):
-            segment = segment.sort_by("vec_id")
-            blocks = BlockIndex(segment["vec_id"].to_numpy(), _matrix(segment["weights"]), block_size)
-            for first in range(0, len(batch), _QUERIES_IN_STEP):
-                step = batch.slice(first, _QUERIES_IN_STEP)
-                found.append(blocks.search(step["query_id"].to_numpy(), _matrix(step["query_weights"]), k, skip_own))
-        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
-
-    tiles = tiled_queries.groupBy("segment", "batch").cogroup(tiled_index.groupBy("segment", "batch"))
-    hits = tiles.applyInArrow(search_tile, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    index = index.selectExpr(f"(place - 1) div {segment_rows} AS part", "vec_id", "weights")
+
+    # The segments' bounds are searched like the vectors themselves, in parts of bounded size.
+    summaries = materialize(index.groupBy("part").applyInArrow(_summary, "segment BIGINT, maxima ARRAY<DOUBLE>"))
+    summaries = summaries.withColumn("part", F.expr(f"segment div {max_rows}"))
+    every_part = F.expr(f"explode(sequence(0L, {max(indexed - 1, 0) // segment_rows // max_rows}))")
+
+    def search_segment(segment: pa.Table, steps: Iterator[pa.Table]) -> Iterator[list]:
+        segment = segment.sort_by("vec_id")
+        blocks = BlockIndex(segment["vec_id"].to_numpy(), _matrix(segment["weights"]), block_size)
+        for step in steps:
+            ids, floors = (step[name].to_numpy() for name in ("query_id", "floor"))
+            yield list(blocks.search(ids, _matrix(step["query_weights"]), k, skip_own, floors))
+
+    def search(routed: DataFrame) -> DataFrame:
+        return _in_tiles(routed, index, max_rows, search_segment, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+
+    def route(floored: DataFrame) -> DataFrame:
+        schema = "query_id BIGINT, best STRUCT<bound: DOUBLE, segment: BIGINT>, segments ARRAY<BIGINT>"
+        return materialize(_in_tiles(floored.withColumn("part", every_part), summaries, max_rows, _routes, schema))
+
+    best = route(queries.withColumn("floor", F.lit(float("inf")))).groupBy("query_id")
+    queries = materialize(queries.join(best.agg(F.expr("max(best).segment AS first")), "query_id"))
+    first_hits = materialize(search(queries.selectExpr("*", "first AS part", f"{_NO_SCORE}L AS floor")))
+
+    floors = first_hits.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL) AS kth"))
+    floored = queries.join(floors, "query_id", "left").withColumn("floor", F.expr(f"coalesce(kth, {_NO_SCORE}L)"))
+    routed = floored.join(route(floored), "query_id").withColumn("part", F.explode("segments")).where("part <> first")
+    hits = first_hits.union(search(routed.select("part", "query_id", "query_weights", "floor")))
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+    refusal = "raise_error('a best score of query ' || query_id || ' does not fit a BIGINT')"
+    ranked = hits.withColumn("rank", rank).where(f"rank <= {k}")
+    return ranked.selectExpr("query_id", "rank", "vec_id", f"IF(abs(score) = {_TOO_LARGE}, {refusal}, score) AS score")
 
 
 class BlockIndex:
@@ -94,48 +113,113 @@ class BlockIndex:
         places = np.arange(ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
         self.is_filler = places >= len(ids)
         places = np.minimum(places, len(ids) - 1)
-        self.ids, self.forward = ids[places], weights[places]
-        self.maxima = np.hstack([self.forward.max(axis=1), -self.forward.min(axis=1)]).astype(np.float64)
+        self.ids, self._exact = ids[places], weights[places]
+        self.forward, self.maxima = _as_integers(self._exact), _term_maxima(self._exact)
+        self._largest = np.abs(self.maxima).max(axis=1, initial=0)
         self.blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own: bool) -> np.ndarray:
-        """The query ids, vector ids and scores of each query's best ``k``. All queries advance in step."""
-        terms = self.forward.shape[2]
-        weights = np.pad(weights[:, :terms], [(0, 0), (0, max(0, terms - weights.shape[1]))])
-        signed = np.hstack([np.maximum(weights, 0), np.maximum(-weights, 0)]).astype(np.float64)
-        # The margin covers rounding, should the sums outgrow a double's 53 bits.
-        bounds = signed @ (self.maxima + 1e-9 * np.abs(self.maxima)).T
+    def search(
+        self, query_ids: np.ndarray, weights: np.ndarray, k: int, skip_own: bool, floors: np.ndarray | int = _NO_SCORE
+    ) -> np.ndarray:
+        """The query ids, vector ids and scores of each query's best ``k`` from its floor up. All advance in step."""
+        weights, floors = _resized(weights, self.forward.shape[2]), np.broadcast_to(floors, len(weights))
+        bounds, whole, sizes = _bounds(weights, self.maxima), _as_integers(weights), np.abs(weights * 1.0).sum(axis=1)
 
         best_scores, best_ids = np.full((len(weights), k), _NO_SCORE), np.zeros((len(weights), k), np.int64)
         active = np.arange(len(weights))
         for next_blocks in np.argsort(-bounds, axis=1).T:
-            active = active[bounds[active, next_blocks[active]] >= best_scores[active, -1]]
+            needed = np.maximum(best_scores[:, -1], floors)
+            active = active[bounds[active, next_blocks[active]] >= needed[active]]
             if not len(active):
                 break
             blocks = next_blocks[active]
             self.blocks_scored += len(blocks)
-            ids, scores = self.ids[blocks], np.einsum("qvt,qt->qv", self.forward[blocks], weights[active])
+            ids, scores = self.ids[blocks], np.einsum("qvt,qt->qv", self.forward[blocks], whole[active])
+            for wide in np.flatnonzero(sizes[active] * self._largest[blocks] >= 2.0**62):
+                exact = _unbounded(self._exact[blocks[wide]]) @ _unbounded(weights[active[wide]])
+                scores[wide] = [max(-_TOO_LARGE, min(score, _TOO_LARGE)) for score in exact]
             scores[self.is_filler[blocks] | (skip_own & (ids == query_ids[active, None]))] = _NO_SCORE
 
-            gains = scores.max(axis=1) >= best_scores[active, -1]
+            gains = scores.max(axis=1) >= needed[active]
             winners = active[gains]
             scores, ids = np.hstack([best_scores[winners], scores[gains]]), np.hstack([best_ids[winners], ids[gains]])
             best = np.lexsort((ids, ~scores))[:, :k]
             best_scores[winners], best_ids[winners] = (np.take_along_axis(held, best, 1) for held in (scores, ids))
-        found = best_scores != _NO_SCORE
+        found = (best_scores != _NO_SCORE) & (best_scores >= floors[:, None])
         return np.stack([np.repeat(query_ids, found.sum(axis=1)), best_ids[found], best_scores[found]])
 
 
+def _in_tiles(
+    queries: DataFrame,
+    parts: DataFrame,
+    max_rows: int,
+    work: Callable[[pa.Table, Iterator[pa.Table]], Iterator[list]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each ``part`` and batch of the queries sent to it. A part that gets none is not copied."""
+    batches = materialize(queries.groupBy("part").agg(F.expr(f"ceil(count(*) / {max_rows}) AS batches")))
+    dealt = look_up(queries, batches, ["part"]).withColumn("batch", F.expr("pmod(xxhash64(query_id), batches)"))
+    copies = parts.join(batches.selectExpr("part", "explode(sequence(0L, batches - 1)) AS batch"), "part")
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def of_tile(batch: pa.Table, part: pa.Table) -> pa.Table:
+        steps = (batch.slice(first, _QUERIES_IN_STEP) for first in range(0, len(batch), _QUERIES_IN_STEP))
+        results = work(part, steps) if len(part) else []
+        return pa.Table.from_batches([pa.record_batch(result, fields) for result in results], fields)
+
+    return dealt.groupBy("part", "batch").cogroup(copies.groupBy("part", "batch")).applyInArrow(of_tile, schema)
+
+
+def _summary(segment: pa.Table) -> pa.Table:
+    maxima = _term_maxima(_matrix(segment["weights"])[None])[0]
+    return pa.table({"segment": segment["part"][:1], "maxima": as_lists(np.array([0, len(maxima)]), maxima)})
+
+
+def _routes(summaries: pa.Table, steps: Iterator[pa.Table]) -> Iterator[list]:
+    """For each query, the segment with the highest bound, and all whose bound reaches its floor."""
+    segments, maxima = summaries["segment"].to_numpy(), _matrix(summaries["maxima"])
+    for step in steps:
+        bounds = _bounds(_resized(_matrix(step["query_weights"]), maxima.shape[1] // 2), maxima)
+        best = pa.StructArray.from_arrays([bounds.max(axis=1), segments[bounds.argmax(axis=1)]], ["bound", "segment"])
+        reaches = bounds >= step["floor"].to_numpy()[:, None]
+        reached = as_lists(offsets_of(reaches.sum(axis=1)), segments[np.nonzero(reaches)[1]])
+        yield [step["query_id"].to_numpy(), best, reached]
+
+
+def _term_maxima(groups: np.ndarray) -> np.ndarray:
+    """For each group of vectors, each term's greatest weight, and beside it the least one negated."""
+    return np.stack([groups.max(axis=1) * 1.0, groups.min(axis=1) * -1.0], axis=2).reshape(len(groups), -1)
+
+
+def _bounds(weights: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+    signed = np.maximum(weights[:, :, None] * np.array([1.0, -1.0]), 0).reshape(len(weights), -1)
+    # The margin covers rounding, should the sums outgrow a double's 53 bits.
+    return np.maximum(signed @ (maxima + 1e-9 * np.abs(maxima)).T, _NO_SCORE)
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(weights AS ARRAY<BIGINT>) AS weights")
-    fits = f"aggregate(weights, 0D, (total, weight) -> total + pow(weight, 2)) < {2.0**63 * (1 - 1e-9)}"
-    greatest = F.expr(f"max(IF({fits}, weights, NULL)) AS weights")
+    kind = "DOUBLE" if dict(rows.select("weights").dtypes)["weights"] in ("array<double>", "array<float>") else "BIGINT"
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(weights AS ARRAY<{kind}>) AS weights")
+    greatest = F.expr("max(IF(forall(weights, weight -> weight - weight = 0), weights, NULL)) AS weights")
     return typed.where("vec_id IS NOT NULL").groupBy("vec_id").agg(greatest).where("weights IS NOT NULL")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     offsets, weights = list_values(vectors.combine_chunks())
     lengths = np.diff(offsets)
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max()), weights.dtype)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = weights
     return matrix
+
+
+def _resized(weights: np.ndarray, terms: int) -> np.ndarray:
+    return np.pad(weights[:, :terms], [(0, 0), (0, max(0, terms - weights.shape[1]))])
+
+
+def _as_integers(weights: np.ndarray) -> np.ndarray:
+    """A weight that this clips is only ever multiplied by zeros, or else taken from the exact ones."""
+    return weights.clip(-(2**62), 2**62).astype(np.int64)
+
+
+def _unbounded(weights: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(weights)

@@ -4,7 +4,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet
+import pytest
+from pyspark.errors import SparkRuntimeException
 
+from patchrank.llm import top_k as search
 from patchrank.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from patchrank.llm.top_k import BlockIndex, top_k
 from tests.llm.support import table, with_extras
@@ -41,12 +44,46 @@ def test_clustered_vectors_are_found_without_scoring_most_blocks():
 def test_odd_rows_and_scores_beyond_a_doubles_precision(spark):
     big = 2**31 - 1
     usable = {1: [big, 1], 2: [big, 2], 3: [big, 3], 4: [], 5: [-1], 6: [0, 1, 9]}
-    unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (9, [2**40, 0]), (5, [-2]), (5, [-1])]
+    unusable = [(None, [1, 1]), (7, None), (8, [1, None]), (5, [-2]), (5, [-1])]
     rows = with_extras(table(spark, VECTORS, [*usable.items(), *unusable]), "segment", "score", "place")
     assert sorted(map(tuple, top_k(rows, rows, 9).collect())) == by_brute_force(usable, usable, 9)
     assert values(top_k(rows.where("vec_id = 6"), rows, 1, skip_own=False)) == [(6, 1, 6, 82)]
 
 
+def test_clustered_vectors_are_found_without_visiting_most_segments(spark, monkeypatch):
+    visits, in_tiles = [], search._in_tiles
+
+    def counting(routed, parts, *arguments):
+        visits.append(routed.count() if "weights" in parts.columns else 0)
+        return in_tiles(routed, parts, *arguments)
+
+    monkeypatch.setattr(search, "_in_tiles", counting)
+    random = np.random.default_rng(4)
+    weights = np.repeat(random.integers(-100, 100, (40, 32)), 16, axis=0) + random.integers(-3, 4, (640, 32))
+    vectors = dict(enumerate(weights.tolist()))
+    queries = {vec_id: vectors[vec_id] for vec_id in range(0, 640, 50)}
+    found = top_k(*(table(spark, VECTORS, rows.items()) for rows in (queries, vectors)), 5, block_size=4, max_rows=16)
+    assert sorted(map(tuple, found.collect())) == by_brute_force(queries, vectors, 5)
+    assert len(queries) <= sum(visits) < 0.05 * len(queries) * 40
+
+
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(spark, tmp_path):
+    def nearest(vectors: dict) -> list[tuple]:
+        floats = pa.array(list(vectors.values()), pa.list_(pa.float32()))
+        embeddings = pa.table({"vec_id": list(vectors), "embedding": floats})
+        pyarrow.parquet.write_table(embeddings, tmp_path / "embeddings.parquet")
+        return sorted(map(tuple, nearest_vectors(spark, str(tmp_path)).collect()))
+
+    large = {0: [1, 0], 1: [2e7, 0], 2: [0.5, 0], 50: [0, 2e7]}
+    cancelling = {0: [1, 1, 1], 1: [2.0**100, -(2.0**100), 3], 2: [-(2.0**100)], **dict.fromkeys(range(3, 7), [-1])}
+    for vectors, rows in ((large, 6), (cancelling, 5)):
+        weights = {vec_id: [int(256 * x) for x in vector] for vec_id, vector in vectors.items()}
+        expected = by_brute_force({vec_id: weights[vec_id] for vec_id in weights if vec_id % 50 == 0}, weights, 5)
+        assert len(expected) == rows and nearest(vectors) == expected
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        nearest({0: [1], 1: [-(2.0**100)]})
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, VECTORS, [(1, [1])]), table(spark, VECTORS, [])
     assert top_k(some, none, 1).isEmpty() and top_k(none, some, 1).isEmpty()
