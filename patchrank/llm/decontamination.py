@@ -3,134 +3,161 @@
 A tile is a run of words that a document and an item share, where no word of either belongs to two tiles. Tiles are
 laid longest first. They may lie in any order, so an item is found although its sentences were moved about or parted.
 
-Every run of the shortest tile's length is a seed. Each task joins its documents' seeds to a sorted table of the
-benchmark's, and tiles only the pairs whose shared seeds could cover enough of the item.
+Every run of the shortest tile's length is a seed. One pass over the corpus keeps the seeds that pass a filter of fixed
+size, and Spark joins those to the benchmark's. An item's commonest seeds, as many as could not cover enough of it, do
+not nominate any pair, so a phrase that is in most items and most documents multiplies nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from patchrank.llm.batches import TEXT, TEXT_DIGEST, annotate, as_texts, ranges, text_bytes
+from patchrank.functions.expressions import columns
+from patchrank.llm.batches import TEXT, TEXT_DIGEST, annotate, as_lists, as_texts, offsets_of, ranges, text_bytes
 from patchrank.llm.words import Words, window_hashes
-from patchrank.operators.ordering import with_running_total
-from patchrank.operators.relational import look_up, union_all
+from patchrank.operators.relational import look_up
 from patchrank.sources.scratch import materialize
 
 _TILES = "ARRAY<STRUCT<item_word: INT, text_word: INT, words: INT>>"
-_MATCHES = f"ARRAY<STRUCT<item_id: BIGINT, coverage: DOUBLE, tiles: {_TILES}>>"
+_MATCH = f"digest BINARY, item_id BIGINT, coverage DOUBLE, tiles {_TILES}"
+_SEEDS = "seeds ARRAY<STRUCT<seed: BIGINT, starts: ARRAY<INT>>>"
 
-_FILTER_BITS = 24
+_FILTER_BYTES_A_SEED = 16
+# A seed's top bits choose a word of the filter, and the six bits from each of these places on a bit in it.
+_FILTER_PLACES = (16, 22, 28)
 _WITHOUT_SIGNS = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
-# The first two bytes of U+2000 to U+203F in UTF-8: typographic dashes, quotation marks and the like.
-_TYPOGRAPHIC = b"\xe2\x80"
+_SIGNS = r"\p{P}\p{S}"
+# The scripts that put no spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_tile: int = 4, part_bytes: int = 2**24
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_tile: int = 4, filter_bytes: int = 2**25
 ) -> DataFrame:
     """Add ``matches``, the items of which tiles cover at least ``threshold``, and ``contaminated`` if there is one.
 
     ``benchmark`` has ``item_id`` and ``text``. A match gives the ``item_id``, the ``coverage`` and the ``tiles``, each
-    with its first word in the item and in the text (from 0) and its number of ``words``, at least ``min_tile``. Case
-    and punctuation are ignored. Of equally long tiles, the earliest in the item is laid first, then that in the text.
-
-    The benchmark is broadcast a part at a time, of at most ``part_bytes`` and one item. With a single part no document
-    is shuffled. Each further one takes a pass of its own, and their matches are joined back.
-
-    Every row is returned and every text is read whole. Null and empty texts are clean, as are all if the benchmark is
-    empty. An item that is null or shorter than ``min_tile`` matches nothing, a repeated one counts once, and one
-    without an id is reported with a null id.
+    with its first word in the item and in the text (from 0) and its number of ``words``, at least ``min_tile``. A
+    shorter item matches only whole. Case is ignored, all punctuation and symbols part words, and in a script without
+    spaces each character is a word. Of equally long tiles, the earliest in the item is laid first, then in the text.
+    ``filter_bytes`` bounds what is broadcast, not the result.
+
+    Every row is returned, with these two columns in place of any of their names, and every text is read whole. Null
+    and empty texts are clean, as are all if the benchmark is empty. An item without a word matches nothing, a repeated
+    one counts once, and one without an id is reported with a null id. An empty table stays empty.
     """
     if not (0 < threshold <= 1 and min_tile > 0):
         raise ValueError("the threshold must lie above 0 and up to 1, and a tile must have a word")
     rows = documents.drop("matches", "contaminated")
     places = [f"column_{place}" for place in range(len(rows.columns))]
     texts = rows.selectExpr(TEXT_DIGEST, "text", "*").toDF("digest", "text", *places)
-    share = documents.sparkSession.sparkContext.broadcast
-
-    def search(seeds: Broadcast[SeedTable]) -> DataFrame:
-        return annotate(texts, TEXT, f"matches {_MATCHES}", lambda part: [seeds.value.match(part, threshold)])
-
-    parts, further = _parts(benchmark, part_bytes), []
-    first_part = next(parts)
-    for items in parts:
-        seeds = share(SeedTable(items, min_tile))
-        further.append(materialize(search(seeds).selectExpr("digest", "explode(matches) AS match")))
-        seeds.destroy()
-    marked = search(share(SeedTable(first_part, min_tile)))
-    if further:
-        others = union_all(further).groupBy("digest").agg(F.expr("collect_set(match) AS others"))
-        marked = look_up(marked, others, ["digest"], "left")
-        marked = marked.withColumn("matches", F.expr("concat(matches, coalesce(others, array()))"))
-    result = marked.selectExpr(*places, "size(matches) > 0", "sort_array(array_distinct(matches))")
+
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
+    items = annotate(items, "text", f"words ARRAY<BIGINT>, {_SEEDS}", partial(_item_seeds, min_tile=min_tile))
+    span = f"least(size(words), {min_tile}) AS span"
+    items = materialize(items.selectExpr("* EXCEPT (text)", "monotonically_increasing_id() AS item", span))
+    item_seeds = items.selectExpr("item", "size(words) AS length", "span", "inline(seeds) AS (seed, in_item)")
+    text_seeds = _text_seeds(texts.select("digest", "text"), item_seeds, filter_bytes)
+
+    pairs = look_up(_shared_seeds(item_seeds, text_seeds, threshold), items.drop("seeds"), ["item"])
+    tiled = pairs.mapInArrow(partial(_tile_pairs, fields=to_arrow_schema(StructType.fromDDL(_MATCH))), _MATCH)
+    found = tiled.where(f"coverage >= {threshold}D").groupBy("digest")
+    matches = materialize(found.agg(F.expr("sort_array(collect_set(struct(item_id, coverage, tiles))) AS matches")))
+    marked = look_up(texts, matches, ["digest"], "left")
+    result = marked.selectExpr(*places, "matches IS NOT NULL", "coalesce(matches, array())")
     return result.toDF(*rows.columns, "contaminated", "matches")
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """At least one, which may be empty."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
-    sized = items.selectExpr("*", "xxhash64(text) AS text_hash", "octet_length(text) + 8L AS bytes")
-    placed = with_running_total(sized, ["item_id", "text_hash"], "bytes", "end")
-    placed = placed.withColumn("part", F.expr(f"(end - bytes) div {part_bytes}"))
-    for part in sorted({0, *(row.part for row in placed.select("part").distinct().collect())}):
-        yield placed.where(f"part = {part}").select("item_id", "text").toArrow()
-
-
-class SeedTable:
-    """The words of some benchmark items, laid end to end, and their seeds sorted by hash."""
-
-    def __init__(self, items: pa.Table, min_tile: int) -> None:
-        words = _plain_words(items["text"].combine_chunks())
-        self.min_tile, self.item_ids = min_tile, items["item_id"].to_pylist()
-        self.offsets, self.words = words.offsets, words.hashes()
-        starts = words.window_starts(min_tile)[1]
-        seeds = window_hashes(self.words, min_tile)[starts]
-        order = np.argsort(seeds)
-        self.seeds, self.starts = seeds[order], starts[order]
-        # Most seeds of a document are turned away by their top bits, without a search.
-        self.shift = 64 - min(_FILTER_BITS, len(seeds).bit_length() + 7)
-        self.may_occur = np.zeros(2 ** (64 - self.shift), bool)
-        self.may_occur[seeds >> self.shift] = True
-
-    def match(self, texts: pa.Array, threshold: float) -> list[list[tuple]]:
-        words = _plain_words(texts)
-        hashes = words.hashes()
-        seeds = window_hashes(hashes, self.min_tile)
-        hits = np.flatnonzero(self.may_occur[(seeds >> self.shift).view(np.int64)])
-        hits = hits[self.seeds.take(np.searchsorted(self.seeds, seeds[hits]), mode="clip") == seeds[hits]]
-
-        by_text = np.split(hits, np.searchsorted(hits, words.offsets[1:-1]))
-        return [
-            list(self._matches(hashes[first:end], own - first, seeds[own], threshold)) if len(own) else []
-            for (first, end), own in zip(pairwise(words.offsets), by_text)
-        ]
-
-    def _matches(self, text: np.ndarray, hits: np.ndarray, shared: np.ndarray, threshold: float) -> Iterator[tuple]:
-        in_seeds = np.unique(np.minimum(hits[:, None] + np.arange(self.min_tile), len(text) - 1))
-        for item in self._candidates(shared, threshold):
-            item_words = self.words[self.offsets[item] : self.offsets[item + 1]]
-            tiles = lay_tiles(item_words, text, self.min_tile, in_seeds)
-            coverage = sum(length for _, _, length in tiles) / len(item_words)
-            if coverage >= threshold:
-                yield self.item_ids[item], coverage, tiles
-
-    def _candidates(self, shared: np.ndarray, threshold: float) -> np.ndarray:
-        """The items of which these seeds cover enough. Every tile consists of seeds, so no other can match."""
-        shared = np.unique(shared)
-        low, high = (np.searchsorted(self.seeds, shared, side) for side in ("left", "right"))
-        starts = np.sort(self.starts[ranges(low, high - low)])
-        newly_covered = np.minimum(np.diff(starts, prepend=-self.min_tile), self.min_tile)
-        items, firsts = np.unique(np.searchsorted(self.offsets, starts, "right") - 1, return_index=True)
-        lengths = self.offsets[items + 1] - self.offsets[items]
-        return items[np.add.reduceat(newly_covered, firsts) / lengths >= threshold]
+def _text_seeds(texts: DataFrame, item_seeds: DataFrame, filter_bytes: int) -> DataFrame:
+    """``(digest, seed, in_text)``: where each distinct text has a seed that the benchmark may have too."""
+    spans = dict(item_seeds.groupBy("span").count().collect())
+    bits = max(1, (min(filter_bytes, 2 * _FILTER_BYTES_A_SEED * sum(spans.values())) // 8).bit_length() - 1)
+    marks = " | ".join(f"shiftleft(1L, int(shiftright(seed, {place}) & 63))" for place in _FILTER_PLACES)
+    filled = item_seeds.groupBy(F.expr(f"shiftrightunsigned(seed, {64 - bits})")).agg(F.expr(f"bit_or({marks})"))
+    slots, masks = (column.to_numpy() for column in filled.toArrow().columns)
+    bloom = np.zeros(2**bits, np.uint64)
+    bloom[slots] = masks.view(np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def of_texts(part: pa.Array) -> list[pa.Array]:
+        words = _plain_words(part)
+        hashes, found = words.hashes(), []
+        for span in spans:
+            seeds = window_hashes(hashes, span)
+            passing = shared.value[(seeds >> 64 - bits).view(np.int64)]
+            starts = np.flatnonzero(passing >> (seeds >> _FILTER_PLACES[0] & 63) & 1)
+            for place in _FILTER_PLACES[1:]:
+                starts = starts[passing[starts] >> (seeds[starts] >> place & 63) & 1 == 1]
+            starts = starts[starts + span <= words.offsets[np.searchsorted(words.offsets, starts, "right")]]
+            found.append((seeds[starts], starts))
+        return [_seed_lists(words.offsets, found)]
+
+    seeded = annotate(texts, TEXT, _SEEDS, of_texts).selectExpr("digest", "inline(seeds) AS (seed, in_text)")
+    return materialize(seeded.distinct())
+
+
+def _shared_seeds(item_seeds: DataFrame, text_seeds: DataFrame, threshold: float) -> DataFrame:
+    """``(digest, item, shared)``: all seeds of the pairs in which they could cover enough of the item.
+
+    Rank an item's words by the commonest seed that covers them. A match must cover one beyond those that are too few,
+    and so share a seed that is no commoner than the first such word's.
+    """
+    counted = materialize(look_up(item_seeds, text_seeds.groupBy("seed").agg(F.expr("count(*) AS texts")), ["seed"]))
+    covered = counted.withColumn("word", F.expr("explode(flatten(transform(in_item, i -> sequence(i, i + span - 1))))"))
+    words = covered.groupBy("item", "length", "word").agg(F.expr("max(texts) AS texts"))
+    ranked = words.withColumn("share", F.expr("row_number() OVER (PARTITION BY item ORDER BY texts DESC) / length"))
+    limits = ranked.where(f"share >= {threshold}D").groupBy("item").agg(F.expr("max(texts) AS most_texts"))
+    telling = materialize(counted.join(limits, "item").where("texts <= most_texts").select("seed", "item"))
+
+    pairs = look_up(text_seeds, telling, ["seed"]).select("digest", "item").distinct()
+    shared = look_up(pairs, counted, ["item"]).join(text_seeds, ["digest", "seed"]).groupBy("digest", "item")
+    may_match = f"sum(size(in_item) * span) / max(length) >= {threshold}D AS may_match"
+    return shared.agg(*columns("collect_list(struct(in_item, in_text)) AS shared", may_match)).where("may_match")
+
+
+def _item_seeds(texts: pa.Array, min_tile: int) -> list[pa.Array]:
+    words = _plain_words(texts)
+    hashes, spans, found = words.hashes(), np.minimum(words.counts, min_tile), []
+    for span in np.unique(spans[spans > 0]).tolist():
+        starts = ranges(words.offsets[:-1], np.where(spans == span, words.counts - span + 1, 0))
+        found.append((window_hashes(hashes, span)[starts], starts))
+    return [as_lists(words.offsets, hashes.view(np.int64)), _seed_lists(words.offsets, found)]
+
+
+def _seed_lists(offsets: np.ndarray, found: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """For each text, its distinct seeds with their starts, given the seeds and starts of texts laid end to end."""
+    seeds, starts = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *found))
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    order = np.lexsort((starts, seeds, owners))
+    seeds, starts, owners = seeds[order], (starts - offsets[owners])[order].astype(np.int32), owners[order]
+    firsts = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (seeds != np.roll(seeds, 1)))
+    fields = [seeds[firsts].view(np.int64), as_lists(np.append(firsts, len(seeds)), starts)]
+    distinct = pa.StructArray.from_arrays(fields, ["seed", "starts"])
+    return as_lists(np.searchsorted(owners[firsts], np.arange(len(offsets))), distinct)
+
+
+def _tile_pairs(batches: Iterator[pa.RecordBatch], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Every tile consists of shared seeds, and those spell the item's own words. So the text is not needed again."""
+    for batch in batches:
+        matches = []
+        for pair in batch.to_pylist():
+            item, within = np.array(pair["words"], np.int64).view(np.uint64), np.arange(pair["span"])
+            starts = np.array([(one["in_item"][0], start) for one in pair["shared"] for start in one["in_text"]])
+            places, firsts = np.unique(starts[:, 1:] + within, return_index=True)
+            text = np.zeros(places[-1] + 1, np.uint64)
+            text[places] = item[starts[:, :1] + within].ravel()[firsts]
+            tiles = lay_tiles(item, text, pair["span"], places)
+            matches.append(pair | {"coverage": sum(length for _, _, length in tiles) / len(item), "tiles": tiles})
+        yield pa.RecordBatch.from_pylist(matches, fields)
 
 
 def lay_tiles(
@@ -181,8 +208,14 @@ def _unmarked_runs(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np
 
 
 def _plain_words(texts: pa.Array) -> Words:
+    """ASCII signs are blanked byte by byte. All others are sought only in the distinct words."""
     offsets, content = text_bytes(texts)
-    plain = _WITHOUT_SIGNS[content]
-    typographic = np.flatnonzero((content[:-1] == _TYPOGRAPHIC[0]) & (content[1:] == _TYPOGRAPHIC[1]))
-    plain[typographic[:, None] + np.arange(3)] = ord(" ")
-    return Words.split(as_texts(offsets, plain))
+    words = Words.split(as_texts(offsets, _WITHOUT_SIGNS[content]))
+    foreign = words.vocabulary.filter(pc.invert(pc.string_is_ascii(words.vocabulary)))
+    if not pc.match_substring_regex(foreign, f"[{_SIGNS}{_UNSPACED}]").true_count:
+        return words
+    spaced = pc.replace_substring_regex(words.vocabulary, f"[{_SIGNS}]", " ")
+    parts = Words.split(pc.replace_substring_regex(spaced, f"[{_UNSPACED}]", r" \0 "))
+    lengths = parts.counts[words.codes]
+    codes = parts.codes[ranges(parts.offsets[words.codes], lengths)]
+    return Words(offsets_of(lengths)[words.offsets], codes, parts.vocabulary)

@@ -1,7 +1,9 @@
 from random import Random
 
 import numpy as np
+import pytest
 
+from patchrank.llm import decontamination
 from patchrank.llm.decontamination import find_contamination, lay_tiles
 from tests.llm.support import ODD_TEXTS, by_id, documents, extras_survive, prose, table, with_extras
 from tests.support.tables import values
@@ -35,11 +37,13 @@ def test_tiles_equal_those_of_an_exhaustive_search():
         assert laid == by_brute_force(item, text, min_tile)
 
 
-def test_matches_equal_a_tiling_of_every_pair_when_the_benchmark_comes_in_parts(spark):
+@pytest.mark.parametrize("filter_bytes", [8, 2**20])
+def test_matches_equal_a_tiling_of_every_pair_even_if_the_filter_is_full(spark, written, filter_bytes):
     random = Random(2)
     items, texts = ([random.choices("abcd", k=random.randint(4, size)) for _ in range(size)] for size in (12, 40))
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
-    result = by_id(find_contamination(documents(spark, map(" ".join, texts)), benchmark, min_tile=3, part_bytes=100))
+    result = by_id(find_contamination(documents(spark, map(" ".join, texts)), benchmark, 0.5, 3, filter_bytes))
+    assert sum("in_text" in rows.columns for rows in written) == 1
     for number, text in enumerate(texts):
         covered = [sum(tile[2] for tile in by_brute_force(item, text, 3)) / len(item) for item in items]
         expected = [(item_id, share) for item_id, share in enumerate(covered) if share >= 0.5]
@@ -61,8 +65,32 @@ def test_a_reordered_or_disguised_item_is_caught_and_a_short_quotation_is_not(sp
     assert result[2]["matches"][0]["tiles"] == [{"item_word": 0, "text_word": 200_000, "words": 18}]
 
 
+def test_short_unspaced_and_differently_punctuated_items_are_found(spark):
+    items = ["Who wrote Hamlet?", "谁写了这本很长的小说？", "¿Quién escribió «Don Quijote» entonces?"]
+    texts = [
+        "Quiz: who wrote HAMLET, and when?",
+        "问题一：谁写了这本很长的小说。答案在下面",
+        'Pregunta: Quién escribió "Don Quijote" entonces?',
+        "Who wrote that? Hamlet wrote. 这本小说很长 Quién escribió",
+    ]
+    result = by_id(find_contamination(documents(spark, texts), table(spark, ITEMS, enumerate(items))))
+    found = [[(match["item_id"], match["coverage"]) for match in result[number]["matches"]] for number in range(4)]
+    assert found == [[(0, 1)], [(1, 1)], [(2, 1)], []]
+
+
+def test_a_phrase_in_every_item_and_document_nominates_no_pair(spark, monkeypatch):
+    joined, look_up = [], decontamination.look_up
+    monkeypatch.setattr(decontamination, "look_up", lambda *sides: joined.append(look_up(*sides)) or joined[-1])
+    random, phrase = Random(4), "which of the following is true"
+    items = [f"{phrase} {prose(random, 8)}" for _ in range(100)]
+    texts = [f"{prose(random, 20)} {phrase}" for _ in range(100)] + [items[7]]
+    marked = find_contamination(documents(spark, texts), table(spark, ITEMS, enumerate(items)))
+    assert values(marked.where("contaminated"), "doc_id", "matches.item_id") == [(100, [7])]
+    assert max(rows.count() for rows in joined) < 400
+
+
 def test_odd_rows_on_both_sides_and_clashing_columns(spark):
-    items = [(1, None), (2, ""), (3, "one"), (None, "la " * 50), (None, "la " * 50)]
+    items = [(1, None), (2, ""), (3, "?!"), (None, "la " * 50), (None, "la " * 50)]
     rows = with_extras(documents(spark, [*ODD_TEXTS, "la " * 300_000]), "Matches", "contaminated", "found", "column_0")
     result = by_id(find_contamination(rows, with_extras(table(spark, ITEMS, items), "part", "bytes")))
     assert [row["contaminated"] for _, row in sorted(result.items())] == [False] * len(ODD_TEXTS) + [True]
