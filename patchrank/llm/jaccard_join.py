@@ -1,9 +1,10 @@
 """Linking documents whose word shingles are similar, and grouping the linked ones into classes.
 
-Exact copies are reduced to one text first. The LSH forest then says which texts to compare. Texts that meet there
-are packed into blocks of bounded size, and each pair of blocks that share a trie node is a tile, verified exactly in
-one step. A pair of texts lies in one tile only, and a tile returns a row per text, never one per pair. So a large
-group of near copies spreads over many tasks, and its links are counted without being listed.
+Exact copies are reduced to one text first. The LSH forest then says which texts to compare, and its crowded nodes
+are thinned of those that share no more than a template. Texts that still meet are packed into blocks of bounded size,
+and each pair of blocks that share a node is a tile, verified exactly in one step. A pair of texts lies in one tile
+only, and a tile returns a row per text, never one per pair. So a large group of near copies spreads over many tasks,
+and its links are counted without being listed.
 
 Counting them takes every tile of the group, but finding its class does not. Where classes are enough, the blocks of a
 large group are first compared along a tree, and texts that this puts in one class are not compared with each other.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from patchrank.functions.expressions import columns
 from patchrank.llm.batches import TEXT, TEXT_DIGEST
 from patchrank.llm.lsh_forest import Forest, shared_nodes, with_labels
+from patchrank.llm.rare_shingles import thin_crowded_nodes
 from patchrank.llm.words import Words
 from patchrank.operators.graphs import connected_components
 from patchrank.operators.relational import large_groups, look_up, union_all
@@ -49,6 +51,7 @@ def jaccard_classes(
 
     A text shorter than a shingle is one shingle; a long one is used whole. A null or blank text has no links and is
     its own class. Rows with a null id take no part and get a null class. A repeated row is a copy like any other.
+    Other columns are ignored, and an empty table stays empty.
     """
     texts = documents.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest", f"{TEXT} AS text")
     rows = materialize(with_labels(texts, forest).withColumn("bytes", F.octet_length("text")).drop("text"))
@@ -58,15 +61,19 @@ def jaccard_classes(
     distinct = materialize(compared.groupBy("digest").agg(*summary))
 
     nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
+    few = min(block_texts, _MIN_BLOCK_TEXTS)
+    if (crowded_nodes := large_groups(nodes, "node", few)) is not None:
+        # Several passes follow. Setting their texts aside keeps the rest of the corpus to a single shuffle.
+        met = materialize(distinct.join(nodes.select("digest").distinct(), "digest").select("digest", "doc_id"))
+        texts = materialize(texts.join(met, met.columns, "left_semi").dropDuplicates(met.columns))
+        nodes = thin_crowded_nodes(nodes, crowded_nodes, texts, forest, few)
     anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
     anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
     crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
     if crowded is not None:
-        # Two passes follow. Setting their texts aside keeps the rest of the corpus to a single shuffle.
-        texts = materialize(texts.join(anchored, ["digest", "doc_id"], "left_semi"))
         tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
         roots = connected_components(_verify(texts, materialize(tree), forest))
-        anchored = _gather_crowds(anchored, roots, min(block_texts, _MIN_BLOCK_TEXTS))
+        anchored = _gather_crowds(anchored, roots, few)
         early_roots = [roots.toDF("node", "other")]
     members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
     linked = _verify(texts, members, forest)
@@ -93,12 +100,16 @@ def jaccard_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Of each class of ``jaccard_classes``, the document with the least id, and that once if its row is repeated."""
+    """Of each class of ``jaccard_classes``, the document with the least id, and that once if its row is repeated.
+
+    Rows without an id are in no class, and all stay.
+    """
     later = jaccard_classes(documents, forest, count_links=False).where("doc_id <> class_id").select("doc_id", "digest")
     names = documents.columns
     places = [f"column_{place}" for place in range(len(names))]
     rows = documents.selectExpr("doc_id", TEXT_DIGEST, "*").toDF(*later.columns, *places)
-    return rows.join(later, later.columns, "left_anti").dropDuplicates(later.columns).select(places).toDF(*names)
+    firsts = rows.where("doc_id IS NOT NULL").join(later, later.columns, "left_anti").dropDuplicates(later.columns)
+    return firsts.unionByName(rows.where("doc_id IS NULL")).select(places).toDF(*names)
 
 
 def _in_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
