@@ -90,7 +90,8 @@ def identify_languages(
     ``score`` is its share, times its posterior against the languages that were not chosen.
 
     A text that is null or has no letter gives ``und``, score 0 and an empty list, as does a model of no language.
-    Every row is returned, and equal texts get equal results.
+    Every row is returned, with these columns in place of any of their names, and equal texts get equal results. A long
+    text takes memory for its distinct words only. An empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     slice_size = min(SLICE_SIZE, 8 * SLICE_SIZE // (len(model.languages) + 1))
@@ -107,9 +108,12 @@ def _identify(texts: pa.Array, model: LanguageModel, word_penalty: float, iterat
     words, evidence = _word_evidence(texts, model)
     known = np.flatnonzero(words.counts)
     if len(known) and model.languages:
-        counts, each = words.counts[known], np.arange(len(known))
-        mixture = choose_mixture(np.exp(evidence).take(words.codes, axis=1), counts, word_penalty, iterations)
-        alone = np.add.reduceat(evidence.take(words.codes, axis=1), words.offsets[known], axis=1, dtype=np.float64)
+        each, spellings = np.arange(len(known)), len(words.vocabulary)
+        distinct, uses = np.unique(np.repeat(each * spellings, words.counts[known]) + words.codes, return_counts=True)
+        (owners, codes), uses = np.divmod(distinct, spellings), uses.astype(np.float32)
+        counts = np.bincount(owners)
+        mixture = choose_mixture(np.exp(evidence).take(codes, axis=1), uses, counts, word_penalty, iterations)
+        alone = np.add.reduceat(evidence.take(codes, axis=1) * uses, offsets_of(counts)[:-1], axis=1, dtype=np.float64)
         best = np.lexsort((-alone[:-1], -mixture[:-1]), axis=0)[0]
         rivals = np.where(mixture > 0, -np.inf, alone)
         rivals[best, each] = alone[best, each]
@@ -122,16 +126,20 @@ def _identify(texts: pa.Array, model: LanguageModel, word_penalty: float, iterat
     return names.take(predicted), scores.clip(0, 1).round(6), as_lists(offsets_of((shares > 0).sum(axis=1)), chosen)
 
 
-def choose_mixture(likelihoods: np.ndarray, counts: np.ndarray, word_penalty: float, iterations: int) -> np.ndarray:
+def choose_mixture(
+    likelihoods: np.ndarray, uses: np.ndarray, counts: np.ndarray, word_penalty: float, iterations: int
+) -> np.ndarray:
     """Proportions by component and document, zero outside the chosen set.
 
-    ``likelihoods`` has a row per component and a column per word; the documents have ``counts`` words each.
+    ``likelihoods`` has a row per component and a column per distinct word of a document, which has it ``uses`` times.
+    The documents have ``counts`` columns each.
     """
     components = len(likelihoods)
-    proportions, _ = fit_mixture(likelihoods, counts, np.ones((components, len(counts))), iterations)
+    proportions, _ = fit_mixture(likelihoods, uses, counts, np.ones((components, len(counts))), iterations)
     places = np.argsort(np.argsort(-proportions, axis=0, kind="stable"), axis=0)
-    penalty = np.log(counts) / 2 + word_penalty * counts
-    ceiling = np.add.reduceat(np.log(likelihoods.max(axis=0)), offsets_of(counts)[:-1], dtype=np.float64)
+    lengths = np.add.reduceat(uses, offsets_of(counts)[:-1], dtype=np.float64)
+    penalty = np.log(lengths) / 2 + word_penalty * lengths
+    ceiling = np.add.reduceat(np.log(likelihoods.max(axis=0)) * uses, offsets_of(counts)[:-1], dtype=np.float64)
 
     chosen, best = np.zeros(proportions.shape), np.full(len(counts), -np.inf)
     for size in range(1, components + 1):
@@ -139,8 +147,8 @@ def choose_mixture(likelihoods: np.ndarray, counts: np.ndarray, word_penalty: fl
         is_open = ceiling - size * penalty > best
         if not is_open.any():
             break
-        own_words = likelihoods.compress(np.repeat(is_open, counts), axis=1)
-        fitted, fit = fit_mixture(own_words, counts[is_open], places[:, is_open] < size, iterations if size > 1 else 0)
+        own = [by_word.compress(np.repeat(is_open, counts), axis=-1) for by_word in (likelihoods, uses)]
+        fitted, fit = fit_mixture(*own, counts[is_open], places[:, is_open] < size, iterations if size > 1 else 0)
         fit -= size * penalty[is_open]
         gains = fit > best[is_open]
         winners = np.flatnonzero(is_open)[gains]
@@ -149,20 +157,21 @@ def choose_mixture(likelihoods: np.ndarray, counts: np.ndarray, word_penalty: fl
 
 
 def fit_mixture(
-    likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray, iterations: int
+    likelihoods: np.ndarray, uses: np.ndarray, counts: np.ndarray, allowed: np.ndarray, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each document's proportions of its ``allowed`` components by expectation-maximisation, and their fit."""
     firsts = offsets_of(counts)[:-1]
+    lengths = np.add.reduceat(uses, firsts)
     proportions = (allowed / allowed.sum(axis=0)).astype(np.float32)
     for _ in range(iterations):
         joint = np.repeat(proportions, counts, axis=1)
         joint *= likelihoods
-        joint /= joint.sum(axis=0)
-        proportions = np.add.reduceat(joint, firsts, axis=1) / counts.astype(np.float32)
+        joint *= uses / joint.sum(axis=0)
+        proportions = np.add.reduceat(joint, firsts, axis=1) / lengths
         # Vanishing proportions would end as subnormal numbers, on which processors are very slow.
         proportions[proportions < 1e-12] = 0
     mixed = (np.repeat(proportions, counts, axis=1) * likelihoods).sum(axis=0)
-    return proportions, np.add.reduceat(np.log(mixed), firsts, dtype=np.float64)
+    return proportions, np.add.reduceat(np.log(mixed) * uses, firsts, dtype=np.float64)
 
 
 def _word_evidence(texts: pa.Array, model: LanguageModel) -> tuple[Words, np.ndarray]:
