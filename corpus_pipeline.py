@@ -1,32 +1,48 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the session, the documents that the one before kept, and the input folder. All but the last return
-the columns that they were given, whatever these are named, and an empty table stays empty.
+the columns that they were given, whatever these are named, and an empty table stays empty. Every stage reads even the
+longest text whole.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patchrank.llm.decontamination import find_contamination
 from patchrank.llm.jaccard_join import drop_near_duplicates
-from patchrank.llm.languages import identify_languages, learn_languages
+from patchrank.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from patchrank.llm.line_chunks import remove_repeated_chunks
 from patchrank.llm.queries import PIECE_MODEL, checked_pieces
 from patchrank.llm.word_cache import tokenizer_file
 from patchrank.sources.inputs import read_input
 from patchrank.sources.scratch import new_folder, temporary_tables
 
-MIN_LANGUAGE_SCORE = 0.5
+log = logging.getLogger(__name__)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop documents that are not clearly in one of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_share: float = 0.5, require_labels: bool = False
+) -> DataFrame:
+    """Learn the languages from ``lang``, and drop documents with under ``min_share`` of their words in any of them.
 
-    Null, empty and letterless texts go. A null ``lang`` or id is no reason to go, and repeated rows fare alike.
+    A text that mixes learned languages stays. Null, empty and letterless texts go. A null ``lang`` or id is no reason
+    to go, and repeated rows fare alike. If no language can be learned, there is nothing to judge by: all texts with a
+    letter stay and a warning is logged, or with ``require_labels`` the corpus is refused.
     """
-    identified = identify_languages(docs.selectExpr("text", "struct(*) AS row"), learn_languages(docs))
-    return identified.where(f"score >= {MIN_LANGUAGE_SCORE}").select("row.*")
+    model = learn_languages(docs)
+    if not model.languages:
+        lettered = docs.where(r"text RLIKE '\\p{L}'")
+        if not lettered.isEmpty():
+            if require_labels:
+                raise ValueError("no language can be learned, since no text has a lang")
+            log.warning("no text has a lang, so none is dropped for its language")
+        return lettered
+    identified = identify_languages(docs.selectExpr("text", "struct(*) AS row"), model)
+    learned_share = f"aggregate(languages, 0D, (total, one) -> total + IF(one.lang = '{UNDETERMINED}', 0, one.share))"
+    return identified.where(f"size(languages) > 0 AND {learned_share} >= {min_share}").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +65,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of an item of ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold half or more of an item of ``benchmark``, or all of one under four words.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     marked = find_contamination(docs.selectExpr("text", "struct(*) AS row"), read_input(spark, sf_dir, "benchmark"))
     return marked.where("NOT contaminated").select("row.*")
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ids, with digests of them and of their decoding. A null or empty text has no ids."""
+    """Each row's SentencePiece ids, with digests of them and of their decoding.
+
+    A null or empty text has no ids, and a repeated row is encoded again.
+    """
     return checked_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
