@@ -29,6 +29,7 @@ def remove_repeated_chunks(documents: DataFrame, window: int = 2, min_lines: int
     Hashes only nominate chunks; one is removed when its bytes equal those of the kept one. Every row is returned.
     Null, empty and one-line texts are unchanged, and a text that loses all its lines becomes empty. The work is linear
     in a text's length. Rows equal in id and text count as one document and get the same result; null ids come last.
+    The added columns replace any of their names, and an empty table stays empty.
     """
     rows = documents.drop("removed", "removed_lines")
     suspects = _suspects(materialize(chunks_of(rows, window, min_lines)))

@@ -74,7 +74,8 @@ def learn_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of quality 1, judged from the whole ``text`` alone.
 
-    Every row is returned. A null text scores as an empty one, which pools to zeros, and equal texts score alike.
+    Every row is returned. A null text scores as an empty one, which pools to zeros, and equal texts score alike. A
+    column named ``score`` is replaced, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

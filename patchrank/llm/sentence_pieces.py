@@ -34,7 +34,8 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``: the pieces of the whole ``text``, without begin or end ids.
 
     A null or empty text has none. Characters outside the vocabulary become their bytes, or the unknown piece if the
-    model has no bytes. Of merges with equal scores the leftmost comes first. Every row is returned.
+    model has no bytes. Of merges with equal scores the leftmost comes first. Every row is returned, a column named
+    ``ids`` is replaced, and an empty table stays empty.
     """
     model = _share(documents, model_path)
     return annotate(documents, TEXT, "ids ARRAY<INT>", lambda texts: [piece_encoder(model.value)(texts)], SLICE_BYTES)
@@ -44,7 +45,8 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``: the text that ``ids`` stand for.
 
     A null or empty list gives an empty text. Control ids give nothing, a null or unknown id gives the model's sign for
-    an unknown piece, and each byte that is not part of a character gives U+FFFD. Every row is returned.
+    an unknown piece, and each byte that is not part of a character gives U+FFFD. Every row is returned, a column named
+    ``decoded`` is replaced, and an empty table stays empty.
     """
     model = _share(rows, model_path)
     return annotate(

@@ -41,7 +41,8 @@ def assign_shards(
     ``group``, ``size`` and ``order`` are SQL expressions. Rows of one group share a shard, even if the group is larger
     than a fair share; the other shards are then even among themselves. Null groups are one group, and a null or
     negative size counts as 0. Ties, in size or order, are settled by group, so shards and slots do not depend on the
-    partitioning. A repeated row takes another slot. With fewer groups than shards, some shards are empty.
+    partitioning. A repeated row takes another slot. With fewer groups than shards, some shards are empty. The added
+    columns replace any of their names, and an empty table stays empty.
     """
     if shards < 1 or batch_size < 2:
         raise ValueError("there must be at least one shard, and two groups in a batch")

@@ -65,6 +65,22 @@ def test_a_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, data_
     assert stage(spark, given.limit(0), data_dir).collect() == []
 
 
+def test_a_text_in_several_learned_languages_stays(spark, data_dir):
+    random = Random(4)
+    texts = [(prose(random, 300, lang), lang) for lang in SYLLABLES]
+    texts += [(" ".join(prose(random, 50, lang) for lang in SYLLABLES), None), ("совсем другой язык " * 9, None)]
+    given = table(spark, DOCUMENTS, [(number, *row, None, None) for number, row in enumerate(texts)])
+    assert sorted(by_id(corpus_pipeline.keep_known_languages(spark, given, data_dir))) == [0, 1, 2, 3]
+
+
+def test_a_corpus_without_labels_is_kept_with_a_warning_or_refused(spark, data_dir, caplog):
+    given = table(spark, DOCUMENTS, [(number, text, None, None, None) for number, text in enumerate(["é", "12", None])])
+    assert list(by_id(corpus_pipeline.keep_known_languages(spark, given, data_dir))) == [0]
+    assert "no text has a lang" in caplog.text
+    with pytest.raises(ValueError, match="no language can be learned"):
+        corpus_pipeline.keep_known_languages(spark, given, data_dir, require_labels=True)
+
+
 def test_cutting_lines_corrects_the_length(spark, data_dir):
     passage = lines(Random(3), 20)
     rows = [(1, "\n".join(passage), "aa", "s", -1), (2, "\n".join(["é", *passage]), "aa", "s", -1)]
