@@ -24,30 +24,55 @@ _PARTITION = f"int(shiftright(_id, {_ROW_BITS}))"
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 in ``order``, which should end in a unique key. ``drop`` names columns that only sort."""
-    return _numbered(materialize(_in_order(rows, order).drop(*drop)), name, "count(*)")
+    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).drop(*drop))
+    earlier = _total_of_earlier_partitions(placed, _PARTITION, "count(*)")
+    return placed.withColumn(name, F.expr(f"{earlier} + (_id & {2**_ROW_BITS - 1}) + 1")).drop("_id")
 
 
-def with_rank_of_some(
-    rows: DataFrame, order: Sequence[Column | str], name: str, wanted: str, drop: Sequence[str] = (), **added: str
-) -> DataFrame:
-    """Like ``with_rank``, but only the rows that meet the condition ``wanted`` are written one by one.
+def ranks_of_some(rows: DataFrame, some: DataFrame, group: str, key: str, label: str) -> DataFrame:
+    """``(group, label, rank, size)``: where ``some`` of the rows stand in their group by ``key``.
 
-    The others are counted in the task that sorts them: those equal but for ``drop`` become one row, numbered as the
-    first of them. ``stands_for`` says how many rows each one is. The ``added`` columns are computed after the sort.
-    """
-    placed = _in_order(rows, order).withColumns({new: F.expr(value) for new, value in added.items()}).drop(*drop)
-    apart = F.expr(f"IF({wanted}, _id, -1 - {_PARTITION}) AS _apart")
-    runs = placed.groupBy(*placed.drop("_id").columns, apart).agg(*columns("min(_id) AS _id", "count(*) AS stands_for"))
-    return _numbered(materialize(runs.drop("_apart")), name, "sum(stands_for)")
+    ``group`` is an integer, and ``key`` is unique within it. In ``rows``, only those of ``some`` have a ``label``.
 
+    Only ``some`` are sorted, into one block for each partition and group. Every row finds its block and then its place
+    in it by binary search, and the rows at each place are counted. One key per block is collected and broadcast, so the
+    groups must be few.
+    """
+    ranged = some.repartitionByRange(group, key).groupBy(group, F.spark_partition_id().alias("_partition"))
+    blocks = ranged.agg(F.expr(f"sort_array(collect_list({key})) AS _keys"))
+    blocks = materialize(blocks.selectExpr(group, f"shiftleft(bigint({group}), 32) + _partition AS _block", "_keys"))
+    ends = blocks.selectExpr(group, "_block", "element_at(_keys, -1) AS last", "size(_keys) AS size").toArrow()
+    lists = [("_block", "list"), ("last", "list"), ("size", "count")]
+    cuts = ends.sort_by("_block").group_by(group, use_threads=False).aggregate(lists)
+    most_cuts, longest = max(cuts["size_count"].to_pylist(), default=1) - 1, max(ends["size"].to_pylist(), default=0)
+    cuts = rows.sparkSession.createDataFrame(cuts).selectExpr(
+        group, "_block_list", "slice(last_list, 1, int(size_count) - 1) AS _keys"
+    )
 
-def _in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    dealt = _with_place(rows.join(F.broadcast(cuts), group), key, most_cuts)
+    dealt = dealt.selectExpr(key, label, "_block_list[_place] AS _block")
+    placed = _with_place(dealt.join(blocks, "_block", "left"), key, longest)
+    # Grouping by the halves of the join's key, and not by the key itself, leaves Spark free to split a hot block.
+    halves = columns(f"int(shiftright(_block, 32)) AS {group}", f"int(_block & {2**32 - 1}) AS _partition")
+    in_block = f"sum(count) OVER (PARTITION BY {group}, _partition"
+    sums = f"{in_block} ORDER BY _place, {label} NULLS FIRST) AS _within", f"{in_block}) AS _total"
+    counted = placed.groupBy(*halves, "_place", label).count().selectExpr("*", *sums)
+    counted = materialize(counted.where(f"{label} IS NOT NULL"))
+
+    in_group = f"sum(_total) OVER (PARTITION BY {group}"
+    offsets = counted.where("_place = 0").selectExpr(
+        group, "_partition", f"{in_group} ORDER BY _partition) - _total AS _ahead", f"{in_group}) AS size"
+    )
+    ranked = counted.join(F.broadcast(offsets), [group, "_partition"])
+    return ranked.selectExpr(group, label, "_ahead + _within AS rank", "size")
 
 
-def _numbered(placed: DataFrame, name: str, row_count: str) -> DataFrame:
-    earlier = _total_of_earlier_partitions(placed, _PARTITION, row_count)
-    return placed.withColumn(name, F.expr(f"{earlier} + (_id & {2**_ROW_BITS - 1}) + 1")).drop("_id")
+def _with_place(rows: DataFrame, key: str, most_keys: int) -> DataFrame:
+    """Replace the sorted ``_keys`` by the ``_place`` of ``key`` among them. The search is unrolled, so it compiles."""
+    kept, rows = rows.columns, rows.selectExpr("*", "0 AS _place")
+    for step in (2**power for power in reversed(range(most_keys.bit_length()))):
+        rows = rows.selectExpr(*kept, f"_place + IF(get(_keys, _place + {step - 1}) < {key}, {step}, 0) AS _place")
+    return rows.drop("_keys")
 
 
 def with_group_rank(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

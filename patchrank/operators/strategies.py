@@ -1,8 +1,8 @@
 """Patching strategies, and each candidate's exact place under them.
 
-All dates and strategies are ranked in one range-partitioned sort over one binary key: the date, the strategy, that
-strategy's own keys, and the tie-break. So a date that holds a third of the candidates, or a value on which most of
-them tie, is spread over the cluster like any other.
+Under a strategy, a candidate has one binary key: the strategy's own keys, then the tie-break. Only a few candidates'
+ranks are ever wanted, so the others are never sorted. Work is split by ranges of that key, and a date that holds a
+third of the candidates, or a value on which most of them tie, is spread over the cluster like any other.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patchrank.functions.expressions import columns, listed, place_in
 from patchrank.functions.sort_keys import as_number, big_endian, sortable
 from patchrank.operators.decisions import TIER
-from patchrank.operators.ordering import with_group_rank, with_rank_of_some
+from patchrank.operators.ordering import ranks_of_some, with_group_rank
 from patchrank.operators.relational import look_up
 from patchrank.sources.decision_tables import FORENSIC
 from patchrank.sources.scratch import materialize
@@ -25,13 +25,9 @@ from patchrank.sources.scratch import materialize
 # Ties are broken by a hash of the id, which says nothing about a CVE's age or danger.
 TIE_BREAK = "md5(cve_id)"
 
-# A key starts with the number of its ranking, which counts the strategies of all days since this one.
-_FIRST_DAY = "DATE '0001-01-01'"
-_RANKING_BYTES = 4
-_RANKING = f"substr(key, 1, {_RANKING_BYTES})"
-# As many of the following bytes as a double holds exactly.
+# As many of a key's first bytes as a double holds exactly.
 _HEAD_BYTES = 6
-_HEAD = f"substr(key, {_RANKING_BYTES + 1}, {_HEAD_BYTES})"
+_HEAD = f"substr(key, 1, {_HEAD_BYTES})"
 _SKETCH_ACCURACY = 2048
 _SKETCH_SHARES = [2.0**power for power in range(-9, 1)]
 
@@ -68,17 +64,10 @@ STRATEGIES = (
 
 
 def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
-    """``(decision_date, cve_id, strategy, rank, candidates)``: each exploited candidate's place among all of its date.
-
-    The others are sorted without their id, and only their counts are written. ``candidates`` is read twice, first for
-    the range bounds.
-    """
-    entries = _entries(candidates, strategies, "IF(exploited, cve_id, NULL)")
-    placed = with_rank_of_some(entries, ["key"], "place", "cve_id IS NOT NULL", drop=["key"], ranking=_RANKING)
-    # One row per date and strategy.
-    rankings = placed.groupBy("ranking").agg(*columns("min(place) - 1 AS ahead", "sum(stands_for) AS candidates"))
-    ranked = placed.where("cve_id IS NOT NULL").join(F.broadcast(_named(rankings, strategies)), "ranking")
-    return ranked.selectExpr("decision_date", "cve_id", "strategy", "place - ahead AS rank", "candidates")
+    """``(decision_date, cve_id, strategy, rank, candidates)``: each exploited candidate's place among its date's."""
+    everyone = _entries(candidates, strategies, "IF(exploited, cve_id, NULL)")
+    ranked = ranks_of_some(everyone, _entries(candidates.where("exploited"), strategies), "ranking", "key", "cve_id")
+    return _named(ranked, strategies).selectExpr("decision_date", "cve_id", "strategy", "rank", "size AS candidates")
 
 
 def leading(candidates: DataFrame, strategies: Sequence[Strategy], limit: str, without: DataFrame) -> DataFrame:
@@ -87,7 +76,7 @@ def leading(candidates: DataFrame, strategies: Sequence[Strategy], limit: str, w
     Pairs of ``strategy`` and ``cve_id`` in ``without`` take no part. A quantile sketch, less its guaranteed error,
     gives each ranking a key that enough candidates do not exceed. Only those are shuffled and ranked exactly.
     """
-    entries = _entries(candidates, strategies, "cve_id").selectExpr("*", f"{_RANKING} AS ranking")
+    entries = _entries(candidates, strategies)
     entries = look_up(_named(entries, strategies), without, ["strategy", "cve_id"], "left_anti").select(entries.columns)
     sketch = f"percentile_approx({as_number(_HEAD)}, array({listed(_SKETCH_SHARES)}), {_SKETCH_ACCURACY}) AS heads"
     rankings = _named(entries.groupBy("ranking").agg(*columns("count(*) AS size", sketch)), strategies)
@@ -100,25 +89,25 @@ def leading(candidates: DataFrame, strategies: Sequence[Strategy], limit: str, w
     return ranked.where(f"rank <= {limit}").select("decision_date", "cve_id", "strategy", "rank")
 
 
-def _entries(candidates: DataFrame, strategies: Sequence[Strategy], cve_id: str) -> DataFrame:
-    """``(key, cve_id)`` for each candidate and strategy. A value that several strategies use is encoded once."""
+def _entries(candidates: DataFrame, strategies: Sequence[Strategy], cve_id: str = "cve_id") -> DataFrame:
+    """``(ranking, key, cve_id)`` for each candidate and strategy. A value that several of them use is encoded once."""
     names = {key: f"key_{i}" for i, key in enumerate(dict.fromkeys(key for one in strategies for key in one.keys))}
     kinds = candidates.selectExpr(*(f"{key.expression} AS {name}" for key, name in names.items())).schema
     codes = candidates.selectExpr(
         f"{cve_id} AS cve_id",
-        f"datediff(decision_date, {_FIRST_DAY}) * {len(strategies)} AS first_ranking",
+        f"unix_date(decision_date) * {len(strategies)} AS first_ranking",
         f"unhex({TIE_BREAK}) AS tie_break",
         *(f"{sortable(key.expression, kinds[name].dataType, key.descending)} AS {name}" for key, name in names.items()),
     )
-    keys = (
-        " || ".join([big_endian(f"first_ranking + {number}", _RANKING_BYTES), *map(names.get, one.keys), "tie_break"])
-        for number, one in enumerate(strategies)
-    )
-    return codes.selectExpr(f"explode(array({', '.join(keys)})) AS key", "cve_id")
+    keys = (", ".join([*map(names.get, strategy.keys), "tie_break"]) for strategy in strategies)
+    rows = ", ".join(f"first_ranking + {number}, concat({parts})" for number, parts in enumerate(keys))
+    return codes.selectExpr(f"stack({len(strategies)}, {rows}) AS (ranking, key)", "cve_id")
 
 
 def _named(rows: DataFrame, strategies: Sequence[Strategy]) -> DataFrame:
     """Add the ``decision_date`` and ``strategy`` that each ``ranking`` stands for."""
-    number, names = f"int({as_number('ranking')})", listed(strategy.name for strategy in strategies)
-    day = f"date_add({_FIRST_DAY}, int({number} div {len(strategies)})) AS decision_date"
-    return rows.selectExpr("*", day, f"array({names})[{number} % {len(strategies)}] AS strategy")
+    return rows.selectExpr(
+        "*",
+        f"date_from_unix_date(int(floor(ranking / {len(strategies)}))) AS decision_date",
+        f"array({listed(strategy.name for strategy in strategies)})[pmod(ranking, {len(strategies)})] AS strategy",
+    )

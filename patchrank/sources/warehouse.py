@@ -214,16 +214,19 @@ class Change:
         (key,) = keys.columns
         return self._write_keyed(name, rows, key, (), keys)
 
-    def write_parts(self, name: str, rows: DataFrame, by: str, clear: Collection[str] | None = None) -> None:
+    def write_parts(
+        self, name: str, rows: DataFrame, by: str, clear: Collection[str] | None = None, pieces: Sequence[str] = ()
+    ) -> None:
         """Empty the parts in ``clear``, by default all, and file the rows under the value of the expression ``by``.
 
         Other parts keep their files. Rebalancing merges small parts' files and spreads a large part over many tasks.
+        The columns in ``pieces`` spread it further, and are not stored.
         """
         version, folder = self.warehouse._new_version(name)
-        filed = rows.withColumn(_PART_COLUMN, F.expr(by)).hint("rebalance", _PART_COLUMN)
+        filed = rows.withColumn(_PART_COLUMN, F.expr(by)).hint("rebalance", _PART_COLUMN, *pieces).drop(*pieces)
         filed.write.partitionBy(_PART_COLUMN).parquet(folder.path)
         added = _part_folders(self.warehouse.folder, version)
-        self._writes.append(_Write(name, rows.schema.jsonValue(), clear, added))
+        self._writes.append(_Write(name, rows.drop(*pieces).schema.jsonValue(), clear, added))
 
     def drop_parts(self, name: str, parts: Collection[str]) -> None:
         """Take parts out of a table without reading or writing any rows."""

@@ -4,7 +4,7 @@ import pyarrow
 import pytest
 from pyspark.sql import functions as F
 
-from patchrank.operators.ordering import range_join, with_group_rank, with_rank, with_rank_of_some
+from patchrank.operators.ordering import range_join, ranks_of_some, with_group_rank, with_rank
 from tests.support.tables import settings_of, values
 
 
@@ -61,10 +61,13 @@ def test_range_join_equals_testing_all_pairs(spark, block_size):
     assert sorted(values(joined, "point", "low", "high")) == sorted(expected)
 
 
-def test_rows_that_are_not_wanted_are_counted_but_not_written(spark):
-    rows = spark.range(10_000, numPartitions=4).selectExpr("-id AS key", "IF(id % 1000 < 2, id div 1000, NULL) AS tag")
-    ranked = with_rank_of_some(rows, ["key"], "place", "tag IS NOT NULL", drop=["key"]).collect()
-    wanted = sorted((row.tag, row.place, row.stands_for) for row in ranked if row.tag is not None)
-    assert wanted == sorted((n // 1000, 10_000 - n, 1) for n in range(10_000) if n % 1000 < 2)
-    others = [row.stands_for for row in ranked if row.tag is None]
-    assert sum(others) == 9980 and 1 < len(others) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_rows_that_are_not_wanted_are_counted_but_not_written(spark, written, broadcast_bytes):
+    team, tag = "int(IF(id % 2 = 0, -1, id % 3)) AS team", "IF(id % 3 < 2 AND id % 7 < 2, id, NULL) AS tag"
+    rows = spark.range(5000, numPartitions=5).selectExpr(team, "xxhash64(id) AS key", tag)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        ranked = ranks_of_some(rows, rows.where("tag IS NOT NULL"), "team", "key", "tag")
+    in_team = "OVER (PARTITION BY team"
+    plain = rows.selectExpr("team", "tag", f"row_number() {in_team} ORDER BY key)", f"count(*) {in_team})")
+    assert values(ranked) == values(plain.where("tag IS NOT NULL"))
+    assert max(table.count() for table in written) == ranked.count()
