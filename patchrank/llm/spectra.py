@@ -8,12 +8,13 @@ above each old value.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import hypot, sqrt
+from math import atan, cos, hypot, pi, sin, sqrt
 
 import numpy as np
 
 _PRECISION = 8 * np.finfo(float).eps
 _MOST_STEPS = 200
+_MOST_SWEEPS = 30
 
 
 @dataclass
@@ -59,6 +60,25 @@ def add_rank_one(values: np.ndarray, vectors: np.ndarray, update: np.ndarray) ->
     return values[order], vectors[:, order]
 
 
+def diagonalize(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending eigenvalues and the eigenvectors of a small, nearly diagonal covariance, by Jacobi rotations.
+
+    Unlike the usual solvers, these keep a small eigenvalue's own digits beside one that is many orders larger.
+    """
+    matrix, vectors = matrix.copy(), np.eye(len(matrix))
+    for _ in range(_MOST_SWEEPS):
+        scales = np.sqrt(np.abs(matrix.diagonal()))
+        for pair in np.argwhere(np.triu(np.abs(matrix) > _PRECISION * np.outer(scales, scales), 1)):
+            (first, between), (_, second) = matrix[np.ix_(pair, pair)].tolist()
+            angle = atan(2 * between / (second - first)) / 2 if first != second else pi / 4
+            rotation = np.array([[cos(angle), sin(angle)], [-sin(angle), cos(angle)]])
+            matrix[:, pair], vectors[:, pair] = matrix[:, pair] @ rotation, vectors[:, pair] @ rotation
+            matrix[pair] = rotation.T @ matrix[pair]
+            matrix[pair, pair[::-1]] = 0
+    order = np.argsort(matrix.diagonal(), kind="stable")
+    return matrix.diagonal()[order], vectors[:, order]
+
+
 def _deflate(values: np.ndarray, vectors: np.ndarray, z: np.ndarray) -> np.ndarray:
     """The eigenpairs that the update moves. Those of equal value are rotated in place, so that only the last does."""
     tolerance = _PRECISION * max(values[-1], z @ z)

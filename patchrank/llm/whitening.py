@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchrank.llm.batches import annotate, as_lists, list_values, offsets_of, prepare_workers, slices
-from patchrank.llm.spectra import Spectrum
+from patchrank.llm.spectra import Spectrum, diagonalize
 from patchrank.sources.scratch import materialize
 
 _SPECTRUM = "part INT, count BIGINT, mean ARRAY<DOUBLE>, values ARRAY<DOUBLE>, vectors ARRAY<DOUBLE>"
-# The refinement takes this many directions more than were asked for, in case the last ones are nearly tied.
-_SPARE_DIRECTIONS = 8
-# A variance below this share of the whole is rounding, not data.
-_LEAST_VARIANCE = 1e-14
+# The refinement takes this many directions more than were asked for, in case rounding has mixed the last ones up.
+_SPARE_DIRECTIONS = 48
+# A standard deviation below this share of the whole one is rounding, not data.
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,8 @@ def fit_whitening(
         return [centred.sum(axis=0), np.square(centred).sum(), projected.T @ projected]
 
     offset, spread, covariance = (total / spectrum.count for total in _summed(rows, dimensions, fill, moments))
-    variances, rotation = np.linalg.eigh(covariance - np.outer(offset @ basis, offset @ basis))
-    kept = np.flatnonzero(variances > _LEAST_VARIANCE * spread)[::-1][:components]
+    variances, rotation = diagonalize(covariance - np.outer(offset @ basis, offset @ basis))
+    kept = np.flatnonzero(variances > _ROUNDING * (_ROUNDING * spread + offset @ offset))[::-1][:components]
     axes = basis @ rotation[:, kept]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(kept))])
     return Whitening(spectrum.count, origin, offset, axes, variances[kept], float(spread - offset @ offset), fill)

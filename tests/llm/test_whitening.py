@@ -73,6 +73,18 @@ def test_the_query_fits_each_distinct_vector_once_and_returns_every_usable_row(s
     assert found["identity_error"].max() < 1e-13
 
 
+def test_one_huge_vector_neither_hides_nor_blurs_the_other_components(spark, tmp_path):
+    vectors = np.random.default_rng(5).normal(0, 0.2, (300, 40))
+    vectors[0, 0] = 1e9
+    table(spark, EMBEDDINGS, enumerate(vectors.tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(whitened_embeddings(spark, str(tmp_path)).where("vec_id = 0").collect())
+    # In the limit, the first component takes up that vector and its dimension, and leaves the rest as they are.
+    steps = np.floor(64 * vectors)
+    others = principal_axes(steps[1:, 1:])[0][:15] * 299 / 300 / steps.var(axis=0).sum()
+    assert [row.explained for row in found] == pytest.approx([1, *others], rel=1e-6, abs=0)
+    assert found[0].identity_error < 1e-6 and found[0].deviation is None
+
+
 def test_tied_directions_are_whitened_and_those_without_variance_left_out(spark):
     vectors = [[1, 0, 0], [-1], [0, 1], [0, -1, 0], [], None, [1, None], [nan]]
     embeddings = with_extras(table(spark, EMBEDDINGS, enumerate(vectors)), "whitened", "vector", "part")
