@@ -7,6 +7,7 @@ are written once: partition bounds come from a sample, and must not be drawn aga
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -29,42 +30,40 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: S
     return placed.withColumn(name, F.expr(f"{earlier} + (_id & {2**_ROW_BITS - 1}) + 1")).drop("_id")
 
 
-def ranks_of_some(rows: DataFrame, some: DataFrame, group: str, key: str, label: str) -> DataFrame:
+def ranks_of_some(
+    rows: DataFrame, some: DataFrame, group: str, key: str, label: str, block_size: int = 2**16
+) -> DataFrame:
     """``(group, label, rank, size)``: where ``some`` of the rows stand in their group by ``key``.
 
-    ``group`` is an integer, and ``key`` is unique within it. In ``rows``, only those of ``some`` have a ``label``.
+    ``key`` is unique within a group. In ``rows``, only those of ``some`` have a ``label``.
 
-    Only ``some`` are sorted, into one block for each partition and group. Every row finds its block and then its place
-    in it by binary search, and the rows at each place are counted. One key per block is collected and broadcast, so the
-    groups must be few.
+    Only ``some`` are sorted, into blocks of at most ``block_size`` keys. Every row finds its block and then its place
+    in it by binary search, and the rows at each place are counted. One key per block is broadcast.
     """
-    ranged = some.repartitionByRange(group, key).groupBy(group, F.spark_partition_id().alias("_partition"))
-    blocks = ranged.agg(F.expr(f"sort_array(collect_list({key})) AS _keys"))
-    blocks = materialize(blocks.selectExpr(group, f"shiftleft(bigint({group}), 32) + _partition AS _block", "_keys"))
-    ends = blocks.selectExpr(group, "_block", "element_at(_keys, -1) AS last", "size(_keys) AS size").toArrow()
-    lists = [("_block", "list"), ("last", "list"), ("size", "count")]
-    cuts = ends.sort_by("_block").group_by(group, use_threads=False).aggregate(lists)
-    most_cuts, longest = max(cuts["size_count"].to_pylist(), default=1) - 1, max(ends["size"].to_pylist(), default=0)
-    cuts = rows.sparkSession.createDataFrame(cuts).selectExpr(
-        group, "_block_list", "slice(last_list, 1, int(size_count) - 1) AS _keys"
-    )
+    ordered = some.orderBy(group, key).withColumn("_id", F.monotonically_increasing_id())
+    block = columns("min(_id) AS _block", f"sort_array(collect_list({key})) AS _keys")
+    blocks = materialize(ordered.groupBy(group, F.expr(f"_id div {block_size} AS _run")).agg(*block))
+    ends = "sort_array(collect_list(struct(_block, element_at(_keys, -1) AS last))) AS ends"
+    cuts = blocks.groupBy(group).agg(F.expr(ends))
+    cuts = cuts.selectExpr(group, "ends._block AS _blocks", "slice(ends.last, 1, size(ends) - 1) AS _keys")
+    sizes = blocks.selectExpr(group, "size(_keys)").collect()
+    most_cuts = max(Counter(name for name, _ in sizes).values(), default=1) - 1
+    longest = max((size for _, size in sizes), default=0)
 
     dealt = _with_place(rows.join(F.broadcast(cuts), group), key, most_cuts)
-    dealt = dealt.selectExpr(key, label, "_block_list[_place] AS _block")
-    placed = _with_place(dealt.join(blocks, "_block", "left"), key, longest)
-    # Grouping by the halves of the join's key, and not by the key itself, leaves Spark free to split a hot block.
-    halves = columns(f"int(shiftright(_block, 32)) AS {group}", f"int(_block & {2**32 - 1}) AS _partition")
-    in_block = f"sum(count) OVER (PARTITION BY {group}, _partition"
+    dealt = dealt.selectExpr(group, key, label, "_blocks[_place] AS _sought")
+    # After an outer join, nothing can rely on how ``_block`` is partitioned, so Spark is free to split a hot block.
+    placed = _with_place(dealt.join(blocks.select("_block", "_keys"), F.expr("_sought = _block"), "left"), key, longest)
+    in_block = "sum(count) OVER (PARTITION BY _block"
     sums = f"{in_block} ORDER BY _place, {label} NULLS FIRST) AS _within", f"{in_block}) AS _total"
-    counted = placed.groupBy(*halves, "_place", label).count().selectExpr("*", *sums)
+    counted = placed.groupBy(group, "_block", "_place", label).count().selectExpr("*", *sums)
     counted = materialize(counted.where(f"{label} IS NOT NULL"))
 
     in_group = f"sum(_total) OVER (PARTITION BY {group}"
     offsets = counted.where("_place = 0").selectExpr(
-        group, "_partition", f"{in_group} ORDER BY _partition) - _total AS _ahead", f"{in_group}) AS size"
+        "_block", f"{in_group} ORDER BY _block) - _total AS _ahead", f"{in_group}) AS size"
     )
-    ranked = counted.join(F.broadcast(offsets), [group, "_partition"])
-    return ranked.selectExpr(group, label, "_ahead + _within AS rank", "size")
+    return counted.join(F.broadcast(offsets), "_block").selectExpr(group, label, "_ahead + _within AS rank", "size")
 
 
 def _with_place(rows: DataFrame, key: str, most_keys: int) -> DataFrame:

@@ -31,7 +31,6 @@ from patchrank.session import run_together
 from patchrank.settings import Settings
 from patchrank.sources import registry, requirements, resolver
 from patchrank.sources.advisories import read_advisories
-from patchrank.sources.folders import Folder
 from patchrank.sources.inputs import SCHEMAS, MissingTable, empty_table, literal_table, read_input
 from patchrank.sources.landing import Landed, LandedFolders, LandedRows, landing_folder
 from patchrank.sources.warehouse import Warehouse

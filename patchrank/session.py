@@ -24,11 +24,14 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, a table of a few megabytes is already worth several tasks.
+_ONE_MACHINE = {"spark.sql.files.openCostInBytes": "512k", "spark.hadoop.parquet.block.row.count.limit": "65536"}
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on the tuning, so any other session works too."""
-    builder = SparkSession.builder.appName("patchrank").config(map=_DEFAULTS | (conf or {}))
+    defaults = _DEFAULTS | (_ONE_MACHINE if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName("patchrank").config(map=defaults | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -28,6 +28,12 @@ class Keyed(NamedTuple):
     versions: Sequence[str]
     buckets: int
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, key: str, versions: Sequence[str]) -> Keyed:
+        """With a bucket for each shuffle partition, or for each core if the session does not say how many to have."""
+        buckets = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+        return cls(key, list(versions), int(buckets))
+
     def write_base(self, rows: DataFrame, uri: str) -> None:
         # Spark leaves out this shuffle if the rows have just come from one by the same key.
         writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)

@@ -127,7 +127,9 @@ class LandedFolders:
 
     def readable(self) -> DataFrame:
         """The files that have a text, in the columns of ``landed_files``. Each use reads them again."""
-        return self._with_manifests(self._named(self._texts(self._patterns))).select(*_NAMES, "manifest", "text")
+        # The names come from the driver's listing. Joining them leaves out any file that has landed since.
+        listed = self._texts(self._patterns).join(F.broadcast(self._chosen), "file")
+        return self._with_manifests(listed).select(*_NAMES, "manifest", "text")
 
     def staged(self, parse: Parser) -> DataFrame:
         """What ``parse`` makes of all files, written once. It must keep a row with the ``path`` of each."""

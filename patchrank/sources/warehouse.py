@@ -264,7 +264,7 @@ class Change:
 
     def _write_base(self, name: str, rows: DataFrame, key: str, versions: Sequence[str]) -> DataFrame:
         spark, (version, folder) = self.warehouse.spark, self.warehouse._new_version(name)
-        keyed = Keyed(key, list(versions), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        keyed = Keyed.sized_for(spark, key, versions)
         keyed.write_base(rows, folder.uri)
         self._writes.append(_Write(name, rows.schema.jsonValue(), None, {_WHOLE: version}, keyed))
         return _read(spark, [folder.path], rows.schema)

@@ -1,5 +1,6 @@
 """The commands that load. Those that build and read are tested with the daily run."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet
@@ -8,7 +9,7 @@ import pytest
 from patchrank import cli
 from tests.support import builders as b
 from tests.support.builders import at
-from tests.support.tables import as_arrow, reopened, values
+from tests.support.tables import as_arrow, land, reopened, values
 
 
 @pytest.fixture
@@ -90,6 +91,15 @@ def test_a_refusal_stops_failing_the_command_once_a_later_fetch_has_loaded(spark
     assert capsys.readouterr().out.endswith("kev: 1 loaded, 1 failed\n")
 
 
+def test_the_daily_command_ends_well_after_a_superseded_refusal_and_publishes_the_site(spark, warehouse, tmp_path):
+    landed = [b.catalog(at(15), []), b.catalog(at(16), [b.catalog_entry(1)]), b.catalog(at(25), [])]
+    land(tmp_path, *landed, b.feed(at(15), 2024, [b.change(1, at(14))]), zipped=True)
+    folders = ["--input", str(tmp_path), "--warehouse", warehouse.folder.path, "--site", str(tmp_path / "site")]
+    assert cli.main(["daily", *folders, "--feed-years", "2024", "--now", "2025-09-20T18:00"], spark) == 0
+    assert values(reopened(warehouse).read("runs"), "loaded", "refused", "failed_sources") == [(2, 1, [])]
+    assert [row["cve_id"] for row in json.loads((tmp_path / "site/priorities.json").read_text())] == [b.cve(1)]
+
+
 def test_a_small_score_day_is_refused_unless_the_floor_is_lowered(command):
     assert "loaded" not in command("backfill", "--since", "2025-08-01")[1]
     assert "loaded" in command("backfill", "--since", "2025-08-01", "--min-score-rows", "20")[1]

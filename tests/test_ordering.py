@@ -61,12 +61,12 @@ def test_range_join_equals_testing_all_pairs(spark, block_size):
     assert sorted(values(joined, "point", "low", "high")) == sorted(expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
-def test_rows_that_are_not_wanted_are_counted_but_not_written(spark, written, broadcast_bytes):
+@pytest.mark.parametrize(("block_size", "broadcast_bytes"), [(1, "10m"), (7, "-1"), (2**16, "-1")])
+def test_rows_that_are_not_wanted_are_counted_but_not_written(spark, written, block_size, broadcast_bytes):
     team, tag = "int(IF(id % 2 = 0, -1, id % 3)) AS team", "IF(id % 3 < 2 AND id % 7 < 2, id, NULL) AS tag"
     rows = spark.range(5000, numPartitions=5).selectExpr(team, "xxhash64(id) AS key", tag)
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        ranked = ranks_of_some(rows, rows.where("tag IS NOT NULL"), "team", "key", "tag")
+        ranked = ranks_of_some(rows, rows.where("tag IS NOT NULL"), "team", "key", "tag", block_size)
     in_team = "OVER (PARTITION BY team"
     plain = rows.selectExpr("team", "tag", f"row_number() {in_team} ORDER BY key)", f"count(*) {in_team})")
     assert values(ranked) == values(plain.where("tag IS NOT NULL"))

@@ -6,7 +6,7 @@ from tests.support import builders as b
 from tests.support.builders import at
 from tests.support.expected import Expected
 from tests.support.odd_inputs import odd_inputs
-from tests.support.tables import assert_same_rows, rows_of, values
+from tests.support.tables import assert_same_rows, rows_of, settings_of, values
 
 
 def test_a_second_scan_replaces_keeps_and_removes_assets(warehouse, inputs):
@@ -97,14 +97,15 @@ def test_a_scan_parses_only_new_documents_and_writes_only_the_assets_that_differ
     )
 
 
-def test_the_stored_fleet_equals_a_full_scan_while_every_input_changes(warehouse, inputs):
+def test_the_stored_fleet_equals_a_full_scan_while_every_input_changes(spark, warehouse, inputs):
     whole, other = odd_inputs(7), odd_inputs(8)
     registries = [whole["asset_registry"][3:], other["asset_registry"][:6] + whole["asset_registry"][9:]]
     steps = [(20, whole, registries[0]), (50, whole, registries[1]), (500, other, registries[0])]
     for hours, trees, registry in steps:
         now = at(1) + timedelta(hours=hours)
         tables = whole | {"asset_registry": registry, "requirement_files": trees["requirement_files"]}
-        scan.scan_dependencies(warehouse, inputs(**tables), now)
+        with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            scan.scan_dependencies(warehouse, inputs(**tables), now)
         seen = {
             "resolver_reports": [row for row in whole["resolver_reports"] if row["scanned_at"] <= now],
             "advisory_docs": [row for row in whole["advisory_docs"] if row["fetched_at"] <= now],
