@@ -47,7 +47,7 @@ def validate_epss_batches(spark: SparkSession, data_dir: str, min_score_rows: in
 
 def read_nvd_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per CVE in the landed feeds and change pages, with its vulnerable products."""
-    return nvd.all_records(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES).readable()).selectExpr(
+    return nvd.all_records(Tables(spark, data_dir).landed(nvd.FEED, nvd.CHANGES)).selectExpr(
         "path",
         "position",
         "cve_id",

@@ -28,11 +28,14 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchrank.functions.expressions import literal, one_of
+from patchrank.functions.documents import json_list
+from patchrank.functions.expressions import columns, literal, one_of
 from patchrank.functions.text import ISO_DAY, iso_day, substitute
+from patchrank.operators.relational import compute_once, look_up, union_all
 from patchrank.sources.folders import Folder, as_pattern, scanned_files
 from patchrank.sources.inputs import file_stream
-from patchrank.sources.lines import file_digests, numbered_lines
+from patchrank.sources.json_pieces import json_pieces
+from patchrank.sources.lines import ROW_GROUP_BYTES, file_digests, numbered_lines
 from patchrank.sources.scratch import materialize
 
 LANDED_SOURCES = ("kev", "epss", "nvd_feed", "nvd_api")
@@ -40,6 +43,7 @@ LANDED_SOURCES = ("kev", "epss", "nvd_feed", "nvd_api")
 CONTENT = "xxhash64(path, sha256, manifest, requested_day) AS content"
 
 _NAMES = ("path", "source", "fetched_at", "url", "requested_day")
+_AS_FILE = ("true AS is_file", "0 AS first")
 _MANIFEST = ".meta"
 _LEVELS = 3
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -76,6 +80,9 @@ class LandedRows:
     def staged(self, parse: Parser) -> DataFrame:
         return materialize(parse(self.rows))
 
+    def json_lists(self, field: str, element_type: str) -> DataFrame:
+        return _with_elements(with_digests(self.rows), field, element_type).selectExpr("*", *_AS_FILE)
+
 
 @dataclass(frozen=True)
 class LandedFolders:
@@ -117,9 +124,7 @@ class LandedFolders:
 
     def digests(self, head_lines: int = 0) -> DataFrame:
         """The names with each file's ``manifest`` and what ``file_digests`` finds."""
-        found = self._chosen.join(file_digests(self.spark, self._files, head_lines), "file", "left")
-        found = found.withColumn("sha256", F.expr("coalesce(sha256, sha2('', 256))"))
-        return self._with_manifests(found.fillna({"bytes": 0, "line_feeds": 0, "head": ""}))
+        return self._described(file_digests(self.spark, self._files, head_lines)).fillna({"line_feeds": 0, "head": ""})
 
     def lines(self) -> DataFrame:
         """The ``numbered_lines`` of the files, which must be readable."""
@@ -139,6 +144,21 @@ class LandedFolders:
             return parsed
         return parsed.unionByName(materialize(parse(self._with_manifests(blanks).withColumn("text", F.lit("")))))
 
+    def json_lists(self, field: str, element_type: str) -> DataFrame:
+        """The list under ``field`` of each file, parsed by many tasks however few the files are.
+
+        One row per file ``is_file``, with its digests and the list's ``length``: null unless the whole file is sound.
+        The lists of sound files come as runs of ``elements``, each with the place of its ``first``.
+        """
+        pieces = _with_elements(json_pieces(self.spark, self._files, field), field, element_type)
+        pieces = materialize(pieces, ROW_GROUP_BYTES)
+        length = "IF(count(length) = count(*) AND count(sha256) = 1, int(sum(length)), NULL) AS length"
+        totals = pieces.groupBy("file").agg(*columns("max(sha256) AS sha256", "max(bytes) AS bytes", length))
+        files = materialize(self._described(totals))
+        sound = files.where("length > 0").select("file", *_NAMES)
+        runs = look_up(pieces.select("file", "first", "elements"), sound, ["file"])
+        return union_all([files.selectExpr("*", *_AS_FILE), runs]).drop("file")
+
     def arrived(self, increment: DataFrame, refused: DataFrame) -> LandedFolders:
         """The files of an increment of ``stream_landing``, and the empty ones whose ``path`` is not ``refused`` yet.
 
@@ -177,6 +197,11 @@ class LandedFolders:
         reader = self.spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
         return reader.text(patterns, wholetext=True).selectExpr("_metadata.file_path AS file", "value AS text")
 
+    def _described(self, digests: DataFrame) -> DataFrame:
+        """Every file with its manifest and its row of ``digests``. One that has no hash there counts as empty."""
+        found = self._chosen.join(digests, "file", "left").fillna({"bytes": 0})
+        return self._with_manifests(found.withColumn("sha256", F.expr("coalesce(sha256, sha2('', 256))")))
+
     def _with_manifests(self, files: DataFrame) -> DataFrame:
         """Manifests have a scan of their own, whose small size lets Spark join them without shuffling the texts."""
         patterns = [as_pattern(file) for file in self._listing if file.endswith(_MANIFEST)]
@@ -219,3 +244,8 @@ def stream_landing(
     reader = file_stream(spark, _BINARY_FILES, files_per_batch).format("binaryFile")
     found = reader.option("recursiveFileLookup", True).load(f"{landing}/{{{','.join(sources)}}}")
     return found.selectExpr("_metadata.file_path AS file")
+
+
+def _with_elements(texts: DataFrame, field: str, element_type: str) -> DataFrame:
+    parsed = compute_once(texts, elements=json_list("text", field, element_type))
+    return parsed.selectExpr("* EXCEPT (text)", "array_size(elements) AS length")

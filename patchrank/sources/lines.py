@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from patchrank.functions.expressions import columns
 from patchrank.sources.folders import as_pattern
 from patchrank.sources.scratch import materialize
 
-_DIGESTS = "file STRING, sha256 STRING, bytes BIGINT, line_feeds BIGINT, head BINARY"
+ROW_GROUP_BYTES = 4 * 2**20
+
+_DIGESTS = "sha256 STRING, bytes BIGINT, line_feeds BIGINT, head BINARY"
 _PIECE = ["file", "split", "piece"]
 _PIECE_LINES = 2**16
-_ROW_GROUP_BYTES = 4 * 2**20
-_READ_BYTES = 2**20
+_READ_BYTES = 2**18
+
+BlockReader = Callable[[Iterable[bytes]], Iterator[dict]]
 
 
 def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -34,7 +40,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         "monotonically_increasing_id() AS serial",
         "value AS line",
     )
-    lines = materialize(scanned, _ROW_GROUP_BYTES).withColumn("piece", F.expr(f"serial div {_PIECE_LINES}"))
+    lines = materialize(scanned, ROW_GROUP_BYTES).withColumn("piece", F.expr(f"serial div {_PIECE_LINES}"))
     pieces = lines.groupBy(*_PIECE).agg(*columns("min(serial) AS first", "count(*) AS lines"))
     before = "sum(lines) OVER (PARTITION BY file ORDER BY split, piece) - lines"
     shifts = materialize(pieces.selectExpr(*_PIECE, f"{before} - first + 1 AS shift"))
@@ -47,39 +53,56 @@ def file_digests(spark: SparkSession, files: Sequence[str], head_lines: int = 0)
     ``head`` holds the first ``head_lines`` lines. A hash cannot be split, so each file streams through one task, a
     block at a time. Only in a store that Arrow cannot open is it read whole, by Spark.
     """
-    if not files or not _can_stream(files[0]):
-        texts = spark.read.option("ignoreCorruptFiles", True).text(list(map(as_pattern, files)), wholetext=True)
-        return texts.selectExpr(
-            "_metadata.file_path AS file",
-            "sha2(value, 256) AS sha256",
-            "bigint(octet_length(value)) AS bytes",
-            r"bigint(octet_length(value) - octet_length(replace(value, '\n', ''))) AS line_feeds",
-            rf"substring_index(value, '\n', {head_lines}) AS head",
-        )
-
-    # Both functions are local, so that they travel by value and the executors do not need this package.
-    def digest(uri: str) -> dict:
-        store, path = FileSystem.from_uri(uri)
+
+    # A local function travels by value, so the executors do not need this package.
+    def digest(blocks: Iterable[bytes]) -> Iterator[dict]:
         hashed, size, line_feeds, head = hashlib.sha256(), 0, 0, bytearray()
-        with store.open_input_stream(path) as content:
-            while block := content.read(_READ_BYTES):
-                head += block if line_feeds < head_lines else b""
-                hashed.update(block)
-                size, line_feeds = size + len(block), line_feeds + block.count(b"\n")
+        for block in blocks:
+            head += block if line_feeds < head_lines else b""
+            hashed.update(block)
+            size, line_feeds = size + len(block), line_feeds + block.count(b"\n")
         head = b"\n".join(head.split(b"\n", head_lines)[:head_lines])
-        return {"sha256": hashed.hexdigest(), "bytes": size, "line_feeds": line_feeds, "head": head}
+        yield {"sha256": hashed.hexdigest(), "bytes": size, "line_feeds": line_feeds, "head": head}
+
+    if (streamed := stream_files(spark, files, digest, _DIGESTS)) is not None:
+        return streamed.withColumn("head", F.expr("string(head)"))
+    return whole_texts(spark, files).selectExpr(
+        "* EXCEPT (text)",
+        r"bytes - octet_length(replace(text, '\n', '')) AS line_feeds",
+        rf"substring_index(text, '\n', {head_lines}) AS head",
+    )
+
 
-    def digest_all(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+def stream_files(spark: SparkSession, files: Sequence[str], read: BlockReader, schema: str) -> DataFrame | None:
+    """Each ``file`` with the rows that ``read`` makes of its unzipped blocks, as far as they can be read.
+
+    ``None`` if there are no files, or Arrow cannot open their store.
+    """
+    if not files or not _can_stream(files[0]):
+        return None
+    result = StructType.fromDDL(f"file STRING, {schema}")
+    fields = to_arrow_schema(result)
+
+    def read_all(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             try:
-                found = digest(row["uri"])
+                store, path = FileSystem.from_uri(row["uri"])
+                with store.open_input_stream(path) as content:
+                    for found in read(iter(partial(content.read, _READ_BYTES), b"")):
+                        yield pyarrow.RecordBatch.from_pylist([row | found], fields)
             except OSError:
                 continue
-            yield pyarrow.RecordBatch.from_pylist([{"file": row["file"]} | found])
 
     listed = spark.createDataFrame(pyarrow.table({"file": files, "uri": list(map(_ascii_uri, files))}))
     tasks = min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return listed.repartition(tasks).mapInArrow(digest_all, _DIGESTS).withColumn("head", F.expr("string(head)"))
+    return listed.repartition(tasks).mapInArrow(read_all, result)
+
+
+def whole_texts(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``(file, text, sha256, bytes)`` for each URI that Spark can read to its end."""
+    texts = spark.read.option("ignoreCorruptFiles", True).text(list(map(as_pattern, files)), wholetext=True)
+    measures = "sha2(value, 256) AS sha256", "bigint(octet_length(value)) AS bytes"
+    return texts.selectExpr("_metadata.file_path AS file", "value AS text", *measures)
 
 
 def _can_stream(file: str) -> bool:

@@ -1,24 +1,23 @@
 """CVE records (NVD), from landed yearly feeds and change pages, which share one JSON form.
 
-A JSON document can only be parsed by one task. That task does nothing else: it hands the records on, to be thinned,
-typed and written all over the cluster. Gates, merges and logs then start from those rows, and none holds a whole file.
+A file in a landing folder is cut into small documents as it is read, so that its records are parsed, thinned, typed and
+written all over the cluster. Gates, merges and logs then start from those rows, and no step holds a whole file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from patchrank.functions.arrays import flattened, sorted_set
-from patchrank.functions.documents import json_list
 from patchrank.functions.expressions import first_that_applies, let, listed, literal
 from patchrank.functions.text import iso_time, lines, matches, strip, value_of
-from patchrank.operators.relational import compute_once, latest_per_key
+from patchrank.operators.relational import latest_per_key
 from patchrank.sources.inputs import CVE_TAGS, REFERENCES, TRANSLATIONS, WEAKNESSES
-from patchrank.sources.landing import CONTENT, Landed, with_digests
+from patchrank.sources.landing import CONTENT, Landed
+from patchrank.sources.scratch import materialize
 
 FEED = "nvd_feed"
 CHANGES = "nvd_api"
@@ -76,12 +75,13 @@ class RecordFiles(NamedTuple):
 
 def stage_records(landed: Landed, batch: Sequence[str] = BY_FETCH) -> RecordFiles:
     """Parse each landed feed and page once, and write what is kept of them record by record."""
-    return RecordFiles(landed.where(_IS_RECORD_FILE).staged(partial(_kept_rows, batch=batch)), batch)
+    return RecordFiles(materialize(_kept_rows(landed, batch)), batch)
 
 
-def all_records(files: DataFrame) -> DataFrame:
+def all_records(landed: Landed) -> DataFrame:
     """One typed row per CVE of landed files, repeats included."""
-    return _typed(_pages(files).selectExpr(*BY_FILE, "posexplode(cves) AS (position, cve)"))
+    cves = _pages(landed).selectExpr(*BY_FILE, "first", "posexplode(cves) AS (place, cve)")
+    return _typed(cves.selectExpr(*BY_FILE, "first + place AS position", "cve"))
 
 
 def verify_feeds(digests: DataFrame) -> DataFrame:
@@ -89,23 +89,21 @@ def verify_feeds(digests: DataFrame) -> DataFrame:
     return _with_manifest_verdict(digests.where(f"source = '{FEED}'"))
 
 
-def _pages(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``cves``. It is a ``bad_file`` if unreadable, or a feed that fails its manifest."""
-    files = _with_manifest_verdict(with_digests(files.where(_IS_RECORD_FILE)))
-    return compute_once(files, elements=json_list("text", "vulnerabilities", _ELEMENT)).selectExpr(
-        *BY_FILE,
-        f"""struct(url, sha256, {CONTENT}, elements IS NULL OR (source = '{FEED}' AND verdict <> 'ok') AS bad_file,
-            coalesce(array_size(elements), 0) AS row_count) AS file""",
-        "elements.cve AS cves",
-    )
+def _pages(landed: Landed) -> DataFrame:
+    """Runs of ``cves``, and each ``file`` once. A ``bad_file`` is unreadable, or a feed that fails its manifest."""
+    lists = _with_manifest_verdict(landed.where(_IS_RECORD_FILE).json_lists("vulnerabilities", _ELEMENT))
+    file = f"""struct(url, sha256, {CONTENT}, length IS NULL OR (source = '{FEED}' AND verdict <> 'ok') AS bad_file,
+        coalesce(length, 0) AS row_count)"""
+    return lists.selectExpr(*BY_FILE, f"IF(is_file, {file}, NULL) AS file", "first", "elements.cve AS cves")
 
 
-def _kept_rows(files: DataFrame, batch: Sequence[str]) -> DataFrame:
-    """A null before each file's list becomes the file's own row, which competes with no other."""
+def _kept_rows(landed: Landed, batch: Sequence[str]) -> DataFrame:
+    """A null before a file's list becomes the file's own row, which competes with no other."""
     listed_cves = "posexplode(concat(array(NULL), coalesce(cves, array()))) AS (place, cve)"
-    rows = _pages(files).selectExpr(*BY_FILE, "file", listed_cves).selectExpr(
+    placed = _pages(landed).selectExpr(*BY_FILE, "file", "first", listed_cves)
+    rows = placed.where("place > 0 OR file IS NOT NULL").selectExpr(
         *BY_FILE,
-        "place - 1 AS position",
+        "first + place - 1 AS position",
         "cve",
         "IF(place = 0, file, NULL) AS file",
         "IF(place = 0, path, NULL) AS own_path",
