@@ -76,7 +76,7 @@ def jaccard_classes(
         anchored = _gather_crowds(anchored, roots, few)
         early_roots = [roots.toDF("node", "other")]
     members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
-    linked = _verify(texts, members, forest)
+    linked = _verify(texts, materialize(members), forest)
 
     roots = connected_components(union_all([linked, *early_roots]))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
@@ -121,11 +121,11 @@ def _in_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataF
 
 
 def _tree_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
-    """Small blocks whose ``partners`` are their parent and children in a binary tree: one tile for each block."""
+    """Small blocks, each with its parent and children in a binary tree as ``partner``: one tile for each block."""
     relatives = "filter(array_distinct(array(number div 2, 2 * number, 2 * number + 1)), other -> other < blocks)"
-    return _in_blocks(anchored, min(block_texts, _MIN_BLOCK_TEXTS), block_bytes).selectExpr(
-        "digest", "doc_id", "copies", "block", f"transform({relatives}, other -> xxhash64(anchor, other)) AS partners"
-    )
+    partner = f"explode(transform({relatives}, other -> xxhash64(anchor, other))) AS partner"
+    blocks = _in_blocks(anchored, min(block_texts, _MIN_BLOCK_TEXTS), block_bytes)
+    return blocks.selectExpr("digest", "doc_id", "copies", "block", partner)
 
 
 def _gather_crowds(anchored: DataFrame, roots: DataFrame, min_texts: int) -> DataFrame:
@@ -141,7 +141,7 @@ def _gather_crowds(anchored: DataFrame, roots: DataFrame, min_texts: int) -> Dat
 
 
 def _partner_blocks(nodes: DataFrame, anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
-    """``(digest, block, partners)``: a text's block, and those of the texts outside its crowd that it meets at a node.
+    """``(digest, block, partner)``: a text's block, and each that holds a text outside its crowd which it meets.
 
     Similar texts mostly agree on their least anchor, so most of them have a single partner block: their own. A text is
     sent once to each partner, so blocks are as large as still leaves a tile for every task.
@@ -150,24 +150,31 @@ def _partner_blocks(nodes: DataFrame, anchored: DataFrame, block_texts: int, blo
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_texts = min(block_texts, max(_MIN_BLOCK_TEXTS, round(sqrt(pairs / tasks))))
     blocks = materialize(_in_blocks(anchored, block_texts, block_bytes).select("digest", "crowd", "block"))
+    return blocks_met(nodes.select("node", "digest").join(blocks, "digest"))
 
-    placed = nodes.select("node", "digest").join(blocks, "digest")
-    outside = f"filter(present, other -> crowd = {_NO_CROWD} OR other.crowd <> crowd).block AS outside"
-    met = (
-        placed.groupBy("node")
-        .agg(F.expr("collect_set(struct(crowd, block)) AS present"))
-        .withColumn("crowd", F.expr("explode(array_distinct(present.crowd))"))
-        .selectExpr("node", "crowd", outside)
-        .where("size(outside) > 0")
-    )
-    partners = F.expr("array_distinct(flatten(collect_set(outside))) AS partners")
-    return look_up(placed, met, ["node", "crowd"]).groupBy("digest", "block").agg(partners)
+
+def blocks_met(placed: DataFrame) -> DataFrame:
+    """``(digest, block, partner)`` for each block that shares a ``node`` with a text, but not its ``crowd``.
+
+    No row lists a node's blocks, so a node may have any number. Near copies meet the same blocks in most trees. Those
+    nodes form one circle, named by a hash of the blocks, and a text is joined to each of its circles once. If two
+    circles get the same name, they only share their partners.
+    """
+    side = ["node", "crowd"]
+    present = materialize(placed.select(*side, "block").distinct())
+    meetings = look_up(present.toDF("node", "other_crowd", "partner"), present.select(side).distinct(), ["node"])
+    outside = meetings.where(f"crowd = {_NO_CROWD} OR crowd <> other_crowd")
+    circles = materialize(outside.groupBy(side).agg(F.expr("bit_xor(partner) AS circle")))
+    partners = look_up(outside, circles, side).select("circle", "partner").distinct()
+    members = look_up(placed, circles, side).select("digest", "block", "circle").distinct()
+    return look_up(members, partners, ["circle"]).select("digest", "block", "partner").distinct()
 
 
 def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
     """``(node, other, links, similarity)`` per tile and linked text, where ``other`` stands for its class there."""
-    members = texts.join(members, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
-    tiles = members.withColumn("partner", F.explode("partners")).selectExpr(
+    key = ["digest", "doc_id"]
+    compared = texts.join(members.select(key).distinct(), key).dropDuplicates(key)
+    tiles = compared.join(members, key).selectExpr(
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
         "block <= partner AS is_left",
