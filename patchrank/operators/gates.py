@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from patchrank.functions.expressions import columns, first_that_applies
 from patchrank.functions.text import is_cve_id, iso_day
 from patchrank.operators.relational import look_up
-from patchrank.sources import epss, nvd
+from patchrank.sources import epss, kev, nvd
 
 KEV_MIN_PERCENT = 95
 EPSS_MIN_ROWS = 20_000
@@ -38,14 +38,14 @@ def refusal_reason(source: str) -> str:
     return first_that_applies({fault: f"{fault} > 0" for fault in faults} | others)
 
 
-def kev_entry_problems(catalogs: DataFrame, batch: str = "fetched_at") -> DataFrame:
+def kev_entry_problems(catalogs: kev.Catalogs, batch: str = "fetched_at") -> DataFrame:
     """Every faulty entry of the parsed catalogs, with the first problem that applies."""
     missing = " OR ".join(f"coalesce(entry.{field}, '') = ''" for field in _KEV_REQUIRED_FIELDS)
     malformed = first_that_applies(
         {"not_object": "entry IS NULL", "missing_field": missing, "bad_id": f"NOT {is_cve_id('entry.cveID')}"}
     )
     bad_due_date = f"entry.dueDate <> '' AND {iso_day('entry.dueDate')} IS NULL"
-    entries = catalogs.selectExpr("path", "fetched_at", "posexplode(entries) AS (position, entry)").selectExpr(
+    entries = catalogs.entries.selectExpr(
         "path",
         "position",
         "fetched_at",
@@ -68,7 +68,7 @@ def kev_entry_problems(catalogs: DataFrame, batch: str = "fetched_at") -> DataFr
 
 
 def validate_kev(
-    catalogs: DataFrame, problems: DataFrame, stored_rows: int, min_percent: int = KEV_MIN_PERCENT
+    catalogs: kev.Catalogs, problems: DataFrame, stored_rows: int, min_percent: int = KEV_MIN_PERCENT
 ) -> DataFrame:
     """Accept each snapshot, or refuse it as 'invalid', 'empty' or 'shrunk' below ``min_percent`` of the table.
 
@@ -86,18 +86,18 @@ def validate_kev(
     )
 
 
-def validate_kev_files(catalogs: DataFrame) -> DataFrame:
+def validate_kev_files(catalogs: kev.Catalogs) -> DataFrame:
     """Accept each catalog file alone, or refuse it as 'invalid' or 'empty'. It may be any part of the catalog."""
     files = _kev_batches(catalogs, kev_entry_problems(catalogs, "path"), "path")
     return files.alias("batch").selectExpr("*", f"{_kev_verdict('0', min_percent=0)} AS verdict")
 
 
-def _kev_batches(catalogs: DataFrame, problems: DataFrame, batch: str) -> DataFrame:
-    files = catalogs.groupBy(batch).agg(
+def _kev_batches(catalogs: kev.Catalogs, problems: DataFrame, batch: str) -> DataFrame:
+    files = catalogs.files.groupBy(batch).agg(
         *columns(
             "count(*) AS files",
-            "count_if((array_size(entries) = stated_count) IS NOT TRUE) AS bad_files",
-            "coalesce(sum(array_size(entries)), 0) AS entries",
+            "count_if((row_count = stated_count) IS NOT TRUE) AS bad_files",
+            "coalesce(sum(row_count), 0) AS entries",
         )
     )
     faults = problems.groupBy(batch).agg(F.expr("count(*) AS bad_entries"))

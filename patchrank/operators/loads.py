@@ -93,9 +93,9 @@ def changed_feeds(states: DataFrame) -> DataFrame:
     return changed.selectExpr("path", "url", "sha256", "last_sha256", "state AS reason")
 
 
-def kev_log_rows(catalogs: DataFrame) -> DataFrame:
+def kev_log_rows(files: DataFrame) -> DataFrame:
     """The provenance of catalog files."""
-    return _log_rows(catalogs, "kev", version="catalog_version", row_count="size(entries)")
+    return _log_rows(files, "kev", version="catalog_version")
 
 
 def epss_log_rows(files: DataFrame) -> DataFrame:
@@ -125,12 +125,12 @@ def latest_loads(load_log: DataFrame) -> DataFrame:
     return latest_per_key(loads, ["source"], ["loaded_at"])
 
 
-def _log_rows(files: DataFrame, source: str, version: str, row_count: str = "row_count") -> DataFrame:
+def _log_rows(files: DataFrame, source: str, version: str) -> DataFrame:
     return files.selectExpr(
         "path",
         f"'{source}' AS source",
         f"{version} AS version",
-        f"bigint({row_count}) AS row_count",
+        "bigint(row_count) AS row_count",
         "url",
         "sha256",
         "fetched_at AS loaded_at",

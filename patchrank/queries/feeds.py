@@ -14,18 +14,18 @@ from patchrank.sources import epss, kev, nvd
 
 def read_kev_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per entry of the landed catalog files."""
-    return kev.catalog_entries(kev.parse_catalogs(Tables(spark, data_dir).landed("kev").readable())).drop("loaded_at")
+    return kev.catalog_entries(kev.parse_catalogs(Tables(spark, data_dir).landed("kev"))).drop("loaded_at")
 
 
 def kev_entry_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every faulty entry of the landed catalogs, with what is wrong with it."""
-    return gates.kev_entry_problems(kev.parse_catalogs(Tables(spark, data_dir).landed("kev").readable()))
+    return gates.kev_entry_problems(kev.parse_catalogs(Tables(spark, data_dir).landed("kev")))
 
 
 def validate_kev_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each landed catalog snapshot: accepted, invalid, empty or shrunk."""
     tables = Tables(spark, data_dir)
-    catalogs = tables.landed("kev").staged(kev.parse_catalogs)
+    catalogs = kev.stage_catalogs(tables.landed("kev"))
     return gates.validate_kev(catalogs, gates.kev_entry_problems(catalogs), tables.kev_entries.count())
 
 

@@ -1,41 +1,70 @@
-"""The catalog of known exploited vulnerabilities (KEV), from landed JSON files."""
+"""The catalog of known exploited vulnerabilities (KEV), from landed JSON files.
+
+A file in a folder is cut into runs of entries, so that many tasks parse, check and load it and no row holds it whole.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from patchrank.functions.documents import json_document, json_list
 from patchrank.functions.text import iso_day
-from patchrank.operators.relational import compute_once
-from patchrank.sources.landing import CONTENT, with_digests
+from patchrank.sources.landing import CONTENT, Landed, LandedFolders
+from patchrank.sources.scratch import materialize
 
-_HEADER = "STRUCT<catalogVersion: VARIANT, count: DOUBLE>"
+_HEADER = {"catalogVersion": "VARIANT", "count": "DOUBLE"}
 _ENTRY = """STRUCT<cveID: STRING, vendorProject: STRING, product: STRING, vulnerabilityName: STRING,
     dateAdded: STRING, shortDescription: STRING, requiredAction: STRING, dueDate: STRING,
     knownRansomwareCampaignUse: STRING, notes: STRING, cwes: ARRAY<STRING>>"""
 
 
-def parse_catalogs(landed: DataFrame) -> DataFrame:
-    """One row per catalog file. ``entries`` is null unless the file is complete JSON with a version and a list."""
-    files = compute_once(
-        with_digests(landed.where("source = 'kev'")),
-        header=json_document("text", _HEADER),
-        listed=json_list("text", "vulnerabilities", _ENTRY),
-    )
-    return files.selectExpr(
+class Catalogs(NamedTuple):
+    """Parsed ``rows``: each file's facts once in ``file``, and a readable one's list as runs of ``elements``."""
+
+    rows: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per file. ``row_count`` is null unless it is complete JSON with a version and a list."""
+        return self.rows.where("file IS NOT NULL").select("path", "fetched_at", "catalog_version", "file.*")
+
+    @property
+    def entries(self) -> DataFrame:
+        """Each ``entry`` as it was written, with its ``position`` in its file."""
+        placed = self.rows.selectExpr("*", "posexplode(elements) AS (place, entry)")
+        return placed.selectExpr("path", "fetched_at", "catalog_version", "first + place AS position", "entry")
+
+    def where(self, condition: str) -> Catalogs:
+        """Those that meet a condition on ``path`` or ``fetched_at``."""
+        return Catalogs(self.rows.where(condition))
+
+
+def parse_catalogs(landed: Landed) -> Catalogs:
+    """The catalogs among the landed files, for one use."""
+    lists = landed.where("source = 'kev'").json_lists("vulnerabilities", _ENTRY, _HEADER)
+    has_version = "schema_of_variant(header.catalogVersion) = 'STRING'"
+    file = f"struct(url, sha256, {CONTENT}, header.count AS stated_count, IF({has_version}, length, NULL) AS row_count)"
+    rows = lists.selectExpr(
         "path",
         "fetched_at",
-        "url",
-        "sha256",
-        CONTENT,
         "string(header.catalogVersion) AS catalog_version",
-        "header.count AS stated_count",
-        "IF(schema_of_variant(header.catalogVersion) = 'STRING', listed, NULL) AS entries",
+        f"IF(is_file, {file}, NULL) AS file",
+        "first",
+        f"IF({has_version}, elements, NULL) AS elements",
     )
+    return Catalogs(rows)
+
+
+def stage_catalogs(landed: Landed) -> Catalogs:
+    """``parse_catalogs`` for several uses, none of which parses again. A folder's runs are written as they are cut."""
+    catalogs = parse_catalogs(landed)
+    return catalogs if isinstance(landed, LandedFolders) else Catalogs(materialize(catalogs.rows))
 
 
-def catalog_entries(catalogs: DataFrame) -> DataFrame:
+def catalog_entries(catalogs: Catalogs) -> DataFrame:
     """One typed row per entry of the parsed catalogs, sound or not, with its text untouched."""
-    entries = catalogs.selectExpr("path", "fetched_at", "catalog_version", "posexplode(entries) AS (position, entry)")
-    return entries.selectExpr(
+    return catalogs.entries.selectExpr(
         "path",
         "position",
         "entry.cveID AS cve_id",

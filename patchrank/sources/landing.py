@@ -12,14 +12,14 @@ Each second-level folder is one batch, named by the UTC time of its fetch. Any f
 is its source and name, which stay the same across fetches. A downloader should fill a batch under a name that starts
 with a dot, and rename it when it is complete, so that no load takes a part for the whole.
 
-Both forms offer the same views, from the cheapest up: ``names``, ``digests``, and the texts. Files are chosen by their
-names, so that no other is opened. An empty or corrupt download counts as an empty text, and so has its batch refused
-instead of loaded without it.
+Both forms offer the same views, from the cheapest up: ``names``, ``digests``, and the content, which a folder gives in
+lines or in runs of a JSON list. Files are chosen by their names, so that no other is opened. An empty or corrupt
+download counts as an empty text, and so has its batch refused instead of loaded without it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -28,7 +28,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchrank.functions.documents import json_list
+from patchrank.functions.documents import json_document, json_list
 from patchrank.functions.expressions import columns, literal, one_of
 from patchrank.functions.text import ISO_DAY, iso_day, substitute
 from patchrank.operators.relational import compute_once, look_up, union_all
@@ -48,7 +48,8 @@ _MANIFEST = ".meta"
 _LEVELS = 3
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-Parser = Callable[[DataFrame], DataFrame]
+# The types of a document's fields beside its list, by name.
+Header = Mapping[str, str]
 
 
 def with_digests(files: DataFrame) -> DataFrame:
@@ -74,14 +75,8 @@ class LandedRows:
     def digests(self) -> DataFrame:
         return with_digests(self.rows).drop("text")
 
-    def readable(self) -> DataFrame:
-        return self.rows
-
-    def staged(self, parse: Parser) -> DataFrame:
-        return materialize(parse(self.rows))
-
-    def json_lists(self, field: str, element_type: str) -> DataFrame:
-        return _with_elements(with_digests(self.rows), field, element_type).selectExpr("*", *_AS_FILE)
+    def json_lists(self, field: str, element_type: str, header: Header | None = None) -> DataFrame:
+        return _parsed(with_digests(self.rows).selectExpr("*", *_AS_FILE), field, element_type, header)
 
 
 @dataclass(frozen=True)
@@ -130,32 +125,23 @@ class LandedFolders:
         """The ``numbered_lines`` of the files, which must be readable."""
         return numbered_lines(self.spark, self._patterns)
 
-    def readable(self) -> DataFrame:
-        """The files that have a text, in the columns of ``landed_files``. Each use reads them again."""
-        # The names come from the driver's listing. Joining them leaves out any file that has landed since.
-        listed = self._texts(self._patterns).join(F.broadcast(self._chosen), "file")
-        return self._with_manifests(listed).select(*_NAMES, "manifest", "text")
-
-    def staged(self, parse: Parser) -> DataFrame:
-        """What ``parse`` makes of all files, written once. It must keep a row with the ``path`` of each."""
-        parsed = materialize(parse(self.readable()))
-        blanks = self.names().join(parsed.select("path").distinct(), "path", "left_anti")
-        if blanks.isEmpty():
-            return parsed
-        return parsed.unionByName(materialize(parse(self._with_manifests(blanks).withColumn("text", F.lit("")))))
-
-    def json_lists(self, field: str, element_type: str) -> DataFrame:
+    def json_lists(self, field: str, element_type: str, header: Header | None = None) -> DataFrame:
         """The list under ``field`` of each file, parsed by many tasks however few the files are.
 
         One row per file ``is_file``, with its digests and the list's ``length``: null unless the whole file is sound.
-        The lists of sound files come as runs of ``elements``, each with the place of its ``first``.
+        The lists of sound files come as runs of ``elements``, each with the place of its ``first``. Both kinds of row
+        have the file's ``header``, whether its fields stand before the list or after it.
         """
-        pieces = _with_elements(json_pieces(self.spark, self._files, field), field, element_type)
+        pieces = _parsed(json_pieces(self.spark, self._files, field), field, element_type, header)
         pieces = materialize(pieces, ROW_GROUP_BYTES)
         length = "IF(count(length) = count(*) AND count(sha256) = 1, int(sum(length)), NULL) AS length"
-        totals = pieces.groupBy("file").agg(*columns("max(sha256) AS sha256", "max(bytes) AS bytes", length))
-        files = materialize(self._described(totals))
-        sound = files.where("length > 0").select("file", *_NAMES)
+        facts, shared = ["max(sha256) AS sha256", "max(bytes) AS bytes", length], list(_NAMES)
+        if header:
+            stated = (f"max_by(header.{name}, IF(header.{name} IS NULL, NULL, first)) AS {name}" for name in header)
+            facts.append(f"struct({', '.join(stated)}) AS header")
+            shared.append("header")
+        files = materialize(self._described(pieces.groupBy("file").agg(*columns(*facts))))
+        sound = files.where("length > 0").select("file", *shared)
         runs = look_up(pieces.select("file", "first", "elements"), sound, ["file"])
         return union_all([files.selectExpr("*", *_AS_FILE), runs]).drop("file")
 
@@ -246,6 +232,10 @@ def stream_landing(
     return found.selectExpr("_metadata.file_path AS file")
 
 
-def _with_elements(texts: DataFrame, field: str, element_type: str) -> DataFrame:
-    parsed = compute_once(texts, elements=json_list("text", field, element_type))
-    return parsed.selectExpr("* EXCEPT (text)", "array_size(elements) AS length")
+def _parsed(pieces: DataFrame, field: str, element_type: str, header: Header | None) -> DataFrame:
+    parts = {"elements": json_list("text", field, element_type)}
+    if header:
+        fields = ", ".join(f"{name}: {data_type}" for name, data_type in header.items())
+        is_outer_piece = "first = 0 OR bytes IS NOT NULL"
+        parts["header"] = f"IF({is_outer_piece}, {json_document('text', f'STRUCT<{fields}>')}, NULL)"
+    return compute_once(pieces, **parts).selectExpr("* EXCEPT (text)", "array_size(elements) AS length")

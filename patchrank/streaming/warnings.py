@@ -37,7 +37,7 @@ def stream_warnings(warehouse: Warehouse, data_dir: str, options: StreamOptions
     )
 
     def of_catalogs(landed: Landed) -> tuple[DataFrame, DataFrame]:
-        catalogs = landed.where("source = 'kev'").staged(kev.parse_catalogs)
+        catalogs = kev.stage_catalogs(landed)
         refused = _refusals(gates.validate_kev_files(catalogs), "kev")
         return refused, signals.newly_listed(kev.catalog_entries(catalogs), catalog)
 

@@ -7,8 +7,9 @@ import random
 import pytest
 
 from patchrank.operators import gates
+from patchrank.plans import load_kev
 from patchrank.plans.tables import Tables
-from patchrank.sources import lines, nvd
+from patchrank.sources import kev, lines, nvd
 from patchrank.sources.json_pieces import json_pieces, list_cutter
 from tests.support import builders as b
 from tests.support.builders import at
@@ -96,3 +97,44 @@ def test_a_feed_in_pieces_gives_the_rows_of_the_whole_and_a_broken_one_none(spar
     pieced, whole = (nvd.stage_records(Tables(spark, path).landed(nvd.FEED)) for path in (in_folder, in_table))
     assert_same_rows(*([{"row": repr(row)} for row in rows_of(staged.rows)] for staged in (pieced, whole)))
     assert values(gates.validate_nvd(pieced).where("accepted OR kept > 0"), "fetched_at", "kept") == [(at(15), 50)]
+
+
+@pytest.mark.parametrize("can_stream", [True, False])
+def test_a_catalog_in_pieces_is_judged_as_a_whole_wherever_its_header_stands(spark, tmp_path, monkeypatch, can_stream):
+    monkeypatch.setattr(lines, "_READ_BYTES", 700)
+    monkeypatch.setattr(lines, "_can_stream", lambda _: can_stream)
+    entries = [b.catalog_entry(number, notes=TRICKY_TEXTS[number % 9], count=1) for number in range(60)]
+    documents = [
+        {"catalogVersion": "before", "count": 60, "vulnerabilities": entries},
+        {"vulnerabilities": entries, "count": 60, "catalogVersion": "after"},
+        {"catalogVersion": "around", "vulnerabilities": entries, "count": 60},
+        {"catalogVersion": "miscounted", "vulnerabilities": entries, "count": 59},
+        {"catalogVersion": 7, "count": 60, "vulnerabilities": entries},
+        {"catalogVersion": "faulty", "count": 62, "vulnerabilities": [*entries[:40], 5, *entries[40:], entries[0]]},
+        {"catalogVersion": "empty", "count": 0, "vulnerabilities": []},
+    ]
+    files = [b.landed("kev", at(day), json.dumps(document), "kev.json") for day, document in enumerate(documents, 1)]
+    paths = land(tmp_path / "folder", *files, zipped=True), write_inputs(tmp_path / "table", landed_files=files)
+    pieced, whole = (kev.stage_catalogs(Tables(spark, path).landed("kev")) for path in paths)
+
+    assert_same_rows(rows_of(kev.catalog_entries(pieced)), rows_of(kev.catalog_entries(whole)))
+    assert_same_rows(rows_of(pieced.files), rows_of(whole.files))
+    problems = gates.kev_entry_problems(pieced)
+    assert values(problems, "position", "problem") == [(40, "not_object"), (61, "repeated_id")]
+    verdicts = [verdict for _, verdict in values(gates.validate_kev(pieced, problems, 0), "fetched_at", "verdict")]
+    assert verdicts == [*["accepted"] * 3, *["invalid"] * 3, "empty"]
+
+
+def test_one_large_catalog_is_loaded_by_many_tasks_and_never_whole(spark, warehouse, tmp_path, monkeypatch, written):
+    monkeypatch.setattr(lines, "_READ_BYTES", 4096)
+    catalog = b.catalog(at(15), [b.catalog_entry(number, notes=b.sha256(str(number))) for number in range(3000)])
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert load_kev.load_kev(warehouse, land(tmp_path, catalog, zipped=True))[0].accepted
+    assert not any("text" in rows.columns for rows in written)
+    runs = next(rows for rows in written if "elements" in rows.columns)
+    assert runs.selectExpr("max(array_size(elements))").first()[0] < 100
+
+    stored = warehouse.read("kev_entries")
+    assert len(stored.inputFiles()) >= min(4, spark.sparkContext.defaultParallelism)
+    assert values(stored, "cve_id", "catalog_version") == [(b.cve(number), "2025.09.15") for number in range(3000)]
+    assert values(warehouse.read("load_log"), "row_count", "sha256") == [(3000, b.sha256(catalog["text"]))]

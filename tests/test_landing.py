@@ -10,7 +10,6 @@ from patchrank.plans import load_epss, load_nvd
 from patchrank.plans.tables import Tables
 from patchrank.queries import with_examples
 from patchrank.sources import epss, lines, nvd
-from patchrank.sources.landing import LandedFolders
 from tests.support import builders as b
 from tests.support.builders import at
 from tests.support.expected import Expected
@@ -33,7 +32,7 @@ def odd_folder(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     "epss_file_headers read_epss_files validate_epss_batches read_nvd_files validate_nvd_batches verify_feed_files"
-    " validate_kev_batches append_load_log".split(),
+    " read_kev_files kev_entry_problems validate_kev_batches append_load_log".split(),
 )
 def test_a_folder_gives_what_the_table_would(spark, odd_folder, name):
     data_dir, expected = odd_folder
@@ -52,7 +51,7 @@ def test_lines_keep_their_numbers_across_splits_and_pieces(spark, tmp_path, monk
 
 def test_a_plain_day_is_read_by_many_tasks_and_never_whole(spark, warehouse, tmp_path, monkeypatch, written):
     day = b.score_file(at(15), date(2025, 9, 15), range(1000))
-    monkeypatch.delattr(LandedFolders, "readable")
+    monkeypatch.delattr(lines, "whole_texts")
     with settings_of(spark, SMALL_SPLITS):
         assert load_epss.load_epss(warehouse, land(tmp_path, day), min_rows=20)[0].accepted
     scan = next(rows for rows in written if "split" in rows.columns)

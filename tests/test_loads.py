@@ -263,8 +263,10 @@ def test_a_folder_of_plain_and_gzipped_files_reads_as_the_landed_table(spark, tm
     for path, content in contents.items():
         (tmp_path / "landing" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / path).write_bytes(content)
-    landed = Tables(spark, str(tmp_path)).landed(*landing.LANDED_SOURCES).staged(lambda files: files)
-    assert_same_rows(rows_of(landed), as_arrow("landed_files", files).to_pylist())
+    landed = Tables(spark, str(tmp_path)).landed(*landing.LANDED_SOURCES).digests(head_lines=10_000)
+    expected = as_arrow("landed_files", files)
+    assert_same_rows(rows_of(landed.withColumnRenamed("head", "text")[expected.column_names]), expected.to_pylist())
 
     flat = landing.LandedFolders.flat(spark, str((tmp_path / "landing" / feed["path"]).parent), "nvd_feed", at(17))
-    assert values(flat.readable(), "url", "text", "manifest") == [(feed["url"], feed["text"], feed["manifest"])]
+    found = values(flat.digests(head_lines=10_000), "url", "head", "manifest")
+    assert found == [(feed["url"], feed["text"], feed["manifest"])]
