@@ -23,6 +23,7 @@ from patchrank.functions.expressions import columns
 from patchrank.llm.batches import TEXT, TEXT_DIGEST
 from patchrank.llm.lsh_forest import Forest, shared_nodes, with_labels
 from patchrank.llm.rare_shingles import thin_crowded_nodes
+from patchrank.llm.sifting import sift
 from patchrank.llm.words import Words
 from patchrank.operators.graphs import connected_components
 from patchrank.operators.relational import large_groups, look_up, union_all
@@ -61,11 +62,8 @@ def jaccard_classes(
     distinct = materialize(compared.groupBy("digest").agg(*summary))
 
     nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
-    few = min(block_texts, _MIN_BLOCK_TEXTS)
+    texts, few = _set_aside(texts, distinct, nodes), min(block_texts, _MIN_BLOCK_TEXTS)
     if (crowded_nodes := large_groups(nodes, "node", few)) is not None:
-        # Several passes follow. Setting their texts aside keeps the rest of the corpus to a single shuffle.
-        met = materialize(distinct.join(nodes.select("digest").distinct(), "digest").select("digest", "doc_id"))
-        texts = materialize(texts.join(met, met.columns, "left_semi").dropDuplicates(met.columns))
         nodes = thin_crowded_nodes(nodes, crowded_nodes, texts, forest, few)
     anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
     anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
@@ -76,7 +74,7 @@ def jaccard_classes(
         anchored = _gather_crowds(anchored, roots, few)
         early_roots = [roots.toDF("node", "other")]
     members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
-    linked = _verify(texts, materialize(members), forest)
+    linked = _verify(texts, members, forest)
 
     roots = connected_components(union_all([linked, *early_roots]))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
@@ -112,6 +110,13 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return firsts.unionByName(rows.where("doc_id IS NULL")).select(places).toDF(*names)
 
 
+def _set_aside(texts: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One copy of each text that meets another at a node. Most of the others are ruled out before the shuffle."""
+    met = materialize(distinct.join(nodes.select("digest").distinct(), "digest").select("digest", "doc_id"))
+    possible, _ = sift(texts, met.select("doc_id"))
+    return materialize(possible.dropDuplicates(met.columns).join(met, met.columns))
+
+
 def _in_blocks(anchored: DataFrame, block_texts: int, block_bytes: int) -> DataFrame:
     """Deal each anchor's texts into enough ``blocks``, and add each text's ``block`` and that block's ``number``."""
     needed = F.expr(f"ceil(greatest(count(*) / {block_texts}, sum(bytes) / {block_bytes})) AS blocks")
@@ -172,9 +177,7 @@ def blocks_met(placed: DataFrame) -> DataFrame:
 
 def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
     """``(node, other, links, similarity)`` per tile and linked text, where ``other`` stands for its class there."""
-    key = ["digest", "doc_id"]
-    compared = texts.join(members.select(key).distinct(), key).dropDuplicates(key)
-    tiles = compared.join(members, key).selectExpr(
+    tiles = texts.join(members, ["digest", "doc_id"]).selectExpr(
         "least(block, partner) AS low",
         "greatest(block, partner) AS high",
         "block <= partner AS is_left",
