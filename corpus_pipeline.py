@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchrank.llm.decontamination import find_contamination
+from patchrank.llm.decontamination import drop_contaminated
 from patchrank.llm.jaccard_join import drop_near_duplicates
 from patchrank.llm.languages import UNDETERMINED, identify_languages, learn_languages
 from patchrank.llm.line_chunks import remove_repeated_chunks
@@ -69,8 +69,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and repeated rows fare alike.
     """
-    marked = find_contamination(docs.selectExpr("text", "struct(*) AS row"), read_input(spark, sf_dir, "benchmark"))
-    return marked.where("NOT contaminated").select("row.*")
+    return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

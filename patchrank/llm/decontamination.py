@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from patchrank.functions.expressions import columns
 from patchrank.llm.batches import TEXT, TEXT_DIGEST, annotate, as_lists, as_texts, offsets_of, ranges, text_bytes
+from patchrank.llm.sifting import sift
 from patchrank.llm.words import Words, window_hashes
 from patchrank.operators.relational import look_up
 from patchrank.sources.scratch import materialize
@@ -55,26 +56,44 @@ def find_contamination(
     and empty texts are clean, as are all if the benchmark is empty. An item without a word matches nothing, a repeated
     one counts once, and one without an id is reported with a null id. An empty table stays empty.
     """
-    if not (0 < threshold <= 1 and min_tile > 0):
-        raise ValueError("the threshold must lie above 0 and up to 1, and a tile must have a word")
     rows = documents.drop("matches", "contaminated")
+    texts, places = _by_digest(rows)
+    marked = look_up(texts, _matches(documents, benchmark, threshold, min_tile, filter_bytes), ["digest"], "left")
+    result = marked.selectExpr(*places, "matches IS NOT NULL", "coalesce(matches, array())")
+    return result.toDF(*rows.columns, "contaminated", "matches")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, min_tile: int = 4, filter_bytes: int = 2**25
+) -> DataFrame:
+    """The rows that ``find_contamination`` calls clean, with all their columns. Few of them are ever shuffled."""
+    leaked = _matches(documents, benchmark, threshold, min_tile, filter_bytes).select("digest")
+    texts, places = _by_digest(documents)
+    suspects, clean = sift(texts, leaked)
+    return clean.unionByName(look_up(suspects, leaked, ["digest"], "left_anti")).select(places).toDF(*documents.columns)
+
+
+def _by_digest(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their text's ``digest``, and the names under which their own columns cannot clash."""
     places = [f"column_{place}" for place in range(len(rows.columns))]
-    texts = rows.selectExpr(TEXT_DIGEST, "text", "*").toDF("digest", "text", *places)
+    return rows.selectExpr(TEXT_DIGEST, "*").toDF("digest", *places), places
 
+
+def _matches(rows: DataFrame, benchmark: DataFrame, threshold: float, min_tile: int, filter_bytes: int) -> DataFrame:
+    """``(digest, matches)`` for each distinct text that has a match."""
+    if not (0 < threshold <= 1 and min_tile > 0):
+        raise ValueError("the threshold must lie above 0 and up to 1, and a tile must have a word")
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
     items = annotate(items, "text", f"words ARRAY<BIGINT>, {_SEEDS}", partial(_item_seeds, min_tile=min_tile))
     span = f"least(size(words), {min_tile}) AS span"
     items = materialize(items.selectExpr("* EXCEPT (text)", "monotonically_increasing_id() AS item", span))
     item_seeds = items.selectExpr("item", "size(words) AS length", "span", "inline(seeds) AS (seed, in_item)")
-    text_seeds = _text_seeds(texts.select("digest", "text"), item_seeds, filter_bytes)
+    text_seeds = _text_seeds(rows.selectExpr(f"{TEXT_DIGEST} AS digest", "text"), item_seeds, filter_bytes)
 
     pairs = look_up(_shared_seeds(item_seeds, text_seeds, threshold), items.drop("seeds"), ["item"])
     tiled = pairs.mapInArrow(partial(_tile_pairs, fields=to_arrow_schema(StructType.fromDDL(_MATCH))), _MATCH)
     found = tiled.where(f"coverage >= {threshold}D").groupBy("digest")
-    matches = materialize(found.agg(F.expr("sort_array(collect_set(struct(item_id, coverage, tiles))) AS matches")))
-    marked = look_up(texts, matches, ["digest"], "left")
-    result = marked.selectExpr(*places, "matches IS NOT NULL", "coalesce(matches, array())")
-    return result.toDF(*rows.columns, "contaminated", "matches")
+    return materialize(found.agg(F.expr("sort_array(collect_set(struct(item_id, coverage, tiles))) AS matches")))
 
 
 def _text_seeds(texts: DataFrame, item_seeds: DataFrame, filter_bytes: int) -> DataFrame:

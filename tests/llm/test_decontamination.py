@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 
 from patchrank.llm import decontamination
-from patchrank.llm.decontamination import find_contamination, lay_tiles
+from patchrank.llm.decontamination import drop_contaminated, find_contamination, lay_tiles
 from tests.llm.support import ODD_TEXTS, by_id, documents, extras_survive, prose, table, with_extras
-from tests.support.tables import values
+from tests.support.tables import settings_of, values
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -104,3 +104,14 @@ def test_empty_tables_and_repeated_rows(spark):
     for unusable in ([], [(1, None)]):
         assert values(find_contamination(twice, table(spark, ITEMS, unusable)), "contaminated") == [(False,), (False,)]
     assert find_contamination(documents(spark, []), benchmark).collect() == []
+
+
+def test_dropping_keeps_exactly_the_clean_rows_and_sends_few_of_them_to_the_join(spark, monkeypatch):
+    random, parts, sift = Random(5), [], decontamination.sift
+    item = prose(random, 30)
+    texts = [f"{prose(random, 20)} {item * (number % 10 == 0)}" for number in range(400)]
+    monkeypatch.setattr(decontamination, "sift", lambda *tables: parts.extend(sift(*tables)) or parts)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_contaminated(documents(spark, [*texts, None, ""]), spark.createDataFrame([(1, item)], ITEMS))
+        assert sorted(values(kept, "doc_id")) == [(number,) for number in range(402) if number % 10 or number == 400]
+    assert 40 <= parts[0].count() < 60
