@@ -27,6 +27,7 @@ from patchrank.llm.sifting import sift
 from patchrank.llm.words import Words
 from patchrank.operators.graphs import connected_components
 from patchrank.operators.relational import large_groups, look_up, union_all
+from patchrank.session import measured_broadcasts
 from patchrank.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2048
@@ -61,22 +62,10 @@ def jaccard_classes(
     summary = columns("min(doc_id) AS doc_id", "count(*) AS copies", "max(bytes) AS bytes")
     distinct = materialize(compared.groupBy("digest").agg(*summary))
 
-    nodes = materialize(shared_nodes(compared.select("digest", "stems", "tails").dropDuplicates(["digest"]), forest))
-    texts, few = _set_aside(texts, distinct, nodes), min(block_texts, _MIN_BLOCK_TEXTS)
-    if (crowded_nodes := large_groups(nodes, "node", few)) is not None:
-        nodes = thin_crowded_nodes(nodes, crowded_nodes, texts, forest, few)
-    anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
-    anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
-    crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
-    if crowded is not None:
-        tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
-        roots = connected_components(_verify(texts, materialize(tree), forest))
-        anchored = _gather_crowds(anchored, roots, few)
-        early_roots = [roots.toDF("node", "other")]
-    members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
-    linked = _verify(texts, members, forest)
+    labelled = compared.select("digest", "stems", "tails").dropDuplicates(["digest"])
+    with measured_broadcasts(documents.sparkSession):
+        linked, roots = _link(texts, labelled, distinct, forest, block_texts, block_bytes, count_links)
 
-    roots = connected_components(union_all([linked, *early_roots]))
     totals = linked.groupBy("node").agg(*columns("sum(links) AS links", "max(similarity) AS similarity"))
     classes = (
         distinct.selectExpr("struct(doc_id, digest) AS node", "copies")
@@ -110,6 +99,33 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return firsts.unionByName(rows.where("doc_id IS NULL")).select(places).toDF(*names)
 
 
+def _link(
+    texts: DataFrame,
+    labelled: DataFrame,
+    distinct: DataFrame,
+    forest: Forest,
+    block_texts: int,
+    block_bytes: int,
+    count_links: bool,
+) -> tuple[DataFrame, DataFrame]:
+    """What the tiles found among the ``distinct`` texts, and ``(node, root)`` of their classes. Both are written."""
+    nodes = materialize(shared_nodes(labelled, forest))
+    texts, few = _set_aside(texts, distinct, nodes), min(block_texts, _MIN_BLOCK_TEXTS)
+    if (crowded_nodes := large_groups(nodes, "node", few)) is not None:
+        nodes = thin_crowded_nodes(nodes, crowded_nodes, texts, forest, few)
+    anchored = materialize(nodes.groupBy("digest").agg(F.expr("min(anchor) AS anchor")).join(distinct, "digest"))
+    anchored, early_roots = anchored.withColumn("crowd", F.expr(_NO_CROWD)), []
+    crowded = None if count_links else large_groups(anchored, "anchor", block_texts)
+    if crowded is not None:
+        tree = _tree_blocks(look_up(anchored, crowded, ["anchor"]), block_texts, block_bytes)
+        roots = connected_components(_verify(texts, materialize(tree), forest))
+        anchored = _gather_crowds(anchored, roots, few)
+        early_roots = [roots.toDF("node", "other")]
+    members = _partner_blocks(nodes, anchored, block_texts, block_bytes).join(distinct, "digest")
+    linked = _verify(texts, members, forest)
+    return linked, connected_components(union_all([linked, *early_roots]))
+
+
 def _set_aside(texts: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:
     """One copy of each text that meets another at a node. Most of the others are ruled out before the shuffle."""
     met = materialize(distinct.join(nodes.select("digest").distinct(), "digest").select("digest", "doc_id"))

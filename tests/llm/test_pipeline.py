@@ -6,7 +6,8 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, SYLLABLES, by_id, edited, extras_survive, lines, prose, table, with_extras
-from tests.support.tables import rows_of
+from tests.support.plans import watch_plans
+from tests.support.tables import rows_of, settings_of
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 ITEM = prose(Random(0), 30)
@@ -86,3 +87,12 @@ def test_cutting_lines_corrects_the_length(spark, data_dir):
     rows = [(1, "\n".join(passage), "aa", "s", -1), (2, "\n".join(["é", *passage]), "aa", "s", -1)]
     result = by_id(corpus_pipeline.remove_repeated_lines(spark, table(spark, DOCUMENTS, rows), data_dir))
     assert (result[1]["n_chars"], result[2]["n_chars"]) == (-1, len(result[2]["text"]))
+
+
+def test_the_shingles_of_crowded_texts_are_not_broadcast_for_the_size_of_their_file(spark, monkeypatch):
+    random, plans = Random(9), watch_plans(spark, monkeypatch, "tells")
+    template = prose(random, 300)
+    docs = table(spark, "doc_id BIGINT, text STRING", [(n, f"{template} {prose(random, 20)}") for n in range(300)])
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        assert [row.doc_id for row in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()] == [0]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
