@@ -178,17 +178,26 @@ def blocks_met(placed: DataFrame) -> DataFrame:
     """``(digest, block, partner)`` for each block that shares a ``node`` with a text, but not its ``crowd``.
 
     No row lists a node's blocks, so a node may have any number. Near copies meet the same blocks in most trees. Those
-    nodes form one circle, named by a hash of the blocks, and a text is joined to each of its circles once. If two
+    nodes form one circle, named by a hash of the blocks. A text gets the partners of its widest circle, and of each
+    other circle only those that the widest lacks, which are worked out once for all texts that have these two. If two
     circles get the same name, they only share their partners.
     """
     side = ["node", "crowd"]
     present = materialize(placed.select(*side, "block").distinct())
     meetings = look_up(present.toDF("node", "other_crowd", "partner"), present.select(side).distinct(), ["node"])
     outside = meetings.where(f"crowd = {_NO_CROWD} OR crowd <> other_crowd")
-    circles = materialize(outside.groupBy(side).agg(F.expr("bit_xor(partner) AS circle")))
-    partners = look_up(outside, circles, side).select("circle", "partner").distinct()
-    members = look_up(placed, circles, side).select("digest", "block", "circle").distinct()
-    return look_up(members, partners, ["circle"]).select("digest", "block", "partner").distinct()
+    circles = materialize(outside.groupBy(side).agg(*columns("bit_xor(partner) AS circle", "count(*) AS width")))
+    partners = materialize(look_up(outside, circles, side).select("circle", "partner").distinct())
+    members = look_up(placed, circles, side).select("digest", "block", "circle", "width")
+    widest = "max(struct(width, circle)) OVER (PARTITION BY digest, block).circle AS widest"
+    members = materialize(members.selectExpr("digest", "block", "circle", widest).distinct())
+
+    both, met = ["widest", "circle"], ["digest", "block", "partner"]
+    narrower = members.where("circle <> widest")
+    offered = look_up(narrower.select(both).distinct(), partners, ["circle"])
+    lacking = offered.join(partners.toDF("widest", "partner"), ["widest", "partner"], "left_anti")
+    first = look_up(members.where("circle = widest"), partners, ["circle"]).select(met)
+    return first.union(look_up(narrower, lacking, both).select(met).distinct())
 
 
 def _verify(texts: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
