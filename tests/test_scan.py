@@ -1,11 +1,14 @@
 from datetime import timedelta
 
+from patchrank.operators import matching
 from patchrank.plans import scan
 from patchrank.sources import advisories, resolver
+from patchrank.sources.scratch import materialize
 from tests.support import builders as b
 from tests.support.builders import at
 from tests.support.expected import Expected
 from tests.support.odd_inputs import odd_inputs
+from tests.support.plans import plan_of
 from tests.support.tables import assert_same_rows, rows_of, settings_of, values
 
 
@@ -115,3 +118,14 @@ def test_the_stored_fleet_equals_a_full_scan_while_every_input_changes(spark, wa
         for name in (scan.ASSETS, scan.PACKAGES, scan.STATUS, *queries):
             rows = expected.rows(queries.get(name, name))
             assert_same_rows(rows_of(warehouse.read(name).select(*rows[0])), rows)
+
+
+def test_the_packages_of_the_fleet_are_not_broadcast_however_well_their_reports_compress(spark):
+    entry = "named_struct('package', 'p' || n, 'version', '1', 'requested', true)"
+    listed = f"transform(sequence(1, 200), n -> {entry}) AS packages"
+    reports = materialize(spark.range(100, numPartitions=1).selectExpr("id AS asset", "0 AS scanned_at", listed))
+    flaw = "uuid() AS vuln_key", "array('GHSA-1') AS osv_ids", "struct('2' AS normal) AS fix"
+    flaws = materialize(spark.range(5000).selectExpr("'p' || id AS package", "'1' AS version", *flaw))
+    found = matching.asset_flaws(resolver.report_packages(reports), flaws)
+    assert "BuildLeft" not in plan_of(found)
+    assert found.count() == 100 * 200
