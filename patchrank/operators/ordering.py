@@ -31,14 +31,21 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, drop: S
 
 
 def ranks_of_some(
-    rows: DataFrame, some: DataFrame, group: str, key: str, label: str, block_size: int = 2**16
+    rows: DataFrame,
+    some: DataFrame,
+    group: str,
+    key: str,
+    label: str,
+    block_size: int = 2**16,
+    broadcast_keys: int = 2**22,
 ) -> DataFrame:
     """``(group, label, rank, size)``: where ``some`` of the rows stand in their group by ``key``.
 
     ``key`` is unique within a group. In ``rows``, only those of ``some`` have a ``label``.
 
     Only ``some`` are sorted, into blocks of at most ``block_size`` keys. Every row finds its block and then its place
-    in it by binary search, and the rows at each place are counted. One key per block is broadcast.
+    in it by binary search, and the rows at each place are counted. One key per block is broadcast. So are the blocks,
+    if they hold at most ``broadcast_keys`` keys, and then only counts are shuffled. Otherwise the rows go to them.
     """
     ordered = some.orderBy(group, key).withColumn("_id", F.monotonically_increasing_id())
     block = columns("min(_id) AS _block", f"sort_array(collect_list({key})) AS _keys")
@@ -52,8 +59,10 @@ def ranks_of_some(
 
     dealt = _with_place(rows.join(F.broadcast(cuts), group), key, most_cuts)
     dealt = dealt.selectExpr(group, key, label, "_blocks[_place] AS _sought")
+    is_few = sum(size for _, size in sizes) <= broadcast_keys
+    searched = blocks.select("_block", "_keys").hint("broadcast" if is_few else "shuffle_hash")
     # After an outer join, nothing can rely on how ``_block`` is partitioned, so Spark is free to split a hot block.
-    placed = _with_place(dealt.join(blocks.select("_block", "_keys"), F.expr("_sought = _block"), "left"), key, longest)
+    placed = _with_place(dealt.join(searched, F.expr("_sought = _block"), "left"), key, longest)
     in_block = "sum(count) OVER (PARTITION BY _block"
     sums = f"{in_block} ORDER BY _place, {label} NULLS FIRST) AS _within", f"{in_block}) AS _total"
     counted = placed.groupBy(group, "_block", "_place", label).count().selectExpr("*", *sums)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchrank.operators.ordering import range_join, ranks_of_some, with_group_rank, with_rank
+from tests.support.plans import watch_plans
 from tests.support.tables import settings_of, values
 
 
@@ -71,3 +72,15 @@ def test_rows_that_are_not_wanted_are_counted_but_not_written(spark, written, bl
     plain = rows.selectExpr("team", "tag", f"row_number() {in_team} ORDER BY key)", f"count(*) {in_team})")
     assert values(ranked) == values(plain.where("tag IS NOT NULL"))
     assert max(table.count() for table in written) == ranked.count()
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_keys": 99}], ids=["few keys", "too many keys"])
+def test_rows_are_never_sorted_to_meet_their_block_and_move_only_for_many_keys(spark, monkeypatch, options):
+    plans = watch_plans(spark, monkeypatch, "_within")
+    rows = spark.range(1000).selectExpr("int(id % 2) AS team", "id AS key", "IF(id % 20 < 2, id, NULL) AS tag")
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        ranked = ranks_of_some(rows, rows.where("tag IS NOT NULL"), "team", "key", "tag", 16, **options)
+    assert sorted(values(ranked)) == sorted((n % 2, n, n // 2 + 1, 500) for n in range(1000) if n % 20 < 2)
+    (plan,) = plans
+    assert "SortMergeJoin" not in plan
+    assert ("ShuffledHashJoin" in plan) == bool(options)
