@@ -7,9 +7,12 @@ from patchrank.operators.carry_over import carry_over
 from patchrank.operators.relational import union_all
 from patchrank.operators.strategies import STRATEGIES, SortKey, Strategy, exploited_ranks
 from patchrank.plans.tables import Tables
+from patchrank.queries.backtest import backtest_by_year
 from patchrank.sources.scratch import materialize
 from tests.support import builders as b
+from tests.support.odd_inputs import odd_inputs
 from tests.support.plain_feeds import grouped
+from tests.support.plans import watch_plans
 from tests.support.tables import assert_same_rows, rows_of, settings_of, values, write_inputs
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -152,3 +155,10 @@ def test_carry_over_equals_patching_date_by_date(crowd, budget, most_shortlisted
 def test_a_small_budget_writes_only_a_small_share_of_the_candidates(crowd, written):
     carry_over(crowd, STRATEGIES, budget=5)
     assert 0 < max(rows.count() for rows in written) < 0.05 * crowd.count() * len(STRATEGIES)
+
+
+def test_the_yearly_coverage_shuffles_counts_and_not_a_row_for_each_candidate_and_strategy(spark, inputs, monkeypatch):
+    plans = watch_plans(spark, monkeypatch, "_within")
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert backtest_by_year(spark, inputs(**odd_inputs(1))).collect()
+    assert plans and not any("hashpartitioning(_sought" in plan for plan in plans)
