@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from patchrank.functions.cvss import severity_of
 from patchrank.functions.expressions import Scalar, columns, first_that_applies, listed, literal
 from patchrank.operators.backtest import RANKABLE
-from patchrank.operators.relational import compute_once, large_groups, union_all
+from patchrank.operators.relational import compute_once, union_all
 from patchrank.schemas import TableContract
+from patchrank.sources.scratch import materialize
 
 WARN_AFTER = timedelta(days=2)
 ERROR_AFTER = timedelta(days=7)
 
+# So many of a task's rows are sampled to find the keys that would fill a tenth of one or more.
+_SAMPLED_ROWS = 100
+
 
 class Rule(NamedTuple):
     """A named SQL condition that marks a violating row. A null result is no violation."""
@@ -50,12 +54,35 @@ def count_violations(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return table.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
 
 
-def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``(key_text, copies)`` for every key that occurs more than once."""
-    copies = table.groupBy(*key).agg(F.expr("count(*) AS copies")).where("copies > 1")
+def repeated_keys(table: DataFrame, key: Sequence[str], task_rows: int = 2**20) -> DataFrame:
+    """``(key_text, copies)`` for every key that occurs more than once. A task counts about ``task_rows`` at most."""
+    places = [f"key_{place}" for place in range(len(key))]
+    copies = _repeated_rows(table.select(*key).toDF(*places), task_rows)
     return copies.select(
-        F.concat_ws("|", *(F.col(column).cast("string") for column in key)).alias("key_text"), "copies"
+        F.concat_ws("|", *(F.col(place).cast("string") for place in places)).alias("key_text"), "copies"
+    )
+
+
+def _repeated_rows(rows: DataFrame, task_rows: int = 2**20) -> DataFrame:
+    """The rows that occur more than once, with their number of ``copies``.
+
+    Nearly all occur once, so counting before the shuffle saves nothing and holds a whole file split in memory. The rows
+    are dealt to enough tasks first. One that a sample shows to be very common is dealt to many and its counts are
+    added up, so the sample decides only where a row is counted.
+    """
+    names, tasks = rows.columns, -(-rows.count() // task_rows)
+    if tasks < 2:
+        return rows.groupBy(names).agg(F.expr("count(*) AS copies")).where("copies > 1")
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*names))
+    sampled = hashed.sample(min(1.0, _SAMPLED_ROWS / task_rows), seed=0).groupBy("_row_hash").count()
+    # About ten for each task at most.
+    common = sampled.where(f"count >= {_SAMPLED_ROWS // 10}").selectExpr("_row_hash", "true AS _is_common")
+    pieces = hashed.join(F.broadcast(common), "_row_hash", "left").selectExpr(
+        *names, "IF(_is_common, spark_partition_id(), -1) AS _piece"
     )
+    dealt = pieces.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *pieces.columns)
+    counted = dealt.groupBy(pieces.columns).count().where("count > 1 OR _piece >= 0")
+    return counted.groupBy(names).agg(F.expr("sum(count) AS copies")).where("copies > 1")
 
 
 def wrong_row_count(table: DataFrame, expected: int) -> DataFrame:
@@ -77,8 +104,8 @@ def contract_violations(table: DataFrame, contract: TableContract) -> DataFrame:
 def _count_repeated_keys(table: DataFrame, key: Sequence[str]) -> int:
     """Repeats should not exist, so only the keys' hashes are shuffled. Keys are compared only where hashes repeat."""
     hashed = table.withColumn("_hash", F.xxhash64(*key))
-    suspects = large_groups(hashed, "_hash", most_rows=1)
-    return 0 if suspects is None else repeated_keys(hashed.join(suspects, "_hash", "left_semi"), key).count()
+    suspects = materialize(_repeated_rows(hashed.select("_hash")))
+    return 0 if suspects.isEmpty() else repeated_keys(hashed.join(suspects, "_hash", "left_semi"), key).count()
 
 
 def kev_missing_from_profile(kev_entries: DataFrame, profile: DataFrame, records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from patchrank.queries.quality import check_column_rules, check_unique_keys
 from patchrank.schemas import TableContract
 from patchrank.sources.inputs import literal_table
 from tests.support import builders as b
+from tests.support.plans import plan_of
 from tests.support.tables import values
 
 CONTRACT = TableContract("pets", {"id": "int", "name": "string", "legs": "int"}, key=("id",), required=("name",))
@@ -62,3 +63,17 @@ def test_a_caller_can_add_rules_and_keys(spark, inputs):
     spark.range(3).selectExpr("id % 2 AS team").write.parquet(f"{data_dir}/owners.parquet")
     keys = check_unique_keys(spark, data_dir, {"kev_entries": ["product", "date_added"], "owners": ["team"]})
     assert values(keys) == [("kev_entries", "Widget|2025-09-01", 2), ("owners", "0", 2)]
+
+
+def test_keys_that_are_dealt_to_many_tasks_are_counted_exactly_with_nulls_and_a_very_common_one(spark):
+    team = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 1 THEN NULL ELSE id % 5000 END AS count"
+    rows = spark.range(6000, numPartitions=6).selectExpr(team, "IF(id % 2 = 0, 'even', NULL) AS copies")
+    plain = rows.groupBy(rows.columns).agg({"*": "count"}).toDF("one", "other", "size").where("size > 1")
+    expected = values(plain.selectExpr("concat_ws('|', one, other)", "size"))
+    assert values(quality.repeated_keys(rows, rows.columns, task_rows=500)) == expected
+
+
+def test_the_keys_of_a_large_split_are_dealt_out_before_any_task_counts_them(spark):
+    steps = plan_of(quality.repeated_keys(spark.range(200 * 2**20, numPartitions=1), ["id"]))
+    above_scan = steps.partition("Range (")[0]
+    assert ", 200), REPARTITION_BY_NUM" in above_scan.rpartition("HashAggregate")[2]
