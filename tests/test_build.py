@@ -1,10 +1,28 @@
+import pytest
+
+from patchrank.operators.relational import hash_join
 from patchrank.plans.tables import Tables
 from tests.support.odd_inputs import odd_inputs
 from tests.support.plans import plan_of
-from tests.support.tables import settings_of
+from tests.support.tables import settings_of, values
 
 
 def test_only_the_scores_of_exploited_cves_are_shuffled_to_tell_their_reach(spark, inputs):
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = plan_of(Tables(spark, inputs(**odd_inputs(1))).backtest_reach).splitlines()
     assert not any("SortMergeJoin" in step and "LeftSemi" in step for step in steps)
+
+
+def test_the_scores_are_not_sorted_to_become_candidates(spark, inputs):
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Sort" not in plan_of(Tables(spark, inputs(**odd_inputs(1))).backtest_candidates)
+
+
+@pytest.mark.parametrize(("task_rows", "method"), [(100, "BroadcastHashJoin"), (5, "ShuffledHashJoin")])
+def test_a_hash_join_equals_a_plain_one_and_splits_a_summary_that_is_too_large(spark, task_rows, method):
+    rows = spark.range(1000).selectExpr("nullif(id % 120, 7) AS key", "id")
+    summary = spark.range(100).selectExpr("nullif(id, 9) AS key", "-id AS value")
+    joined = hash_join(rows, summary, "key", task_rows)
+    assert method in plan_of(joined) and "Sort" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() >= 100 / task_rows
+    assert values(joined) == values(rows.join(summary, "key"))
