@@ -63,10 +63,16 @@ STRATEGIES = (
 )
 
 
-def exploited_ranks(candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
-    """``(decision_date, cve_id, strategy, rank, candidates)``: each exploited candidate's place among its date's."""
+def exploited_ranks(
+    candidates: DataFrame, strategies: Sequence[Strategy] = STRATEGIES, exploited: DataFrame | None = None
+) -> DataFrame:
+    """``(decision_date, cve_id, strategy, rank, candidates)``: each exploited candidate's place among its date's.
+
+    If the ``exploited`` candidates are also given apart, all candidates are read only once, and need not be written.
+    """
     everyone = _entries(candidates, strategies, "IF(exploited, cve_id, NULL)")
-    ranked = ranks_of_some(everyone, _entries(candidates.where("exploited"), strategies), "ranking", "key", "cve_id")
+    exploited = materialize(candidates.where("exploited") if exploited is None else exploited)
+    ranked = ranks_of_some(everyone, _entries(exploited, strategies), "ranking", "key", "cve_id")
     return _named(ranked, strategies).selectExpr("decision_date", "cve_id", "strategy", "rank", "size AS candidates")
 
 

@@ -261,11 +261,14 @@ class Tables(LazyTables):
     @table
     def aged_candidates(self) -> DataFrame:
         """The one join of the score history to the CVEs. Whatever reads it more than once keeps it first."""
+        return backtest.candidates(*self._candidate_inputs())
+
+    def _candidate_inputs(self) -> tuple[DataFrame, DataFrame, Settings]:
         self.keep("decision_days", "cve_timelines")
         settings = self.settings
         if self.is_stored("backtest_dates") and (stored := self.backtest_dates.first()):
             settings = replace(settings, window_days=(stored.window_end - stored.decision_date).days)
-        return backtest.candidates(self.decision_scores, self.cve_timelines, settings)
+        return self.decision_scores, self.cve_timelines, settings
 
     @table
     def backtest_candidates(self) -> DataFrame:
@@ -273,8 +276,10 @@ class Tables(LazyTables):
 
     @table
     def backtest_ranks(self) -> DataFrame:
-        self.keep("backtest_candidates")
-        return strategies.exploited_ranks(self.backtest_candidates, self.settings.strategies)
+        """Unless the job writes the candidates, they are counted as they come from their join."""
+        is_written = self.is_written("backtest_candidates") or self.is_written("aged_candidates")
+        exploited = None if is_written else backtest.exploited_candidates(*self._candidate_inputs())
+        return strategies.exploited_ranks(self.backtest_candidates, self.settings.strategies, exploited)
 
     @table
     def backtest_coverage(self) -> DataFrame:

@@ -51,8 +51,9 @@ def backtest_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the backtest laid out for readers. Returns each strategy's coverage by budget and by period."""
+    tables = Tables(spark, data_dir, settings).sharing("backtest_candidates", "backtest_ranks")
     with Warehouse(spark, out_dir).change() as change:
-        return publish.stage_backtest_report(change, Tables(spark, data_dir, settings).sharing("backtest_ranks"))
+        return publish.stage_backtest_report(change, tables)
 
 
 def backtest_reach(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

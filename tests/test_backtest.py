@@ -162,3 +162,13 @@ def test_the_yearly_coverage_shuffles_counts_and_not_a_row_for_each_candidate_an
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert backtest_by_year(spark, inputs(**odd_inputs(1))).collect()
     assert plans and not any("hashpartitioning(_sought" in plan for plan in plans)
+
+
+def test_the_yearly_coverage_writes_only_the_exploited_candidates(spark, inputs, written):
+    data_dir = inputs(**odd_inputs(1))
+    by_year = values(backtest_by_year(spark, data_dir))
+    (stored,) = [rows for rows in written if "exploited" in rows.columns]
+    assert set(values(stored, "exploited")) == {(True,)}
+    from_written = Tables(spark, data_dir).sharing("backtest_candidates")
+    assert by_year == values(from_written.backtest_by_year)
+    assert values(Tables(spark, data_dir).backtest_ranks) == values(from_written.backtest_ranks)
