@@ -30,6 +30,8 @@ REFERENCE_FLAGS = {
     "has_vendor_advisory": "Vendor Advisory",
 }
 
+# The widest facts: every entry of a record, where the profile needs only what was chosen from them.
+ENTRY_LISTS = ("scores", "assessments", "weaknesses", "refs")
 SSVC_COLUMNS = ("ssvc_assessed_at", "ssvc_exploitation", "ssvc_automatable", "ssvc_technical_impact")
 _FAMILY_FIELDS = ("score", "severity", "vector", "provider")
 

@@ -54,9 +54,13 @@ class LazyTables:
         self._writers |= {name: partial(change.replace, prefix + name + suffix) for name in names}
         return self
 
-    def sharing(self, *names: str) -> Self:
-        """Keep the named tables when first used, for a job that derives several others from them."""
-        self._writers |= {name: materialize for name in names if not self.is_written(name)}
+    def sharing(self, *names: str, without: Collection[str] = ()) -> Self:
+        """Keep the named tables when first used, for a job that derives several others from them.
+
+        They are kept ``without`` the columns that the job never reads.
+        """
+        unwritten = [name for name in names if not self.is_written(name)]
+        self._writers |= dict.fromkeys(unwritten, lambda rows: materialize(rows.drop(*without)))
         return self
 
     def is_stored(self, name: str) -> bool:

@@ -12,6 +12,7 @@ from patchrank.functions.expressions import literal, one_of
 from patchrank.operators import loads
 from patchrank.operators.gates import EPSS_MIN_ROWS
 from patchrank.operators.history import KEEP_DAYS
+from patchrank.operators.records import ENTRY_LISTS
 from patchrank.operators.relational import union_all
 from patchrank.plans import bootstrap, build, daily, ingest, load_epss, load_kev, load_nvd, operate, publish, scan, site
 from patchrank.plans.load_nvd import FeedOptions
@@ -256,7 +257,8 @@ def publish_site_documents(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _dashboard_tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir).sharing("record_facts", "score_days", "backtest_ranks", "asset_packages")
+    tables = Tables(spark, data_dir).sharing("record_facts", without=ENTRY_LISTS)
+    return tables.sharing("score_days", "backtest_ranks", "asset_packages")
 
 
 def _stored_records(warehouse: Warehouse) -> DataFrame:

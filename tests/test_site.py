@@ -9,3 +9,11 @@ def test_publishing_does_not_shuffle_a_row_for_each_candidate_and_strategy(spark
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not publish_site_documents(spark, inputs(**odd_inputs(1))).isEmpty()
     assert plans and not any("hashpartitioning(_sought" in plan for plan in plans)
+
+
+def test_publishing_writes_neither_all_candidates_nor_the_entry_lists_of_the_records(spark, inputs, written):
+    assert not publish_site_documents(spark, inputs(**odd_inputs(1))).isEmpty()
+    (facts,) = [rows for rows in written if "is_rejected" in rows.columns]
+    assert {"scores", "assessments", "weaknesses", "refs"}.isdisjoint(facts.columns)
+    (candidates,) = [rows for rows in written if {"decision_date", "exploited"} <= set(rows.columns)]
+    assert candidates.where("NOT exploited").isEmpty()
